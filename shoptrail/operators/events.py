@@ -53,15 +53,15 @@ FIELDS = {
 # The attributes of one element of ``items``, which the expressions call ``item``.
 ITEM_SKU = param("item.item_params", "item_sku", "int")
 ITEM_ATTRIBUTES = {
-    "line_of_business": param("item.item_params", "line_of_business", "string"),
-    "item_catalog": param("item.item_params", "item_catalog", "string"),
+    "item_sku": f"string({ITEM_SKU})",
     "product_class": "item.item_category",
     "super_class": "item.item_variant",
-    "item_sku": f"string({ITEM_SKU})",
+    "line_of_business": param("item.item_params", "line_of_business", "string"),
+    "item_catalog": param("item.item_params", "item_catalog", "string"),
 }
 
 
-def select_fields(events: DataFrame, *names: str, **renamed: str) -> DataFrame:
+def select_fields(events: DataFrame, /, *names: str, **renamed: str) -> DataFrame:
     """Project nested events to flat columns.
 
     Positional names are columns or keys of ``FIELDS``. A keyword gives a new name to such a field

@@ -37,7 +37,15 @@ FACT_EVENTS = (*VIEW_EVENTS, *SHOPPING_EVENTS)
 FACT_KEY = ("date", "user_pseudo_id", "session_id")
 # Item attributes are shared among a session's events on one page, whatever their date.
 PAGE_KEY = ("user_pseudo_id", "session_id", "join_key")
-DIMENSIONS = ("market_id", "priority_region", *ITEM_ATTRIBUTES)
+DIMENSIONS = (
+    "market_id",
+    "priority_region",
+    "line_of_business",
+    "item_catalog",
+    "product_class",
+    "super_class",
+    "item_sku",
+)
 
 
 def _below_categories(segments: int) -> str:

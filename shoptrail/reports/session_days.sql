@@ -1,8 +1,11 @@
--- Fact rows with every column, once for each first shard that a report starts from.
+-- Fact rows with every column, once for each range of shards that some job builds them from.
 WITH ranged AS (
-    SELECT *, (first_day, user_pseudo_id, session_id, join_key) AS page
+    SELECT *, (first_day, last_day, user_pseudo_id, session_id, join_key) AS page
     FROM fact_events
-    JOIN (VALUES (DATE '2025-06-01'), (DATE '2025-12-01')) starts(first_day) ON shard_day >= first_day
+    JOIN (VALUES (DATE '2025-06-01', DATE '2026-02-28'), (DATE '2025-06-01', DATE '2026-03-15'),
+                 (DATE '2025-06-01', DATE '2026-03-31'), (DATE '2025-06-01', DATE '2026-04-01'),
+                 (DATE '2025-12-01', DATE '2026-04-01')) ranges(first_day, last_day)
+    ON shard_day BETWEEN first_day AND last_day
 ), page_products AS (
     SELECT page, max(p.lob) AS lob, max(p.catalog) AS catalog, max(p.category) AS category,
            max(p.variant) AS variant, max(p.sku::VARCHAR) AS sku
@@ -10,7 +13,7 @@ WITH ranged AS (
     GROUP BY page
 )
 SELECT
-    first_day, shard_day AS date, user_pseudo_id, session_id,
+    first_day, last_day, shard_day AS date, user_pseudo_id, session_id,
     max(market_id) AS market_id, max(priority_region) AS priority_region,
     max(lob) AS line_of_business, max(catalog) AS item_catalog, max(category) AS product_class,
     max(variant) AS super_class, max(sku) AS item_sku,
@@ -24,4 +27,4 @@ SELECT
     bool_or(login = 'true') AS is_logged_in_session,
     list(DISTINCT event_name) AS names, max(page_title) AS title, max(page_location) AS url
 FROM ranged LEFT JOIN page_products ON ranged.page IS NOT DISTINCT FROM page_products.page
-GROUP BY first_day, shard_day, user_pseudo_id, session_id
+GROUP BY first_day, last_day, shard_day, user_pseudo_id, session_id

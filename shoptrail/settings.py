@@ -41,6 +41,7 @@ class Settings:
         run_date: The day of the run. Reports end with the shard of the day before.
         output_dir: Where tables are published. Without it they go to a new scratch folder that
             lasts as long as the Spark application.
+        resume: Whether a refresh keeps the tables that an earlier attempt at the same run finished.
         first_shard: First day of the session facts and of the reports that read them.
         tall_first_shard: First day of the tall funnel report.
         basic_channel_first_shard: First day of the event-level channel report.
@@ -61,6 +62,7 @@ class Settings:
     host: str
     run_date: date = field(default_factory=lambda: datetime.now(timezone.utc).date())
     output_dir: str | None = None
+    resume: bool = False
     first_shard: date = date(2025, 6, 1)
     tall_first_shard: date = date(2025, 12, 1)
     basic_channel_first_shard: date = date(2025, 1, 1)
@@ -88,13 +90,11 @@ class Settings:
         return self.period or DateRange(month_end.replace(day=1), month_end)
 
     @property
-    def loads(self) -> list[DateRange]:
-        """The report shards, cut into consecutive loads."""
+    def load_schedule(self) -> list[date]:
+        """The last shard of each load, ending with yesterday's."""
         period, shards = self.focus_period, self.report_shards
-        cuts = self.load_ends or (period.first - ONE_DAY, period.first + 14 * ONE_DAY, period.last)
-        ends = sorted({cut for cut in cuts if shards.first <= cut < shards.last} | {shards.last})
-        starts = [shards.first, *(end + ONE_DAY for end in ends)]
-        return [DateRange(start, end) for start, end in zip(starts, ends)]
+        ends = self.load_ends or (period.first - ONE_DAY, period.first + 14 * ONE_DAY, period.last)
+        return sorted({end for end in ends if shards.first <= end < shards.last} | {shards.last})
 
 
 # The shop of the documentation, and the default of every job.
