@@ -1,0 +1,126 @@
+"""What one task does with one block of a graph or of shopping baskets.
+
+Spark cuts the data into blocks of bounded size and combines the answers; see ``graph`` and
+``itemsets``. These functions are sent along with their tasks, so executors need no copy of this
+package.
+"""
+
+from __future__ import annotations
+
+import heapq
+import sys
+from functools import reduce
+from operator import and_
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PRECISION = 1e-12
+SWEEPS_PER_SNAPSHOT = 12
+SNAPSHOTS_PER_JUMP = 8
+
+
+def solve_linear(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """For each seed column, the x with ``x[dst] = seed[dst] + sum(weight * x[src])``."""
+    src, dst = _endpoints(nodes, edges)
+    weight = edges["weight"].to_numpy()
+    seeds = nodes.drop(columns="node")
+    return nodes.assign(**{name: _fixed_point(seeds[name].to_numpy(), src, dst, weight) for name in seeds})
+
+
+def shortest_paths(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """Lower each node's ``distance`` to the least that the edges allow (Dijkstra)."""
+    src, dst = _endpoints(nodes, edges)
+    links = [[] for _ in range(len(nodes))]
+    for start, end, weight in zip(src.tolist(), dst.tolist(), edges["weight"].tolist()):
+        links[start].append((end, weight))
+    distance = nodes["distance"].tolist()
+    queue = sorted((known, node) for node, known in enumerate(distance) if known < np.inf)
+    while queue:
+        reached, node = heapq.heappop(queue)
+        for end, weight in links[node] if reached == distance[node] else ():
+            if reached + weight < distance[end]:
+                distance[end] = reached + weight
+                heapq.heappush(queue, (distance[end], end))
+    return nodes.assign(distance=distance)
+
+
+def label_components(edges: pd.DataFrame) -> pd.DataFrame:
+    """Name each node's connected component after one of its nodes."""
+    codes, nodes = pd.factorize(np.concatenate([edges["src"], edges["dst"]]))
+    src, dst = np.split(codes, 2)
+    root = np.arange(len(nodes))
+    while (root[src] != root[dst]).any():
+        ends = np.sort([root[src], root[dst]], axis=0)
+        np.minimum.at(root, ends[1], ends[0])
+        while (root != root[root]).any():
+            root = root[root]
+    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+
+
+def frequent_in_block(rows: pd.DataFrame, support: int) -> pd.DataFrame:
+    """The pairs and triples of items that at least ``support`` of these baskets hold.
+
+    Each set is found from its rarest item, among the baskets of that item, and triples are sought
+    only among the partners that form a frequent pair with it.
+    """
+    items = rows["item"].value_counts(ascending=True).index
+    ranked = rows.assign(item=items.get_indexer(rows["item"]), basket=pd.factorize(rows["basket"])[0])
+    ranked = ranked.sort_values(["basket", "item"], ignore_index=True)
+    item = ranked["item"].to_numpy()
+    commoner = ranked.groupby("basket").cumcount(ascending=False).to_numpy()
+    names, found = items.to_numpy(), []
+    for rarest, places in ranked.groupby("item").indices.items():
+        sizes = commoner[places]
+        basket = np.repeat(np.arange(len(places)), sizes)
+        other = item[np.arange(sizes.sum()) + (places + 1 - sizes.cumsum() + sizes)[basket]]
+        kept = np.bincount(other)[other] >= support
+        partners, column = np.unique(names[other[kept]], return_inverse=True)
+        holds = np.zeros((len(places), len(partners)), np.float32)
+        holds[basket[kept], column] = 1
+        for first, second in np.argwhere(np.triu(holds.T @ holds) >= support):
+            found.append(sorted({names[rarest], partners[first], partners[second]}))
+    return pd.DataFrame({"items": pd.Series(found, dtype=object)})
+
+
+def count_in_block(rows: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+    """How many of these baskets hold each candidate set."""
+    basket = pd.factorize(rows["basket"])[0]
+    bitmaps = {}
+    for item, places in rows.groupby("item").indices.items():
+        bits = np.packbits(np.bincount(basket[places]) > 0, bitorder="little")
+        bitmaps[item] = int.from_bytes(bits.tobytes(), "little")
+    holders = (reduce(and_, (bitmaps.get(item, 0) for item in items)) for items in candidates["items"])
+    counted = candidates[["items"]].assign(baskets=[bitmap.bit_count() for bitmap in holders])
+    return counted[counted["baskets"] > 0]
+
+
+def _endpoints(nodes: pd.DataFrame, edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    index = pd.Index(nodes["node"])
+    return index.get_indexer(edges["src"]), index.get_indexer(edges["dst"])
+
+
+def _fixed_point(seed: np.ndarray, src: np.ndarray, dst: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    def sweep(values: np.ndarray) -> np.ndarray:
+        return seed + np.bincount(dst, weight * values[src], len(seed))
+
+    def residual(values: np.ndarray) -> float:
+        return np.abs(sweep(values) - values).max()
+
+    trail = [seed]
+    while residual(trail[-1]) > PRECISION * max(1, trail[-1].max()):
+        values = trail[-1]
+        for _ in range(SWEEPS_PER_SNAPSHOT):
+            values = sweep(values)
+        trail.append(values)
+        if len(trail) > SNAPSHOTS_PER_JUMP:
+            # A robot that circles among a few pages makes plain sweeps crawl. Reduced rank
+            # extrapolation jumps to where the recent snapshots are heading.
+            steps = np.diff(trail, axis=0)
+            mix = np.linalg.lstsq(np.diff(steps, axis=0).T, steps[-1], rcond=None)[0]
+            jump = values - mix @ steps[1:]
+            trail = [jump if residual(jump) < residual(values) / 2 else values]
+    return trail[-1]

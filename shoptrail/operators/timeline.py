@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from shoptrail.functions.dates import HOUR, time_slot
+from shoptrail.functions.dates import DAY, HOUR, MINUTE, time_slot
 from shoptrail.functions.sql import columns, named
 from shoptrail.sources.scratch import materialize
 
@@ -108,3 +108,20 @@ def count_ahead(rows: DataFrame, keys: Sequence[str], time: str, weight: str, sp
         .where(f"slot = {own}")
         .drop("slot")
     )
+
+
+def condense_timeline(rows: DataFrame, keys: Sequence[str], order: Sequence[str], shorten: str) -> DataFrame:
+    """Per key, ``moments``: the sorted distinct ``order`` values that matter to some question.
+
+    ``shorten`` is an expression that cuts an array ``moments`` down to a bounded length. It must
+    keep whatever could matter, no matter what comes before or after. It is applied to each minute,
+    then to each day, then to the whole timeline, so no step gathers a long session in full.
+    """
+    gathered = f"sort_array(collect_set(struct({', '.join(order)})))"
+    time = order[0]
+    for width in (MINUTE, DAY, None):
+        slot = named(slot=time_slot(time, width)) if width else []
+        rows = rows.groupBy(*keys, *slot).agg(*named(moments=gathered, began=f"min({time})"))
+        rows = rows.withColumns(columns(moments=shorten))
+        gathered, time = "sort_array(flatten(collect_list(moments)))", "began"
+    return rows.drop("began")
