@@ -5,7 +5,7 @@ Nothing here depends on the time zone of the Spark session.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from shoptrail.functions.text import matches
 from shoptrail.settings import DateRange
@@ -47,3 +47,8 @@ def within(day: str, days: DateRange) -> str:
 def midnight(day: date) -> int:
     """The event time at which a day begins."""
     return (day - date(1970, 1, 1)).days * DAY
+
+
+def day_of(micros: int) -> date:
+    """The day that holds an event time."""
+    return date(1970, 1, 1) + timedelta(days=micros // DAY)

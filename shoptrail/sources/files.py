@@ -44,9 +44,16 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
-    def create_temporary_folder(self) -> None:
-        """Make this folder, which must be new, and remove it when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(Location):
+    """A new folder with a random name. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/shoptrail-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.sources.files import Location
+from shoptrail.sources.files import TemporaryFolder
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,25 +27,37 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in this application's own folder, which is removed when the application ends."""
-    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new path that lasts as long as the application, or as the enclosing ``scratch_scope``."""
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and continue from there.
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made within the block at its end, as endless jobs must."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
+
+
+def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and continue from there, in session ``into``.
 
     For narrow results that are read several times, and for cutting the lineage of loops. Readers
     of the table prune its columns, and Spark plans their joins with its true size.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    spark = into or rows.sparkSession
+    path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        folder = f"{shared_folder(spark)}/shoptrail-{uuid.uuid4().hex}"
-        Location(spark, folder).create_temporary_folder()
-        _application_folders[application] = folder
+        _application_folders[application] = TemporaryFolder(spark, shared_folder(spark))
     return _application_folders[application]
