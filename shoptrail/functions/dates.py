@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from shoptrail.functions.text import matches
 from shoptrail.settings import DateRange
 
 SECOND = 1_000_000
@@ -19,7 +18,9 @@ DAY = 24 * HOUR
 def parse_day(text: str) -> str:
     """The date written as yyyyMMdd; null unless it is eight digits that form a valid date."""
     dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    return f"IF({matches(text, '^(?!0000)[0-9]{8}$')}, try_cast({dashed} AS DATE), NULL)"
+    # The cast rejects other characters, except for a leading sign and a trailing blank or T.
+    plain = f"length({text}) = 8 AND {text} >= '0001' AND substr({text}, 8) BETWEEN '0' AND '9'"
+    return f"IF({plain}, try_cast({dashed} AS DATE), NULL)"
 
 
 def time_slot(micros: str, width: int) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shoptrail.functions.sql import columns, named
 from shoptrail.ingest.parsing import loaded_events
-from shoptrail.operators.joins import join_equal_nulls, salted_join
+from shoptrail.operators.joins import STORED_POSITION, join_equal_nulls, salted_join
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table
 
@@ -52,13 +52,12 @@ def merge_changes(target: Table, changes: DataFrame) -> None:
     )
     shards = target.partitions_of(due)
     if shards:
-        # Copies are spread by their position in the stored files, which every read sees alike.
         kept = salted_join(
             target.read(shards),
             due.select(*MERGE_KEY),
             MERGE_KEY,
             "left_anti",
             nulls_equal=True,
-            spread_by="monotonically_increasing_id()",
+            spread_by=STORED_POSITION,
         )
         target.replace_partitions(kept.unionByName(due), shards)

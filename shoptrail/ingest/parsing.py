@@ -34,7 +34,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     event = StructType.fromDDL(schemas.EVENT)
     untyped = _with_variant_leaves(event).add("misfit", "string")
-    complete = ["raw.event_name", "raw.event_timestamp", parse_day("string(raw.event_date)")]
+    # The casts turn a JSON null, which a variant holds as a value, into a missing field.
+    complete = ["string(raw.event_name)", "raw.event_timestamp", parse_day("string(raw.event_date)")]
     is_valid = " AND ".join(
         ["raw.misfit IS NULL", _fits("raw", event), *(f"{field} IS NOT NULL" for field in complete)]
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shoptrail.functions.sql import columns, each, named, one_of
 from shoptrail.operators.events import FIELDS, select_fields
-from shoptrail.operators.joins import salted_join
+from shoptrail.operators.joins import STORED_POSITION, salted_join
 
 _SAME_EVENT = ("date", "user_pseudo_id", "event_timestamp", "event_name")
 
@@ -57,14 +57,13 @@ def resolve_intraday(events: DataFrame) -> Resolution:
     dated = events.withColumns(columns(date=named_day))
     superseded = dated.where(is_superseded)
     confirmed = dated.where(one_of("shard", finals)).select(*_SAME_EVENT).distinct()
-    # Copies are spread by their position in the stored files, which every read sees alike.
     unconfirmed = salted_join(
         superseded,
         confirmed,
         _SAME_EVENT,
         "left_anti",
         nulls_equal=True,
-        spread_by="monotonically_increasing_id()",
+        spread_by=STORED_POSITION,
     )
     return Resolution(dated.where(f"date IS NOT NULL AND NOT {is_superseded}"), superseded, unconfirmed)
 

@@ -20,7 +20,7 @@ def page_importance(
     Random jumps and the rank of dead ends both go to all pages alike. They only scale the result,
     so every page is seeded with 1 and the solution is normalised at the end.
     """
-    edges = materialize(transitions.selectExpr("from_path AS src", "to_path AS dst", "move_share AS weight"))
+    edges = _edges(transitions, weight=f"{damping}D * move_share")
     pages = _pages(edges)
     total = 0.0
     for ranks in linear_passes(pages.selectExpr("node", "1D AS rank"), edges, block_rows):
@@ -33,7 +33,7 @@ def page_importance(
 
 def click_depth(transitions: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The fewest observed clicks from the home page, and the least page one click before."""
-    edges = materialize(transitions.selectExpr("from_path AS src", "to_path AS dst", "1D AS weight"))
+    edges = _edges(transitions, weight="1D")
     start = f"IF(node = {quote(HOME_PAGE)}, 0D, double('inf')) AS distance"
     distances = shortest_distances(_pages(edges).selectExpr("node", start), edges, block_rows)
     # The nearest page that links here is exactly one click less deep.
@@ -76,6 +76,10 @@ def page_cart_probability(walks: DataFrame, tolerance: float = 0.001, block_rows
     return pages.withColumnRenamed("src", "page_path").join(estimates, "page_path")
 
 
+def _edges(transitions: DataFrame, weight: str) -> DataFrame:
+    return materialize(transitions.select(*named(src="from_path", dst="to_path", weight=weight)))
+
+
 def _pages(edges: DataFrame) -> DataFrame:
     ends = edges.selectExpr("stack(2, dst, true, src, false) AS (node, inbound)")
     links = named(in_links="count_if(inbound)", out_links="count_if(NOT inbound)")

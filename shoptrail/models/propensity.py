@@ -17,7 +17,7 @@ from shoptrail.functions.dates import SECOND
 from shoptrail.functions.sql import each, named
 from shoptrail.models.history import HISTORY, session_milestones, with_history
 from shoptrail.operators.events import IS_VIEW, SESSION, select_fields, timed_session_events
-from shoptrail.operators.joins import salted_join
+from shoptrail.operators.joins import STORED_POSITION, salted_join
 from shoptrail.reports.facts import SEGMENTS
 from shoptrail.sources.literals import literal_table
 from shoptrail.sources.scratch import materialize
@@ -61,7 +61,7 @@ def session_openings(events: DataFrame, cutoff: int) -> DataFrame:
     seen_until = f"least(started_at + {OPENING}, IF(started_at < {cutoff}, {cutoff}, NULL))"
     is_seen = f"event_timestamp < {seen_until} AND NOT event_name <=> 'purchase'"
     sessions = (
-        salted_join(rows, milestones, SESSION, "inner", spread_by="monotonically_increasing_id()")
+        salted_join(rows, milestones, SESSION, "inner", spread_by=STORED_POSITION)
         .groupBy(*milestones.columns)
         .agg(*named(**each(f"bool_or({{}} AND {is_seen})", SIGNALS)))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from shoptrail.functions.sql import columns, named
 from shoptrail.models.history import session_milestones, with_history
 from shoptrail.operators.events import FIELDS, IS_VIEW, NOT_SET, SESSION, select_fields, timed_session_events
-from shoptrail.operators.joins import salted_join
+from shoptrail.operators.joins import STORED_POSITION, salted_join
 from shoptrail.reports.pages import classify_pages
 from shoptrail.sources.rules import ChannelRules, Taxonomy
 from shoptrail.sources.scratch import materialize
@@ -47,7 +47,7 @@ def session_exposures(events: DataFrame, rules: ChannelRules, taxonomy: Taxonomy
         return f"min(IF({known}, struct(event_timestamp, {', '.join(names)}), NULL))"
 
     sessions = (
-        salted_join(rows, milestones, SESSION, "inner", spread_by="monotonically_increasing_id()")
+        salted_join(rows, milestones, SESSION, "inner", spread_by=STORED_POSITION)
         .where("added_at IS NULL OR event_timestamp <= added_at")
         .groupBy(*milestones.columns)
         .agg(

@@ -11,6 +11,9 @@ from shoptrail.functions.sql import columns
 
 MAX_SALTS = 1_024
 
+# Spreads even exact copies. Only for rows read straight from files, which every read orders alike.
+STORED_POSITION = "monotonically_increasing_id()"
+
 
 def join_equal_nulls(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left"

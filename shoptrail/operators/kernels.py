@@ -21,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PRECISION = 1e-12
 SWEEPS_PER_SNAPSHOT = 12
 SNAPSHOTS_PER_JUMP = 8
+MAX_SNAPSHOTS = 100_000
 
 
 def solve_linear(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
@@ -111,8 +112,10 @@ def _fixed_point(seed: np.ndarray, src: np.ndarray, dst: np.ndarray, weight: np.
         return np.abs(sweep(values) - values).max()
 
     trail = [seed]
-    while residual(trail[-1]) > PRECISION * max(1, trail[-1].max()):
+    for _ in range(MAX_SNAPSHOTS):
         values = trail[-1]
+        if residual(values) <= PRECISION * max(1, values.max()):
+            return values
         for _ in range(SWEEPS_PER_SNAPSHOT):
             values = sweep(values)
         trail.append(values)
@@ -123,4 +126,4 @@ def _fixed_point(seed: np.ndarray, src: np.ndarray, dst: np.ndarray, weight: np.
             mix = np.linalg.lstsq(np.diff(steps, axis=0).T, steps[-1], rcond=None)[0]
             jump = values - mix @ steps[1:]
             trail = [jump if residual(jump) < residual(values) / 2 else values]
-    return trail[-1]
+    raise ArithmeticError("the values do not settle; the weights around some cycle reach 1")

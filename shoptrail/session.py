@@ -13,6 +13,13 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, which a long list of rules could otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Loops and micro-batches repeat their plans; these let them reuse the generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording Python call sites triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from shoptrail.session import build_session
+from tests.odd_shop import write_odd_shop
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -29,3 +31,9 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample shop at its three sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_shop(tmp_path_factory) -> str:
+    """A small shop full of odd rows, in which one session holds a third of the events."""
+    return write_odd_shop(tmp_path_factory.mktemp("odd-shop"))
