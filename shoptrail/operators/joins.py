@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.sql import columns
 
-MAX_SALTS = 1_024
+MAX_HOT_KEYS = 1_000
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 4
 
 # Spreads even exact copies. Only for rows read straight from files, which every read orders alike.
 STORED_POSITION = "monotonically_increasing_id()"
@@ -38,21 +40,22 @@ def salted_join(
 
     With n shuffle partitions, one pass over the key columns finds every key that holds more than
     1/n of the rows. That pass shuffles no rows and returns at most n hashes. Rows of those keys are
-    spread over n salts and their lookup rows are copied to each salt; other keys join as they are.
+    spread over salts and their lookup rows are copied to each salt; other keys join as they are.
     Nothing is broadcast unless Spark finds ``lookup`` small.
 
     The pass reads ``rows``, so they should be stored; if they are not, name the stored rows that
     they derive from in ``keys_from``. The salt is a hash of ``spread_by``, by default of the whole
     row, so a task that is run again routes its rows the same way.
     """
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    shares = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_HOT_KEYS)
     key_hash = f"xxhash64({', '.join(keys)})"
     hashes = (rows if keys_from is None else keys_from).selectExpr(f"{key_hash} AS key")
-    frequent = hashes.freqItems(["key"], 1 / salts).first()[0]
-    is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in frequent)})" if frequent else "false"
+    frequent = ", ".join(f"{key}L" for key in hashes.freqItems(["key"], 1 / shares).first()[0])
+    is_hot = f"{key_hash} IN ({frequent})" if frequent else "false"
+    salts = f"IF({is_hot}, {SALTS_PER_PARTITION * shares}, 1)"
 
-    spread = rows.withColumns(columns(salt=f"IF({is_hot}, pmod(hash({spread_by}), {salts}), 0)"))
-    copied = lookup.withColumns(columns(salt=f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"))
+    spread = rows.withColumns(columns(_salt=f"pmod(hash({spread_by}), {salts})"))
+    copied = lookup.withColumns(columns(_salt=f"explode(sequence(0, {salts} - 1))"))
     if nulls_equal:
-        return join_equal_nulls(spread, copied, [*keys, "salt"], how).drop("salt")
-    return spread.join(copied, [*keys, "salt"], how).drop("salt")
+        return join_equal_nulls(spread, copied, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -37,14 +37,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     Ranges of the order are sorted and numbered in parallel, then shifted by the sizes of the ranges
     before them. End ``order`` with columns that tell rows apart, or equal rows share one task.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns(columns(range_no="spark_partition_id()", serial="monotonically_increasing_id()"))
-    )
+    numbers = columns(_range="spark_partition_id()", _serial="monotonically_increasing_id()")
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = materialize(in_order.withColumns(numbers))
     shifts = (
-        ranges.groupBy("range_no")
-        .agg(*named(size="count(*)", last_serial="max(serial)"))
-        .select("range_no", *named(shift="sum(size) OVER (ORDER BY range_no) - last_serial"))
+        ranges.groupBy("_range")
+        .agg(*named(size="count(*)", last_serial="max(_serial)"))
+        .select("_range", *named(_shift="sum(size) OVER (ORDER BY _range) - last_serial"))
     )
-    return ranges.join(shifts, "range_no").select(*rows.columns, *named(row_position="serial + shift"))
+    position = named(row_position="_serial + _shift")
+    return ranges.join(shifts, "_range").select(*rows.columns, *position)

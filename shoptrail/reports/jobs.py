@@ -27,7 +27,8 @@ def session_facts(spark: SparkSession, data_dir: str, settings: Settings = EXAMP
 def funnel_kpis_wide(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
     """Publish the daily funnel with a column for each site segment and stage."""
     shop = Shop(spark, data_dir, settings)
-    return shop.publish("funnel_kpis_wide", funnels.funnel_kpis_wide(published_facts(shop)))
+    report = funnels.funnel_kpis_wide(published_facts(shop))
+    return shop.publish("funnel_kpis_wide", report, reads=["session_facts"])
 
 
 def funnel_kpis_tall(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
@@ -50,7 +51,7 @@ def channel_ecommerce(spark: SparkSession, data_dir: str, settings: Settings = E
     shop = Shop(spark, data_dir, settings)
     rules = shop.channel_rules()
     report = channels.channel_ecommerce(shop.report_events(), published_facts(shop), rules)
-    return shop.publish("channel_ecommerce", report)
+    return shop.publish("channel_ecommerce", report, reads=["session_facts"])
 
 
 def registration_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
@@ -58,7 +59,7 @@ def registration_funnel(spark: SparkSession, data_dir: str, settings: Settings =
     shop = Shop(spark, data_dir, settings)
     rules = shop.channel_rules()
     report = registration.registration_funnel(shop.report_events(), published_facts(shop), rules)
-    return shop.publish("registration_funnel", report)
+    return shop.publish("registration_funnel", report, reads=["session_facts"])
 
 
 def page_cart_influence_basic(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
@@ -73,7 +74,7 @@ def page_cart_influence(spark: SparkSession, data_dir: str, settings: Settings =
     """Publish daily views, sessions and cart sessions per classified URL and session dimensions."""
     shop = Shop(spark, data_dir, settings)
     report = pages.page_cart_influence(shop.report_events(), published_facts(shop), shop.taxonomy())
-    return shop.publish("page_cart_influence", report)
+    return shop.publish("page_cart_influence", report, reads=["session_facts"])
 
 
 def export_ordered_report(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:

@@ -46,4 +46,6 @@ def published_facts(shop: Shop) -> DataFrame:
 def published_wide_funnel(shop: Shop) -> DataFrame:
     """The wide funnel as stored, published first if need be."""
     name = "funnel_kpis_wide"
-    return shop.published_or(name, lambda: shop.publish(name, current_wide_funnel(shop)))
+    return shop.published_or(
+        name, lambda: shop.publish(name, current_wide_funnel(shop), reads=["session_facts"])
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,30 +87,35 @@ class Shop:
     def output_dir(self) -> str:
         return self.settings.output_dir or scratch_path(self.spark, "tables")
 
-    @property
-    def run_note(self) -> Note:
-        """What a table was built from. Runs with equal notes build the same table."""
-        return {
-            "input": self.data_dir,
-            "host": self.settings.host,
-            "first_shard": str(self.settings.first_shard),
-            "tall_first_shard": str(self.settings.tall_first_shard),
-            "run_date": str(self.settings.run_date),
-        }
-
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.output_dir}/{name}", partition_by)
 
-    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace the whole table ``name`` and return its rows as stored."""
+    def publish(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, reads: Iterable[str] = ()
+    ) -> DataFrame:
+        """Replace the whole table ``name`` and return its rows as stored.
+
+        ``reads`` names the published tables that the rows derive from.
+        """
         table = self.table(name, partition_by)
-        table.replace(rows, self.run_note)
+        table.replace(rows, self._origin(reads))
         return table.read()
 
     def is_current(self, name: str) -> bool:
-        """Whether the table ``name`` has been published for this input, host and run date."""
-        return self.table(name).note() == self.run_note
+        """Whether a table was published for this input, host and run date, and after all it reads."""
+        note = self.table(name).note()
+        return note == self._origin(note.get("reads", ()))
 
     def published_or(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table ``name`` if it is current, else what ``build`` returns."""
         return self.table(name).read() if self.is_current(name) else build()
+
+    def _origin(self, reads: Iterable[str]) -> Note:
+        return {
+            "input": self.data_dir,
+            "host": self.settings.host,
+            "first_shard": str(self.settings.first_shard),
+            "tall_first_shard": str(self.settings.tall_first_shard),
+            "run_date": str(self.settings.run_date),
+            "reads": {name: self.table(name).version() for name in reads},
+        }

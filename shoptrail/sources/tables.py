@@ -52,6 +52,10 @@ class Table:
     def exists(self) -> bool:
         return bool(self._version_files())
 
+    def version(self) -> int:
+        """How many writes the table has had."""
+        return self._latest()["number"]
+
     def note(self) -> Note:
         """The note of the latest write; empty if there has been none."""
         return self._latest()["note"]
