@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.audits import export, reports
-from shoptrail.reports.upstream import current_channel_report, current_facts, published_wide_funnel
+from shoptrail.reports.upstream import current_channel_report, current_facts, stored_wide_funnel
 from shoptrail.settings import EXAMPLE_SHOP, DateRange, Settings
 from shoptrail.sources.shop import Shop
 
@@ -24,12 +24,12 @@ def audit_top_hostnames(spark: SparkSession, data_dir: str, settings: Settings =
 
 def audit_table_coverage(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
     """Which dates and how many rows does the stored wide funnel report hold?"""
-    return reports.table_coverage(published_wide_funnel(Shop(spark, data_dir, settings)))
+    return reports.table_coverage(stored_wide_funnel(Shop(spark, data_dir, settings)))
 
 
 def audit_daily_totals(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
     """Daily session and user totals of the stored wide funnel report in the period."""
-    report = published_wide_funnel(Shop(spark, data_dir, settings))
+    report = stored_wide_funnel(Shop(spark, data_dir, settings))
     return reports.daily_totals(report, settings.focus_period)
 
 
@@ -64,3 +64,19 @@ def audit_revenue_reconciliation(spark: SparkSession, data_dir: str, settings: S
     """Why does reported channel revenue differ from the purchase events?"""
     shop = Shop(spark, data_dir, settings)
     return reports.revenue_reconciliation(shop.report_events(), current_channel_report(shop))
+
+
+def audit_dimension_collapse(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+    """How often do the session facts keep one value of a dimension where the events had several?"""
+    return reports.dimension_collapse(Shop(spark, data_dir, settings).report_events())
+
+
+def audit_taxonomy_gaps(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+    """Which category slugs draw traffic without being listed, and which listed ones draw none?"""
+    shop = Shop(spark, data_dir, settings)
+    return reports.taxonomy_gaps(shop.shop_events(), shop.page_categories())
+
+
+def audit_late_restatement(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+    """How much, and for how many days, do late shards change a day's totals?"""
+    return reports.late_restatement(Shop(spark, data_dir, settings).report_events())

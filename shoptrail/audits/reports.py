@@ -6,12 +6,13 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 
-from shoptrail.functions.dates import within
+from shoptrail.functions.dates import month_start, within
 from shoptrail.functions.sql import columns, each, named
+from shoptrail.functions.urls import category_slug
 from shoptrail.operators.distinct import distinct_counts
-from shoptrail.operators.events import filter_events, select_fields
+from shoptrail.operators.events import FIELDS, VIEW_EVENTS, filter_events, select_fields
 from shoptrail.operators.joins import join_equal_nulls
-from shoptrail.reports.facts import FACT_KEY
+from shoptrail.reports.facts import DIMENSIONS, FACT_KEY, event_contributions
 from shoptrail.settings import DateRange
 from shoptrail.sources import schemas
 from shoptrail.sources.literals import literal_table
@@ -122,3 +123,75 @@ def revenue_reconciliation(events: DataFrame, channel_report: DataFrame) -> Data
     reported = channel_report.groupBy("date").agg(*named(reported_revenue="sum(revenue)"))
     amounts = named(**each("coalesce({}, 0)", ["reported_revenue", *readings]))
     return join_equal_nulls(daily, reported, ["date"]).select("date", "purchase_events", *amounts)
+
+
+def dimension_collapse(events: DataFrame) -> DataFrame:
+    """Per month and dimension: the fact rows whose own events hold no value, or several.
+
+    The facts keep only the greatest value, so filtering a report by a dimension that is often mixed
+    credits whole sessions to one of several products.
+    """
+    values = each("IF(min({}) IS NULL, 'none', IF(min({}) = max({}), 'one', 'many'))", DIMENSIONS)
+    tallies = named(
+        fact_rows="count(*)",
+        missing_rows="count_if(seen = 'none')",
+        mixed_rows="count_if(seen = 'many')",
+        mixed_share="avg(int(seen = 'many')) FILTER (WHERE seen != 'none')",
+    )
+    return (
+        event_contributions(events)
+        .groupBy(*FACT_KEY)
+        .agg(*named(**values))
+        .unpivot("date", list(DIMENSIONS), "dimension", "seen")
+        .groupBy(*named(report_month=month_start("date")), "dimension")
+        .agg(*tallies)
+    )
+
+
+def taxonomy_gaps(events: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every category slug that is listed or viewed: unlisted ones are reported as Other."""
+    views = select_fields(
+        filter_events(events, names=VIEW_EVENTS),
+        "session_id",
+        "shard_day",
+        slug=category_slug(FIELDS["page_location"]),
+    )
+    traffic = {
+        "page_views": "count(*)",
+        "sessions": "count(DISTINCT session_id)",
+        "first_seen": "min(shard_day)",
+        "last_seen": "max(shard_day)",
+    }
+    status = "IF(category_label IS NULL, 'unlisted', IF(page_views = 0, 'unvisited', 'listed'))"
+    return (
+        views.where("slug IS NOT NULL")
+        .groupBy("slug")
+        .agg(*named(**traffic))
+        .join(categories, "slug", "full")
+        .fillna(0)
+        .select("slug", *named(status=status), *traffic)
+    )
+
+
+def late_restatement(events: DataFrame) -> DataFrame:
+    """How each event day's totals stood after each shard that added to it.
+
+    Every daily rebuild takes in late events, so figures that were already read keep moving.
+    ``delay_days`` is the shard day less the event day, and the totals include all earlier shards.
+    """
+    revenue = f"IF(event_name = 'purchase', coalesce({FIELDS['value']}, 0), 0)"
+    delay = f"datediff({FIELDS['shard_day']}, {FIELDS['event_day']})"
+    dated = filter_events(events, having=["event_day"])
+    # A session counts from the first shard that holds it. It has one row per shard by now.
+    arrives = "delay_days = min(delay_days) OVER (PARTITION BY date, session_id)"
+    totals = ["event_count", "sessions", "revenue"]
+    return (
+        select_fields(dated, "session_id", date="event_day", delay_days=delay, revenue=revenue)
+        .groupBy("date", "session_id", "delay_days")
+        .agg(*named(event_count="count(*)", revenue="sum(revenue)"))
+        .withColumns(columns(sessions=f"int(session_id IS NOT NULL AND {arrives})"))
+        .groupBy("date", "delay_days")
+        .agg(*named(**each("sum({})", totals)))
+        .withColumns(columns(**each("sum({}) OVER (PARTITION BY date ORDER BY delay_days)", totals)))
+        .withColumns(columns(completeness="event_count / max(event_count) OVER (PARTITION BY date)"))
+    )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shoptrail.functions.sql import named
+from shoptrail.functions.dates import month_start
+from shoptrail.functions.sql import each, named
+from shoptrail.operators.distinct import distinct_counts
 from shoptrail.operators.graph import BLOCK_ROWS, connected_components
 from shoptrail.operators.joins import salted_join
 from shoptrail.sources.scratch import materialize
@@ -35,3 +37,18 @@ def stitch_identities(events: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
     sizes = {"identity_id": "min(user_pseudo_id)", "identity_users": "count(*)", "identity_accounts": "sum(owned)"}
     identities = users.groupBy("component").agg(*named(**sizes))
     return salted_join(users, identities, ["component"], "inner").select("user_pseudo_id", *sizes)
+
+
+def customer_funnel(facts: DataFrame, identities: DataFrame) -> DataFrame:
+    """Per month, the distinct users and the distinct identities overall and at each stage."""
+    stages = {"atc_": "has_atc", "checkout_": "has_checkout", "purchase_": "has_purchase"}
+    user_months = (
+        facts.groupBy(*named(report_month=month_start("date")), "user_pseudo_id")
+        .agg(*named(**each("bool_or({})", stages.values())))
+        .join(identities, "user_pseudo_id")
+    )
+    counts = {
+        member: {unit: "true"} | {stage + unit: flag for stage, flag in stages.items()}
+        for member, unit in [("user_pseudo_id", "users"), ("identity_id", "customers")]
+    }
+    return distinct_counts(user_months, ["report_month"], counts)

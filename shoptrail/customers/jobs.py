@@ -35,6 +35,11 @@ def item_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
     return products.item_funnel(Shop(spark, data_dir, settings).shop_events())
 
 
+def item_cart_outcomes(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+    """Per product, how often it is bought, taken out again or left once it is in the cart."""
+    return products.item_cart_outcomes(Shop(spark, data_dir, settings).shop_events())
+
+
 def frequent_item_sets(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
     """Pairs and triples of products that are often bought together, with their lift."""
     return products.frequent_item_sets(Shop(spark, data_dir, settings).shop_events())
@@ -80,5 +85,11 @@ def stitch_identities(spark: SparkSession, data_dir: str, settings: Settings = E
     return identity.stitch_identities(Shop(spark, data_dir, settings).all_events())
 
 
+def customer_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+    """The monthly funnel counted in stitched customers, beside the same counts in browsers."""
+    facts = current_facts(Shop(spark, data_dir, settings))
+    return identity.customer_funnel(facts, stitch_identities(spark, data_dir, settings))
+
+
 def _current_ledger(shop: Shop) -> DataFrame:
     return shop.published_or("unique_transactions", lambda: orders.unique_transactions(shop.shop_events()))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.dates import month_start
 from shoptrail.functions.sql import named
 from shoptrail.operators.distinct import distinct_counts
-from shoptrail.operators.events import FIELDS, NOT_SET, filter_events, flatten_items, item_skus, select_fields
+from shoptrail.operators.events import FIELDS, NOT_SET, SESSION, filter_events, flatten_items, item_skus, select_fields, timed_session_events
 from shoptrail.operators.itemsets import BLOCK_ROWS, frequent_pairs_and_triples
+from shoptrail.operators.joins import dimension_join
 from shoptrail.sources.scratch import materialize
 
 # The event that puts an item in each stage.
@@ -41,6 +42,32 @@ def item_funnel(events: DataFrame) -> DataFrame:
     return distinct_counts(items, ["report_month", "item_sku"], {"session": stages}, sales)
 
 
+def item_cart_outcomes(events: DataFrame) -> DataFrame:
+    """Per SKU, what the sessions that add it do with it: buy it, take it out, or leave it there.
+
+    It is bought if a purchase holds it at or after its first add. Otherwise it is removed if a
+    removal comes at or after its last add.
+    """
+    actions = timed_session_events(events, ["add_to_cart", "remove_from_cart", "purchase"])
+
+    def time_of(extreme: str, name: str) -> str:
+        return f"{extreme}(event_timestamp) FILTER (WHERE event_name = '{name}')"
+
+    outcome = f"""CASE
+        WHEN {time_of("max", "purchase")} >= {time_of("min", "add_to_cart")} THEN 'bought'
+        WHEN {time_of("max", "remove_from_cart")} >= {time_of("max", "add_to_cart")} THEN 'removed'
+        WHEN {time_of("min", "add_to_cart")} IS NOT NULL THEN 'left' END"""
+    ends = {f"{end}_sessions": f"count_if(outcome = '{end}')" for end in ("bought", "removed", "left")}
+    return (
+        item_skus(select_fields(actions, *SESSION, "event_timestamp", "event_name", "items"))
+        .groupBy(*SESSION, "item_sku")
+        .agg(*named(outcome=outcome))
+        .where("outcome IS NOT NULL")
+        .groupBy("item_sku")
+        .agg(*named(cart_sessions="count(*)", **ends, purchase_rate="avg(int(outcome = 'bought'))"))
+    )
+
+
 def frequent_item_sets(events: DataFrame, one_in: int = 1_000, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Pairs and triples of SKUs bought together in two orders or more and one in ``one_in``.
 
@@ -53,11 +80,10 @@ def frequent_item_sets(events: DataFrame, one_in: int = 1_000, block_rows: int =
     support = max(2, math.ceil(total / one_in))
     singles = materialize(rows.groupBy("item").count().where(f"count >= {support}"))
 
-    worth_mining = materialize(rows.join(singles, "item", "left_semi"))
+    worth_mining = materialize(dimension_join(rows, singles, ["item"], "left_semi"))
+    sets = frequent_pairs_and_triples(worth_mining, support, block_rows)
     return (
-        frequent_pairs_and_triples(worth_mining, support, block_rows)
-        .selectExpr("items", "baskets", "explode(items) AS item")
-        .join(singles, "item")
+        dimension_join(sets.selectExpr("*", "explode(items) AS item"), singles, ["item"])
         .groupBy("items", "baskets")
         .agg(F.product(F.col("count") / total).alias("expected_share"))
         .select(

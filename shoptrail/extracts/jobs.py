@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.extracts import dictionaries
 from shoptrail.functions.bags import register_sql_functions
 from shoptrail.operators import events
-from shoptrail.reports import facts, registration
+from shoptrail.reports import facts, funnels, pages, registration
+from shoptrail.reports.upstream import current_facts
 from shoptrail.settings import EXAMPLE_SHOP, Settings
 from shoptrail.sources.shop import Shop
 
@@ -64,3 +65,33 @@ def session_engagement(spark: SparkSession, data_dir: str, settings: Settings =
 def registration_flags(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
     """Per session, the registration steps done and the existing-customer answer."""
     return registration.registration_flags(Shop(spark, data_dir, settings).report_events())
+
+
+def registration_steps(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+    """Every registration form event with its step number and its cleaned answer."""
+    return registration.registration_steps(Shop(spark, data_dir, settings).report_events())
+
+
+def tag_segments(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+    """Views and shopping events with the site areas they lie in, to see why a session counts."""
+    return facts.tag_segments(Shop(spark, data_dir, settings).report_events())
+
+
+def unpivot_segments(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+    """Which session belongs to which site segment on each day, as a list to filter and join."""
+    members = funnels.unpivot_segments(current_facts(Shop(spark, data_dir, settings)))
+    return members.select(*facts.FACT_KEY, "segment", *facts.STAGES)
+
+
+def attach_session_dims(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+    """Events counted per day, session and name, with the dimensions that the reports give them."""
+    shop = Shop(spark, data_dir, settings)
+    key = [*facts.FACT_KEY, "event_name"]
+    counts = events.with_session_key(shop.report_events()).groupBy(*key).count()
+    rows = facts.attach_session_dims(counts, current_facts(shop), facts.DIMENSIONS)
+    return rows.selectExpr(*key, *facts.DIMENSIONS, "logged_in_status", "count AS event_count")
+
+
+def mark_cart_sessions(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+    """The views of each session and page, marked if the session ever adds to the cart."""
+    return pages.mark_cart_sessions(Shop(spark, data_dir, settings).report_events(), "page_path")

@@ -21,7 +21,7 @@ def scan_event_shards(spark: SparkSession, data_dir: str, settings: Settings = E
     """
     shop = Shop(spark, data_dir, settings)
     table = shop.table("web_events", partition_by="shard")
-    table.replace(shop.all_events())
+    table.replace(shop.all_events(), gather=not shop.has_shard_folders())
     return shards.shard_profile(table.read(f"{day:%Y%m%d}" for day in settings.report_shards.days()))
 
 
@@ -42,7 +42,8 @@ def merge_late_events(spark: SparkSession, data_dir: str, settings: Settings = E
     shop = Shop(spark, data_dir, settings)
     target = shop.table("merged_events", partition_by="shard")
     if not target.exists():
-        target.replace(merging.as_merge_target(shop.all_events()))
+        events = merging.as_merge_target(shop.all_events())
+        target.replace(events, gather=not shop.has_shard_folders())
     parsed = materialize(parse_lines(shop.export_lines()))
     shop.table("quarantined_lines").replace(quarantined_lines(parsed))
     merging.merge_changes(target, merging.latest_changes(parsed))
@@ -53,11 +54,10 @@ def resolve_intraday_shards(spark: SparkSession, data_dir: str, settings: Settin
     """Publish one current event table in which final shards supersede provisional ones."""
     shop = Shop(spark, data_dir, settings)
     resolution = shards.resolve_intraday(shop.all_events())
-    stored = replace(
-        resolution,
-        current=shop.publish("current_events", resolution.current, partition_by="date"),
-        unconfirmed=shop.publish("unconfirmed_events", resolution.unconfirmed),
-    )
+    current = shop.table("current_events", partition_by="date")
+    current.replace(resolution.current, gather=not shop.has_shard_folders())
+    unconfirmed = shop.publish("unconfirmed_events", resolution.unconfirmed)
+    stored = replace(resolution, current=current.read(), unconfirmed=unconfirmed)
     return shards.resolution_summary(stored)
 
 
@@ -65,6 +65,6 @@ def deduplicate_events(spark: SparkSession, data_dir: str, settings: Settings =
     """Publish the events without repeated rows, and count what each shard lost."""
     shop = Shop(spark, data_dir, settings)
     events = shop.all_events()
-    kept = materialize(shards.deduplicate(events))
-    shop.table("deduplicated_events", partition_by="shard").replace(kept.drop("copies"))
-    return shards.deduplication_summary(events, kept)
+    kept, repeats = shards.deduplicate(events)
+    shop.table("deduplicated_events", partition_by="shard").replace(kept)
+    return shards.deduplication_summary(events, repeats)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoptrail.functions.sql import columns, named
 from shoptrail.ingest.parsing import loaded_events
-from shoptrail.operators.joins import STORED_POSITION, join_equal_nulls, salted_join
+from shoptrail.operators.joins import MAX_BROADCAST_ROWS, STORED_POSITION, join_equal_nulls, salted_join
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table
 
@@ -50,14 +51,17 @@ def merge_changes(target: Table, changes: DataFrame) -> None:
         .where(f"stored_line IS NULL OR {_DELIVERY} > struct(stored_at, stored_line)")
         .select(*changes.columns, *named(merge_action="IF(is_stored, 'replaced', 'inserted')"))
     )
-    shards = target.partitions_of(due)
-    if shards:
+    shards = dict(due.groupBy("shard").count().collect())
+    if not shards:
+        return
+    stored, keys = target.read(shards), due.select(*MERGE_KEY)
+    few = sum(shards.values()) <= MAX_BROADCAST_ROWS
+    if few:
+        # The stored events go from file to file without any shuffle.
+        kept = join_equal_nulls(stored, F.broadcast(keys), MERGE_KEY, "left_anti")
+        due = due.repartition("shard")
+    else:
         kept = salted_join(
-            target.read(shards),
-            due.select(*MERGE_KEY),
-            MERGE_KEY,
-            "left_anti",
-            nulls_equal=True,
-            spread_by=STORED_POSITION,
+            stored, keys, MERGE_KEY, "left_anti", nulls_equal=True, spread_by=STORED_POSITION
         )
-        target.replace_partitions(kept.unionByName(due), shards)
+    target.replace_partitions(kept.unionByName(due), shards, gather=not few)

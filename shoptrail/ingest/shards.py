@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from shoptrail.functions.sql import columns, each, named, one_of
 from shoptrail.operators.events import FIELDS, select_fields
 from shoptrail.operators.joins import STORED_POSITION, salted_join
+from shoptrail.sources.scratch import materialize
 
 _SAME_EVENT = ("date", "user_pseudo_id", "event_timestamp", "event_name")
 
@@ -78,29 +79,44 @@ def resolution_summary(resolution: Resolution) -> DataFrame:
     return chosen.join(superseded, "date", "left").join(unconfirmed, "date", "left").fillna(0)
 
 
-def deduplicate(events: DataFrame) -> DataFrame:
-    """One row of each set that is equal but for ``shard``, placed in the least of its shards.
+def deduplicate(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep one row of each set that is equal but for ``shard``, in the least of its shards.
 
-    Adds ``copies``, the set's rows in that shard. Whole nested rows are compared, not hashes, and
-    copies are merged before each shuffle, so a row that repeats very often travels once per task.
+    Returns the kept rows, and how many rows were ``dropped`` per ``shard`` and ``home``, the shard
+    of the copy that was kept. ``events`` must be read straight from files.
+
+    A hash of three flat columns finds the few rows that may have a copy. Only those are compared,
+    in full, and their copies are merged before each shuffle.
     """
+    hashed = events.withColumns(columns(hash="xxhash64(user_pseudo_id, event_timestamp, event_name)"))
+    shared = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+
+    def rows(how: str) -> DataFrame:
+        return salted_join(hashed, shared, ["hash"], how, spread_by=STORED_POSITION)
+
     content = [name for name in events.columns if name != "shard"]
-    return (
-        events.groupBy(*events.columns)
-        .agg(*named(copies="count(*)"))
-        .groupBy(*content)
-        .agg(*named(home="min(struct(shard, copies))"))
-        .select(*content, "home.*")
-        .select(*events.columns, "copies")
+    sets = materialize(
+        rows("left_semi")
+        .groupBy("hash", *content, "shard")
+        .count()
+        .groupBy("hash", *content)
+        .agg(*named(home="min(shard)", shards="collect_list(struct(shard, count))"))
     )
+    kept = rows("left_anti").drop("hash").unionByName(sets.selectExpr("home AS shard", *content))
+    places = sets.selectExpr("home", "inline(shards)")
+    return kept, places.selectExpr("shard", "home", "count - int(shard = home) AS dropped")
 
 
-def deduplication_summary(events: DataFrame, kept: DataFrame) -> DataFrame:
+def deduplication_summary(events: DataFrame, repeats: DataFrame) -> DataFrame:
     """Per shard: rows kept, and rows dropped for a copy in the same shard or in another."""
-    before = events.groupBy("shard").agg(*named(rows_in="count(*)"))
-    after = kept.groupBy("shard").agg(*named(rows_kept="count(*)", dropped_within="sum(copies - 1)"))
+    losses = {
+        "dropped_within": "sum(dropped) FILTER (WHERE shard = home)",
+        "dropped_across": "sum(dropped) FILTER (WHERE shard != home)",
+    }
     return (
-        before.join(after, "shard", "left")
-        .withColumns(columns(**each("coalesce({}, 0)", ["rows_kept", "dropped_within"])))
-        .withColumns(columns(dropped_across="rows_in - rows_kept - dropped_within"))
+        events.groupBy("shard")
+        .agg(*named(rows_in="count(*)"))
+        .join(repeats.groupBy("shard").agg(*named(**losses)), "shard", "left")
+        .fillna(0)
+        .select("shard", "rows_in", *named(rows_kept=" - ".join(["rows_in", *losses])), *losses)
     )

@@ -64,7 +64,10 @@ def frequent_event_sequences(
     it holds, each once, by always taking the earliest next occurrence of a letter.
     """
     letters = ascii_lowercase[: len(names)]
-    found = _session_texts(events, names, max_length).withColumns(columns(pattern="''", position="1"))
+    # The texts are few bytes but much work, so they are spread over all cores explicitly.
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    texts = _session_texts(events, names, max_length).repartition(cores, "text")
+    found = texts.withColumns(columns(pattern="''", position="1"))
     # The last choice is the empty letter, which closes a pattern at its present length.
     choices = _name_array([*letters, ""])
     for _ in range(max_length):

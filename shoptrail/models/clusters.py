@@ -40,8 +40,12 @@ def session_clusters(events: DataFrame, k: int = 6, restarts: int = 3) -> DataFr
     centres = sorted(row.point for row in points.take(k + 1))
     if len(centres) > k:
         vectors = points.withColumn("features", array_to_vector("point"))
-        fits = [KMeans(k=k, weightCol="count", seed=seed, maxIter=50).fit(vectors) for seed in range(restarts)]
-        centres = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
+        k_means = KMeans(k=k, weightCol="count", maxIter=50)
+        fits = [k_means.setSeed(seed).fit(vectors) for seed in range(restarts)]
+        # A fit can end with an empty cluster. Should all do so, k of the points serve as centres.
+        full = [fit for fit in fits if sum(size > 0 for size in fit.summary.clusterSizes) == k]
+        best = min(full, key=lambda fit: fit.summary.trainingCost, default=None)
+        centres = best.clusterCenters() if best else centres[:k]
     return sessions.withColumns(columns(cluster_id=_nearest(sorted(map(list, centres), key=sum))))
 
 

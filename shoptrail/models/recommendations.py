@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.sql import columns, named
 from shoptrail.functions.urls import category_slug
 from shoptrail.operators.events import FIELDS, item_skus, select_fields, timed_user_events
+from shoptrail.operators.joins import dimension_join
 from shoptrail.operators.ordering import number_rows
 from shoptrail.sources.scratch import materialize
 
@@ -21,6 +22,7 @@ CONTACT_EVENTS = ("view_item", "add_to_cart", "purchase")
 # The whole shop draws a user as much as a category in which they have met this many products.
 SHOP_WEIGHT = 5
 
+_CONTACT = ["user_pseudo_id", "item_sku"]
 # No slug contains a slash.
 _WHOLE_SHOP = "'/'"
 
@@ -31,37 +33,47 @@ def recommend_items(events: DataFrame, cutoff: int, k: int = 10) -> DataFrame:
     Users are never scored against the whole catalogue. A user who has met n products of a shelf
     finds its best k unseen ones among its first n + k, so those alone give the exact answer.
     """
-    rows = timed_user_events(events, CONTACT_EVENTS).where(f"event_timestamp < {cutoff}")
-    met = select_fields(rows, "user_pseudo_id", "items", slug=category_slug(FIELDS["page_location"]))
-    contacts = materialize(item_skus(met).groupBy("user_pseudo_id", "item_sku").agg(*named(slug="max(slug)")))
-    shelved = materialize(number_rows(_shelved_items(contacts), ["shelf", F.desc("users"), "item_sku"]))
-    shelves = materialize(
-        shelved.groupBy("shelf").agg(*named(first="min(row_position)", last="max(row_position)", shelf_users="sum(users)"))
-    )
-
-    # The catalogue tables are stored, so Spark broadcasts them while they are small and otherwise
-    # splits the partitions of popular products adaptively.
-    draw = f"IF(shelf = {_WHOLE_SHOP}, 0, met / shelf_users) + {SHOP_WEIGHT} / {max(1, contacts.count())}"
-    candidates = (
-        contacts.join(shelved, "item_sku")
-        .groupBy("user_pseudo_id", "shelf")
-        .agg(*named(met="count(*)"))
-        .join(shelves, "shelf")
-        .select("user_pseudo_id", *named(draw=draw, row_position=f"explode(sequence(first, least(last, first + met + {k - 1})))"))
-        .join(shelved.drop("shelf"), "row_position")
-        .selectExpr("user_pseudo_id", "item_sku", "draw * users AS score")
+    known = timed_user_events(events, CONTACT_EVENTS).where(f"event_timestamp < {cutoff}")
+    slug = category_slug(FIELDS["page_location"])
+    contacts = materialize(
+        item_skus(select_fields(known, "user_pseudo_id", "items", slug=slug))
+        .groupBy(*_CONTACT)
+        .agg(*named(slug="max(slug)"))
     )
+    # Spark applies the rank limit before the shuffle too, so each task sends k rows per user.
     rank = "row_number() OVER (PARTITION BY user_pseudo_id ORDER BY score DESC, item_sku)"
     return (
-        candidates.groupBy("user_pseudo_id", "item_sku")
+        _candidates(contacts, k)
+        .groupBy(*_CONTACT)
         .agg(*named(score="max(score)"))
-        .join(contacts, ["user_pseudo_id", "item_sku"], "left_anti")
+        .join(contacts, _CONTACT, "left_anti")
         .withColumns(columns(item_rank=rank))
         .where(f"item_rank <= {k}")
         .select("user_pseudo_id", "item_rank", "item_sku", "score")
     )
 
 
+def _candidates(contacts: DataFrame, k: int) -> DataFrame:
+    """For each user, the leading products of every shelf on which they have met any."""
+    order = ["shelf", F.desc("users"), "item_sku"]
+    shelved = materialize(number_rows(_shelved_items(contacts), order))
+    extent = named(first="min(row_position)", last="max(row_position)", shelf_users="sum(users)")
+    shelves = materialize(shelved.groupBy("shelf").agg(*extent))
+    visited = (
+        dimension_join(contacts, shelved, ["item_sku"])
+        .groupBy("user_pseudo_id", "shelf")
+        .agg(*named(met="count(*)"))
+    )
+    shop_draw = f"{SHOP_WEIGHT} / {max(1, contacts.count())}"
+    places = dimension_join(visited, shelves, ["shelf"]).selectExpr(
+        "user_pseudo_id",
+        f"{shop_draw} + IF(shelf = {_WHOLE_SHOP}, 0, met / shelf_users) AS draw",
+        f"explode(sequence(first, least(last, first + met + {k - 1}))) AS row_position",
+    )
+    candidates = dimension_join(places, shelved, ["row_position"])
+    return candidates.selectExpr(*_CONTACT, "draw * users AS score")
+
+
 def _shelved_items(contacts: DataFrame) -> DataFrame:
     """Each product with its ``users``, once on the shop's shelf and once on its category's."""
     return (

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from shoptrail.functions.sql import columns, each, named
 from shoptrail.operators import kernels
 from shoptrail.operators.joins import salted_join
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import LoopState, materialize
 
 # About how many nodes and edges one task holds in memory.
 BLOCK_ROWS = 1_000_000
@@ -30,6 +30,7 @@ def linear_passes(seeds: DataFrame, edges: DataFrame, block_rows: int = BLOCK_RO
 
     ``seeds`` has a row per ``node`` and one non-negative column per system to solve. Both inputs
     should be stored. The passes end by themselves only if one is exact; the caller stops otherwise.
+    Only the latest pass stays readable.
     """
     return _passes(seeds, edges, "weight * {}", "sum({})", kernels.solve_linear, block_rows)
 
@@ -87,10 +88,10 @@ def _passes(
 
     is_inner = f"{block_of('src')} = {block_of('dst')}"
     inner = edges.where(is_inner).withColumns(columns(block=block_of("dst"))).groupBy("block")
-    incoming = seeds
+    incoming, loop = seeds, LoopState(seeds.sparkSession)
     while True:
         nodes = incoming.withColumns(columns(block=block_of("node"))).groupBy("block")
-        state = materialize(nodes.cogroup(inner).applyInPandas(settle, seeds.schema))
+        state = loop.advance(nodes.cogroup(inner).applyInPandas(settle, seeds.schema))
         yield state
         if blocks == 1:
             return

@@ -13,6 +13,9 @@ MAX_HOT_KEYS = 1_000
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 4
 
+MAX_BROADCAST_ROWS = 200_000
+DIMENSION_SALTS = 64
+
 # Spreads even exact copies. Only for rows read straight from files, which every read orders alike.
 STORED_POSITION = "monotonically_increasing_id()"
 
@@ -59,3 +62,22 @@ def salted_join(
     if nulls_equal:
         return join_equal_nulls(spread, copied, [*keys, "_salt"], how).drop("_salt")
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def dimension_join(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a stored table that is far smaller than ``rows``, such as a catalogue or a taxonomy.
+
+    It is counted, and broadcast only if it is small. A larger one is copied to a fixed number of
+    salts instead, which spreads popular keys without reading ``rows`` twice.
+    """
+    if dimension.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(dimension), list(keys), how)
+    spread = rows.withColumns(columns(_salt=f"pmod(hash(*), {DIMENSION_SALTS})"))
+    copied = dimension.withColumns(columns(_salt=f"explode(sequence(0, {DIMENSION_SALTS - 1}))"))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

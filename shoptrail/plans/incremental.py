@@ -7,30 +7,42 @@ was on each page, and with which items.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from shoptrail.functions.sql import columns, named
 from shoptrail.operators.events import ITEM_ATTRIBUTES
 from shoptrail.operators.joins import join_equal_nulls
 from shoptrail.reports.facts import FACT_KEY, PAGE_KEY, facts_from_page_days, page_days
+from shoptrail.settings import ONE_DAY, DateRange
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Note, Table
 
 
-def apply_load(facts: Table, session_pages: Table, events: DataFrame, load: int, note: Note) -> None:
-    """Bring ``facts`` up to date with the events of one load. Safe to repeat after a failure.
+def pending_shards(facts: Table, shards: DateRange) -> DateRange | None:
+    """The part of ``shards`` that no finished load has covered, if there is any."""
+    if not facts.exists():
+        return shards
+    first = date.fromisoformat(facts.note()["last_shard"]) + ONE_DAY
+    return DateRange(first, shards.last) if first <= shards.last else None
+
+
+def apply_load(facts: Table, session_pages: Table, events: DataFrame, shards: DateRange) -> None:
+    """Bring ``facts`` up to date with the ``events`` of the next ``shards``.
 
-    The facts are written last, and their note is what marks the load as finished.
+    The facts are written last, and their note is what marks the load as finished. Repeating a load
+    that failed may remember a page twice, which changes no maximum.
     """
-    new = materialize(page_days(events))
-    pages = new
+    pages = new = materialize(page_days(events))
     if session_pages.exists():
-        earlier = session_pages.read(str(number) for number in range(1, load)).drop("load")
+        earlier = session_pages.read().where(f"date < DATE'{shards.first}'")
         touched = join_equal_nulls(earlier, new.select(*PAGE_KEY), PAGE_KEY, "left_semi")
         pages = new.unionByName(touched, allowMissingColumns=True)
+    session_pages.append(new.select(*PAGE_KEY, "date", *ITEM_ATTRIBUTES))
 
-    remembered = new.selectExpr(*PAGE_KEY, "date", *ITEM_ATTRIBUTES, f"'{load}' AS load")
-    session_pages.replace_partitions(remembered, [str(load)])
+    load = facts.note().get("load", 0) + 1
+    note = {"load": load, "last_shard": str(shards.last)}
     revise_facts(facts, facts_from_page_days(pages), note, last_changed_load=str(load))
 
 

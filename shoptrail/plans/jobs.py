@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.dates import within
 from shoptrail.functions.sql import quote
-from shoptrail.plans.incremental import apply_load
+from shoptrail.plans.incremental import apply_load, pending_shards
 from shoptrail.plans.refresh import DAILY_REFRESH, FACTS, FUNNEL_BUILD, WIDE_FUNNEL, run_steps, stored_summary
 from shoptrail.reports.channels import channel_ecommerce_basic
-from shoptrail.settings import EXAMPLE_SHOP, ONE_DAY, DateRange, Settings
+from shoptrail.settings import EXAMPLE_SHOP, DateRange, Settings
 from shoptrail.sources.shop import Shop
 
 
@@ -61,14 +60,9 @@ def session_facts_incremental(spark: SparkSession, data_dir: str, settings: Sett
     """
     shop = Shop(spark, data_dir, settings)
     facts = shop.table("session_facts_incremental", partition_by="date")
-    session_pages = shop.table("session_pages", partition_by="load")
     for last_shard in settings.load_schedule:
-        done = facts.note()
-        first_shard = date.fromisoformat(done["last_shard"]) + ONE_DAY if done else settings.first_shard
-        if first_shard <= last_shard or not done:
-            load = done.get("load", 0) + 1
-            events = shop.shop_events(DateRange(first_shard, last_shard))
-            apply_load(facts, session_pages, events, load, {"load": load, "last_shard": str(last_shard)})
+        if shards := pending_shards(facts, DateRange(settings.first_shard, last_shard)):
+            apply_load(facts, shop.table("session_pages"), shop.shop_events(shards), shards)
     return facts.read()
 
 

@@ -8,6 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.sql import named, quote
@@ -75,7 +76,9 @@ def run_steps(shop: Shop, steps: Sequence[Step], resume: bool = False) -> dict[s
     running: dict[str, Future[str]] = {}
     with ThreadPoolExecutor(len(steps)) as pool:
         for step in steps:
-            running[step.table] = pool.submit(run, step, running[step.needs] if step.needs else None)
+            needed = running[step.needs] if step.needs else None
+            in_same_job_group = inheritable_thread_target(shop.spark)(run)
+            running[step.table] = pool.submit(in_same_job_group, step, needed)
     outcomes = {table: future.result() for table, future in running.items()}
     for table, outcome in outcomes.items():
         log.info("%s: %s", table, outcome)

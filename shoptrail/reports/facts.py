@@ -134,6 +134,13 @@ def facts_from_page_days(pages: DataFrame) -> DataFrame:
     return merge_contributions(pages.withColumns(columns(**shared)).drop("join_key"))
 
 
+def tag_segments(events: DataFrame, segments: Mapping[str, str] = SEGMENTS) -> DataFrame:
+    """Every view and shopping event with its path and a flag for each site area."""
+    kept = filter_events(events, names=FACT_EVENTS)
+    own = ["user_pseudo_id", "session_id", "event_timestamp", "event_name", "page_path"]
+    return select_fields(kept, *own, date="shard_day").select("date", *own, *named(**segments))
+
+
 def propagate_item_attributes(events: DataFrame) -> DataFrame:
     """Give every view and shopping event the greatest item attributes of its session's page."""
     greatest = {

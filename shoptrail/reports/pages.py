@@ -15,7 +15,7 @@ from shoptrail.functions.text import extract, matches, pattern_literal
 from shoptrail.functions.urls import category_slug
 from shoptrail.operators.distinct import distinct_counts
 from shoptrail.operators.events import IS_VIEW, NOT_SET, VIEW_EVENTS, filter_events, select_fields
-from shoptrail.operators.joins import salted_join
+from shoptrail.operators.joins import dimension_join, salted_join
 from shoptrail.reports.facts import DIMENSIONS, attach_session_dims
 from shoptrail.sources.rules import Taxonomy
 from shoptrail.sources.scratch import materialize
@@ -57,9 +57,9 @@ def classify_category(pages: DataFrame, categories: DataFrame, open_slugs: bool
         category_lookup="coalesce(category_label, 'Other')",
         master_category=f"coalesce(master_category, {unlisted})",
     )
-    # No hint: Spark broadcasts the taxonomy after checking the size of its files.
     slugged = pages.withColumns(columns(slug=category_slug("page_location")))
-    return slugged.join(categories, "slug", "left").withColumns(labels).drop("category_label")
+    listed = dimension_join(slugged, categories, ["slug"], "left")
+    return listed.withColumns(labels).drop("category_label")
 
 
 def classify_page_type(pages: DataFrame) -> DataFrame:

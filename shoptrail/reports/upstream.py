@@ -43,9 +43,9 @@ def published_facts(shop: Shop) -> DataFrame:
     return shop.published_or(name, lambda: shop.publish(name, current_facts(shop), "date"))
 
 
-def published_wide_funnel(shop: Shop) -> DataFrame:
-    """The wide funnel as stored, published first if need be."""
+def stored_wide_funnel(shop: Shop) -> DataFrame:
+    """The wide funnel as readers find it, however old. It is built only if there is none."""
     name = "funnel_kpis_wide"
-    return shop.published_or(
-        name, lambda: shop.publish(name, current_wide_funnel(shop), reads=["session_facts"])
-    )
+    if shop.table(name).exists():
+        return shop.table(name).read()
+    return shop.publish(name, funnel_kpis_wide(current_facts(shop)), reads=["session_facts"])

@@ -10,6 +10,7 @@ from shoptrail.functions.dates import SECOND, month_start, utc_day, week_start
 from shoptrail.functions.sql import columns, each, named
 from shoptrail.functions.urls import category_slug
 from shoptrail.operators.events import FIELDS, SESSION, VIEW_EVENTS, filter_events, select_fields, timed_session_events
+from shoptrail.operators.joins import dimension_join
 from shoptrail.reports.funnels import unpivot_segments
 from shoptrail.sources.scratch import materialize
 
@@ -95,9 +96,9 @@ def audience_overlap(events: DataFrame, categories: DataFrame) -> DataFrame:
     number depends on the taxonomy alone.
     """
     views = filter_events(events, names=VIEW_EVENTS, having=["user_pseudo_id"])
+    slugs = select_fields(views, "user_pseudo_id", slug=category_slug(FIELDS["page_location"]))
     audiences = materialize(
-        select_fields(views, "user_pseudo_id", slug=category_slug(FIELDS["page_location"]))
-        .join(categories, "slug", "left_semi")
+        dimension_join(slugs, categories, ["slug"], "left_semi")
         .groupBy("slug")
         .agg(*named(sketch=f"theta_sketch_agg(xxhash64(user_pseudo_id), {SKETCH_BITS})"))
         .withColumns(columns(users="theta_sketch_estimate(sketch)"))

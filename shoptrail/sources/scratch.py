@@ -47,13 +47,32 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there, in session ``into``.
 
-    For narrow results that are read several times, and for cutting the lineage of loops. Readers
-    of the table prune its columns, and Spark plans their joins with its true size.
+    For narrow results that are read several times. Readers of the table prune its columns, and
+    Spark plans their joins with its true size.
     """
     spark = into or rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return _store(rows, scratch_path(spark, "rows"), spark)
+
+
+class LoopState:
+    """Cuts the lineage of a loop by storing each state, and frees the state that it replaces."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._parent = scratch_path(spark, "loop")
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        replaced, self._folder = self._folder, TemporaryFolder(self._spark, self._parent)
+        state = _store(rows, f"{self._folder.path}/rows", self._spark)
+        if replaced:
+            replaced.remove()
+        return state
+
+
+def _store(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:

@@ -43,6 +43,12 @@ class Shop:
     def all_events(self) -> DataFrame:
         return self.read("web_events", schemas.WEB_EVENTS)
 
+    def has_shard_folders(self) -> bool:
+        """Whether the events lie in a folder per shard, so that copying them needs no shuffle."""
+        path = self.input_path("web_events")
+        folders = Table(self.spark, path).folders() or Location(self.spark, path).names()
+        return any(folder.rpartition("/")[2].startswith("shard=") for folder in folders)
+
     def daily_events(self, shards: DateRange | None = None) -> DataFrame:
         """Events of any host in final daily shards, all of them or those in ``shards``."""
         return daily_shards(self.all_events(), shards)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any
@@ -93,21 +94,29 @@ class Table:
             rows = rows.fillna("", subset=version["partition_by"])
         return rows.select(*(f"`{name}`" for name in schema.names))
 
-    def replace(self, rows: DataFrame, note: Note | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, self._latest(), [], note)
+    def replace(self, rows: DataFrame, note: Note | None = None, gather: bool = True) -> None:
+        """Make ``rows`` the whole table.
+
+        Rows are shuffled by partition first, so that each gets few files. Turn ``gather`` off for
+        rows that are read from files laid out that way already.
+        """
+        self._write(rows, self._latest(), [], note, gather)
 
     def append(self, rows: DataFrame, note: Note | None = None) -> None:
         latest = self._latest()
         self._write(rows, latest, latest["folders"], note)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[Partition], note: Note | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition],
+        note: Note | None = None,
+        gather: bool = True,
     ) -> None:
         """Drop ``partitions``, also those left without rows, and add ``rows`` in the same step."""
         latest, dropped = self._latest(), _partition_names(partitions)
         kept = [folder for folder in latest["folders"] if _partition_of(folder) not in dropped]
-        self._write(rows, latest, kept, note)
+        self._write(rows, latest, kept, note, gather)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], note: Note | None = None) -> None:
         """Insert ``rows`` in place of those with the same key, rewriting only their partitions.
@@ -121,6 +130,16 @@ class Table:
         others = join_equal_nulls(self.read(touched), rows.select(*key), key, "left_anti")
         self.replace_partitions(others.unionByName(rows), touched, note)
 
+    def compact(self) -> None:
+        """Rewrite what appends have spread over several folders. Rows and note stay the same."""
+        latest = self._latest()
+        if not self.partition_by:
+            self.replace(self.read().hint("rebalance"), latest["note"])
+            return
+        folders = Counter(map(_partition_of, latest["folders"]))
+        scattered = [partition for partition, count in folders.items() if count > 1]
+        self.replace_partitions(self.read(scattered), scattered, latest["note"])
+
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Write folders that the latest versions do not name, for a retention job to remove."""
         kept = [self._version(name) for name in self._version_files()[-keep_versions:]]
@@ -128,15 +147,20 @@ class Table:
         written = Location(self.spark, f"{self.path}/_data").names()
         return [f"{self.path}/_data/{name}" for name in written if name not in used]
 
-    def _write(self, rows: DataFrame, latest: dict, kept: list[str], note: Note | None) -> None:
+    def _write(
+        self, rows: DataFrame, latest: dict, kept: list[str], note: Note | None, gather: bool = True
+    ) -> None:
+        if kept and latest["partition_by"] != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {latest['partition_by']}")
         write = f"write=w{uuid.uuid4().hex}"
         target = f"{self.path}/_data/{write}"
         if self.partition_by:
             # A rebalance gathers each partition's rows, and splits large ones among many tasks.
-            gathered = rows.hint("rebalance", self.partition_by)
+            arranged = rows.hint("rebalance", self.partition_by) if gather else rows
             with preferred_config(rows.sparkSession, _WRITE_CONFIG):
-                gathered.write.partitionBy(self.partition_by).parquet(target)
-            added = [f"{write}/{name}" for name in Location(self.spark, target).names() if "=" in name]
+                arranged.write.partitionBy(self.partition_by).parquet(target)
+            written = Location(self.spark, target).names()
+            added = [f"{write}/{name}" for name in written if "=" in name]
         else:
             rows.write.parquet(target)
             added = [write]

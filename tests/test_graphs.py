@@ -11,7 +11,7 @@ import pytest
 
 from shoptrail import EXAMPLE_SHOP
 from shoptrail.customers.identity import stitch_identities
-from shoptrail.customers.jobs import markov_attribution
+from shoptrail.customers.jobs import customer_funnel, markov_attribution
 from shoptrail.journeys import navigation, site_graph
 from shoptrail.operators import kernels
 from shoptrail.operators.graph import BLOCK_ROWS
@@ -125,6 +125,13 @@ def test_identities_follow_chains_and_hubs(spark, block_rows):
     assert tuples(stitch_identities(events, block_rows)) == sorted(expected)
 
 
+def test_a_customer_with_two_browsers_counts_once(spark, tmp_path):
+    phone, desk = event("add_to_cart", "phone"), event("add_to_cart", "desk", order="T1")
+    events = [phone | {"user_id": "k"}, desk | {"user_id": "k"}, event(user="guest"), event(user=None)]
+    (march,) = tuples(customer_funnel(spark, write_shop(tmp_path, events)))
+    assert march[1:] == (3, 2, 0, 1, 2, 1, 0, 1)
+
+
 @pytest.mark.parametrize("sample", [True, False])
 def test_markov_attribution(spark, data_root, odd_shop, sample):
     data_dir = str(data_root / "sf0.01") if sample else odd_shop

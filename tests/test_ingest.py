@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from shoptrail import EXAMPLE_SHOP
-from shoptrail.ingest import jobs, shards
+from shoptrail.ingest import jobs, merging, shards
 from shoptrail.ingest.parsing import parse_lines
 from shoptrail.operators.events import filter_events
 from shoptrail.reports.jobs import session_facts
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.shop import Shop
 from tests.builders import deliver, event, export_line, frame, publishing_to, write_shop
 from tests.compare import assert_same_rows, defined, tuples
@@ -73,6 +74,14 @@ def test_stored_shards_are_intact_and_serve_as_input(spark, odd_shop, tmp_path):
     original, stored = (Shop(spark, folder, EXAMPLE_SHOP) for folder in (odd_shop, settings.output_dir))
     assert_same_rows(stored.all_events(), original.all_events())
     assert_same_rows(session_facts(spark, stored.data_dir), defined("session_facts", odd_shop))
+    assert stored.has_shard_folders() and not original.has_shard_folders()
+    resolved = jobs.resolve_intraday_shards(spark, stored.data_dir)
+    assert_same_rows(resolved, defined("resolve_intraday_shards", odd_shop))
+
+
+def test_a_merge_too_large_to_broadcast_gives_the_same_table(spark, odd_shop, monkeypatch):
+    monkeypatch.setattr(merging, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(jobs.merge_late_events(spark, odd_shop), defined("merge_late_events", odd_shop))
 
 
 def test_merging_again_or_out_of_order_changes_nothing(spark, tmp_path):
@@ -97,6 +106,6 @@ def test_only_wholly_equal_rows_are_copies(spark):
     variants = [{}, {"items": base["items"][::-1]}, {"items": []}, {"items": None}, {"ecommerce": None}]
     distinct = [base | variant for variant in variants]
     copies = [row | {"shard": "intraday_20260302"} for row in distinct] + distinct
-    kept = shards.deduplicate(frame(spark, distinct + copies)).drop("copies")
+    kept, _ = shards.deduplicate(materialize(frame(spark, distinct + copies)))
     assert_same_rows(kept, frame(spark, distinct))
-    assert_same_rows(shards.deduplicate(kept).drop("copies"), kept)
+    assert_same_rows(shards.deduplicate(materialize(kept))[0], kept)

@@ -13,7 +13,7 @@ from shoptrail.functions.dates import HOUR, MINUTE
 from shoptrail.functions.sql import named
 from shoptrail.operators.distinct import distinct_counts
 from shoptrail.operators.itemsets import frequent_pairs_and_triples
-from shoptrail.operators.joins import STORED_POSITION, join_equal_nulls, salted_join
+from shoptrail.operators.joins import STORED_POSITION, dimension_join, join_equal_nulls, salted_join
 from shoptrail.operators.ordering import number_rows, order_report, top_k
 from shoptrail.operators.timeline import along_timeline, count_ahead, number_runs
 from shoptrail.session import preferred_config
@@ -84,6 +84,14 @@ def test_salted_join_spreads_even_exact_copies(spark, rows):
         assert largest_task_share(salted) < 0.2
 
 
+def test_a_dimension_too_large_to_broadcast_is_salted(spark, rows):
+    dimension = materialize(rows.where("key != 'k1'").groupBy("key").count())
+    with preferred_config(spark, SHUFFLE_EVERYTHING):
+        joined = dimension_join(rows, dimension, ["key"], "left", max_broadcast_rows=10)
+        assert_same_rows(joined, rows.join(dimension, "key", "left"))
+        assert largest_task_share(joined) < 0.2
+
+
 def test_along_timeline_equals_one_window_per_key_and_spreads_the_hot_key(spark, rows):
     whole = "OVER (PARTITION BY key ORDER BY time, serial)"
     expected = rows.selectExpr(

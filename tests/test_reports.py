@@ -119,6 +119,12 @@ def test_audits(shop):
     assert top_two.collect() == [(DAY_1, HOST, 9), (DAY_2, HOST, 2)]
 
 
+def test_an_audit_does_not_refresh_a_stale_report(shop):
+    next_year = replace(shop.settings, run_date=DAY_1.replace(year=2027))
+    audits.audit_table_coverage(shop.spark, shop.data_dir, next_year)
+    assert shop.table("funnel_kpis_wide").version() == 1
+
+
 def test_host_and_dates_are_settings(shop):
     def users(**changes):
         built = jobs.session_facts(shop.spark, shop.data_dir, replace(EXAMPLE_SHOP, **changes))

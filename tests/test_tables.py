@@ -71,6 +71,13 @@ def test_a_replaced_partition_may_end_up_empty(spark, table):
     assert tuples(table.read()) == FIRST_ROWS[3:]
 
 
+def test_compacting_joins_appended_folders(spark, table):
+    table.append(dated(spark, (None, "b", 7), (DAY_2, "b", 8)), {"run": 2})
+    before = tuples(table.read())
+    table.compact()
+    assert (tuples(table.read()), table.note(), len(table.folders())) == (before, {"run": 2}, 3)
+
+
 def test_text_partitions_come_back_unchanged(spark, tmp_path):
     shards = ["", "007", "20260301", "a=b/c", "é *[x]{y}%"]
     table = Table(spark, str(tmp_path), partition_by="shard")
