@@ -34,7 +34,8 @@ def shard_calendar(events: DataFrame) -> DataFrame:
         """stack(3,
             shard_day, row_count, 0L, 0L, NULL,
             intraday_day, 0L, row_count, 0L, NULL,
-            IF(shard_day > event_day, event_day, NULL), 0L, 0L, row_count, datediff(shard_day, event_day)
+            IF(shard_day > event_day, event_day, NULL), 0L, 0L, row_count,
+                datediff(shard_day, event_day)
         ) AS (date, daily_rows, intraday_rows, late_rows, delay)"""
     )
     tallies = ["daily_rows", "intraday_rows", "late_rows"]
@@ -96,7 +97,7 @@ def parameter_profile(events: DataFrame) -> DataFrame:
     tallies = {
         "entries": "count(*)",
         **{f"{slot}_entries": f"count({value})" for slot, value in slots.items()},
-        "empty_entries": f"count_if({' AND '.join(f'{value} IS NULL' for value in slots.values())})",
+        "empty_entries": f"count_if({' AND '.join(f'{sql} IS NULL' for sql in slots.values())})",
         "bags": f"count_if({opens_key})",
         "repeated_bags": f"count_if({opens_key} AND {key_follows})",
     }

@@ -10,73 +10,99 @@ from shoptrail.settings import EXAMPLE_SHOP, DateRange, Settings
 from shoptrail.sources.shop import Shop
 
 
-def audit_source_coverage(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def audit_source_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Have the daily shards arrived? The first, the last and their number, today included."""
     shards = DateRange(settings.audit_first_shard, settings.run_date)
     return export.source_coverage(Shop(spark, data_dir, settings).daily_events(shards))
 
 
-def audit_top_hostnames(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def audit_top_hostnames(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Which hosts send events? The busiest pairs of day and host in the period."""
     events = Shop(spark, data_dir, settings).daily_events(settings.focus_period)
     return export.top_hostnames(events, settings.top_hosts)
 
 
-def audit_table_coverage(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def audit_table_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Which dates and how many rows does the stored wide funnel report hold?"""
     return reports.table_coverage(stored_wide_funnel(Shop(spark, data_dir, settings)))
 
 
-def audit_daily_totals(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def audit_daily_totals(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Daily session and user totals of the stored wide funnel report in the period."""
     report = stored_wide_funnel(Shop(spark, data_dir, settings))
     return reports.daily_totals(report, settings.focus_period)
 
 
-def audit_shard_calendar(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def audit_shard_calendar(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Which days are missing, only provisional, or were exported late?"""
     return export.shard_calendar(Shop(spark, data_dir, settings).all_events())
 
 
-def audit_host_anomalies(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def audit_host_anomalies(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """On which days did a host send far more or fewer events than usual?"""
     return export.host_anomalies(Shop(spark, data_dir, settings).daily_events())
 
 
-def audit_parameters(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def audit_parameters(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Which parameter keys occur, in which slots, and how often twice in one bag?"""
     return export.parameter_profile(Shop(spark, data_dir, settings).all_events())
 
 
-def audit_channel_rules(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def audit_channel_rules(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Which channel rules are dead, repeated or overlapping?"""
     shop = Shop(spark, data_dir, settings)
     return reports.channel_rule_usage(shop.daily_events(), shop.channel_rules())
 
 
-def audit_facts_coverage(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def audit_facts_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Which events find no session facts and are reported as (not set), and why?"""
     shop = Shop(spark, data_dir, settings)
     return reports.facts_coverage(shop.report_events(), current_facts(shop))
 
 
-def audit_revenue_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def audit_revenue_reconciliation(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Why does reported channel revenue differ from the purchase events?"""
     shop = Shop(spark, data_dir, settings)
     return reports.revenue_reconciliation(shop.report_events(), current_channel_report(shop))
 
 
-def audit_dimension_collapse(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def audit_dimension_collapse(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """How often do the session facts keep one value of a dimension where the events had several?"""
     return reports.dimension_collapse(Shop(spark, data_dir, settings).report_events())
 
 
-def audit_taxonomy_gaps(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def audit_taxonomy_gaps(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Which category slugs draw traffic without being listed, and which listed ones draw none?"""
     shop = Shop(spark, data_dir, settings)
     return reports.taxonomy_gaps(shop.shop_events(), shop.page_categories())
 
 
-def audit_late_restatement(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def audit_late_restatement(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """How much, and for how many days, do late shards change a day's totals?"""
     return reports.late_restatement(Shop(spark, data_dir, settings).report_events())

@@ -87,7 +87,9 @@ def facts_coverage(events: DataFrame, facts: DataFrame) -> DataFrame:
         WHEN bool_or(has_fact) OVER (PARTITION BY session_id, user_pseudo_id) THEN 'other_date'
         ELSE 'no_facts' END"""
     explained = (
-        session_days.withColumns(columns(collides=f"min({sender}) {same_id} < max({sender}) {same_id}"))
+        session_days.withColumns(
+            columns(collides=f"min({sender}) {same_id} < max({sender}) {same_id}")
+        )
         .withColumns(columns(outcome=outcome))
         .where("events > 0")
     )
@@ -192,6 +194,10 @@ def late_restatement(events: DataFrame) -> DataFrame:
         .withColumns(columns(sessions=f"int(session_id IS NOT NULL AND {arrives})"))
         .groupBy("date", "delay_days")
         .agg(*named(**each("sum({})", totals)))
-        .withColumns(columns(**each("sum({}) OVER (PARTITION BY date ORDER BY delay_days)", totals)))
-        .withColumns(columns(completeness="event_count / max(event_count) OVER (PARTITION BY date)"))
+        .withColumns(
+            columns(**each("sum({}) OVER (PARTITION BY date ORDER BY delay_days)", totals))
+        )
+        .withColumns(
+            columns(completeness="event_count / max(event_count) OVER (PARTITION BY date)")
+        )
     )

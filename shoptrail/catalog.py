@@ -1,4 +1,4 @@
-"""All jobs by name. A job is a public function ``(spark, data_dir, settings)`` of a ``jobs`` module."""
+"""All jobs by name: the public functions ``(spark, data_dir, settings)`` of each ``jobs.py``."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def jobs_in(area: str) -> dict[str, Job]:
     return {
         name: job
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 

@@ -20,7 +20,9 @@ log = logging.getLogger("shoptrail")
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show the start of its result. Returns the exit status."""
     options = vars(_parser().parse_args(arguments))
-    job, data_dir, save_as, show = (options.pop(name) for name in ("job", "input", "save_as", "show"))
+    job, data_dir, save_as, show = (
+        options.pop(name) for name in ("job", "input", "save_as", "show")
+    )
     if "period" in options:
         options["period"] = DateRange(*options["period"])
     if "params" in options:
@@ -82,5 +84,8 @@ def _job_list() -> str:
     lines = []
     for area in AREAS:
         lines.append(f"\n{area}:")
-        lines += [f"  {name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs_in(area).items()]
+        lines += [
+            f"  {name:30}{inspect.getdoc(job).splitlines()[0]}"
+            for name, job in jobs_in(area).items()
+        ]
     return "\n".join(lines)

@@ -25,14 +25,28 @@ _MARKOV_SCHEMA = """
 
 def session_channels(events: DataFrame, rules: ChannelRules) -> DataFrame:
     """One row per session, with the single channel of its first event that names its origin."""
-    origin = "min(struct(event_timestamp, source, medium)) FILTER (WHERE source IS NOT NULL AND medium IS NOT NULL)"
+    names_origin = "source IS NOT NULL AND medium IS NOT NULL"
+    origin = f"min(struct(event_timestamp, source, medium)) FILTER (WHERE {names_origin})"
     fields = ["event_timestamp", "event_name", "source", "medium"]
     return (
         select_fields(timed_session_events(events), *SESSION, *fields)
         .groupBy(*SESSION)
-        .agg(*named(started_at="min(event_timestamp)", origin=origin, converted="bool_or(event_name <=> 'purchase')"))
+        .agg(
+            *named(
+                started_at="min(event_timestamp)",
+                origin=origin,
+                converted="bool_or(event_name <=> 'purchase')",
+            )
+        )
         .withColumns(columns(source="origin.source", medium="origin.medium"))
-        .select(*SESSION, "started_at", "source", "medium", *named(channel_group=rules.single_label()), "converted")
+        .select(
+            *SESSION,
+            "started_at",
+            "source",
+            "medium",
+            *named(channel_group=rules.single_label()),
+            "converted",
+        )
     )
 
 
@@ -44,7 +58,11 @@ def registration_dropoff(flags: DataFrame, sessions: DataFrame) -> DataFrame:
         flags.where(" OR ".join(steps))
         .join(sessions.select(*SESSION, "channel_group"), list(SESSION), "left")
         .fillna(OTHER_CHANNEL, subset="channel_group")
-        .selectExpr("channel_group", f"{furthest} AS furthest", f"posexplode(array({', '.join(steps)})) AS (n, done)")
+        .selectExpr(
+            "channel_group",
+            f"{furthest} AS furthest",
+            f"posexplode(array({', '.join(steps)})) AS (n, done)",
+        )
         .withColumns(columns(step="n + 1"))
         .groupBy("channel_group", "step")
         .agg(
@@ -63,49 +81,55 @@ def multi_touch_attribution(
 ) -> DataFrame:
     """Order revenue per channel by first touch, by last touch and in equal parts.
 
-    An order's touches are its user's sessions that started within ``lookback`` before it. Orders are
-    never joined with their touches, which for a busy user would be quadratic. Each order instead
-    puts two marks on its user's timeline, and the sessions between them are the difference of the
-    running counts at the two marks. ``channels`` lists every channel that ``sessions`` can have.
+    An order's touches are its user's sessions that began within ``lookback`` before it. An order
+    without any is Unattributed. ``channels`` lists every channel that ``sessions`` can have.
     """
-    channels = list(dict.fromkeys([*channels, UNATTRIBUTED]))
-    counters = {f"touches_{n}": f"int(channel <=> {quote(name)})" for n, name in enumerate(channels)}
-    touches = sessions.selectExpr("user_pseudo_id", "started_at AS time", "0 AS side", "ga_session_id", "channel_group AS channel")
-    window = f"stack(2, purchased_at - {lookback}L, -1, purchased_at, 1) AS (time, side)"
-    marks = ledger.selectExpr("user_pseudo_id", "transaction_id", "amount", window)
+    or_unattributed = f"IF(total = 0, map({quote(UNATTRIBUTED)}, 1L), by_channel)"
+    credits = named(
+        first_touch_revenue="sum(IF(total = 0 OR channel_group = first_channel, amount, 0))",
+        last_touch_revenue="sum(IF(total = 0 OR channel_group = last_channel, amount, 0))",
+        linear_orders="sum(share)",
+        linear_revenue="sum(share * amount)",
+    )
+    return (
+        _order_touches(ledger, sessions, channels, lookback)
+        .selectExpr("*", f"explode({or_unattributed}) AS (channel_group, touches)")
+        .where("touches > 0")
+        .withColumns(columns(share="touches / greatest(total, 1)"))
+        .groupBy("channel_group")
+        .agg(*credits)
+    )
+
+
+def _order_touches(
+    ledger: DataFrame, sessions: DataFrame, channels: Sequence[str], lookback: int
+) -> DataFrame:
+    """Per order: its touches in ``total`` and ``by_channel``, and its first and last channel.
+
+    Joining orders with their touches would be quadratic for a busy user. Each order instead puts a
+    mark at either end of its look-back on its user's timeline, and the sessions between the two are
+    the difference of the running counts at the marks.
+    """
+    touches = sessions.selectExpr(*SESSION, "started_at AS time", "0 AS side", "channel_group")
+    both_ends = f"stack(2, purchased_at - {lookback}L, -1, purchased_at, 1) AS (time, side)"
+    marks = ledger.selectExpr("user_pseudo_id", "transaction_id", "amount", both_ends)
+    counters = {f"touches_{n}": quote(channel) for n, channel in enumerate(channels)}
     timeline = along_timeline(
         touches.unionByName(marks, allowMissingColumns=True),
         ["user_pseudo_id"],
         ["time", "side", "ga_session_id"],
-        totals=counters,
-        previous={"channel_before": "channel"},
-        following={"channel_after": "channel"},
+        totals={name: f"int(channel_group <=> {channel})" for name, channel in counters.items()},
+        previous={"channel_before": "channel_group"},
+        following={"channel_after": "channel_group"},
     )
-    ends = {"first": "max(IF(side < 0, channel_after, NULL))", "last": "max(IF(side > 0, channel_before, NULL))"}
-    by_channel = ", ".join(f"{quote(name)}, {counter}" for name, counter in zip(channels, counters))
-    unattributed = quote(UNATTRIBUTED)
-    return (
-        timeline.where("side != 0")
-        .groupBy("transaction_id", "amount")
-        .agg(*named(**each("sum(side * {})", counters), **ends))
-        .withColumns(columns(total=" + ".join(counters)))
-        .selectExpr(
-            "amount",
-            "greatest(total, 1) AS total",
-            *(f"IF(total = 0, {unattributed}, {end}) AS {end}" for end in ends),
-            f"explode(IF(total = 0, map({unattributed}, 1L), map({by_channel}))) AS (channel_group, touches)",
-        )
-        .where("touches > 0")
-        .groupBy("channel_group")
-        .agg(
-            *named(
-                first_touch_revenue="sum(IF(channel_group = first, amount, 0))",
-                last_touch_revenue="sum(IF(channel_group = last, amount, 0))",
-                linear_orders="sum(touches / total)",
-                linear_revenue="sum(amount * touches / total)",
-            )
-        )
+    between = {channel: f"sum(side * {name})" for name, channel in counters.items()}
+    summary = named(
+        total=" + ".join(between.values()),
+        by_channel=f"map({', '.join(f'{channel}, {n}' for channel, n in between.items())})",
+        first_channel="max(channel_after) FILTER (WHERE side < 0)",
+        last_channel="max(channel_before) FILTER (WHERE side > 0)",
     )
+    return timeline.where("side != 0").groupBy("transaction_id", "amount").agg(*summary)
 
 
 def markov_attribution(sessions: DataFrame) -> DataFrame:
@@ -147,7 +171,9 @@ def _removal_effects(moves: Sequence[Row]) -> list[tuple]:
     for _ in channels:
         can_convert |= onward @ can_convert > 0
     base = chance(np.full(size, True))
-    without = np.array([chance(np.arange(size) != n) if can_convert[n] else base for n in range(size)])
+    without = np.array(
+        [chance(np.arange(size) != n) if can_convert[n] else base for n in range(size)]
+    )
     effects = 1 - without / base if base else np.zeros(size)
     credit = conversions.sum() * effects / (effects.sum() or 1)
     return list(zip(channels, touches.astype(int), [base] * size, without, effects, credit))

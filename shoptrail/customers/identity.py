@@ -25,7 +25,9 @@ def stitch_identities(events: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
     )
     links = logins.where("account IS NOT NULL")
     owners = materialize(links.groupBy("account").agg(*named(owner="min(node)")))
-    shared = salted_join(links, owners, ["account"], "inner").selectExpr("node AS src", "owner AS dst")
+    shared = salted_join(links, owners, ["account"], "inner").selectExpr(
+        "node AS src", "owner AS dst"
+    )
     users = materialize(
         logins.selectExpr("node", "0 AS owned")
         .union(owners.selectExpr("owner", "1"))
@@ -34,7 +36,11 @@ def stitch_identities(events: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
         .join(connected_components(shared, block_rows), "node", "left")
         .selectExpr("node AS user_pseudo_id", "owned", "coalesce(component, node) AS component")
     )
-    sizes = {"identity_id": "min(user_pseudo_id)", "identity_users": "count(*)", "identity_accounts": "sum(owned)"}
+    sizes = {
+        "identity_id": "min(user_pseudo_id)",
+        "identity_users": "count(*)",
+        "identity_accounts": "sum(owned)",
+    }
     identities = users.groupBy("component").agg(*named(**sizes))
     return salted_join(users, identities, ["component"], "inner").select("user_pseudo_id", *sizes)
 

@@ -11,7 +11,9 @@ from shoptrail.settings import EXAMPLE_SHOP, Settings
 from shoptrail.sources.shop import Shop
 
 
-def unique_transactions(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def unique_transactions(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Publish the order ledger, and the purchases that it cannot use in a side table."""
     shop = Shop(spark, data_dir, settings)
     events = shop.shop_events()
@@ -19,13 +21,17 @@ def unique_transactions(spark: SparkSession, data_dir: str, settings: Settings =
     return shop.publish("unique_transactions", orders.unique_transactions(events))
 
 
-def registration_to_purchase(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def registration_to_purchase(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """How soon and how much each newly registered user buys."""
     shop = Shop(spark, data_dir, settings)
     return orders.registration_to_purchase(shop.shop_events(), _current_ledger(shop))
 
 
-def buyer_value_scores(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def buyer_value_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
     return orders.buyer_value_scores(_current_ledger(Shop(spark, data_dir, settings)))
 
@@ -35,29 +41,39 @@ def item_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
     return products.item_funnel(Shop(spark, data_dir, settings).shop_events())
 
 
-def item_cart_outcomes(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def item_cart_outcomes(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Per product, how often it is bought, taken out again or left once it is in the cart."""
     return products.item_cart_outcomes(Shop(spark, data_dir, settings).shop_events())
 
 
-def frequent_item_sets(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def frequent_item_sets(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Pairs and triples of products that are often bought together, with their lift."""
     return products.frequent_item_sets(Shop(spark, data_dir, settings).shop_events())
 
 
-def session_channels(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def session_channels(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Exactly one marketing channel per session, so that channel totals add up."""
     shop = Shop(spark, data_dir, settings)
     return attribution.session_channels(shop.shop_events(), shop.channel_rules())
 
 
-def registration_dropoff(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def registration_dropoff(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """At which registration steps the sessions of each channel stop or skip ahead."""
     flags = registration_flags(Shop(spark, data_dir, settings).report_events())
     return attribution.registration_dropoff(flags, session_channels(spark, data_dir, settings))
 
 
-def multi_touch_attribution(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def multi_touch_attribution(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Order revenue shared among the channels of the 30 days before each order."""
     shop = Shop(spark, data_dir, settings)
     rules = shop.channel_rules()
@@ -65,31 +81,43 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str, settings: Settin
     return attribution.multi_touch_attribution(_current_ledger(shop), sessions, rules.channels)
 
 
-def markov_attribution(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def markov_attribution(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Conversions credited to channels by how much each is missed when it is removed."""
     return attribution.markov_attribution(session_channels(spark, data_dir, settings))
 
 
-def retention_cohorts(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def retention_cohorts(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Weekly cohorts of new users, and the share that returns or buys in each later week."""
     return retention.retention_cohorts(current_facts(Shop(spark, data_dir, settings)))
 
 
-def rolling_active_users(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def rolling_active_users(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Exact daily, 7-day and 28-day active users and buyers."""
     return retention.rolling_active_users(current_facts(Shop(spark, data_dir, settings)))
 
 
-def stitch_identities(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def stitch_identities(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Browser ids joined through shared accounts, so that funnels can count customers."""
     return identity.stitch_identities(Shop(spark, data_dir, settings).all_events())
 
 
-def customer_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def customer_funnel(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """The monthly funnel counted in stitched customers, beside the same counts in browsers."""
     facts = current_facts(Shop(spark, data_dir, settings))
     return identity.customer_funnel(facts, stitch_identities(spark, data_dir, settings))
 
 
 def _current_ledger(shop: Shop) -> DataFrame:
-    return shop.published_or("unique_transactions", lambda: orders.unique_transactions(shop.shop_events()))
+    return shop.published_or(
+        "unique_transactions", lambda: orders.unique_transactions(shop.shop_events())
+    )

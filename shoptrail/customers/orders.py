@@ -41,7 +41,9 @@ def unique_transactions(events: DataFrame) -> DataFrame:
         .groupBy("transaction_id")
         .agg(*named(first=f"min({ranked}) {of_purchases}", **details))
         .where("purchase_events > 0")
-        .select("transaction_id", "first.user_pseudo_id", "first.purchased_at", "first.amount", *details)
+        .select(
+            "transaction_id", "first.user_pseudo_id", "first.purchased_at", "first.amount", *details
+        )
     )
 
 
@@ -95,16 +97,26 @@ def buyer_value_scores(ledger: DataFrame) -> DataFrame:
         )
     )
     count, latest_day = buyers.selectExpr("count(*)", "coalesce(max(last_day), 0)").first()
-    rated = {"recency_score": "last_day", "frequency_score": "order_count", "spend_score": "spend_cents"}
+    rated = {
+        "recency_score": "last_day",
+        "frequency_score": "order_count",
+        "spend_score": "spend_cents",
+    }
     fifths = [(step * count + SCORE_STEPS - 1) // SCORE_STEPS for step in range(1, SCORE_STEPS)]
-    cut_positions = {score: [n * count + fifth for fifth in fifths] for n, score in enumerate(rated)}
+    cut_positions = {
+        score: [n * count + fifth for fifth in fifths] for n, score in enumerate(rated)
+    }
 
-    values = buyers.selectExpr("user_pseudo_id", f"posexplode(array({', '.join(rated.values())})) AS (n, value)")
+    values = buyers.selectExpr(
+        "user_pseudo_id", f"posexplode(array({', '.join(rated.values())})) AS (n, value)"
+    )
     ordered = number_rows(values, ["n", "value", "user_pseudo_id"]).select("row_position", "value")
     wanted = [position for positions in cut_positions.values() for position in positions]
     cuts = dict(ordered.where(ordered.row_position.isin(wanted)).collect())
     scores = {
-        score: " + ".join(["1", *(f"int({rated[score]} > {cuts.get(position, 0)})" for position in positions)])
+        score: " + ".join(
+            ["1", *(f"int({rated[score]} > {cuts.get(position, 0)})" for position in positions)]
+        )
         for score, positions in cut_positions.items()
     }
     scored = buyers.withColumns(columns(recency_days=f"int({latest_day} - last_day)", **scores))

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from shoptrail.functions.dates import month_start
 from shoptrail.functions.sql import named
 from shoptrail.operators.distinct import distinct_counts
-from shoptrail.operators.events import FIELDS, NOT_SET, SESSION, filter_events, flatten_items, item_skus, select_fields, timed_session_events
+from shoptrail.operators.events import (
+    FIELDS,
+    NOT_SET,
+    SESSION,
+    filter_events,
+    flatten_items,
+    item_skus,
+    select_fields,
+    timed_session_events,
+)
 from shoptrail.operators.itemsets import BLOCK_ROWS, frequent_pairs_and_triples
 from shoptrail.operators.joins import dimension_join
 from shoptrail.sources.scratch import materialize
@@ -33,11 +42,14 @@ def item_funnel(events: DataFrame) -> DataFrame:
         report_month=month_start(FIELDS["shard_day"]),
         session=f"concat({FIELDS['ga_session_id']}, ':', user_pseudo_id)",
     )
-    items = flatten_items(rows).where("item_position IS NOT NULL").fillna(NOT_SET, subset="item_sku")
+    items = flatten_items(rows).where("item_position IS NOT NULL").fillna(
+        NOT_SET, subset="item_sku"
+    )
     stages = {stage: f"event_name = '{name}'" for stage, name in ITEM_STAGES.items()}
+    sold = {"units": "1", "item_revenue": "coalesce(price, 0)"}
     sales = {
-        "units": "IF(event_name = 'purchase', coalesce(quantity, 1), 0)",
-        "item_revenue": "IF(event_name = 'purchase', coalesce(quantity, 1) * coalesce(price, 0), 0)",
+        name: f"IF(event_name = 'purchase', coalesce(quantity, 1) * {per_unit}, 0)"
+        for name, per_unit in sold.items()
     }
     return distinct_counts(items, ["report_month", "item_sku"], {"session": stages}, sales)
 
@@ -57,7 +69,9 @@ def item_cart_outcomes(events: DataFrame) -> DataFrame:
         WHEN {time_of("max", "purchase")} >= {time_of("min", "add_to_cart")} THEN 'bought'
         WHEN {time_of("max", "remove_from_cart")} >= {time_of("max", "add_to_cart")} THEN 'removed'
         WHEN {time_of("min", "add_to_cart")} IS NOT NULL THEN 'left' END"""
-    ends = {f"{end}_sessions": f"count_if(outcome = '{end}')" for end in ("bought", "removed", "left")}
+    ends = {
+        f"{end}_sessions": f"count_if(outcome = '{end}')" for end in ("bought", "removed", "left")
+    }
     return (
         item_skus(select_fields(actions, *SESSION, "event_timestamp", "event_name", "items"))
         .groupBy(*SESSION, "item_sku")
@@ -68,7 +82,9 @@ def item_cart_outcomes(events: DataFrame) -> DataFrame:
     )
 
 
-def frequent_item_sets(events: DataFrame, one_in: int = 1_000, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def frequent_item_sets(
+    events: DataFrame, one_in: int = 1_000, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Pairs and triples of SKUs bought together in two orders or more and one in ``one_in``.
 
     ``lift`` compares their share of the baskets with what independent purchases would give.

@@ -44,7 +44,10 @@ def rolling_active_users(facts: DataFrame) -> DataFrame:
     """
     timeline = "OVER (PARTITION BY user_pseudo_id ORDER BY date)"
     exits = {
-        name: f"IF({counted}, least(date + {days}, lead(IF({counted}, date, NULL)) IGNORE NULLS {timeline}), NULL)"
+        name: (
+            f"IF({counted}, least(date + {days}, "
+            f"lead(IF({counted}, date, NULL)) IGNORE NULLS {timeline}), NULL)"
+        )
         for name, (days, counted) in ROLLING_COUNTS.items()
     }
     changes = materialize(
@@ -57,7 +60,11 @@ def rolling_active_users(facts: DataFrame) -> DataFrame:
         .where("exit IS NOT NULL")
         .selectExpr("metric", "stack(2, date, 1, exit, -1) AS (date, change)")
         .groupBy("date")
-        .agg(*named(is_active="bool_or(change > 0)", **each("sum(IF(metric = '{}', change, 0))", exits)))
+        .agg(
+            *named(
+                is_active="bool_or(change > 0)", **each("sum(IF(metric = '{}', change, 0))", exits)
+            )
+        )
     )
     calendar = (
         changes.where("is_active")

@@ -46,7 +46,8 @@ def traffic_dictionary(events: DataFrame, rules: ChannelRules) -> DataFrame:
     )
 
     def listed(labels: str) -> str:
-        return f"IF(size({labels}) = 0, {quote(OTHER_CHANNEL)}, array_join(sort_array({labels}), '|'))"
+        joined = f"array_join(sort_array({labels}), '|')"
+        return f"IF(size({labels}) = 0, {quote(OTHER_CHANNEL)}, {joined})"
 
     channels = named(
         channel_groups=listed("labels"),

@@ -15,75 +15,101 @@ from shoptrail.sources.shop import Shop
 _EVENT_IDENTITY = ("event_timestamp", "event_name", "user_pseudo_id", "session_id")
 
 
-def extract_event_params(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def extract_event_params(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """One typed, flat row per event, with the parameters named in the settings as columns.
 
     Also defines the bag lookups as SQL functions, for the parameters that were not promoted.
     """
     register_sql_functions(spark)
-    rows = events.with_traffic_source(events.with_session_key(Shop(spark, data_dir, settings).all_events()))
+    rows = events.with_traffic_source(
+        events.with_session_key(Shop(spark, data_dir, settings).all_events())
+    )
     rows = events.extract_params(rows, settings.params, settings.strict_params)
     context = [events.FIELDS["hostname"], *events.TRAFFIC]
     promoted = [f"`{key}`" for key in settings.params]
     return rows.select("shard", "date", *_EVENT_IDENTITY, *context, *promoted, "has_repeated_key")
 
 
-def flatten_items(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def flatten_items(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """One row per product on an event, keeping events that have none."""
     rows = Shop(spark, data_dir, settings).all_events()
     fields = ["shard", *_EVENT_IDENTITY, "transaction_id", "items"]
     return events.flatten_items(events.select_fields(rows, *fields))
 
 
-def propagate_item_attributes(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def propagate_item_attributes(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Views and shopping events with the product data of their session's page."""
     return facts.propagate_item_attributes(Shop(spark, data_dir, settings).report_events())
 
 
-def normalize_urls(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def normalize_urls(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """All URLs seen, with their query-free key, path, host-free form and traffic."""
     return dictionaries.url_dictionary(Shop(spark, data_dir, settings).all_events())
 
 
-def classify_pages(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def classify_pages(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """The page dimension: brand, category, master category and page type of every URL."""
     shop = Shop(spark, data_dir, settings)
     return dictionaries.page_dictionary(shop.all_events(), shop.taxonomy())
 
 
-def attribute_channels(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def attribute_channels(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """All pairs of source and medium seen, with the marketing channels they fall in."""
     shop = Shop(spark, data_dir, settings)
     return dictionaries.traffic_dictionary(shop.daily_events(), shop.channel_rules())
 
 
-def session_engagement(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def session_engagement(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Engagement and session starts per day, traffic source and session."""
     return registration.session_engagement(Shop(spark, data_dir, settings).report_events())
 
 
-def registration_flags(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def registration_flags(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Per session, the registration steps done and the existing-customer answer."""
     return registration.registration_flags(Shop(spark, data_dir, settings).report_events())
 
 
-def registration_steps(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def registration_steps(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Every registration form event with its step number and its cleaned answer."""
     return registration.registration_steps(Shop(spark, data_dir, settings).report_events())
 
 
-def tag_segments(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def tag_segments(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Views and shopping events with the site areas they lie in, to see why a session counts."""
     return facts.tag_segments(Shop(spark, data_dir, settings).report_events())
 
 
-def unpivot_segments(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def unpivot_segments(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Which session belongs to which site segment on each day, as a list to filter and join."""
     members = funnels.unpivot_segments(current_facts(Shop(spark, data_dir, settings)))
     return members.select(*facts.FACT_KEY, "segment", *facts.STAGES)
 
 
-def attach_session_dims(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def attach_session_dims(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Events counted per day, session and name, with the dimensions that the reports give them."""
     shop = Shop(spark, data_dir, settings)
     key = [*facts.FACT_KEY, "event_name"]
@@ -92,6 +118,8 @@ def attach_session_dims(spark: SparkSession, data_dir: str, settings: Settings =
     return rows.selectExpr(*key, *facts.DIMENSIONS, "logged_in_status", "count AS event_count")
 
 
-def mark_cart_sessions(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def mark_cart_sessions(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """The views of each session and page, marked if the session ever adds to the cart."""
     return pages.mark_cart_sessions(Shop(spark, data_dir, settings).report_events(), "page_path")

@@ -14,7 +14,9 @@ from shoptrail.sources.scratch import materialize
 from shoptrail.sources.shop import Shop
 
 
-def scan_event_shards(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def scan_event_shards(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Store the export as one folder per shard, and profile the reported shards as read back.
 
     The output folder can then serve as the input of other jobs.
@@ -22,22 +24,35 @@ def scan_event_shards(spark: SparkSession, data_dir: str, settings: Settings = E
     shop = Shop(spark, data_dir, settings)
     table = shop.table("web_events", partition_by="shard")
     table.replace(shop.all_events(), gather=not shop.has_shard_folders())
-    return shards.shard_profile(table.read(f"{day:%Y%m%d}" for day in settings.report_shards.days()))
+    return shards.shard_profile(
+        table.read(f"{day:%Y%m%d}" for day in settings.report_shards.days())
+    )
 
 
-def ingest_export_lines(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def ingest_export_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Load raw JSON lines as nested events, quarantine the bad ones, and report on each line."""
     shop = Shop(spark, data_dir, settings)
     parsed = materialize(parse_lines(shop.export_lines()))
     shop.table("delivered_events", partition_by="shard").replace(loaded_events(parsed))
     shop.table("quarantined_lines").replace(quarantined_lines(parsed))
     line = ["line_id", "shard", "status"]
-    event = ["event_timestamp", "event_name", "user_pseudo_id", "ga_session_id", "page_title", "value"]
+    event = [
+        "event_timestamp",
+        "event_name",
+        "user_pseudo_id",
+        "ga_session_id",
+        "page_title",
+        "value",
+    ]
     item_count = "IF(status = 'loaded', coalesce(array_size(items), 0), NULL)"
     return select_fields(parsed.select(*line, "event.*"), *line, *event, item_count=item_count)
 
 
-def merge_late_events(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def merge_late_events(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Upsert late and corrected events into the stored shards; the latest delivery wins."""
     shop = Shop(spark, data_dir, settings)
     target = shop.table("merged_events", partition_by="shard")
@@ -47,10 +62,14 @@ def merge_late_events(spark: SparkSession, data_dir: str, settings: Settings = E
     parsed = materialize(parse_lines(shop.export_lines()))
     shop.table("quarantined_lines").replace(quarantined_lines(parsed))
     merging.merge_changes(target, merging.latest_changes(parsed))
-    return select_fields(target.read(), *merging.MERGE_KEY, "market_id", "value", "merge_action", "line_id")
+    return select_fields(
+        target.read(), *merging.MERGE_KEY, "market_id", "value", "merge_action", "line_id"
+    )
 
 
-def resolve_intraday_shards(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def resolve_intraday_shards(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Publish one current event table in which final shards supersede provisional ones."""
     shop = Shop(spark, data_dir, settings)
     resolution = shards.resolve_intraday(shop.all_events())
@@ -61,7 +80,9 @@ def resolve_intraday_shards(spark: SparkSession, data_dir: str, settings: Settin
     return shards.resolution_summary(stored)
 
 
-def deduplicate_events(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def deduplicate_events(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Publish the events without repeated rows, and count what each shard lost."""
     shop = Shop(spark, data_dir, settings)
     events = shop.all_events()

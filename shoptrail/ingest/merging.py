@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.sql import columns, named
 from shoptrail.ingest.parsing import loaded_events
-from shoptrail.operators.joins import MAX_BROADCAST_ROWS, STORED_POSITION, join_equal_nulls, salted_join
+from shoptrail.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    STORED_POSITION,
+    join_equal_nulls,
+    salted_join,
+)
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table
 

@@ -35,7 +35,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     event = StructType.fromDDL(schemas.EVENT)
     untyped = _with_variant_leaves(event).add("misfit", "string")
     # The casts turn a JSON null, which a variant holds as a value, into a missing field.
-    complete = ["string(raw.event_name)", "raw.event_timestamp", parse_day("string(raw.event_date)")]
+    complete = [
+        "string(raw.event_name)",
+        "raw.event_timestamp",
+        parse_day("string(raw.event_date)"),
+    ]
     is_valid = " AND ".join(
         ["raw.misfit IS NULL", _fits("raw", event), *(f"{field} IS NOT NULL" for field in complete)]
     )
@@ -43,7 +47,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = ", ".join(f"raw.{name}" for name in event.names)
     typed = f"IF({IS_LOADED}, try_cast(struct({fields}) AS {event.simpleString()}), NULL)"
     return (
-        lines.withColumns(columns(raw=f"from_json(payload, '{untyped.simpleString()}', {_STRICT_JSON})"))
+        lines.withColumns(
+            columns(raw=f"from_json(payload, '{untyped.simpleString()}', {_STRICT_JSON})")
+        )
         .withColumns(columns(status=status))
         .withColumns(columns(event=typed))
         .drop("raw")
@@ -71,7 +77,9 @@ def _is_one_object(payload: str) -> str:
 
 def _with_variant_leaves(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
-        return StructType([StructField(f.name, _with_variant_leaves(f.dataType)) for f in data_type])
+        return StructType(
+            [StructField(f.name, _with_variant_leaves(f.dataType)) for f in data_type]
+        )
     if isinstance(data_type, ArrayType):
         return ArrayType(_with_variant_leaves(data_type.elementType))
     return VariantType() if data_type.typeName() in _FITTING_VALUES else data_type
@@ -82,6 +90,8 @@ def _fits(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StructType):
         return " AND ".join(_fits(f"{value}.{field.name}", field.dataType) for field in data_type)
     if isinstance(data_type, ArrayType):
-        return f"coalesce(forall({value}, element -> {_fits('element', data_type.elementType)}), true)"
+        element_fits = _fits("element", data_type.elementType)
+        return f"coalesce(forall({value}, element -> {element_fits}), true)"
     fitting = _FITTING_VALUES.get(data_type.typeName())
-    return f"coalesce({matches(f'schema_of_variant({value})', fitting)}, true)" if fitting else "true"
+    kind = f"schema_of_variant({value})"
+    return f"coalesce({matches(kind, fitting)}, true)" if fitting else "true"

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shoptrail.functions.sql import columns, each, named, one_of
+from shoptrail.functions.sql import columns, named, one_of
 from shoptrail.operators.events import FIELDS, select_fields
 from shoptrail.operators.joins import STORED_POSITION, salted_join
 from shoptrail.sources.scratch import materialize
@@ -66,7 +66,9 @@ def resolve_intraday(events: DataFrame) -> Resolution:
         nulls_equal=True,
         spread_by=STORED_POSITION,
     )
-    return Resolution(dated.where(f"date IS NOT NULL AND NOT {is_superseded}"), superseded, unconfirmed)
+    return Resolution(
+        dated.where(f"date IS NOT NULL AND NOT {is_superseded}"), superseded, unconfirmed
+    )
 
 
 def resolution_summary(resolution: Resolution) -> DataFrame:
@@ -88,7 +90,9 @@ def deduplicate(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     A hash of three flat columns finds the few rows that may have a copy. Only those are compared,
     in full, and their copies are merged before each shuffle.
     """
-    hashed = events.withColumns(columns(hash="xxhash64(user_pseudo_id, event_timestamp, event_name)"))
+    hashed = events.withColumns(
+        columns(hash="xxhash64(user_pseudo_id, event_timestamp, event_name)")
+    )
     shared = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
 
     def rows(how: str) -> DataFrame:

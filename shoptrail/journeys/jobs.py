@@ -9,52 +9,72 @@ from shoptrail.settings import EXAMPLE_SHOP, Settings
 from shoptrail.sources.shop import Shop
 
 
-def ordered_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def ordered_funnel(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """The closed purchase funnel, with drop-off and time between its steps."""
     return sequences.ordered_funnel(Shop(spark, data_dir, settings).shop_events())
 
 
-def frequent_event_sequences(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def frequent_event_sequences(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """The sequences of shopping events that many sessions really follow."""
     return sequences.frequent_event_sequences(Shop(spark, data_dir, settings).shop_events())
 
 
-def search_term_conversion(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def search_term_conversion(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """How often each term is searched, refined and followed by a cart add."""
     return search.search_term_conversion(Shop(spark, data_dir, settings).shop_events())
 
 
-def sessionize_by_gap(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def sessionize_by_gap(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Visits rebuilt from 30 minutes of inactivity, to check the exported session numbers."""
     return visits.sessionize_by_gap(Shop(spark, data_dir, settings).shop_events())
 
 
-def flag_robot_users(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def flag_robot_users(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Which users view pages faster than a person could."""
     return visits.flag_robot_users(Shop(spark, data_dir, settings).shop_events())
 
 
-def landing_exit_pages(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def landing_exit_pages(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Entrances, exits, bounces and conversions per page."""
     return navigation.landing_exit_pages(Shop(spark, data_dir, settings).shop_events())
 
 
-def page_transitions(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def page_transitions(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """How often visitors move from one page to another."""
     return navigation.page_transitions(Shop(spark, data_dir, settings).shop_events())
 
 
-def page_cart_assists(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def page_cart_assists(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Cart influence that credits a page only for adds that come after it."""
     return navigation.page_cart_assists(Shop(spark, data_dir, settings).shop_events())
 
 
-def top_routes_to_cart(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def top_routes_to_cart(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """The 100 most common runs of pages before a session's first cart add."""
     return navigation.top_routes_to_cart(Shop(spark, data_dir, settings).shop_events())
 
 
-def page_importance(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def page_importance(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Pages ranked by how central they are to the navigation that visitors really do."""
     return site_graph.page_importance(page_transitions(spark, data_dir, settings))
 
@@ -64,7 +84,9 @@ def click_depth(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
     return site_graph.click_depth(page_transitions(spark, data_dir, settings))
 
 
-def page_cart_probability(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def page_cart_probability(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """The chance that a visitor on each page eventually adds to the cart."""
     walks = navigation.walks_to_cart(Shop(spark, data_dir, settings).shop_events())
     return site_graph.page_cart_probability(walks)

@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shoptrail.functions.sql import columns, each, named
-from shoptrail.operators.events import IS_VIEW, SESSION, VIEW_EVENTS, select_fields, timed_session_events
+from shoptrail.operators.events import (
+    IS_VIEW,
+    SESSION,
+    VIEW_EVENTS,
+    select_fields,
+    timed_session_events,
+)
 from shoptrail.operators.joins import salted_join
 from shoptrail.operators.ordering import top_k
 from shoptrail.operators.timeline import along_timeline
@@ -43,14 +49,18 @@ def landing_exit_pages(events: DataFrame) -> DataFrame:
 
 def page_transitions(events: DataFrame) -> DataFrame:
     """The navigation graph: moves between neighbouring views of different pages."""
-    views = along_timeline(_steps(events, adds=False), SESSION, _STEP_ORDER, previous={"from_path": "page_path"})
+    views = along_timeline(
+        _steps(events, adds=False), SESSION, _STEP_ORDER, previous={"from_path": "page_path"}
+    )
     links = materialize(
         views.where("from_path != page_path")
         .groupBy("from_path", *named(to_path="page_path"))
         .agg(*named(moves="count(*)", sessions=f"count(DISTINCT {', '.join(SESSION)})"))
     )
     leaving = links.groupBy("from_path").agg(*named(leaving="sum(moves)"))
-    return salted_join(links, leaving, ["from_path"]).selectExpr(*links.columns, "moves / leaving AS move_share")
+    return salted_join(links, leaving, ["from_path"]).selectExpr(
+        *links.columns, "moves / leaving AS move_share"
+    )
 
 
 def page_cart_assists(events: DataFrame) -> DataFrame:
@@ -67,7 +77,13 @@ def page_cart_assists(events: DataFrame) -> DataFrame:
         .agg(*named(assisted="bool_or(add_follows AND NOT is_add)", adds="count_if(is_add)"))
         .where("page_path IS NOT NULL")
         .groupBy("page_path")
-        .agg(*named(view_sessions="count(*)", assisted_sessions="count_if(assisted)", last_touch_adds="sum(adds)"))
+        .agg(
+            *named(
+                view_sessions="count(*)",
+                assisted_sessions="count_if(assisted)",
+                last_touch_adds="sum(adds)",
+            )
+        )
     )
 
 
@@ -84,7 +100,9 @@ def walks_to_cart(events: DataFrame) -> DataFrame:
         previous={"add_precedes": _AN_ADD},
         following={"add_follows": _AN_ADD, "next_step": "struct(page_path)"},
     )
-    walked = steps.where("NOT is_add AND add_precedes IS NULL AND NOT page_path <=> next_step.page_path")
+    walked = steps.where(
+        "NOT is_add AND add_precedes IS NULL AND NOT page_path <=> next_step.page_path"
+    )
     onward = named(next_path="next_step.page_path", ends_in_cart="add_follows IS NOT NULL")
     return walked.select(*SESSION, "event_timestamp", "page_path", *onward)
 
@@ -92,8 +110,10 @@ def walks_to_cart(events: DataFrame) -> DataFrame:
 def top_routes_to_cart(events: DataFrame, k: int = 100, length: int = 3) -> DataFrame:
     """The ``k`` most common runs of up to ``length`` pages before a session's first cart add."""
     # Spark applies the rank limit before the shuffle too, so a long walk never gathers in one task.
-    latest_first = f"PARTITION BY {', '.join(SESSION)} ORDER BY event_timestamp DESC, page_path DESC"
-    route = "array_join(sort_array(collect_list(struct(steps_left, page_path)), false).page_path, ' > ')"
+    session = ", ".join(SESSION)
+    latest_first = f"PARTITION BY {session} ORDER BY event_timestamp DESC, page_path DESC"
+    oldest_first = "sort_array(collect_list(struct(-steps_left, page_path)))"
+    route = f"array_join({oldest_first}.page_path, ' > ')"
     routes = materialize(
         walks_to_cart(events)
         .where("ends_in_cart")
@@ -116,8 +136,12 @@ def _steps(events: DataFrame, adds: bool = True) -> DataFrame:
     names = [*VIEW_EVENTS, "add_to_cart"] if adds else VIEW_EVENTS
     fields = [*SESSION, "event_timestamp", "page_location", "page_path"]
     return (
-        select_fields(timed_session_events(events, names), *fields, is_add="event_name = 'add_to_cart'")
+        select_fields(
+            timed_session_events(events, names), *fields, is_add="event_name = 'add_to_cart'"
+        )
         .where("is_add OR page_location IS NOT NULL")
-        .select(*SESSION, "event_timestamp", "is_add", *named(page_path="IF(is_add, NULL, page_path)"))
+        .select(
+            *SESSION, "event_timestamp", "is_add", *named(page_path="IF(is_add, NULL, page_path)")
+        )
         .distinct()
     )

@@ -32,7 +32,9 @@ def search_term_conversion(events: DataFrame) -> DataFrame:
     )
     # The latest search for any other term is one of the session's two latest terms. Spark applies
     # the rank limit before the shuffle too, so a session's terms never gather in one task.
-    recency = f"row_number() OVER (PARTITION BY {', '.join(SESSION)}, is_add ORDER BY last DESC, search_term)"
+    session = ", ".join(SESSION)
+    recency = f"row_number() OVER (PARTITION BY {session}, is_add ORDER BY last DESC, search_term)"
+    other_search = "IF(search_term = last_term, last_other_search, last_search)"
     latest = (
         spans.withColumns(columns(recency=recency))
         .where("recency <= 2")
@@ -53,7 +55,7 @@ def search_term_conversion(events: DataFrame) -> DataFrame:
             *named(
                 searches="sum(searches)",
                 sessions="count(*)",
-                refined_sessions="count_if(IF(search_term = last_term, last_other_search, last_search) > first)",
+                refined_sessions=f"count_if({other_search} > first)",
                 cart_sessions="count_if(last_add >= first)",
             )
         )

@@ -39,14 +39,18 @@ def ordered_funnel(events: DataFrame, steps: Sequence[str] = PURCHASE_STEPS) ->
         state -> state.kept)"""
     reached = """aggregate(
         moments, slice(moments.time, 1, 0),
-        (times, moment) -> IF(moment.step = size(times) + 1, concat(times, array(moment.time)), times))"""
+        (times, moment) ->
+            IF(moment.step = size(times) + 1, concat(times, array(moment.time)), times))"""
     waited = f"(get(times, step - 1) - get(times, step - 2)) / {SECOND}"
     rate = "try_divide(sessions, lag(sessions) OVER (PARTITION BY date ORDER BY step))"
     return (
         condense_timeline(rows, SESSION, ["time", "step"], shorten)
         .where("array_contains(moments.step, 1)")
         .select(*named(times=reached))
-        .select("times", *named(date=utc_day("get(times, 0)"), step=f"explode(sequence(1, {len(steps)}))"))
+        .select(
+            "times",
+            *named(date=utc_day("get(times, 0)"), step=f"explode(sequence(1, {len(steps)}))"),
+        )
         .groupBy("date", "step")
         .agg(*named(sessions="count_if(size(times) >= step)", mean_seconds=f"avg({waited})"))
         .withColumns(columns(event_name=f"element_at({names}, step)", step_rate=rate))
@@ -75,9 +79,12 @@ def frequent_event_sequences(
             found.withColumns(columns(letter=f"explode(IF(position = 0, array(''), {choices}))"))
             .withColumns(columns(position="IF(letter = '', 0, locate(letter, text, position))"))
             .where("letter = '' OR position > 0")
-            .withColumns(columns(pattern="concat(pattern, letter)", position="locate('|', text, position)"))
+            .withColumns(
+                columns(pattern="concat(pattern, letter)", position="locate('|', text, position)")
+            )
         )
-    spelled = f"transform(split(pattern, ''), letter -> element_at({_name_array(names)}, instr('{letters}', letter)))"
+    name_of_letter = f"element_at({_name_array(names)}, instr('{letters}', letter))"
+    spelled = f"transform(split(pattern, ''), letter -> {name_of_letter})"
     # Every session holds the empty pattern. The window spans the possible patterns, not sessions.
     return (
         found.groupBy("pattern")
@@ -99,7 +106,9 @@ def _session_texts(events: DataFrame, names: Sequence[str], max_length: int) ->
     """Distinct session texts and their ``sessions``, shortened without losing a short sequence."""
     bit = f"shiftleft(1, int(array_position({_name_array(names)}, event_name)) - 1)"
     moments = (
-        select_fields(timed_session_events(events, names), *SESSION, time="event_timestamp", bit=bit)
+        select_fields(
+            timed_session_events(events, names), *SESSION, time="event_timestamp", bit=bit
+        )
         .groupBy(*SESSION, "time")
         .agg(*named(bits="bit_or(bit)"))
     )
@@ -119,7 +128,9 @@ def _session_texts(events: DataFrame, names: Sequence[str], max_length: int) ->
                     (hop, depth) -> least(hop, depth)) AS hops,
                 concat(state.kept, array(moment)) AS kept)),
         state -> state.kept))"""
-    letters = ", ".join(f"IF(getbit(bits, {n}) = 1, '{ascii_lowercase[n]}', '')" for n in range(len(names)))
+    letters = ", ".join(
+        f"IF(getbit(bits, {n}) = 1, '{ascii_lowercase[n]}', '')" for n in range(len(names))
+    )
     text = f"array_join(transform(moments.bits, bits -> concat({letters}, '|')), '')"
     sessions = condense_timeline(moments, SESSION, ["time", "bits"], shorten)
     return sessions.select(*named(text=text)).groupBy("text").agg(*named(sessions="count(*)"))

@@ -13,7 +13,10 @@ HOME_PAGE = "/"
 
 
 def page_importance(
-    transitions: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_rows: int = BLOCK_ROWS
+    transitions: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Weighted PageRank, with a summed error of at most ``tolerance``.
 
@@ -49,7 +52,9 @@ def click_depth(transitions: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
     )
 
 
-def page_cart_probability(walks: DataFrame, tolerance: float = 0.001, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def page_cart_probability(
+    walks: DataFrame, tolerance: float = 0.001, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """The chance that a visitor on each page ever adds to the cart, in a Markov chain of the walks.
 
     The chances of ending in the cart and of leaving are both approached from below. They add up to
@@ -60,14 +65,18 @@ def page_cart_probability(walks: DataFrame, tolerance: float = 0.001, block_rows
             *named(moves="count(*)", adds="count_if(next_path IS NULL AND ends_in_cart)")
         )
     )
-    ends = named(visits="sum(moves)", direct_adds="sum(adds)", exits="sum(IF(dst IS NULL, moves - adds, 0))")
+    ends = named(
+        visits="sum(moves)", direct_adds="sum(adds)", exits="sum(IF(dst IS NULL, moves - adds, 0))"
+    )
     pages = materialize(moves.groupBy("src").agg(*ends))
     # A page takes its value from the pages that follow it, so values flow against the moves.
     backwards = materialize(
         salted_join(moves.where("dst IS NOT NULL"), pages.select("src", "visits"), ["src"], "inner")
         .selectExpr("dst AS src", "src AS dst", "moves / visits AS weight")
     )
-    seeds = pages.selectExpr("src AS node", "direct_adds / visits AS carts", "exits / visits AS leaves")
+    seeds = pages.selectExpr(
+        "src AS node", "direct_adds / visits AS carts", "exits / visits AS leaves"
+    )
     for chances in linear_passes(seeds, backwards, block_rows):
         if chances.where(f"carts + leaves < 1 - {tolerance}").isEmpty():
             break

@@ -16,14 +16,16 @@ _USER = ["user_pseudo_id"]
 
 
 def sessionize_by_gap(events: DataFrame, gap: int = INACTIVITY) -> DataFrame:
-    """One row per visit: a user's events with no pause longer than ``gap``, whatever their session."""
+    """One row per visit: a user's events, of any session, with no pause longer than ``gap``."""
     rows = select_fields(timed_user_events(events), *_USER, "ga_session_id", time="event_timestamp")
     spans = materialize(
         rows.groupBy(*_USER, *named(slot=time_slot("time", gap)), "ga_session_id").agg(
             *named(started_at="min(time)", ended_at="max(time)", events="count(*)")
         )
     )
-    visits = number_runs(spans.drop("slot"), _USER, gap).selectExpr(*_USER, "slot", "run_no AS visit_no")
+    visits = number_runs(spans.drop("slot"), _USER, gap).selectExpr(
+        *_USER, "slot", "run_no AS visit_no"
+    )
     return (
         spans.join(visits, [*_USER, "slot"])
         .groupBy(*_USER, "visit_no")
@@ -41,7 +43,9 @@ def sessionize_by_gap(events: DataFrame, gap: int = INACTIVITY) -> DataFrame:
 
 def flag_robot_users(events: DataFrame, span: int = MINUTE, robot_views: int = 20) -> DataFrame:
     """Per user: views, active days, and the most views within one ``span``, which marks robots."""
-    views = select_fields(timed_user_events(events, VIEW_EVENTS), *_USER, "page_location", time="event_timestamp")
+    views = select_fields(
+        timed_user_events(events, VIEW_EVENTS), *_USER, "page_location", time="event_timestamp"
+    )
     moments = views.distinct().groupBy(*_USER, "time").agg(*named(views="count(*)"))
     users = (
         count_ahead(moments, _USER, "time", "views", span)
@@ -54,5 +58,9 @@ def flag_robot_users(events: DataFrame, span: int = MINUTE, robot_views: int = 2
             )
         )
     )
-    peak = named(peak_views="peak.ahead", peak_started_at="peak.time", is_robot=f"peak.ahead >= {robot_views}")
+    peak = named(
+        peak_views="peak.ahead",
+        peak_started_at="peak.time",
+        is_robot=f"peak.ahead >= {robot_views}",
+    )
     return users.select(*_USER, "page_views", "active_days", *peak)

@@ -50,6 +50,11 @@ def session_clusters(events: DataFrame, k: int = 6, restarts: int = 3) -> DataFr
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> str:
-    distances = [" + ".join(f"pow(log1p({name}) - {x}D, 2)" for name, x in zip(COUNTS, centre)) for centre in centres]
-    ranked = ", ".join(f"struct({distance} AS distance, {n} AS id)" for n, distance in enumerate(distances))
+    distances = [
+        " + ".join(f"pow(log1p({name}) - {x}D, 2)" for name, x in zip(COUNTS, centre))
+        for centre in centres
+    ]
+    ranked = ", ".join(
+        f"struct({distance} AS distance, {n} AS id)" for n, distance in enumerate(distances)
+    )
     return f"array_min(array({ranked})).id" if centres else "0"

@@ -7,7 +7,7 @@ one row per day or per market.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from shoptrail.functions.sql import columns, named
 from shoptrail.operators.events import NOT_SET
@@ -35,27 +35,12 @@ def forecast_daily_sessions(facts: DataFrame, horizon: DateRange) -> DataFrame:
     latest = past.selectExpr("max(date)").first()[0] or horizon.first
     age = f"datediff(date, DATE'{latest}')"
     is_recent = f"{age} > -{HISTORY_DAYS}"
+    shop_days = past.where(is_recent).groupBy("date").agg(*named(sessions="sum(sessions)"))
+    model = _fit(shop_days.withColumns(columns(age=age)))
 
-    ordinary = f"FILTER (WHERE level BETWEEN 1 / {OUTLIER_FACTOR} AND {OUTLIER_FACTOR})"
-    model = (
-        past.where(is_recent)
-        .groupBy("date")
-        .agg(*named(sessions="sum(sessions)"))
-        .withColumns(columns(usual="percentile(sessions, 0.5) OVER (PARTITION BY weekday(date))"))
-        .withColumns(columns(level="try_divide(sessions, usual)"))
-        .agg(
-            *named(
-                **{f"usual_{n}": f"coalesce(max(IF(weekday(date) = {n}, usual, NULL)), avg(usual), 0)" for n in range(7)},
-                level=f"coalesce(regr_intercept(level, {age}) {ordinary}, 1)",
-                slope=f"coalesce(regr_slope(level, {age}) {ordinary}, 0)",
-                total="greatest(sum(sessions), 1)",
-            )
-        )
-        .first()
-    )
-
-    usual = ", ".join(f"{model[f'usual_{n}']}D" for n in range(7))
+    usual = ", ".join(f"{sessions}D" for sessions in model.by_weekday)
     level = f"greatest(0, {model.level}D + {TREND_DAMPING * model.slope}D * {age})"
+    days = f"explode(sequence(DATE'{horizon.first}', DATE'{horizon.last}'))"
     figures = named(
         actual_sessions="coalesce(sessions, 0)",
         forecast_sessions=f"share * array({usual})[weekday(date)] * {level}",
@@ -63,7 +48,29 @@ def forecast_daily_sessions(facts: DataFrame, horizon: DateRange) -> DataFrame:
     return (
         past.groupBy("market_id")
         .agg(*named(share=f"sum(IF({is_recent}, sessions, 0)) / {model.total}"))
-        .withColumns(columns(date=f"explode(sequence(DATE'{horizon.first}', DATE'{horizon.last}'))"))
+        .withColumns(columns(date=days))
         .join(daily, ["market_id", "date"], "left")
         .select("market_id", "date", *figures)
     )
+
+
+def _fit(shop_days: DataFrame) -> Row:
+    """The median sessions of each weekday, and the line that the days follow relative to them."""
+    usual = "percentile(sessions, 0.5) OVER (PARTITION BY weekday(date))"
+    by_weekday = ", ".join(
+        f"coalesce(max(usual) FILTER (WHERE weekday(date) = {day}), avg(usual), 0)"
+        for day in range(7)
+    )
+    ordinary = f"FILTER (WHERE ratio BETWEEN 1 / {OUTLIER_FACTOR} AND {OUTLIER_FACTOR})"
+    parameters = named(
+        by_weekday=f"array({by_weekday})",
+        level=f"coalesce(regr_intercept(ratio, age) {ordinary}, 1)",
+        slope=f"coalesce(regr_slope(ratio, age) {ordinary}, 0)",
+        total="greatest(sum(sessions), 1)",
+    )
+    return (
+        shop_days.withColumns(columns(usual=usual))
+        .withColumns(columns(ratio="try_divide(sessions, usual)"))
+        .agg(*parameters)
+        .first()
+    )

@@ -13,7 +13,9 @@ from shoptrail.sources.shop import Shop
 FORECAST_DAYS = 14
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Publish a purchase model learnt before the period, and score the sessions since with it."""
     shop = Shop(spark, data_dir, settings)
     cutoff = midnight(settings.focus_period.first)
@@ -22,24 +24,32 @@ def purchase_propensity(spark: SparkSession, data_dir: str, settings: Settings =
     return propensity.score(openings, model, cutoff)
 
 
-def session_clusters(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def session_clusters(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Six behavioural session segments, to set beside the hand-written site segments."""
     return clusters.session_clusters(Shop(spark, data_dir, settings).shop_events())
 
 
-def recommend_items(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def recommend_items(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Ten products that each user had not seen before the period, best first."""
     events = Shop(spark, data_dir, settings).shop_events()
     return recommendations.recommend_items(events, midnight(settings.focus_period.first))
 
 
-def forecast_daily_sessions(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def forecast_daily_sessions(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """The last two weeks' sessions per market, beside what the weeks before led one to expect."""
     horizon = settings.shards_from(settings.run_date - FORECAST_DAYS * ONE_DAY)
     return forecast.forecast_daily_sessions(current_facts(Shop(spark, data_dir, settings)), horizon)
 
 
-def page_cart_uplift(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def page_cart_uplift(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """How much viewing each brand or category raises the chance of a cart add."""
     shop = Shop(spark, data_dir, settings)
     return uplift.page_cart_uplift(shop.shop_events(), shop.channel_rules(), shop.taxonomy())

@@ -54,7 +54,14 @@ def session_openings(events: DataFrame, cutoff: int) -> DataFrame:
     Purchase events never count as signals, and a session that began before ``cutoff`` shows nothing
     from after it.
     """
-    fields = ["event_timestamp", "event_name", "logged_in_status", "session_engaged", "medium", "page_path"]
+    fields = [
+        "event_timestamp",
+        "event_name",
+        "logged_in_status",
+        "session_engaged",
+        "medium",
+        "page_path",
+    ]
     flat = select_fields(timed_session_events(events), *SESSION, *fields)
     rows = materialize(flat.select(*SESSION, "event_timestamp", "event_name", *named(**SIGNALS)))
     milestones = session_milestones(rows)
@@ -91,6 +98,11 @@ def train(openings: DataFrame, cutoff: int) -> DataFrame:
 def score(openings: DataFrame, model: DataFrame, cutoff: int) -> DataFrame:
     """The sessions from ``cutoff`` on, with their outcome and their estimated chance of it."""
     weights = dict(model.take(len(FEATURES) + 1))
-    terms = [f"double('{weights.pop('intercept')}')", *(f"{weights[name]}D * {name}" for name in sorted(weights))]
-    outcome = named(purchased="purchased_at IS NOT NULL", score=f"1 / (1 + exp(-({' + '.join(terms)})))")
+    terms = [
+        f"double('{weights.pop('intercept')}')",
+        *(f"{weights[name]}D * {name}" for name in sorted(weights)),
+    ]
+    outcome = named(
+        purchased="purchased_at IS NOT NULL", score=f"1 / (1 + exp(-({' + '.join(terms)})))"
+    )
     return openings.where(f"started_at >= {cutoff}").select(*SESSION, "started_at", *outcome)

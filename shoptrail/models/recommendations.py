@@ -80,6 +80,12 @@ def _shelved_items(contacts: DataFrame) -> DataFrame:
         contacts.groupBy("item_sku", "slug")
         .count()
         .groupBy("item_sku")
-        .agg(*named(users="sum(count)", category="max(IF(slug IS NULL, NULL, struct(count, slug))).slug"))
-        .selectExpr("item_sku", "users", f"explode(array_compact(array({_WHOLE_SHOP}, category))) AS shelf")
+        .agg(
+            *named(
+                users="sum(count)", category="max(IF(slug IS NULL, NULL, struct(count, slug))).slug"
+            )
+        )
+        .selectExpr(
+            "item_sku", "users", f"explode(array_compact(array({_WHOLE_SHOP}, category))) AS shelf"
+        )
     )

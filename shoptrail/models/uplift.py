@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 
 from shoptrail.functions.sql import columns, named
 from shoptrail.models.history import session_milestones, with_history
-from shoptrail.operators.events import FIELDS, IS_VIEW, NOT_SET, SESSION, select_fields, timed_session_events
+from shoptrail.operators.events import (
+    FIELDS,
+    IS_VIEW,
+    NOT_SET,
+    SESSION,
+    select_fields,
+    timed_session_events,
+)
 from shoptrail.operators.joins import STORED_POSITION, salted_join
 from shoptrail.reports.pages import classify_pages
 from shoptrail.sources.rules import ChannelRules, Taxonomy
@@ -61,12 +68,22 @@ def session_exposures(events: DataFrame, rules: ChannelRules, taxonomy: Taxonomy
             )
         )
     )
-    experience = "IF(earlier_carts > 0, 'added before', IF(earlier_sessions > 0, 'returning', 'new'))"
+    experience = "IF(earlier_carts > 0, 'shopper', IF(earlier_sessions > 0, 'returning', 'new'))"
     return (
         with_history(sessions)
         .fillna(NOT_SET, subset="market_id")
-        .withColumns(columns(channel_group=rules.single_label(), experience=experience, added="added_at IS NOT NULL"))
-        .selectExpr(*STRATUM, "added", "stack(2, 'brand', brands, 'category', categories) AS (page_kind, labels)")
+        .withColumns(
+            columns(
+                channel_group=rules.single_label(),
+                experience=experience,
+                added="added_at IS NOT NULL",
+            )
+        )
+        .selectExpr(
+            *STRATUM,
+            "added",
+            "stack(2, 'brand', brands, 'category', categories) AS (page_kind, labels)",
+        )
         .where("size(labels) > 0")
     )
 
@@ -84,7 +101,9 @@ def stratified_uplift(exposures: DataFrame) -> DataFrame:
         .groupBy("page_kind", *STRATUM, "page_label")
         .agg(*tally)
     )
-    strata = cells.where("page_label IS NULL").selectExpr("page_kind", *STRATUM, "sessions AS all_sessions", "adds AS all_adds")
+    strata = cells.where("page_label IS NULL").selectExpr(
+        "page_kind", *STRATUM, "sessions AS all_sessions", "adds AS all_adds"
+    )
 
     def variance(adds: str, sessions: str) -> str:
         """Of a rate, with one success and one failure added so that tiny strata are not certain."""
@@ -92,7 +111,9 @@ def stratified_uplift(exposures: DataFrame) -> DataFrame:
         return f"{rate} * (1 - {rate}) / ({sessions} + 2)"
 
     matched = "FILTER (WHERE others > 0)"
-    spread = f"pow(sessions, 2) * ({variance('adds', 'sessions')} + {variance('other_adds', 'others')})"
+    both_variances = f"{variance('adds', 'sessions')} + {variance('other_adds', 'others')}"
+    spread = f"pow(sessions, 2) * ({both_variances})"
+    other_rate = "try_divide(other_adds, others)"
     return (
         cells.where("page_label IS NOT NULL")
         .join(strata, ["page_kind", *STRATUM])
@@ -104,10 +125,15 @@ def stratified_uplift(exposures: DataFrame) -> DataFrame:
                 cart_rate="sum(adds) / sum(sessions)",
                 matched_sessions=f"coalesce(sum(sessions) {matched}, 0)",
                 matched_rate=f"sum(adds) {matched} / sum(sessions) {matched}",
-                expected_rate=f"sum(sessions * try_divide(other_adds, others)) / sum(sessions) {matched}",
+                expected_rate=f"sum(sessions * {other_rate}) / sum(sessions) {matched}",
                 standard_error=f"sqrt(sum({spread}) {matched}) / sum(sessions) {matched}",
             )
         )
         .withColumns(columns(uplift="matched_rate - expected_rate"))
-        .withColumns(columns(uplift_low=f"uplift - {_Z_95}D * standard_error", uplift_high=f"uplift + {_Z_95}D * standard_error"))
+        .withColumns(
+            columns(
+                uplift_low=f"uplift - {_Z_95}D * standard_error",
+                uplift_high=f"uplift + {_Z_95}D * standard_error",
+            )
+        )
     )

@@ -25,7 +25,9 @@ BLOCK_ROWS = 1_000_000
 Kernel = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
 
 
-def linear_passes(seeds: DataFrame, edges: DataFrame, block_rows: int = BLOCK_ROWS) -> Iterator[DataFrame]:
+def linear_passes(
+    seeds: DataFrame, edges: DataFrame, block_rows: int = BLOCK_ROWS
+) -> Iterator[DataFrame]:
     """Ever closer lower bounds on the x with ``x[dst] = seed[dst] + sum(weight * x[src])``.
 
     ``seeds`` has a row per ``node`` and one non-negative column per system to solve. Both inputs
@@ -35,18 +37,26 @@ def linear_passes(seeds: DataFrame, edges: DataFrame, block_rows: int = BLOCK_RO
     return _passes(seeds, edges, "weight * {}", "sum({})", kernels.solve_linear, block_rows)
 
 
-def shortest_distances(seeds: DataFrame, edges: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Each ``node`` with its least ``distance``; in ``seeds`` that is infinite but for the starts."""
+def shortest_distances(
+    seeds: DataFrame, edges: DataFrame, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Each ``node`` with its least ``distance``, which in ``seeds`` is finite only for starts."""
     before = None
-    for state in _passes(seeds, edges, "weight + {}", "min({})", kernels.shortest_paths, block_rows):
-        progress = state.where("distance < double('inf')").selectExpr("count(*)", "sum(distance)").first()
+    for state in _passes(
+        seeds, edges, "weight + {}", "min({})", kernels.shortest_paths, block_rows
+    ):
+        progress = state.where("distance < double('inf')").selectExpr(
+            "count(*)", "sum(distance)"
+        ).first()
         if progress == before:
             break
         before = progress
     return state
 
 
-def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS, level: int = 0) -> DataFrame:
+def connected_components(
+    edges: DataFrame, block_rows: int = BLOCK_ROWS, level: int = 0
+) -> DataFrame:
     """Each ``node`` that is linked to another, with a ``component`` named after one of its nodes.
 
     The graph is contracted until it fits one block: every node joins the neighbour with the least
@@ -57,7 +67,9 @@ def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS, level:
     edges = materialize(undirected.where("src != dst").distinct())
     if edges.count() <= block_rows:
         one_block = edges.withColumns(columns(block="0")).groupBy("block")
-        return materialize(one_block.applyInPandas(kernels.label_components, "node STRING, component STRING"))
+        return materialize(
+            one_block.applyInPandas(kernels.label_components, "node STRING, component STRING")
+        )
 
     leaders = materialize(
         edges.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, near)")

@@ -20,7 +20,9 @@ from shoptrail.operators.kernels import count_in_block, frequent_in_block
 BLOCK_ROWS = 1_000_000
 
 
-def frequent_pairs_and_triples(rows: DataFrame, support: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def frequent_pairs_and_triples(
+    rows: DataFrame, support: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Sorted ``items`` that lie together in at least ``support`` ``baskets``.
 
     ``rows`` are distinct pairs of a ``basket`` and a numeric ``item``, and should be stored.
@@ -32,9 +34,13 @@ def frequent_pairs_and_triples(rows: DataFrame, support: int, block_rows: int =
     def mine(block: pd.DataFrame) -> pd.DataFrame:
         return frequent_in_block(block, block_support)
 
-    by_block = rows.withColumns(columns(block=f"int(pmod(xxhash64(basket), {blocks}))")).groupBy("block")
+    by_block = rows.withColumns(
+        columns(block=f"int(pmod(xxhash64(basket), {blocks}))")
+    ).groupBy("block")
     candidates = by_block.applyInPandas(mine, "items ARRAY<BIGINT>").distinct()
-    to_count = candidates.withColumns(columns(block=f"explode(sequence(0, {blocks - 1}))")).groupBy("block")
+    to_count = candidates.withColumns(
+        columns(block=f"explode(sequence(0, {blocks - 1}))")
+    ).groupBy("block")
     return (
         by_block.cogroup(to_count)
         .applyInPandas(count_in_block, "items ARRAY<BIGINT>, baskets BIGINT")

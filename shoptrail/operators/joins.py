@@ -26,7 +26,9 @@ def join_equal_nulls(
     """An inner, left, semi or anti join on ``keys`` in which null equals null."""
     aliases = {key: f"other_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    return rows.join(other.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+    return rows.join(other.withColumnsRenamed(aliases), F.expr(condition), how).drop(
+        *aliases.values()
+    )
 
 
 def salted_join(

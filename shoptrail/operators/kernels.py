@@ -29,7 +29,9 @@ def solve_linear(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
     src, dst = _endpoints(nodes, edges)
     weight = edges["weight"].to_numpy()
     seeds = nodes.drop(columns="node")
-    return nodes.assign(**{name: _fixed_point(seeds[name].to_numpy(), src, dst, weight) for name in seeds})
+    return nodes.assign(
+        **{name: _fixed_point(seeds[name].to_numpy(), src, dst, weight) for name in seeds}
+    )
 
 
 def shortest_paths(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
@@ -69,7 +71,9 @@ def frequent_in_block(rows: pd.DataFrame, support: int) -> pd.DataFrame:
     only among the partners that form a frequent pair with it.
     """
     items = rows["item"].value_counts(ascending=True).index
-    ranked = rows.assign(item=items.get_indexer(rows["item"]), basket=pd.factorize(rows["basket"])[0])
+    ranked = rows.assign(
+        item=items.get_indexer(rows["item"]), basket=pd.factorize(rows["basket"])[0]
+    )
     ranked = ranked.sort_values(["basket", "item"], ignore_index=True)
     item = ranked["item"].to_numpy()
     commoner = ranked.groupby("basket").cumcount(ascending=False).to_numpy()
@@ -94,7 +98,9 @@ def count_in_block(rows: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame
     for item, places in rows.groupby("item").indices.items():
         bits = np.packbits(np.bincount(basket[places]) > 0, bitorder="little")
         bitmaps[item] = int.from_bytes(bits.tobytes(), "little")
-    holders = (reduce(and_, (bitmaps.get(item, 0) for item in items)) for items in candidates["items"])
+    holders = (
+        reduce(and_, (bitmaps.get(item, 0) for item in items)) for items in candidates["items"]
+    )
     counted = candidates[["items"]].assign(baskets=[bitmap.bit_count() for bitmap in holders])
     return counted[counted["baskets"] > 0]
 
@@ -104,7 +110,9 @@ def _endpoints(nodes: pd.DataFrame, edges: pd.DataFrame) -> tuple[np.ndarray, np
     return index.get_indexer(edges["src"]), index.get_indexer(edges["dst"])
 
 
-def _fixed_point(seed: np.ndarray, src: np.ndarray, dst: np.ndarray, weight: np.ndarray) -> np.ndarray:
+def _fixed_point(
+    seed: np.ndarray, src: np.ndarray, dst: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
     def sweep(values: np.ndarray) -> np.ndarray:
         return seed + np.bincount(dst, weight * values[src], len(seed))
 

@@ -91,7 +91,9 @@ def number_runs(spans: DataFrame, keys: Sequence[str], gap: int, **merged: str)
     )
 
 
-def count_ahead(rows: DataFrame, keys: Sequence[str], time: str, weight: str, span: int) -> DataFrame:
+def count_ahead(
+    rows: DataFrame, keys: Sequence[str], time: str, weight: str, span: int
+) -> DataFrame:
     """Add ``ahead``: the summed ``weight`` of the key's rows in ``[time, time + span)``.
 
     Rows at the start of a slot are lent to the slot before, which makes each slot self-contained.
@@ -99,7 +101,8 @@ def count_ahead(rows: DataFrame, keys: Sequence[str], time: str, weight: str, sp
     """
     width = 60 * span
     own, lent_to = time_slot(time, width), time_slot(f"({time} - {span})", width)
-    up_to = f"PARTITION BY {', '.join(keys)}, slot ORDER BY {time} RANGE BETWEEN UNBOUNDED PRECEDING"
+    in_slot = f"PARTITION BY {', '.join(keys)}, slot ORDER BY {time}"
+    up_to = f"{in_slot} RANGE BETWEEN UNBOUNDED PRECEDING"
     until_end = f"sum({weight}) OVER ({up_to} AND {span - 1} FOLLOWING)"
     until_start = f"coalesce(sum({weight}) OVER ({up_to} AND 1 PRECEDING), 0)"
     return (
@@ -110,7 +113,9 @@ def count_ahead(rows: DataFrame, keys: Sequence[str], time: str, weight: str, sp
     )
 
 
-def condense_timeline(rows: DataFrame, keys: Sequence[str], order: Sequence[str], shorten: str) -> DataFrame:
+def condense_timeline(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], shorten: str
+) -> DataFrame:
     """Per key, ``moments``: the sorted distinct ``order`` values that matter to some question.
 
     ``shorten`` is an expression that cuts an array ``moments`` down to a bounded length. It must

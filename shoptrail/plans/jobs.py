@@ -10,13 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.functions.dates import within
 from shoptrail.functions.sql import quote
 from shoptrail.plans.incremental import apply_load, pending_shards
-from shoptrail.plans.refresh import DAILY_REFRESH, FACTS, FUNNEL_BUILD, WIDE_FUNNEL, run_steps, stored_summary
+from shoptrail.plans.refresh import (
+    DAILY_REFRESH,
+    FACTS,
+    FUNNEL_BUILD,
+    WIDE_FUNNEL,
+    run_steps,
+    stored_summary,
+)
 from shoptrail.reports.channels import channel_ecommerce_basic
 from shoptrail.settings import EXAMPLE_SHOP, DateRange, Settings
 from shoptrail.sources.shop import Shop
 
 
-def refresh_reports(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def refresh_reports(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """The daily run: rebuild the session facts once, then publish the five scheduled reports."""
     shop = Shop(spark, data_dir, settings)
     shop.check_report_inputs()
@@ -24,14 +33,18 @@ def refresh_reports(spark: SparkSession, data_dir: str, settings: Settings = EXA
     return stored_summary(shop, {step.table: step.lead_metric for step in DAILY_REFRESH})
 
 
-def rebuild_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def rebuild_funnel(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """The on-demand run: rebuild the session facts, then the wide funnel report."""
     shop = Shop(spark, data_dir, settings)
     run_steps(shop, FUNNEL_BUILD, settings.resume)
     return stored_summary(shop, {step.table: step.lead_metric for step in FUNNEL_BUILD})
 
 
-def rebuild_funnel_restart(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def rebuild_funnel_restart(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """A recovery drill: stop the funnel build between its tables, restart it, and watch readers.
 
     An earlier run, dated at the start of the period, comes first. Each stage tells what a reader of
@@ -49,11 +62,15 @@ def rebuild_funnel_restart(spark: SparkSession, data_dir: str, settings: Setting
         shop = Shop(spark, data_dir, replace(settings, run_date=run_date))
         run_steps(shop, steps, resume)
         figures = ["table_name", "row_count", "latest_date", "metric_total AS sessions"]
-        findings.append(stored_summary(shop, sessions).selectExpr(f"{quote(stage)} AS stage", *figures))
+        findings.append(
+            stored_summary(shop, sessions).selectExpr(f"{quote(stage)} AS stage", *figures)
+        )
     return reduce(DataFrame.unionByName, findings)
 
 
-def session_facts_incremental(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def session_facts_incremental(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Bring the stored session facts up to yesterday, load by load, without a full rebuild.
 
     The table records the last shard that it holds, so a rerun continues from there.
@@ -66,7 +83,9 @@ def session_facts_incremental(spark: SparkSession, data_dir: str, settings: Sett
     return facts.read()
 
 
-def backfill_channel_report(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def backfill_channel_report(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Restate the period in the stored channel report under the revised rules.
 
     All other dates stay as they were published.
@@ -79,7 +98,9 @@ def backfill_channel_report(spark: SparkSession, data_dir: str, settings: Settin
         report.replace(channel_ecommerce_basic(events, shop.channel_rules()))
 
     # Events of the period can lie in any shard. The text range lets Parquet skip all the others.
-    in_period = events.where(f"event_date BETWEEN '{period.first:%Y%m%d}' AND '{period.last:%Y%m%d}'")
+    in_period = events.where(
+        f"event_date BETWEEN '{period.first:%Y%m%d}' AND '{period.last:%Y%m%d}'"
+    )
     restated = channel_ecommerce_basic(in_period, revised_rules).where(within("date", period))
     report.replace_partitions(restated, period.days())
     return report.read()

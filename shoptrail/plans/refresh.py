@@ -88,7 +88,7 @@ def run_steps(shop: Shop, steps: Sequence[Step], resume: bool = False) -> dict[s
 
 
 def stored_summary(shop: Shop, metrics: dict[str, str]) -> DataFrame:
-    """For each table in ``metrics`` as it is stored now: its rows, dates and total of the metric."""
+    """For each table in ``metrics`` as it is stored now: its rows, dates and metric total."""
     summaries = [
         shop.table(table)
         .read()

@@ -16,12 +16,14 @@ from shoptrail.operators.events import TRAFFIC, UNKNOWN, filter_events, select_f
 from shoptrail.reports.facts import attach_session_dims
 from shoptrail.sources.rules import OTHER_CHANNEL, ChannelRules
 
-# SKU and catalog are left out: the facts keep one of each per session, which would misplace revenue.
+# SKU and catalog are left out: the facts keep only one per session, which would misplace revenue.
 CHANNEL_DIMENSIONS = ("market_id", "priority_region", "line_of_business")
 STAGE_EVENTS = ("view_item_list", "view_item", "add_to_cart", "purchase")
 
 
-def attribute_channels(rows: DataFrame, rules: ChannelRules, once_per_label: bool = False) -> DataFrame:
+def attribute_channels(
+    rows: DataFrame, rules: ChannelRules, once_per_label: bool = False
+) -> DataFrame:
     """Repeat each row with the ``channel_group`` of every rule that its source and medium match.
 
     A row without a match stays, once, as Other.
@@ -61,7 +63,9 @@ def _user_activity(events: DataFrame, detail: str) -> DataFrame:
     )
 
 
-def _channel_metrics(activity: DataFrame, rules: ChannelRules, dimensions: Sequence[str]) -> DataFrame:
+def _channel_metrics(
+    activity: DataFrame, rules: ChannelRules, dimensions: Sequence[str]
+) -> DataFrame:
     # Missing traffic fields are filled after matching, so they never match a rule.
     attributed = attribute_channels(activity, rules).fillna(UNKNOWN, subset=list(TRAFFIC))
     users = {"users": "true"} | {f"{name}_users": f"has_{name}" for name in STAGE_EVENTS}

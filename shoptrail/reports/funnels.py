@@ -61,7 +61,9 @@ def _stage_users(*stages: str) -> dict[str, str]:
 def funnel_kpis_wide(facts: DataFrame) -> DataFrame:
     """Per date and dimensions, 35 session counts and 21 user counts: one per segment and stage."""
     counts = {
-        "session_id": segment_stage_conditions("sessions", ["atc", "view_cart", "checkout", "purchase"]),
+        "session_id": segment_stage_conditions(
+            "sessions", ["atc", "view_cart", "checkout", "purchase"]
+        ),
         "user_pseudo_id": segment_stage_conditions("users", ["atc", "purchase"]),
     }
     return distinct_counts(fill_dimensions(facts, DIMENSIONS), ["date", *DIMENSIONS], counts)
@@ -70,7 +72,9 @@ def funnel_kpis_wide(facts: DataFrame) -> DataFrame:
 def unpivot_segments(facts: DataFrame, labels: Mapping[str, str] = TALL_SEGMENTS) -> DataFrame:
     """Repeat each fact row under the ``segment`` label of every flag that it holds."""
     held = ", ".join(f"IF({flag}, {quote(label)}, NULL)" for label, flag in labels.items())
-    return facts.withColumns(columns(segment=f"explode(array({held}))")).where("segment IS NOT NULL")
+    return facts.withColumns(columns(segment=f"explode(array({held}))")).where(
+        "segment IS NOT NULL"
+    )
 
 
 def funnel_kpis_tall(events: DataFrame) -> DataFrame:
@@ -79,7 +83,10 @@ def funnel_kpis_tall(events: DataFrame) -> DataFrame:
     facts = fill_dimensions(session_facts(events, TALL_MEASURES), [*DIMENSIONS, *page])
     by = ["date", *DIMENSIONS, "segment", "logged_in_status", *page]
     stages = _stage_users("view_item", "view_item_list", "atc", "checkout", "purchase")
-    counts = {"user_pseudo_id": {"total_users": "true", **stages}, "session_id": {"sessions": "true"}}
+    counts = {
+        "user_pseudo_id": {"total_users": "true", **stages},
+        "session_id": {"sessions": "true"},
+    }
     report = distinct_counts(unpivot_segments(facts), by, counts)
     return report.select(*by, "total_users", "sessions", *stages)
 

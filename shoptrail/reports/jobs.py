@@ -18,27 +18,35 @@ from shoptrail.settings import EXAMPLE_SHOP, Settings
 from shoptrail.sources.shop import Shop
 
 
-def session_facts(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def session_facts(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Publish the session fact table, partitioned by date."""
     shop = Shop(spark, data_dir, settings)
     return shop.publish("session_facts", facts.session_facts(shop.report_events()), "date")
 
 
-def funnel_kpis_wide(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def funnel_kpis_wide(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Publish the daily funnel with a column for each site segment and stage."""
     shop = Shop(spark, data_dir, settings)
     report = funnels.funnel_kpis_wide(published_facts(shop))
     return shop.publish("funnel_kpis_wide", report, reads=["session_facts"])
 
 
-def funnel_kpis_tall(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def funnel_kpis_tall(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Publish the daily funnel with a row for each site segment, login status and page."""
     shop = Shop(spark, data_dir, settings)
     events = shop.shop_events(settings.shards_from(settings.tall_first_shard))
     return shop.publish("funnel_kpis_tall", funnels.funnel_kpis_tall(events))
 
 
-def channel_ecommerce_basic(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def channel_ecommerce_basic(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Publish daily users, stages and revenue per market and channel, over all hosts."""
     shop = Shop(spark, data_dir, settings)
     events = shop.daily_events(settings.shards_from(settings.basic_channel_first_shard))
@@ -46,7 +54,9 @@ def channel_ecommerce_basic(spark: SparkSession, data_dir: str, settings: Settin
     return shop.publish("channel_ecommerce_basic", report)
 
 
-def channel_ecommerce(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def channel_ecommerce(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Publish daily users, stages and revenue per channel and session dimensions."""
     shop = Shop(spark, data_dir, settings)
     rules = shop.channel_rules()
@@ -54,7 +64,9 @@ def channel_ecommerce(spark: SparkSession, data_dir: str, settings: Settings = E
     return shop.publish("channel_ecommerce", report, reads=["session_facts"])
 
 
-def registration_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def registration_funnel(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Publish daily sessions, form starts and completions per channel and session dimensions."""
     shop = Shop(spark, data_dir, settings)
     rules = shop.channel_rules()
@@ -62,7 +74,9 @@ def registration_funnel(spark: SparkSession, data_dir: str, settings: Settings =
     return shop.publish("registration_funnel", report, reads=["session_facts"])
 
 
-def page_cart_influence_basic(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def page_cart_influence_basic(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Publish daily views, sessions and cart sessions per classified URL, over all hosts."""
     shop = Shop(spark, data_dir, settings)
     events = shop.daily_events(settings.report_shards)
@@ -70,14 +84,18 @@ def page_cart_influence_basic(spark: SparkSession, data_dir: str, settings: Sett
     return shop.publish("page_cart_influence_basic", report)
 
 
-def page_cart_influence(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def page_cart_influence(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Publish daily views, sessions and cart sessions per classified URL and session dimensions."""
     shop = Shop(spark, data_dir, settings)
     report = pages.page_cart_influence(shop.report_events(), published_facts(shop), shop.taxonomy())
     return shop.publish("page_cart_influence", report, reads=["session_facts"])
 
 
-def export_ordered_report(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def export_ordered_report(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Export the basic page report in presentation order, with positions for paging.
 
     Tied rows share an ``order_rank``. The files, taken in name order, follow ``row_position``.
@@ -93,7 +111,9 @@ def export_ordered_report(spark: SparkSession, data_dir: str, settings: Settings
     order = [*presentation_order(metric), "page_location", "market_id", "priority_region"]
     numbered = number_rows(report, order)
     ranks = numbered.groupBy("date", metric).agg(*named(order_rank="min(row_position)"))
-    ranked = salted_join(numbered, ranks, ["date", metric], nulls_equal=True, spread_by="row_position")
+    ranked = salted_join(
+        numbered, ranks, ["date", metric], nulls_equal=True, spread_by="row_position"
+    )
     export = ranked.select(*report.columns, "order_rank", "row_position").orderBy("row_position")
     return shop.publish("export_ordered_report", export)
 
@@ -103,17 +123,23 @@ def funnel_cube(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
     return funnels.funnel_cube(current_facts(Shop(spark, data_dir, settings)))
 
 
-def weekly_conversion_trend(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def weekly_conversion_trend(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Weekly cart and purchase rates per market and segment, beside those of earlier weeks."""
     return funnels.weekly_conversion_trend(current_wide_funnel(Shop(spark, data_dir, settings)))
 
 
-def top_cart_pages(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def top_cart_pages(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """The ten pages with the most cart sessions in each month and master category."""
     return pages.top_cart_pages(current_page_report(Shop(spark, data_dir, settings)))
 
 
-def taxonomy_rollup(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def taxonomy_rollup(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Cart influence by master category, category and brand, with subtotals."""
     shop = Shop(spark, data_dir, settings)
     return pages.taxonomy_rollup(shop.shop_events(), shop.taxonomy())

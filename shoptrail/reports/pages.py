@@ -45,7 +45,9 @@ def classify_brand(pages: DataFrame, brands: Sequence[tuple[str, str]]) -> DataF
     return pages.withColumns(columns(tail=tail)).withColumns(brand).drop("tail")
 
 
-def classify_category(pages: DataFrame, categories: DataFrame, open_slugs: bool = False) -> DataFrame:
+def classify_category(
+    pages: DataFrame, categories: DataFrame, open_slugs: bool = False
+) -> DataFrame:
     """Add ``slug`` and its ``category_lookup`` and ``master_category`` in the taxonomy.
 
     A URL such as ``/categories/saws`` has no slug, for want of a closing slash. It is a
@@ -99,7 +101,7 @@ def mark_cart_sessions(events: DataFrame, *fields: str, **renamed: str) -> DataF
 
 
 def page_metrics(views: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sessions, views and cart sessions, from marked views with one row per group and session id."""
+    """Sessions, views and cart sessions, from marked views with a row per group and session id."""
     return views.groupBy(*by).agg(*named(**PAGE_METRICS))
 
 
@@ -144,10 +146,14 @@ def top_cart_pages(page_report: DataFrame, k: int = 10) -> DataFrame:
     totals = pages.groupBy(*group).agg(*named(group_carts="sum(cart_sessions)"))
     # Spark applies the rank limit before the shuffle too, so each task sends k rows per group.
     order = "cart_sessions DESC, page_sessions, page_location"
-    rank = columns(page_rank=f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})")
+    rank = columns(
+        page_rank=f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
+    )
     best = pages.withColumns(rank).where(f"page_rank <= {k}").join(totals, group)
     share = named(cart_share="cart_sessions / group_carts")
-    return best.select(*group, "page_rank", "page_location", "cart_sessions", "page_sessions", *share)
+    return best.select(
+        *group, "page_rank", "page_location", "cart_sessions", "page_sessions", *share
+    )
 
 
 def taxonomy_rollup(events: DataFrame, taxonomy: Taxonomy) -> DataFrame:

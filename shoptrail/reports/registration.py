@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from shoptrail.functions.sql import columns, each, named
 from shoptrail.functions.text import fold
 from shoptrail.operators.distinct import distinct_counts
-from shoptrail.operators.events import FIELDS, SESSION, TRAFFIC, UNKNOWN, filter_events, select_fields
+from shoptrail.operators.events import (
+    FIELDS,
+    SESSION,
+    TRAFFIC,
+    UNKNOWN,
+    filter_events,
+    select_fields,
+)
 from shoptrail.operators.joins import salted_join
 from shoptrail.reports.channels import CHANNEL_DIMENSIONS, attribute_channels
 from shoptrail.reports.facts import attach_session_dims
@@ -74,9 +81,11 @@ def registration_flags(events: DataFrame) -> DataFrame:
 
 
 def session_engagement(events: DataFrame) -> DataFrame:
-    """Per day, traffic source and session: whether it was engaged, and its user's session starts."""
+    """Per day, traffic source and session: its engagement, and its user's session starts."""
     sessions = attach_session_starts(_traffic_sessions(events))
-    return sessions.select(*_USER_DAY, "ga_session_id", "session_id", "is_engaged", "user_day_starts")
+    return sessions.select(
+        *_USER_DAY, "ga_session_id", "session_id", "is_engaged", "user_day_starts"
+    )
 
 
 def registration_funnel(events: DataFrame, facts: DataFrame, rules: ChannelRules) -> DataFrame:
@@ -101,14 +110,18 @@ def attach_session_starts(sessions: DataFrame) -> DataFrame:
 
     Two such sessions with one start each both show 2.
     """
-    starts = sessions.where("starts > 0").groupBy(*_USER_DAY).agg(*named(user_day_starts="sum(starts)"))
+    starts = sessions.where("starts > 0").groupBy(*_USER_DAY).agg(
+        *named(user_day_starts="sum(starts)")
+    )
     return salted_join(sessions, starts, _USER_DAY).fillna(0, subset="user_day_starts")
 
 
 def attach_registration(sessions: DataFrame, stored: DataFrame) -> DataFrame:
     """Replace each row's own form flags by those of its whole session, on any day."""
     flags = list(FUNNEL_METRICS.values())
-    whole = stored.where(" OR ".join(flags)).groupBy(*SESSION).agg(*named(**each("bool_or({})", flags)))
+    whole = stored.where(" OR ".join(flags)).groupBy(*SESSION).agg(
+        *named(**each("bool_or({})", flags))
+    )
     return salted_join(sessions.drop(*flags), whole, SESSION, keys_from=stored)
 
 

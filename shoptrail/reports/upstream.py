@@ -38,7 +38,7 @@ def current_page_report(shop: Shop) -> DataFrame:
 
 
 def published_facts(shop: Shop) -> DataFrame:
-    """The facts as stored, published first if need be, so that all reports rest on the same rows."""
+    """The facts as stored, published first if need be, so that all reports share the same rows."""
     name = "session_facts"
     return shop.published_or(name, lambda: shop.publish(name, current_facts(shop), "date"))
 

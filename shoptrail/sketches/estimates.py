@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from shoptrail.functions.dates import SECOND, month_start, utc_day, week_start
 from shoptrail.functions.sql import columns, each, named
 from shoptrail.functions.urls import category_slug
-from shoptrail.operators.events import FIELDS, SESSION, VIEW_EVENTS, filter_events, select_fields, timed_session_events
+from shoptrail.operators.events import (
+    FIELDS,
+    SESSION,
+    VIEW_EVENTS,
+    filter_events,
+    select_fields,
+    timed_session_events,
+)
 from shoptrail.operators.joins import dimension_join
 from shoptrail.reports.funnels import unpivot_segments
 from shoptrail.sources.scratch import materialize
@@ -38,7 +45,8 @@ def daily_user_sketches(facts: DataFrame) -> DataFrame:
 
 def users_by_period(daily: DataFrame) -> DataFrame:
     """Estimated distinct users per day, week, month and all time, from the daily sketches alone."""
-    periods = f"'day', date, 'week', {week_start('date')}, 'month', {month_start('date')}, 'all', NULL"
+    starts = {"day": "date", "week": week_start("date"), "month": month_start("date")}
+    periods = ", ".join(f"'{name}', {start}" for name, start in (starts | {"all": "NULL"}).items())
     estimates = each("hll_sketch_estimate(hll_union_agg({}))", USER_SKETCHES)
     return (
         daily.selectExpr("*", f"stack(4, {periods}) AS (period, period_start)")
@@ -84,7 +92,9 @@ def heavy_urls(events: DataFrame, share: float = 0.005) -> DataFrame:
         select_fields(views, "page_location", report_month=month_start(FIELDS["shard_day"]))
         .groupBy("report_month")
         .agg(*named(leaders=leaders, month_views="count(*)"))
-        .selectExpr("report_month", "inline(leaders) AS (page_location, estimated_views)", "month_views")
+        .selectExpr(
+            "report_month", "inline(leaders) AS (page_location, estimated_views)", "month_views"
+        )
         .where(f"estimated_views >= {cut}D * month_views")
     )
 
@@ -103,8 +113,10 @@ def audience_overlap(events: DataFrame, categories: DataFrame) -> DataFrame:
         .agg(*named(sketch=f"theta_sketch_agg(xxhash64(user_pseudo_id), {SKETCH_BITS})"))
         .withColumns(columns(users="theta_sketch_estimate(sketch)"))
     )
-    later = "collect_list(slug) OVER (ORDER BY slug ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
-    shared = "least(users_a, users_b, theta_sketch_estimate(theta_intersection(sketch_a, sketch_b)))"
+    ahead = "ORDER BY slug ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING"
+    later = f"collect_list(slug) OVER ({ahead})"
+    common = "theta_sketch_estimate(theta_intersection(sketch_a, sketch_b))"
+    shared = f"least(users_a, users_b, {common})"
     return (
         audiences.selectExpr("slug AS slug_a", f"{later} AS later")
         .selectExpr("slug_a", "explode(later) AS slug_b")

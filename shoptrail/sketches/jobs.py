@@ -10,24 +10,32 @@ from shoptrail.sketches import estimates
 from shoptrail.sources.shop import Shop
 
 
-def approx_funnel_users(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def approx_funnel_users(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Publish daily user sketches, and estimate funnel users for longer periods from them."""
     shop = Shop(spark, data_dir, settings)
     daily = shop.publish("daily_user_sketches", estimates.daily_user_sketches(current_facts(shop)))
     return estimates.users_by_period(daily)
 
 
-def approx_session_quantiles(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def approx_session_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Median and tail session length and size per month, for converting and other sessions."""
     return estimates.session_quantiles(Shop(spark, data_dir, settings).shop_events())
 
 
-def approx_heavy_urls(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def approx_heavy_urls(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """The URLs that take at least half a percent of a month's views."""
     return estimates.heavy_urls(Shop(spark, data_dir, settings).shop_events())
 
 
-def approx_audience_overlap(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def approx_audience_overlap(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """How many users each two product categories share."""
     shop = Shop(spark, data_dir, settings)
     return estimates.audience_overlap(shop.shop_events(), shop.page_categories())

@@ -108,7 +108,7 @@ class Shop:
         return table.read()
 
     def is_current(self, name: str) -> bool:
-        """Whether a table was published for this input, host and run date, and after all it reads."""
+        """Whether a table was built for this input, host and run date, and after all it reads."""
         note = self.table(name).note()
         return note == self._origin(note.get("reads", ()))
 

@@ -35,7 +35,9 @@ def delivery_summary(received: DataFrame, events: DataFrame, quarantine: DataFra
     stored = events.groupBy("shard").agg(
         *named(stored_events="count(*)", stored_users="count(DISTINCT user_pseudo_id)")
     )
-    refused = {f"{status}_lines": f"count_if(status = '{status}')" for status in ("bad_json", "bad_field")}
+    refused = {
+        f"{status}_lines": f"count_if(status = '{status}')" for status in ("bad_json", "bad_field")
+    }
     return (
         received.join(stored, "shard", "left")
         .join(quarantine.groupBy("shard").agg(*named(**refused)), "shard", "left")

@@ -28,7 +28,9 @@ from shoptrail.streaming.runner import (
 )
 
 
-def stream_ingest_export(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def stream_ingest_export(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Load arriving export lines into shard folders, without repeats, and quarantine bad ones."""
     shop = Shop(spark, data_dir, settings)
     events = shop.table("streamed_events", partition_by="shard")
@@ -43,7 +45,9 @@ def stream_ingest_export(spark: SparkSession, data_dir: str, settings: Settings
     return deliveries.delivery_summary(received, events.read(), quarantine.read())
 
 
-def stream_session_facts(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def stream_session_facts(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Maintain the session facts continuously, revising sessions as their events arrive."""
     shop = Shop(spark, data_dir, settings)
     rows = sessions.fact_contributions(stream_shop_events(shop, settings.report_shards))
@@ -51,7 +55,9 @@ def stream_session_facts(spark: SparkSession, data_dir: str, settings: Settings
     return run_stream(shop, rows, [(table, revise_facts)], "update", merge_contributions)
 
 
-def stream_hourly_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def stream_hourly_funnel(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """The live hourly funnel per market, with exact distinct users at each stage."""
     shop = Shop(spark, data_dir, settings)
     rows = monitors.hourly_funnel(stream_shop_events(shop))
@@ -59,7 +65,9 @@ def stream_hourly_funnel(spark: SparkSession, data_dir: str, settings: Settings
     return run_stream(shop, rows, [sink], "update").drop("month")
 
 
-def stream_channel_revenue(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def stream_channel_revenue(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Live daily revenue per marketing channel, counting repeated purchases once."""
     shop = Shop(spark, data_dir, settings)
     rows = monitors.channel_revenue(stream_shop_events(shop), shop.channel_rules())
@@ -67,7 +75,9 @@ def stream_channel_revenue(spark: SparkSession, data_dir: str, settings: Setting
     return run_stream(shop, rows, [sink], "update").drop("month")
 
 
-def stream_host_monitor(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def stream_host_monitor(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Volume, missing ids and late events per host, over sliding 24-hour windows."""
     shop = Shop(spark, data_dir, settings)
     rows = monitors.host_monitor(stream_daily_events(shop))
@@ -75,7 +85,9 @@ def stream_host_monitor(spark: SparkSession, data_dir: str, settings: Settings =
     return run_stream(shop, rows, [sink], "update").drop("month")
 
 
-def stream_page_cart_influence(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def stream_page_cart_influence(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Live cart influence per page, in which an add also credits pages viewed on earlier days."""
     shop = Shop(spark, data_dir, settings)
     rows = sessions.page_influence_increments(stream_shop_events(shop))
@@ -83,14 +95,18 @@ def stream_page_cart_influence(spark: SparkSession, data_dir: str, settings: Set
     return run_stream(shop, rows, [sink], prepare=partial(totals, key=sessions.PAGE_DAY))
 
 
-def stream_view_to_cart(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def stream_view_to_cart(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Cart adds paired with the views of the same product in the 30 minutes before."""
     shop = Shop(spark, data_dir, settings)
     rows = sessions.view_to_cart(stream_shop_events(shop))
     return run_stream(shop, rows, [(shop.table("stream_view_to_cart"), appending)])
 
 
-def stream_registration_attempts(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def stream_registration_attempts(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Registration steps grouped into attempts by inactivity, with how far each attempt got."""
     shop = Shop(spark, data_dir, settings)
     rows = timelines.single_step_attempts(stream_shop_events(shop))
@@ -98,13 +114,18 @@ def stream_registration_attempts(spark: SparkSession, data_dir: str, settings: S
     return run_stream(shop, rows, [sink]).drop("date")
 
 
-def stream_cart_abandonment(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP) -> DataFrame:
+def stream_cart_abandonment(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
     """Carts left for an hour without a purchase, and when their user bought after all."""
     shop = Shop(spark, data_dir, settings)
     rows = timelines.cart_actions(stream_shop_events(shop))
     actions = shop.table("streamed_cart_actions", "date")
     sinks = [
         (actions, appending),
-        (shop.table("stream_cart_abandonment", "date"), partial(timelines.revise_abandonments, actions)),
+        (
+            shop.table("stream_cart_abandonment", "date"),
+            partial(timelines.revise_abandonments, actions),
+        ),
     ]
     return run_stream(shop, rows, sinks, prepare=lambda batch: batch.distinct()).drop("date")

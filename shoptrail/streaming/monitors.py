@@ -54,7 +54,8 @@ def hourly_funnel(events: DataFrame) -> DataFrame:
         hour=f"{time_slot('event_timestamp', HOUR)} * {HOUR}",
     ).fillna(NOT_SET, subset="market_id")
     group = ["hour", "market_id"]
-    marks = f"IF({one_of('event_name', HOURLY_STAGES.values())}, array('user', event_name), array('user'))"
+    is_stage = one_of("event_name", HOURLY_STAGES.values())
+    marks = f"IF({is_stage}, array('user', event_name), array('user'))"
     first_marks = (
         rows.where("user_pseudo_id IS NOT NULL")
         .selectExpr(*group, "user_pseudo_id", f"explode({marks}) AS mark")
@@ -67,7 +68,9 @@ def hourly_funnel(events: DataFrame) -> DataFrame:
         .unionByName(first_marks)
         .groupBy(*group)
         .agg(*named(**{name: f"count_if(mark = '{mark}')" for name, mark in counted.items()}))
-        .withColumns(columns(hour_start="timestamp_micros(hour)", month=month_start(utc_day("hour"))))
+        .withColumns(
+            columns(hour_start="timestamp_micros(hour)", month=month_start(utc_day("hour")))
+        )
         .select("hour_start", "market_id", *counted, "month")
     )
 
@@ -75,7 +78,9 @@ def hourly_funnel(events: DataFrame) -> DataFrame:
 def channel_revenue(events: DataFrame, rules: ChannelRules) -> DataFrame:
     """Per event day and channel: distinct purchases and their revenue, once per matching label."""
     identity = ["user_pseudo_id", "event_timestamp", "transaction_id", "source", "medium", "value"]
-    purchases = select_fields(filter_events(events, names=["purchase"]), *identity, date="event_day")
+    purchases = select_fields(
+        filter_events(events, names=["purchase"]), *identity, date="event_day"
+    )
     # Adding zero turns -0.0 into 0.0, which the state store would tell apart.
     distinct = purchases.withColumns(columns(value="value + 0D")).dropDuplicates()
     return (

@@ -56,10 +56,16 @@ def page_influence_increments(events: DataFrame) -> DataFrame:
     marks = in_session.selectExpr("session_id", "is_add", salts).dropDuplicates()
 
     def increments(source: DataFrame, sessions: str, views: str, carts: str) -> DataFrame:
-        added = named(total_sessions_on_page=sessions, total_page_views=views, sessions_that_added_to_cart=carts)
+        added = named(
+            total_sessions_on_page=sessions,
+            total_page_views=views,
+            sessions_that_added_to_cart=carts,
+        )
         return source.select(*PAGE_DAY, *added)
 
-    marked = increments(first_views.join(marks, ["session_id", "salt"]), "int(NOT is_add)", "0", "int(is_add)")
+    marked = increments(
+        first_views.join(marks, ["session_id", "salt"]), "int(NOT is_add)", "0", "int(is_add)"
+    )
     return increments(rows.where("NOT is_add"), "0", "1", "0").union(marked)
 
 
@@ -71,10 +77,14 @@ def view_to_cart(events: DataFrame, within: int = 30 * MINUTE) -> DataFrame:
     """
 
     def moments(name: str, time: str) -> DataFrame:
-        rows = select_fields(timed_session_events(events, [name]), *SESSION, "items", **{time: "event_timestamp"})
+        rows = select_fields(
+            timed_session_events(events, [name]), *SESSION, "items", **{time: "event_timestamp"}
+        )
         return item_skus(rows).dropDuplicates().withColumns(columns(slot=time_slot(time, within)))
 
-    adds = moments("add_to_cart", "added_at").withColumns(columns(slot="explode(array(slot - 1, slot))"))
+    adds = moments("add_to_cart", "added_at").withColumns(
+        columns(slot="explode(array(slot - 1, slot))")
+    )
     return (
         moments("view_item", "viewed_at")
         .join(adds, [*SESSION, "item_sku", "slot"])

@@ -25,7 +25,12 @@ _ATTEMPT_TOTALS = {"step_events": "sum(step_events)", "furthest_step": "max(furt
 
 def single_step_attempts(events: DataFrame) -> DataFrame:
     """Each form event as an attempt of its own."""
-    attempt = named(started_at="event_timestamp", ended_at="event_timestamp", step_events="1L", furthest_step="step")
+    attempt = named(
+        started_at="event_timestamp",
+        ended_at="event_timestamp",
+        step_events="1L",
+        furthest_step="step",
+    )
     return registration_steps(timed_user_events(events)).select(*_USER, *attempt)
 
 

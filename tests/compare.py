@@ -27,7 +27,9 @@ def tuples(result: DataFrame | pa.Table, *names: str) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     table = table.select(names or table.column_names)
     rows = list(zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns)))
-    exact_first = sorted(range(table.num_columns), key=lambda n: pa.types.is_floating(table[n].type))
+    exact_first = sorted(
+        range(table.num_columns), key=lambda n: pa.types.is_floating(table[n].type)
+    )
     return sorted(rows, key=lambda row: [_sort_key(row[n]) for n in exact_first])
 
 

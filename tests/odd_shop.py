@@ -50,7 +50,9 @@ def odd_events(seed: int = 7, count: int = 1_500) -> list[dict]:
     events = [_odd_event(random) for _ in range(count)]
     for original in random.sample(events, count // 8):
         shards = [original["shard"], original["shard"], f"intraday_{original['shard']}", "20260401"]
-        events += [{**original, "shard": random.choice(shards)} for _ in range(random.randint(1, 2))]
+        events += [
+            {**original, "shard": random.choice(shards)} for _ in range(random.randint(1, 2))
+        ]
     random.shuffle(events)
     return events
 
@@ -111,7 +113,13 @@ def _odd_event(random: Random) -> dict:
     row["event_params"] += random.sample(extras, pick([0, 0, 0, 1, 3]))
     random.shuffle(row["event_params"])
     oddities = {
-        "shard": [f"{day_of(START + at + DAY):%Y%m%d}", "intraday_20260403", "20260230", "a=b/c", ""],
+        "shard": [
+            f"{day_of(START + at + DAY):%Y%m%d}",
+            "intraday_20260403",
+            "20260230",
+            "a=b/c",
+            "",
+        ],
         "event_date": [None, "20260230", "2026031T", "2026-3-1", "00000000", "202603011"],
         "event_timestamp": [None],
         "event_params": [None, []],

@@ -1,4 +1,4 @@
-"""The iterative jobs against dense linear algebra and textbook searches, in one block and in many."""
+"""The iterative jobs against dense algebra and textbook searches, in one block and in many."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ from shoptrail.sources.shop import Shop
 from tests.builders import event, frame, write_shop
 from tests.compare import defined, tuples
 
-# Made-up sessions: a page per letter, with a plus for a cart add. Pages x and y are cut off from home.
+# Made-up sessions: a page per letter and a plus for a cart add. Home does not lead to x or y.
 WALKS = ["/ab+", "/aab", "/cb", "/c+d", "xy", "xa", "/de", "a/", "+", "z", "/bfg+"]
 
 
@@ -28,7 +28,13 @@ def site(request, spark, data_root, odd_shop, tmp_path):
     """A shop and the block size to work on it with."""
     if request.param == "many blocks":
         events = [
-            event("add_to_cart" if page == "+" else "page_view", "u", n, at, path=f"/{page.strip('/')}")
+            event(
+                "add_to_cart" if page == "+" else "page_view",
+                "u",
+                n,
+                at,
+                path=f"/{page.strip('/')}",
+            )
             for n, walk in enumerate(WALKS)
             for at, page in enumerate(walk)
         ]
@@ -100,7 +106,9 @@ def test_page_cart_probability(site):
 
 def test_a_robot_circling_a_million_times_does_not_stall_the_solver():
     nodes = pd.DataFrame({"node": ["a", "b", "c"], "carts": [0, 0, 1e-6]})
-    edges = pd.DataFrame({"src": ["b", "c", "a"], "dst": ["a", "b", "c"], "weight": [1, 1, 1 - 1e-6]})
+    edges = pd.DataFrame(
+        {"src": ["b", "c", "a"], "dst": ["a", "b", "c"], "weight": [1, 1, 1 - 1e-6]}
+    )
     assert kernels.solve_linear(nodes, edges)["carts"].tolist() == pytest.approx([1] * 3, abs=1e-5)
 
 
@@ -108,7 +116,14 @@ def test_a_robot_circling_a_million_times_does_not_stall_the_solver():
 def test_identities_follow_chains_and_hubs(spark, block_rows):
     chain = [(f"u{n}", f"link{n + step}") for n in range(60) for step in (0, 1)]
     hub = [(f"v{n}", "shared") for n in range(30)]
-    odd = [("alone", None), ("alone", ""), ("blank", ""), (None, "shared"), ("shared", "u1"), ("", "u1")]
+    odd = [
+        ("alone", None),
+        ("alone", ""),
+        ("blank", ""),
+        (None, "shared"),
+        ("shared", "u1"),
+        ("", "u1"),
+    ]
     logins = chain + hub + odd * 2
     identities = [{("user", user)} for user in {user for user, _ in logins} - {None}]
     for user, account in logins:
@@ -121,13 +136,20 @@ def test_identities_follow_chains_and_hubs(spark, block_rows):
         users = [name for kind, name in members if kind == "user"]
         expected += [(user, min(users), len(users), len(members) - len(users)) for user in users]
 
-    events = frame(spark, [{"user_pseudo_id": user, "user_id": account} for user, account in logins])
+    events = frame(
+        spark, [{"user_pseudo_id": user, "user_id": account} for user, account in logins]
+    )
     assert tuples(stitch_identities(events, block_rows)) == sorted(expected)
 
 
 def test_a_customer_with_two_browsers_counts_once(spark, tmp_path):
     phone, desk = event("add_to_cart", "phone"), event("add_to_cart", "desk", order="T1")
-    events = [phone | {"user_id": "k"}, desk | {"user_id": "k"}, event(user="guest"), event(user=None)]
+    events = [
+        phone | {"user_id": "k"},
+        desk | {"user_id": "k"},
+        event(user="guest"),
+        event(user=None),
+    ]
     (march,) = tuples(customer_funnel(spark, write_shop(tmp_path, events)))
     assert march[1:] == (3, 2, 0, 1, 2, 1, 0, 1)
 
@@ -156,6 +178,9 @@ def test_markov_attribution(spark, data_root, odd_shop, sample):
 
 
 def test_a_channel_that_never_leads_to_a_conversion_gets_exactly_nothing(spark, tmp_path):
-    events = [event("purchase", "a", traffic=("x", "email")), event(user="b", traffic=("x", "organic"))]
+    events = [
+        event("purchase", "a", traffic=("x", "email")),
+        event(user="b", traffic=("x", "organic")),
+    ]
     result = markov_attribution(spark, write_shop(tmp_path, events))
     assert tuples(result) == [("Email", 1, 0.5, 0, 1, 1), ("Organic Search", 1, 0.5, 0.5, 0, 0)]

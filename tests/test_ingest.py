@@ -26,8 +26,12 @@ PAYLOADS = {
     "loaded": [
         f" {VALID}\n",
         VALID.replace("event_name", "event\\u005fname"),
-        valid_with('"unknown": [{"items": 5}], "unknown": 1, "Items": 3, "digest": {}, "misfit": 1'),
-        valid_with('"user_id": null, "device": null, "items": [null, {"price": 5}, {"price": 1e3}]'),
+        valid_with(
+            '"unknown": [{"items": 5}], "unknown": 1, "Items": 3, "digest": {}, "misfit": 1'
+        ),
+        valid_with(
+            '"user_id": null, "device": null, "items": [null, {"price": 5}, {"price": 1e3}]'
+        ),
         valid_with('"event_params": [{"value": {"int_value": -9223372036854775808}}]'),
     ],
     "bad_json": [
@@ -63,7 +67,9 @@ def test_events_survive_the_trip_through_json_and_a_rerun(spark, tmp_path):
     for _ in range(2):
         jobs.ingest_export_lines(spark, shop.data_dir, shop.settings)
 
-    complete = filter_events(frame(spark, events), having=["event_name", "event_timestamp", "event_day"])
+    complete = filter_events(
+        frame(spark, events), having=["event_name", "event_timestamp", "event_day"]
+    )
     assert_same_rows(shop.table("delivered_events").read(), complete)
     assert shop.table("quarantined_lines").read().count() == len(events) - complete.count() > 0
 
@@ -71,7 +77,9 @@ def test_events_survive_the_trip_through_json_and_a_rerun(spark, tmp_path):
 def test_stored_shards_are_intact_and_serve_as_input(spark, odd_shop, tmp_path):
     settings = publishing_to(tmp_path)
     jobs.scan_event_shards(spark, odd_shop, settings)
-    original, stored = (Shop(spark, folder, EXAMPLE_SHOP) for folder in (odd_shop, settings.output_dir))
+    original, stored = (
+        Shop(spark, folder, EXAMPLE_SHOP) for folder in (odd_shop, settings.output_dir)
+    )
     assert_same_rows(stored.all_events(), original.all_events())
     assert_same_rows(session_facts(spark, stored.data_dir), defined("session_facts", odd_shop))
     assert stored.has_shard_folders() and not original.has_shard_folders()
@@ -81,7 +89,9 @@ def test_stored_shards_are_intact_and_serve_as_input(spark, odd_shop, tmp_path):
 
 def test_a_merge_too_large_to_broadcast_gives_the_same_table(spark, odd_shop, monkeypatch):
     monkeypatch.setattr(merging, "MAX_BROADCAST_ROWS", 0)
-    assert_same_rows(jobs.merge_late_events(spark, odd_shop), defined("merge_late_events", odd_shop))
+    assert_same_rows(
+        jobs.merge_late_events(spark, odd_shop), defined("merge_late_events", odd_shop)
+    )
 
 
 def test_merging_again_or_out_of_order_changes_nothing(spark, tmp_path):
@@ -103,7 +113,13 @@ def test_merging_again_or_out_of_order_changes_nothing(spark, tmp_path):
 
 def test_only_wholly_equal_rows_are_copies(spark):
     base = event(skus=[1, 2])
-    variants = [{}, {"items": base["items"][::-1]}, {"items": []}, {"items": None}, {"ecommerce": None}]
+    variants = [
+        {},
+        {"items": base["items"][::-1]},
+        {"items": []},
+        {"items": None},
+        {"ecommerce": None},
+    ]
     distinct = [base | variant for variant in variants]
     copies = [row | {"shard": "intraday_20260302"} for row in distinct] + distinct
     kept, _ = shards.deduplicate(materialize(frame(spark, distinct + copies)))

@@ -49,7 +49,9 @@ def test_propensity_ignores_what_comes_later_and_the_purchase_itself(spark, tmp_
 def test_propensity_without_both_outcomes_is_the_training_share(spark, tmp_path, earlier, score):
     # The purchase after the cutoff must not change the label of the earlier session.
     events = [event(name, at=-9 * DAY) for name in earlier] + [event("purchase"), event(user="b")]
-    assert set(tuples(jobs.purchase_propensity(spark, write_shop(tmp_path, events)), "score")) == {(score,)}
+    assert set(
+        tuples(jobs.purchase_propensity(spark, write_shop(tmp_path, events)), "score")
+    ) == {(score,)}
 
 
 def test_clusters_are_tight_and_settled(spark, sample):
@@ -66,7 +68,11 @@ def test_clusters_are_tight_and_settled(spark, sample):
 def test_few_distinct_sessions_use_as_many_clusters_as_they_can(spark, tmp_path, kinds):
     events = [event(None, "hot", session) for session in range(500)]
     events += [event(session=n) for n in range(1, kinds) for _ in range(n)] + [event(user=None)]
-    pairs = set(tuples(jobs.session_clusters(spark, write_shop(tmp_path, events)), "page_views", "cluster_id"))
+    pairs = set(
+        tuples(
+            jobs.session_clusters(spark, write_shop(tmp_path, events)), "page_views", "cluster_id"
+        )
+    )
     assert sorted(views for views, _ in pairs) == list(range(kinds))
     assert {cluster for _, cluster in pairs} == set(range(min(kinds, 6)))
 
@@ -76,20 +82,28 @@ def test_recommendations_are_unseen_and_beat_the_bestsellers(spark, sample, odd_
     data_dir = sample if held_out else odd_shop
     before, later = defaultdict(set), defaultdict(set)
     flat = defined("shop_events", data_dir)
-    for row in flat.select(["user_pseudo_id", "event_timestamp", "event_name", "products"]).drop_null().to_pylist():
+    for row in flat.select(
+        ["user_pseudo_id", "event_timestamp", "event_name", "products"]
+    ).drop_null().to_pylist():
         if row["event_name"] in ("view_item", "add_to_cart", "purchase"):
             for sku in {product["sku"] for product in row["products"]} - {None}:
-                (before if row["event_timestamp"] < CUTOFF else later)[row["user_pseudo_id"]].add(sku)
+                (before if row["event_timestamp"] < CUTOFF else later)[
+                    row["user_pseudo_id"]
+                ].add(sku)
     users = Counter(sku for skus in before.values() for sku in skus)
     bestsellers = sorted(users, key=lambda sku: (-users[sku], sku))
 
-    lists = jobs.recommend_items(spark, data_dir).toPandas().sort_values("item_rank").groupby("user_pseudo_id")
+    lists = jobs.recommend_items(spark, data_dir).toPandas().sort_values("item_rank").groupby(
+        "user_pseudo_id"
+    )
     assert set(lists.groups) == set(before)
     hits = bestseller_hits = 0
     for user, rows in lists:
         length = min(10, len(users) - len(before[user]))
         assert list(rows.item_rank) == list(range(1, length + 1))
-        assert len(set(rows.item_sku) - before[user]) == length and rows.score.is_monotonic_decreasing
+        assert len(
+            set(rows.item_sku) - before[user]
+        ) == length and rows.score.is_monotonic_decreasing
         unseen = (sku for sku in bestsellers if sku not in before[user])
         hits += bool(later[user] & set(rows.item_sku))
         bestseller_hits += bool(later[user] & set(islice(unseen, 10)))
@@ -111,12 +125,16 @@ def test_forecast_looks_past_a_sale_a_gap_and_the_future(spark, tmp_path):
         return 2 if day % 7 >= 5 else 10
 
     sessions = {day: usual(day) for day in range(-28, 17)} | {-3: 90, 1: 0, 20: 55}
-    events = [event(session=n, at=day * DAY) for day, count in sessions.items() for n in range(count)]
+    events = [
+        event(session=n, at=day * DAY) for day, count in sessions.items() for n in range(count)
+    ]
     events.append(event(user="b", at=21 * DAY, market_id="new"))
     rows = tuples(jobs.forecast_daily_sessions(spark, write_shop(tmp_path, events)))
     days = [(midnight(row[1]) - START) // DAY for row in rows]
     assert days == list(range(17, 31))
-    assert [row[2:] for row in rows] == [(sessions.get(day, 0), pytest.approx(usual(day))) for day in days]
+    assert [row[2:] for row in rows] == [
+        (sessions.get(day, 0), pytest.approx(usual(day))) for day in days
+    ]
 
 
 def test_uplift_finds_the_true_effect_behind_a_confounder(spark, tmp_path):
@@ -139,6 +157,8 @@ def test_uplift_finds_the_true_effect_behind_a_confounder(spark, tmp_path):
     assert set(rows) == {"Acme", "Zen", "Tools"}
     assert (rows["Acme"].cart_rate, rows["Zen"].cart_rate) == (0.6, 0.2)
     assert (rows["Acme"].uplift, rows["Zen"].uplift) == pytest.approx((0.1, -0.1))
-    variance = 0.8**2 * (0.7 * 0.3 / 400 + 0.6 * 0.4 / 100) + 0.2**2 * (0.2 * 0.8 / 100 + 0.1 * 0.9 / 400)
+    variance = 0.8**2 * (0.7 * 0.3 / 400 + 0.6 * 0.4 / 100) + 0.2**2 * (
+        0.2 * 0.8 / 100 + 0.1 * 0.9 / 400
+    )
     assert rows["Acme"].standard_error == pytest.approx(variance**0.5, rel=0.02)
     assert (rows["Tools"].matched_sessions, rows["Tools"].uplift) == (0, None)

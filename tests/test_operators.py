@@ -122,12 +122,16 @@ def test_count_ahead_equals_a_sliding_frame(rows):
 
 def test_a_long_span_holds_a_run_together(spark):
     spans = [(0, 9 * HOUR), (2 * HOUR, 2 * HOUR), (10 * HOUR, 10 * HOUR), (11 * HOUR + 1,) * 2]
-    table = literal_table(spark, spans, "started_at BIGINT, ended_at BIGINT").withColumn("key", F.lit(1))
+    table = literal_table(spark, spans, "started_at BIGINT, ended_at BIGINT").withColumn(
+        "key", F.lit(1)
+    )
     assert tuples(number_runs(table, ["key"], HOUR), "run_no") == [(1,), (1,), (1,), (2,)]
 
 
 def test_number_rows_across_many_ranges(spark, rows):
-    expected = rows.selectExpr("*", "bigint(row_number() OVER (ORDER BY key DESC, serial)) AS row_position")
+    expected = rows.selectExpr(
+        "*", "bigint(row_number() OVER (ORDER BY key DESC, serial)) AS row_position"
+    )
     with preferred_config(spark, SHUFFLE_EVERYTHING):
         assert_same_rows(number_rows(rows, [F.desc("key"), "serial"]), expected)
 

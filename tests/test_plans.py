@@ -11,12 +11,28 @@ import pytest
 from shoptrail import DateRange, cli
 from shoptrail.functions.dates import DAY
 from shoptrail.plans import incremental, jobs
-from shoptrail.plans.refresh import DAILY_REFRESH, FACTS, FUNNEL_BUILD, WIDE_FUNNEL, RunFailed, run_steps
+from shoptrail.plans.refresh import (
+    DAILY_REFRESH,
+    FACTS,
+    FUNNEL_BUILD,
+    WIDE_FUNNEL,
+    RunFailed,
+    run_steps,
+)
 from shoptrail.reports.jobs import export_ordered_report
 from shoptrail.session import preferred_config
 from shoptrail.settings import ONE_DAY
 from shoptrail.sources.shop import Shop
-from tests.builders import DAY_1, DAY_2, HOST, arrow_table, deliver, event, publishing_to, write_shop
+from tests.builders import (
+    DAY_1,
+    DAY_2,
+    HOST,
+    arrow_table,
+    deliver,
+    event,
+    publishing_to,
+    write_shop,
+)
 from tests.compare import tuples
 
 TWO_DAYS = [
@@ -46,7 +62,12 @@ def test_the_command_line_publishes_all_tables_and_can_be_repeated(spark, tmp_pa
 
 
 def test_an_invalid_pattern_stops_the_refresh_before_any_write(spark, tmp_path, caplog):
-    arguments = ["--input", write_shop(tmp_path, TWO_DAYS, channel_mapping=BAD_RULES), "--host", HOST]
+    arguments = [
+        "--input",
+        write_shop(tmp_path, TWO_DAYS, channel_mapping=BAD_RULES),
+        "--host",
+        HOST,
+    ]
     assert cli.main(["refresh_reports", *arguments, "--output", str(tmp_path / "published")]) == 1
     assert "(unclosed" in caplog.text and not (tmp_path / "published").exists()
 
@@ -75,7 +96,9 @@ def test_a_resumed_run_builds_only_what_is_missing(spark, tmp_path):
         run_steps(shop, [FACTS, replace(WIDE_FUNNEL, job=crash)])
 
     assert list(run_steps(shop, FUNNEL_BUILD, resume=True).values()) == ["kept", "published"]
-    assert tuples(shop.table(WIDE_FUNNEL.table).read().selectExpr("sum(overall_sessions)")) == [(4,)]
+    assert tuples(
+        shop.table(WIDE_FUNNEL.table).read().selectExpr("sum(overall_sessions)")
+    ) == [(4,)]
     assert list(run_steps(shop, FUNNEL_BUILD, resume=True).values()) == ["kept", "kept"]
 
 
@@ -118,5 +141,7 @@ def test_exported_files_follow_the_row_positions(spark, odd_shop, tmp_path):
     with preferred_config(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         export_ordered_report(spark, odd_shop, publishing_to(tmp_path))
     files = sorted(Path(tmp_path).rglob("part-*.parquet"))
-    positions = [n for file in files for n in pq.ParquetFile(file).read()["row_position"].to_pylist()]
+    positions = [
+        n for file in files for n in pq.ParquetFile(file).read()["row_position"].to_pylist()
+    ]
     assert len(files) > 1 and positions == list(range(1, len(positions) + 1))

@@ -108,14 +108,18 @@ def test_a_cart_add_on_another_day_credits_the_page(shop):
 
 def test_basic_page_report_takes_an_unclosed_slug_for_another_category(shop):
     report = run(jobs.page_cart_influence_basic, shop)
-    assert tuples(report.where("page_type = 'category'"), "master_category") == [("Other Category",)]
+    assert tuples(report.where("page_type = 'category'"), "master_category") == [
+        ("Other Category",)
+    ]
 
 
 def test_audits(shop):
     assert tuples(run(audits.audit_source_coverage, shop)) == [("20260302", "20260303", 2)]
     assert tuples(run(audits.audit_table_coverage, shop)) == [(DAY_1, DAY_2, 4, 2)]
     assert run(audits.audit_daily_totals, shop).collect() == [(DAY_1, 2, 3), (DAY_2, 1, 1)]
-    top_two = audits.audit_top_hostnames(shop.spark, shop.data_dir, replace(EXAMPLE_SHOP, top_hosts=2))
+    top_two = audits.audit_top_hostnames(
+        shop.spark, shop.data_dir, replace(EXAMPLE_SHOP, top_hosts=2)
+    )
     assert top_two.collect() == [(DAY_1, HOST, 9), (DAY_2, HOST, 2)]
 
 

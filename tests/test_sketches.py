@@ -57,7 +57,9 @@ def test_funnel_users(spark, data_dir):
                 stages = (rows, rows[rows.has_atc], rows[rows.has_purchase])
                 users = [about(stage.user_pseudo_id.nunique()) for stage in stages]
                 expected[period, start or None, segment] = (len(rows), *users)
-    assert {row[:3]: row[3:] for row in tuples(jobs.approx_funnel_users(spark, data_dir))} == expected
+    assert {
+        row[:3]: row[3:] for row in tuples(jobs.approx_funnel_users(spark, data_dir))
+    } == expected
 
 
 def test_session_quantiles(spark, data_dir, events):
