@@ -122,4 +122,5 @@ def mark_cart_sessions(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
 ) -> DataFrame:
     """The views of each session and page, marked if the session ever adds to the cart."""
-    return pages.mark_cart_sessions(Shop(spark, data_dir, settings).report_events(), "page_path")
+    activity = pages.page_activity(Shop(spark, data_dir, settings).report_events(), "page_path")
+    return pages.mark_cart_sessions(activity)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shoptrail.functions.sql import named, quote
-from shoptrail.operators.graph import BLOCK_ROWS, linear_passes, shortest_distances
+from shoptrail.operators.graph import BLOCK_ROWS, BlockedGraph
 from shoptrail.operators.joins import salted_join
 from shoptrail.sources.scratch import materialize
 
@@ -20,17 +20,25 @@ def page_importance(
 ) -> DataFrame:
     """Weighted PageRank, with a summed error of at most ``tolerance``.
 
-    Random jumps and the rank of dead ends both go to all pages alike. They only scale the result,
-    so every page is seeded with 1 and the solution is normalised at the end.
+    Rank that follows no link, by a random jump or at a dead end, is shared among all pages alike.
+    That share is each page's seed in the next pass, and the ranks are normalised at the end.
     """
     edges = _edges(transitions, weight=f"{damping}D * move_share")
     pages = _pages(edges)
-    total = 0.0
-    for ranks in linear_passes(pages.selectExpr("node", "1D AS rank"), edges, block_rows):
-        before, total = total, ranks.selectExpr("coalesce(sum(rank), 1)").first()[0]
-        if 2 * (total - before) * damping / (1 - damping) <= tolerance * total:
-            break
-    scores = named(page_path="node", importance=f"rank / {total!r}D")
+    progress = named(
+        jump=f"avg(rank * IF(out_links > 0, 1 - {damping}D, 1))",
+        error=f"sum(abs(rank - before)) / sum(rank) / (1 - {damping}D)",
+    )
+    with BlockedGraph(pages, edges, block_rows) as graph:
+        jump = error = 1.0
+        ranks = graph.sum_pass(pages.selectExpr("node", f"{jump}D AS rank"))
+        while graph.needs_passes and error > tolerance:
+            before = ranks.withColumnRenamed("rank", "before")
+            ranks = graph.sum_pass(pages.selectExpr("node", f"{jump}D AS rank"), ranks)
+            jump, error = pages.join(ranks, "node").join(before, "node").agg(*progress).first()
+
+    total = ranks.selectExpr("coalesce(sum(rank), 1)").first()[0]
+    scores = named(page_path="node", importance=f"rank / {total}D")
     return pages.join(ranks, "node").select(*scores, "in_links", "out_links")
 
 
@@ -38,7 +46,14 @@ def click_depth(transitions: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
     """The fewest observed clicks from the home page, and the least page one click before."""
     edges = _edges(transitions, weight="1D")
     start = f"IF(node = {quote(HOME_PAGE)}, 0D, double('inf')) AS distance"
-    distances = shortest_distances(_pages(edges).selectExpr("node", start), edges, block_rows)
+    seeds = _pages(edges).selectExpr("node", start)
+    with BlockedGraph(seeds, edges, block_rows) as graph:
+        distances, before, reached = graph.distance_pass(seeds), None, ()
+        while graph.needs_passes and reached != before:
+            distances, before = graph.distance_pass(seeds, distances), reached
+            finite = distances.where("distance < double('inf')")
+            reached = finite.selectExpr("count(*)", "sum(distance)").first()
+
     # The nearest page that links here is exactly one click less deep.
     parents = (
         salted_join(edges, distances.toDF("src", "distance"), ["src"], "inner")
@@ -61,28 +76,28 @@ def page_cart_probability(
     one in the limit, so what is still missing from their sum proves how large the error can be.
     """
     moves = materialize(
-        walks.groupBy(*named(src="page_path", dst="next_path")).agg(
+        walks.groupBy(*named(node="page_path"), "next_path").agg(
             *named(moves="count(*)", adds="count_if(next_path IS NULL AND ends_in_cart)")
         )
     )
     ends = named(
-        visits="sum(moves)", direct_adds="sum(adds)", exits="sum(IF(dst IS NULL, moves - adds, 0))"
+        visits="sum(moves)",
+        direct_adds="sum(adds)",
+        exits="sum(IF(next_path IS NULL, moves - adds, 0))",
     )
-    pages = materialize(moves.groupBy("src").agg(*ends))
+    pages = materialize(moves.groupBy("node").agg(*ends))
+    onward = salted_join(moves.where("next_path IS NOT NULL"), pages, ["node"], "inner")
     # A page takes its value from the pages that follow it, so values flow against the moves.
-    backwards = materialize(
-        salted_join(moves.where("dst IS NOT NULL"), pages.select("src", "visits"), ["src"], "inner")
-        .selectExpr("dst AS src", "src AS dst", "moves / visits AS weight")
-    )
-    seeds = pages.selectExpr(
-        "src AS node", "direct_adds / visits AS carts", "exits / visits AS leaves"
-    )
-    for chances in linear_passes(seeds, backwards, block_rows):
-        if chances.where(f"carts + leaves < 1 - {tolerance}").isEmpty():
-            break
+    edges = materialize(onward.select(*named(src="next_path", dst="node", weight="moves / visits")))
+    seeds = pages.select("node", *named(carts="direct_adds / visits", leaves="exits / visits"))
+    with BlockedGraph(pages, edges, block_rows) as graph:
+        chances, unsure = graph.sum_pass(seeds), f"carts + leaves < 1 - {tolerance}"
+        while graph.needs_passes and not chances.where(unsure).isEmpty():
+            chances = graph.sum_pass(seeds, chances)
+
     estimate = "least(1D, greatest(0D, carts / (carts + leaves))) AS cart_probability"
-    estimates = chances.selectExpr("node AS page_path", estimate)
-    return pages.withColumnRenamed("src", "page_path").join(estimates, "page_path")
+    valued = pages.join(chances.selectExpr("node", estimate), "node")
+    return valued.withColumnRenamed("node", "page_path")
 
 
 def _edges(transitions: DataFrame, weight: str) -> DataFrame:

@@ -1,57 +1,90 @@
-"""Iterative graph algorithms on DataFrames of edges from ``src`` to ``dst``.
-
-Values spread block by block. Nodes are hashed into as many blocks as keep each one small. In every
-pass a join carries values across the edges between blocks, and each task then settles the edges
-inside its block, so a pass does the work of many vertex-by-vertex steps on a graph of few blocks
-and of one step on a huge graph. Every pass is stored in the shared scratch folder.
-"""
+"""Iterative graph algorithms on DataFrames of edges from ``src`` to ``dst``."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from shoptrail.functions.sql import columns, each, named
 from shoptrail.operators import kernels
-from shoptrail.operators.joins import salted_join
+from shoptrail.operators.joins import Salting, salted_join
 from shoptrail.sources.scratch import LoopState, materialize
 
 # About how many nodes and edges one task holds in memory.
 BLOCK_ROWS = 1_000_000
 
-Kernel = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
-
 
-def linear_passes(
-    seeds: DataFrame, edges: DataFrame, block_rows: int = BLOCK_ROWS
-) -> Iterator[DataFrame]:
-    """Ever closer lower bounds on the x with ``x[dst] = seed[dst] + sum(weight * x[src])``.
+class BlockedGraph:
+    """Stored nodes and weighted edges, hashed into as many blocks as keep each block small.
 
-    ``seeds`` has a row per ``node`` and one non-negative column per system to solve. Both inputs
-    should be stored. The passes end by themselves only if one is exact; the caller stops otherwise.
-    Only the latest pass stays readable.
+    In a pass, a join carries the nodes' last values across the edges between blocks, and each task
+    then settles the edges inside its block. The edges between blocks are salted and partitioned
+    once, so a pass shuffles only values. Every pass is stored in the shared scratch folder, and the
+    last two stay readable. Use it in a ``with`` statement.
     """
-    return _passes(seeds, edges, "weight * {}", "sum({})", kernels.solve_linear, block_rows)
-
 
-def shortest_distances(
-    seeds: DataFrame, edges: DataFrame, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Each ``node`` with its least ``distance``, which in ``seeds`` is finite only for starts."""
-    before = None
-    for state in _passes(
-        seeds, edges, "weight + {}", "min({})", kernels.shortest_paths, block_rows
-    ):
-        progress = state.where("distance < double('inf')").selectExpr(
-            "count(*)", "sum(distance)"
-        ).first()
-        if progress == before:
-            break
-        before = progress
-    return state
+    def __init__(self, nodes: DataFrame, edges: DataFrame, block_rows: int = BLOCK_ROWS):
+        self._blocks = max(1, math.ceil((nodes.count() + edges.count()) / block_rows))
+        self._passes = LoopState(edges.sparkSession)
+        is_inner = f"{self._block_of('src')} = {self._block_of('dst')}"
+        self._inner = edges.where(is_inner)
+        if self.needs_passes:
+            self._salting = Salting(edges, ["src"])
+            keys = self._salting.join_keys
+            crossing = self._salting.spread(edges.where(f"NOT {is_inner}"))
+            self._crossing = crossing.repartition(*keys).sortWithinPartitions(*keys).persist()
+
+    def __enter__(self) -> BlockedGraph:
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self.needs_passes:
+            self._crossing.unpersist()
+
+    @property
+    def needs_passes(self) -> bool:
+        """Whether any edge can lie between blocks. If not, the first pass is exact."""
+        return self._blocks > 1
+
+    def sum_pass(self, seeds: DataFrame, last: DataFrame | None = None) -> DataFrame:
+        """A step towards ``x[dst] = seed[dst] + sum(weight * x[src])``, for each seed column.
+
+        ``seeds`` has a row per ``node``. With the same non-negative seeds, passes rise to x.
+        """
+        incoming = self._gather(seeds, last, "weight * {}", "sum({})")
+        return self._settle(incoming, kernels.solve_linear)
+
+    def distance_pass(self, seeds: DataFrame, last: DataFrame | None = None) -> DataFrame:
+        """A step towards each node's least ``distance``. In ``seeds`` only starts are finite."""
+        incoming = self._gather(seeds, last, "weight + {}", "min({})")
+        return self._settle(incoming, kernels.shortest_paths)
+
+    def _gather(
+        self, seeds: DataFrame, last: DataFrame | None, message: str, merge: str
+    ) -> DataFrame:
+        if last is None:
+            return seeds
+        values = seeds.drop("node").columns
+        senders = self._salting.copy(last.withColumnRenamed("node", "src"))
+        sent = self._crossing.join(senders, self._salting.join_keys)
+        messages = sent.select(*named(node="dst", **each(message, values)))
+        return seeds.unionByName(messages).groupBy("node").agg(*named(**each(merge, values)))
+
+    def _settle(self, incoming: DataFrame, kernel: Callable[..., pd.DataFrame]) -> DataFrame:
+        def settle(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+            return kernel(nodes.drop(columns="block"), edges)
+
+        blocks = self._by_block(incoming, "node").cogroup(self._by_block(self._inner, "dst"))
+        return self._passes.advance(blocks.applyInPandas(settle, incoming.schema))
+
+    def _by_block(self, rows: DataFrame, node: str) -> GroupedData:
+        return rows.withColumns(columns(block=self._block_of(node))).groupBy("block")
+
+    def _block_of(self, node: str) -> str:
+        return f"pmod(xxhash64({node}), {self._blocks})"
 
 
 def connected_components(
@@ -67,9 +100,8 @@ def connected_components(
     edges = materialize(undirected.where("src != dst").distinct())
     if edges.count() <= block_rows:
         one_block = edges.withColumns(columns(block="0")).groupBy("block")
-        return materialize(
-            one_block.applyInPandas(kernels.label_components, "node STRING, component STRING")
-        )
+        schema = "node STRING, component STRING"
+        return materialize(one_block.applyInPandas(kernels.label_components, schema))
 
     leaders = materialize(
         edges.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, near)")
@@ -84,30 +116,3 @@ def connected_components(
     above = connected_components(contracted, block_rows, level + 1).toDF("leader", "component")
     labelled = salted_join(leaders, above, ["leader"])
     return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
-
-
-def _passes(
-    seeds: DataFrame, edges: DataFrame, message: str, merge: str, kernel: Kernel, block_rows: int
-) -> Iterator[DataFrame]:
-    values = [name for name in seeds.columns if name != "node"]
-    blocks = max(1, math.ceil((seeds.count() + edges.count()) / block_rows))
-
-    def block_of(node: str) -> str:
-        return f"pmod(xxhash64({node}), {blocks})"
-
-    def settle(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        return kernel(nodes.drop(columns="block"), links)
-
-    is_inner = f"{block_of('src')} = {block_of('dst')}"
-    inner = edges.where(is_inner).withColumns(columns(block=block_of("dst"))).groupBy("block")
-    incoming, loop = seeds, LoopState(seeds.sparkSession)
-    while True:
-        nodes = incoming.withColumns(columns(block=block_of("node"))).groupBy("block")
-        state = loop.advance(nodes.cogroup(inner).applyInPandas(settle, seeds.schema))
-        yield state
-        if blocks == 1:
-            return
-        senders = state.withColumnRenamed("node", "src")
-        crossing = salted_join(edges.where(f"NOT {is_inner}"), senders, ["src"], "inner")
-        messages = crossing.select(*named(node="dst", **each(message, values)))
-        incoming = seeds.unionByName(messages).groupBy("node").agg(*named(**each(merge, values)))

@@ -1,4 +1,8 @@
-"""Equi-joins that cope with null keys and with hot keys."""
+"""Equi-joins that cope with null keys and with hot keys.
+
+All of them take many rows per key on the left and one on the right, and can be inner, left, semi
+or anti joins. Salts are hashes of the row, so a task that is run again routes its rows alike.
+"""
 
 from __future__ import annotations
 
@@ -20,15 +24,39 @@ DIMENSION_SALTS = 64
 STORED_POSITION = "monotonically_increasing_id()"
 
 
+class Salting:
+    """The hot keys of some stored rows, and the two halves of a join that spreads them.
+
+    With n shuffle partitions, one pass over the key columns finds every key that holds more than
+    1/n of the rows. That pass shuffles no rows and returns at most n hashes. All other keys have a
+    single salt and join as they are.
+    """
+
+    def __init__(self, stored: DataFrame, keys: Sequence[str]):
+        partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shares = min(partitions, MAX_HOT_KEYS)
+        key_hash = f"xxhash64({', '.join(keys)})"
+        hot = stored.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / shares).first()[0]
+        is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
+        self._salts = f"IF({is_hot}, {SALTS_PER_PARTITION * shares}, 1)"
+        self.join_keys = [*keys, "_salt"]
+
+    def spread(self, rows: DataFrame, spread_by: str = "*") -> DataFrame:
+        """Give each row one of its key's salts."""
+        return rows.withColumns(columns(_salt=f"pmod(hash({spread_by}), {self._salts})"))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        return lookup.withColumns(columns(_salt=f"explode(sequence(0, {self._salts} - 1))"))
+
+
 def join_equal_nulls(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """An inner, left, semi or anti join on ``keys`` in which null equals null."""
+    """A join on ``keys`` in which null equals null."""
     aliases = {key: f"other_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    return rows.join(other.withColumnsRenamed(aliases), F.expr(condition), how).drop(
-        *aliases.values()
-    )
+    condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return rows.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
 def salted_join(
@@ -41,29 +69,16 @@ def salted_join(
     spread_by: str = "*",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join of many ``rows`` per key with one ``lookup`` row per key.
+    """Join a ``lookup`` that grows with the data, spreading the rows of hot keys over many tasks.
 
-    With n shuffle partitions, one pass over the key columns finds every key that holds more than
-    1/n of the rows. That pass shuffles no rows and returns at most n hashes. Rows of those keys are
-    spread over salts and their lookup rows are copied to each salt; other keys join as they are.
-    Nothing is broadcast unless Spark finds ``lookup`` small.
-
-    The pass reads ``rows``, so they should be stored; if they are not, name the stored rows that
-    they derive from in ``keys_from``. The salt is a hash of ``spread_by``, by default of the whole
-    row, so a task that is run again routes its rows the same way.
+    Finding the hot keys reads ``rows``, so they should be stored; if they are not, name the stored
+    rows that they derive from in ``keys_from``. ``spread_by`` must tell a key's rows apart.
     """
-    shares = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_HOT_KEYS)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hashes = (rows if keys_from is None else keys_from).selectExpr(f"{key_hash} AS key")
-    frequent = ", ".join(f"{key}L" for key in hashes.freqItems(["key"], 1 / shares).first()[0])
-    is_hot = f"{key_hash} IN ({frequent})" if frequent else "false"
-    salts = f"IF({is_hot}, {SALTS_PER_PARTITION * shares}, 1)"
-
-    spread = rows.withColumns(columns(_salt=f"pmod(hash({spread_by}), {salts})"))
-    copied = lookup.withColumns(columns(_salt=f"explode(sequence(0, {salts} - 1))"))
+    salting = Salting(rows if keys_from is None else keys_from, keys)
+    spread, copied = salting.spread(rows, spread_by), salting.copy(lookup)
     if nulls_equal:
-        return join_equal_nulls(spread, copied, [*keys, "_salt"], how).drop("_salt")
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+        return join_equal_nulls(spread, copied, salting.join_keys, how).drop("_salt")
+    return spread.join(copied, salting.join_keys, how).drop("_salt")
 
 
 def dimension_join(

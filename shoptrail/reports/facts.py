@@ -164,11 +164,15 @@ def fill_dimensions(facts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return facts.fillna(NOT_SET, subset=list(dimensions)).withColumns(login)
 
 
-def attach_session_dims(rows: DataFrame, facts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+def attach_session_dims(
+    rows: DataFrame, facts: DataFrame, dimensions: Sequence[str], keys_from: DataFrame | None = None
+) -> DataFrame:
     """Give rows the filled dimensions and login status of their fact row, if they have one.
 
-    Aggregate ``rows`` first. The date in the key spreads a hot session over its days, and since
-    both sides come straight from a shuffle, adaptive execution splits what is still too large.
+    Aggregate ``rows`` first. If a session can still have many rows on one day, name the stored rows
+    that they derive from in ``keys_from``, and hot sessions are salted.
     """
     wanted = facts.select(*FACT_KEY, *dimensions, "is_logged_in_session")
-    return fill_dimensions(rows.join(wanted, list(FACT_KEY), "left"), dimensions)
+    if keys_from is None:
+        return fill_dimensions(rows.join(wanted, list(FACT_KEY), "left"), dimensions)
+    return fill_dimensions(salted_join(rows, wanted, FACT_KEY, keys_from=keys_from), dimensions)

@@ -82,19 +82,23 @@ def classify_pages(pages: DataFrame, taxonomy: Taxonomy, open_slugs: bool = Fals
     return classify_page_type(classify_brand(categorized, taxonomy.brands))
 
 
-def cart_sessions(activity: DataFrame) -> DataFrame:
-    """The distinct ids of the sessions with a row that ``has_add``."""
-    return activity.where("has_add AND session_id IS NOT NULL").select("session_id").distinct()
-
-
-def mark_cart_sessions(events: DataFrame, *fields: str, **renamed: str) -> DataFrame:
-    """``views`` per session id and the given fields, with ``is_cart_session``, from one scan."""
+def page_activity(events: DataFrame, *fields: str, **renamed: str) -> DataFrame:
+    """In one scan, a stored row per session id and the given fields: ``views`` and ``has_add``."""
     wanted = filter_events(events, names=[*VIEW_EVENTS, "add_to_cart"])
-    activity = materialize(
+    return materialize(
         select_fields(wanted, "session_id", "event_name", *fields, **renamed)
         .groupBy("session_id", *fields, *renamed)
         .agg(*named(views=f"count_if({IS_VIEW})", has_add="bool_or(event_name = 'add_to_cart')"))
     )
+
+
+def cart_sessions(activity: DataFrame) -> DataFrame:
+    """The distinct ids of the sessions that add to the cart."""
+    return activity.where("has_add AND session_id IS NOT NULL").select("session_id").distinct()
+
+
+def mark_cart_sessions(activity: DataFrame) -> DataFrame:
+    """The rows of ``page_activity`` that have views, each with ``is_cart_session``."""
     carts = cart_sessions(activity).withColumns(columns(is_cart_session="true"))
     views = activity.where("views > 0").drop("has_add")
     return salted_join(views, carts, ["session_id"]).fillna(False, subset="is_cart_session")
@@ -108,7 +112,7 @@ def page_metrics(views: DataFrame, by: Sequence[str]) -> DataFrame:
 def page_cart_influence_basic(events: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """The page report by the market and region of each view; it needs no session facts."""
     place = ["market_id", "priority_region"]
-    views = mark_cart_sessions(events, *place, "page_location", date="event_day")
+    views = mark_cart_sessions(page_activity(events, *place, "page_location", date="event_day"))
     report = page_metrics(views, ["date", *place, "page_location"])
     classified = classify_pages(report, taxonomy, open_slugs=True)
     return classified.select("date", *place, *PAGE_CLASSES, "page_location", *PAGE_METRICS)
@@ -118,9 +122,9 @@ def page_cart_influence(events: DataFrame, facts: DataFrame, taxonomy: Taxonomy)
     """The page report by title and by all dimensions of each view's session."""
     page = ["page_location", "page_title"]
     session = ["date", *DIMENSIONS, "logged_in_status"]
-    marked = mark_cart_sessions(events, "user_pseudo_id", *page, date="event_day")
+    activity = page_activity(events, "user_pseudo_id", *page, date="event_day")
     views = (
-        attach_session_dims(marked, facts, DIMENSIONS)
+        attach_session_dims(mark_cart_sessions(activity), facts, DIMENSIONS, keys_from=activity)
         .fillna(NOT_SET, subset="page_title")
         .groupBy(*session, *page, "session_id", "is_cart_session")
         .agg(*named(views="sum(views)"))
@@ -159,7 +163,7 @@ def top_cart_pages(page_report: DataFrame, k: int = 10) -> DataFrame:
 def taxonomy_rollup(events: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Cart influence by master category, category and brand, with exact sessions at each depth."""
     levels = ["master_category", "category_lookup", "pdp_brand"]
-    views = classify_pages(mark_cart_sessions(events, "page_location"), taxonomy)
+    views = classify_pages(mark_cart_sessions(page_activity(events, "page_location")), taxonomy)
     rollup = distinct_counts(
         views.fillna(NOT_SET, subset="pdp_brand"),
         levels,

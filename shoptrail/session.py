@@ -29,6 +29,16 @@ def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_CONFIG, **(config or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def local_partitions(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a shuffle partition per core rather than Spark's 200."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
+
+
 @contextmanager
 def preferred_config(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
     """Apply ``config`` inside the block, except for keys that the session sets itself."""

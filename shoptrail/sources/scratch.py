@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.session import is_local
 from shoptrail.sources.files import TemporaryFolder
 
 _application_folders: dict[str, TemporaryFolder] = {}
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return f"file://{tempfile.gettempdir()}"
 
@@ -55,18 +56,18 @@ def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
 
 
 class LoopState:
-    """Cuts the lineage of a loop by storing each state, and frees the state that it replaces."""
+    """Cuts the lineage of a loop by storing each state, and frees all but the last two."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._parent = scratch_path(spark, "loop")
-        self._folder: TemporaryFolder | None = None
+        self._folders: list[TemporaryFolder] = []
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        replaced, self._folder = self._folder, TemporaryFolder(self._spark, self._parent)
-        state = _store(rows, f"{self._folder.path}/rows", self._spark)
-        if replaced:
-            replaced.remove()
+        self._folders.append(TemporaryFolder(self._spark, self._parent))
+        state = _store(rows, f"{self._folders[-1].path}/rows", self._spark)
+        if len(self._folders) > 2:
+            self._folders.pop(0).remove()
         return state
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shoptrail.functions.sql import each, named
 from shoptrail.operators.events import daily_shards, filter_events
-from shoptrail.session import preferred_config
+from shoptrail.session import local_partitions, preferred_config
 from shoptrail.settings import DateRange
 from shoptrail.sources import schemas
 from shoptrail.sources.files import Location
@@ -79,7 +79,7 @@ def run_stream(
         .option("checkpointLocation", f"{result.path}/_checkpoint")
         .trigger(**({"processingTime": f"{poll} seconds"} if poll else {"availableNow": True}))
     )
-    with preferred_config(shop.spark, STATE_CONFIG):
+    with preferred_config(shop.spark, STATE_CONFIG | local_partitions(shop.spark)):
         query = writer.start()
     query.awaitTermination()
     if not result.exists():
