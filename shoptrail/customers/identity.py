@@ -25,9 +25,8 @@ def stitch_identities(events: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
     )
     links = logins.where("account IS NOT NULL")
     owners = materialize(links.groupBy("account").agg(*named(owner="min(node)")))
-    shared = salted_join(links, owners, ["account"], "inner").selectExpr(
-        "node AS src", "owner AS dst"
-    )
+    owned = salted_join(links, owners, ["account"], "inner")
+    shared = owned.select(*named(src="node", dst="owner"))
     users = materialize(
         logins.selectExpr("node", "0 AS owned")
         .union(owners.selectExpr("owner", "1"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 
 from shoptrail.functions.dates import DAY, time_slot
@@ -13,6 +15,12 @@ from shoptrail.reports.registration import LAST_STEP, registration_steps
 from shoptrail.sources.scratch import materialize
 
 SCORE_STEPS = 5
+# The value behind each score. Greater is better.
+RATED_VALUES = {
+    "recency_score": "last_day",
+    "frequency_score": "order_count",
+    "spend_score": "spend_cents",
+}
 
 
 def unique_transactions(events: DataFrame) -> DataFrame:
@@ -85,39 +93,34 @@ def buyer_value_scores(ledger: DataFrame) -> DataFrame:
     A buyer has at least k fifths of all buyers below them exactly if their value beats the value
     at that position. So only twelve exact cut points are needed, and equal values score equally.
     """
-    buyers = materialize(
-        ledger.where("user_pseudo_id IS NOT NULL")
-        .groupBy("user_pseudo_id")
-        .agg(
-            *named(
-                last_day=time_slot("max(purchased_at)", DAY),
-                order_count="count(*)",
-                spend_cents="sum(bigint(round(amount * 100)))",
-            )
-        )
+    totals = named(
+        last_day=time_slot("max(purchased_at)", DAY),
+        order_count="count(*)",
+        spend_cents="sum(bigint(round(amount * 100)))",
     )
+    known = ledger.where("user_pseudo_id IS NOT NULL")
+    buyers = materialize(known.groupBy("user_pseudo_id").agg(*totals))
     count, latest_day = buyers.selectExpr("count(*)", "coalesce(max(last_day), 0)").first()
-    rated = {
-        "recency_score": "last_day",
-        "frequency_score": "order_count",
-        "spend_score": "spend_cents",
-    }
-    fifths = [(step * count + SCORE_STEPS - 1) // SCORE_STEPS for step in range(1, SCORE_STEPS)]
-    cut_positions = {
-        score: [n * count + fifth for fifth in fifths] for n, score in enumerate(rated)
-    }
 
-    values = buyers.selectExpr(
-        "user_pseudo_id", f"posexplode(array({', '.join(rated.values())})) AS (n, value)"
-    )
-    ordered = number_rows(values, ["n", "value", "user_pseudo_id"]).select("row_position", "value")
-    wanted = [position for positions in cut_positions.values() for position in positions]
-    cuts = dict(ordered.where(ordered.row_position.isin(wanted)).collect())
+    cuts = _cut_points(buyers, count)
     scores = {
-        score: " + ".join(
-            ["1", *(f"int({rated[score]} > {cuts.get(position, 0)})" for position in positions)]
-        )
-        for score, positions in cut_positions.items()
+        score: " + ".join(["1", *(f"int({value} > {cut})" for cut in cuts[value])])
+        for score, value in RATED_VALUES.items()
     }
     scored = buyers.withColumns(columns(recency_days=f"int({latest_day} - last_day)", **scores))
     return scored.select("user_pseudo_id", "recency_days", "order_count", "spend_cents", *scores)
+
+
+def _cut_points(buyers: DataFrame, count: int) -> dict[str, list[int]]:
+    """For each rated column, its values at each fifth of the ``count`` buyers, in rising order.
+
+    The columns are stacked and numbered in one distributed sort, one after the other.
+    """
+    rated = list(RATED_VALUES.values())
+    fifths = [(step * count + SCORE_STEPS - 1) // SCORE_STEPS for step in range(1, SCORE_STEPS)]
+    positions = {name: [n * count + fifth for fifth in fifths] for n, name in enumerate(rated)}
+
+    stacked = buyers.selectExpr("user_pseudo_id", f"posexplode(array({', '.join(rated)}))")
+    ordered = number_rows(stacked, ["pos", "col", "user_pseudo_id"]).select("row_position", "col")
+    found = dict(ordered.where(ordered.row_position.isin(*chain(*positions.values()))).collect())
+    return {name: [found.get(place, 0) for place in places] for name, places in positions.items()}

@@ -42,9 +42,7 @@ def item_funnel(events: DataFrame) -> DataFrame:
         report_month=month_start(FIELDS["shard_day"]),
         session=f"concat({FIELDS['ga_session_id']}, ':', user_pseudo_id)",
     )
-    items = flatten_items(rows).where("item_position IS NOT NULL").fillna(
-        NOT_SET, subset="item_sku"
-    )
+    items = flatten_items(rows).where("item_position IS NOT NULL").fillna({"item_sku": NOT_SET})
     stages = {stage: f"event_name = '{name}'" for stage, name in ITEM_STAGES.items()}
     sold = {"units": "1", "item_revenue": "coalesce(price, 0)"}
     sales = {

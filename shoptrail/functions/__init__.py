@@ -2,4 +2,7 @@
 
 Each function takes and returns an expression in text form, so it fits ``selectExpr``, ``where``,
 ``F.expr`` and ``spark.sql`` alike. All of them are made of built-ins; none calls into Python.
+
+Expressions over the nested events avoid ``BETWEEN`` and ``nullif`` on computed values. Spark gives
+those a projection of their own, which makes the scan read whole structs instead of single fields.
 """

@@ -40,4 +40,7 @@ def _lookup(bag: str, key: str, slot: str) -> str:
         raise ValueError(f"unknown slot {slot!r}; choose from {', '.join(SLOT_TYPES)}")
     # Unlike filter() with a lambda, this stays in generated code and lets the Parquet scan skip
     # the slots that a job does not read.
-    return f"get({bag}.value.{slot}_value, int(array_position({bag}.key, {key})) - 1)"
+    found = f"get({bag}.value.{slot}_value, int(array_position({bag}.key, {key})) - 1)"
+    # The wrapper changes no value. Without it, Spark adds null checks on both arrays to every
+    # filter on the result, and each of them copies its array again.
+    return f"greatest({found}, NULL)"

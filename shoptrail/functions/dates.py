@@ -19,7 +19,7 @@ def parse_day(text: str) -> str:
     """The date written as yyyyMMdd; null unless it is eight digits that form a valid date."""
     dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
     # The cast rejects other characters, except for a leading sign and a trailing blank or T.
-    plain = f"length({text}) = 8 AND {text} >= '0001' AND substr({text}, 8) BETWEEN '0' AND '9'"
+    plain = f"length({text}) = 8 AND {text} >= '0001' AND contains('0123456789', substr({text}, 8))"
     return f"IF({plain}, try_cast({dashed} AS DATE), NULL)"
 
 

@@ -26,8 +26,8 @@ def matches(text: str, pattern: str) -> str:
 
 
 def extract(text: str, pattern: str) -> str:
-    """The first group of the first match; null if there is no match or the group is empty."""
-    return f"nullif(regexp_extract({text}, {pattern_literal(pattern)}, 1), '')"
+    """The first group of the first match. Unlike ``regexp_extract``, null if there is no match."""
+    return f"get(regexp_extract_all({text}, {pattern_literal(pattern)}, 1), 0)"
 
 
 def fold(text: str) -> str:

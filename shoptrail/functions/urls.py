@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from shoptrail.functions.sql import or_else
 from shoptrail.functions.text import extract, pattern_literal
 
 
@@ -12,8 +13,7 @@ def join_key(url: str) -> str:
 
 def page_path(url: str) -> str:
     """The path alone: empty for a bare host, and ``/`` for a null URL or another scheme."""
-    paths = f"regexp_extract_all({url}, {pattern_literal('https?://[^/]+([^?#]*)')}, 1)"
-    return f"coalesce(get({paths}, 0), '/')"
+    return or_else(extract(url, "https?://[^/]+([^?#]*)"), "/")
 
 
 def full_path(url: str) -> str:

@@ -46,10 +46,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     status = f"IF({_is_one_object('payload')}, IF({is_valid}, 'loaded', 'bad_field'), 'bad_json')"
     fields = ", ".join(f"raw.{name}" for name in event.names)
     typed = f"IF({IS_LOADED}, try_cast(struct({fields}) AS {event.simpleString()}), NULL)"
+    raw = f"from_json(payload, '{untyped.simpleString()}', {_STRICT_JSON})"
     return (
-        lines.withColumns(
-            columns(raw=f"from_json(payload, '{untyped.simpleString()}', {_STRICT_JSON})")
-        )
+        lines.withColumns(columns(raw=raw))
         .withColumns(columns(status=status))
         .withColumns(columns(event=typed))
         .drop("raw")

@@ -58,9 +58,8 @@ def page_transitions(events: DataFrame) -> DataFrame:
         .agg(*named(moves="count(*)", sessions=f"count(DISTINCT {', '.join(SESSION)})"))
     )
     leaving = links.groupBy("from_path").agg(*named(leaving="sum(moves)"))
-    return salted_join(links, leaving, ["from_path"]).selectExpr(
-        *links.columns, "moves / leaving AS move_share"
-    )
+    share = named(move_share="moves / leaving")
+    return salted_join(links, leaving, ["from_path"]).select(*links.columns, *share)
 
 
 def page_cart_assists(events: DataFrame) -> DataFrame:
@@ -135,13 +134,11 @@ def _steps(events: DataFrame, adds: bool = True) -> DataFrame:
     """The distinct views and cart adds of each session. An add has no page."""
     names = [*VIEW_EVENTS, "add_to_cart"] if adds else VIEW_EVENTS
     fields = [*SESSION, "event_timestamp", "page_location", "page_path"]
+    is_add = "event_name = 'add_to_cart'"
     return (
-        select_fields(
-            timed_session_events(events, names), *fields, is_add="event_name = 'add_to_cart'"
-        )
+        select_fields(timed_session_events(events, names), *fields, is_add=is_add)
         .where("is_add OR page_location IS NOT NULL")
-        .select(
-            *SESSION, "event_timestamp", "is_add", *named(page_path="IF(is_add, NULL, page_path)")
-        )
+        .withColumns(columns(page_path="IF(is_add, NULL, page_path)"))
+        .select(*SESSION, *_STEP_ORDER)
         .distinct()
     )

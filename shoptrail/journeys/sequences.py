@@ -71,37 +71,42 @@ def frequent_event_sequences(
     # The texts are few bytes but much work, so they are spread over all cores explicitly.
     cores = events.sparkSession.sparkContext.defaultParallelism
     texts = _session_texts(events, names, max_length).repartition(cores, "text")
-    found = texts.withColumns(columns(pattern="''", position="1"))
-    # The last choice is the empty letter, which closes a pattern at its present length.
-    choices = _name_array([*letters, ""])
-    for _ in range(max_length):
-        found = (
-            found.withColumns(columns(letter=f"explode(IF(position = 0, array(''), {choices}))"))
-            .withColumns(columns(position="IF(letter = '', 0, locate(letter, text, position))"))
-            .where("letter = '' OR position > 0")
-            .withColumns(
-                columns(pattern="concat(pattern, letter)", position="locate('|', text, position)")
-            )
-        )
-    name_of_letter = f"element_at({_name_array(names)}, instr('{letters}', letter))"
-    spelled = f"transform(split(pattern, ''), letter -> {name_of_letter})"
+
+    name = f"element_at({_name_array(names)}, instr('{letters}', letter))"
+    described = named(
+        event_sequence=f"array_join(transform(split(pattern, ''), letter -> {name}), ' > ')",
+        sequence_length="length(pattern)",
+        sessions="sessions",
+        session_share="sessions / total",
+    )
     # Every session holds the empty pattern. The window spans the possible patterns, not sessions.
     return (
-        found.groupBy("pattern")
+        _unfold(texts, letters, max_length)
+        .groupBy("pattern")
         .agg(*named(sessions="sum(sessions)"))
         .withColumns(columns(total="max(sessions) OVER ()"))
         .where(f"length(pattern) >= 2 AND sessions * {one_in} >= total")
-        .select(
-            *named(
-                event_sequence=f"array_join({spelled}, ' > ')",
-                sequence_length="length(pattern)",
-                sessions="sessions",
-                session_share="sessions / total",
-            )
-        )
+        .select(*described)
     )
 
 
+def _unfold(texts: DataFrame, letters: str, max_length: int) -> DataFrame:
+    """Repeat each text with every ``pattern`` of up to ``max_length`` letters that it holds."""
+    # Choosing the empty letter closes a pattern, which position 0 records.
+    choose = f"explode(IF(position = 0, array(''), {_name_array([*letters, ''])}))"
+    find = "IF(letter = '', 0, locate(letter, text, position))"
+    extend = {"pattern": "concat(pattern, letter)", "position": "locate('|', text, position)"}
+    found = texts.withColumns(columns(pattern="''", position="1"))
+    for _ in range(max_length):
+        found = (
+            found.withColumns(columns(letter=choose))
+            .withColumns(columns(position=find))
+            .where("letter = '' OR position > 0")
+            .withColumns(columns(**extend))
+        )
+    return found
+
+
 def _session_texts(events: DataFrame, names: Sequence[str], max_length: int) -> DataFrame:
     """Distinct session texts and their ``sessions``, shortened without losing a short sequence."""
     bit = f"shiftleft(1, int(array_position({_name_array(names)}, event_name)) - 1)"

@@ -23,9 +23,8 @@ def sessionize_by_gap(events: DataFrame, gap: int = INACTIVITY) -> DataFrame:
             *named(started_at="min(time)", ended_at="max(time)", events="count(*)")
         )
     )
-    visits = number_runs(spans.drop("slot"), _USER, gap).selectExpr(
-        *_USER, "slot", "run_no AS visit_no"
-    )
+    runs = number_runs(spans.drop("slot"), _USER, gap)
+    visits = runs.selectExpr(*_USER, "slot", "run_no AS visit_no")
     return (
         spans.join(visits, [*_USER, "slot"])
         .groupBy(*_USER, "visit_no")

@@ -31,6 +31,7 @@ _PARAM_SLOTS = {
     "search_term": "string",
 }
 _PARAMS = {key: param("event_params", key, slot) for key, slot in _PARAM_SLOTS.items()}
+_TRANSACTION = "ecommerce.transaction_id"
 
 # The flat fields of a nested event, by name.
 FIELDS = {
@@ -43,8 +44,8 @@ FIELDS = {
     "source": "traffic_source.source",
     "medium": "traffic_source.medium",
     "campaign": "traffic_source.name",
-    "transaction_id": "ecommerce.transaction_id",
-    "order_id": f"nullif(nullif(ecommerce.transaction_id, ''), {quote(NOT_SET)})",
+    "transaction_id": _TRANSACTION,
+    "order_id": f"IF({one_of(_TRANSACTION, ['', NOT_SET])}, NULL, {_TRANSACTION})",
     "integer_value": param("event_params", "value", "int"),
     "join_key": urls.join_key(_PARAMS["page_location"]),
     "page_path": urls.page_path(_PARAMS["page_location"]),

@@ -34,15 +34,12 @@ def frequent_pairs_and_triples(
     def mine(block: pd.DataFrame) -> pd.DataFrame:
         return frequent_in_block(block, block_support)
 
-    by_block = rows.withColumns(
-        columns(block=f"int(pmod(xxhash64(basket), {blocks}))")
-    ).groupBy("block")
+    own_block = columns(block=f"int(pmod(xxhash64(basket), {blocks}))")
+    every_block = columns(block=f"explode(sequence(0, {blocks - 1}))")
+    by_block = rows.withColumns(own_block).groupBy("block")
     candidates = by_block.applyInPandas(mine, "items ARRAY<BIGINT>").distinct()
-    to_count = candidates.withColumns(
-        columns(block=f"explode(sequence(0, {blocks - 1}))")
-    ).groupBy("block")
     return (
-        by_block.cogroup(to_count)
+        by_block.cogroup(candidates.withColumns(every_block).groupBy("block"))
         .applyInPandas(count_in_block, "items ARRAY<BIGINT>, baskets BIGINT")
         .groupBy("items")
         .agg(*named(baskets="sum(baskets)"))

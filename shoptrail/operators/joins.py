@@ -14,31 +14,35 @@ from pyspark.sql import functions as F
 from shoptrail.functions.sql import columns
 
 MAX_HOT_KEYS = 1_000
-# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
-SALTS_PER_PARTITION = 4
+# Salts are hashed to partitions, so it takes many per partition to fill them evenly.
+SALTS_PER_PARTITION = 32
+MAX_SALTS = 4_096
 
 MAX_BROADCAST_ROWS = 200_000
 DIMENSION_SALTS = 64
 
-# Spreads even exact copies. Only for rows read straight from files, which every read orders alike.
-STORED_POSITION = "monotonically_increasing_id()"
+# Tells even exact copies apart, for rows that are read straight from Parquet files.
+STORED_POSITION = "_metadata.row_index"
 
 
-class Salting:
-    """The hot keys of some stored rows, and the two halves of a join that spreads them.
+def is_hot_key(stored: DataFrame, keys: Sequence[str]) -> str:
+    """A test that holds for every key with more than one shuffle partition's share of the rows.
 
-    With n shuffle partitions, one pass over the key columns finds every key that holds more than
-    1/n of the rows. That pass shuffles no rows and returns at most n hashes. All other keys have a
-    single salt and join as they are.
+    It takes one pass over the key columns, which shuffles no rows and returns at most
+    ``MAX_HOT_KEYS`` hashes. The test may also hold for a few other keys.
     """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hashes = stored.selectExpr(f"{key_hash} AS key")
+    hot = hashes.freqItems(["key"], 1 / _partitions(stored)).first()[0]
+    return f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
+
+
+class Salting:
+    """The two halves of a join that spreads hot keys. All other keys have a single salt."""
 
     def __init__(self, stored: DataFrame, keys: Sequence[str]):
-        partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shares = min(partitions, MAX_HOT_KEYS)
-        key_hash = f"xxhash64({', '.join(keys)})"
-        hot = stored.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / shares).first()[0]
-        is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
-        self._salts = f"IF({is_hot}, {SALTS_PER_PARTITION * shares}, 1)"
+        salts = min(SALTS_PER_PARTITION * _partitions(stored), MAX_SALTS)
+        self._salts = f"IF({is_hot_key(stored, keys)}, {salts}, 1)"
         self.join_keys = [*keys, "_salt"]
 
     def spread(self, rows: DataFrame, spread_by: str = "*") -> DataFrame:
@@ -98,3 +102,7 @@ def dimension_join(
     spread = rows.withColumns(columns(_salt=f"pmod(hash(*), {DIMENSION_SALTS})"))
     copied = dimension.withColumns(columns(_salt=f"explode(sequence(0, {DIMENSION_SALTS - 1}))"))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _partitions(rows: DataFrame) -> int:
+    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_HOT_KEYS)

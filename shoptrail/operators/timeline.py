@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from shoptrail.functions.dates import DAY, HOUR, MINUTE, time_slot
+from shoptrail.functions.dates import DAY, HOUR, MINUTE, SECOND, time_slot
 from shoptrail.functions.sql import columns, named
+from shoptrail.operators.joins import is_hot_key
 from shoptrail.sources.scratch import materialize
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -30,6 +31,8 @@ def along_timeline(
 ) -> DataFrame:
     """Add columns that look back or ahead among the rows with the same keys.
 
+    Slots last an hour, except that an hour in which one key bursts is cut into seconds.
+
     Args:
         keys: Non-null columns that identify a timeline.
         order: The time column, then the columns that break its ties.
@@ -57,7 +60,9 @@ def along_timeline(
         local[name] = f"{shift}({sql}) IGNORE NULLS OVER ({in_slot})"
         combined[name] = f"coalesce({name}, carried_{name})"
 
-    slotted = materialize(rows).withColumns(columns(slot=time_slot(order[0], HOUR)))
+    stored, time = materialize(rows), order[0]
+    width = f"IF({is_hot_key(stored, [*keys, time_slot(time, HOUR)])}, {SECOND}, {HOUR})"
+    slotted = stored.withColumns(columns(slot=f"{time} - pmod({time}, {width})"))
     carried = (
         slotted.groupBy(*keys, "slot")
         .agg(*named(**summary))
@@ -99,7 +104,7 @@ def count_ahead(
     Rows at the start of a slot are lent to the slot before, which makes each slot self-contained.
     The sum is a difference of two running sums, since Spark adds up a sliding frame anew per row.
     """
-    width = 60 * span
+    width = 10 * span
     own, lent_to = time_slot(time, width), time_slot(f"({time} - {span})", width)
     in_slot = f"PARTITION BY {', '.join(keys)}, slot ORDER BY {time}"
     up_to = f"{in_slot} RANGE BETWEEN UNBOUNDED PRECEDING"

@@ -7,8 +7,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.functions.dates import within
 from shoptrail.functions.sql import quote
+from shoptrail.operators.events import filter_events
 from shoptrail.plans.incremental import apply_load, pending_shards
 from shoptrail.plans.refresh import (
     DAILY_REFRESH,
@@ -98,9 +98,7 @@ def backfill_channel_report(
         report.replace(channel_ecommerce_basic(events, shop.channel_rules()))
 
     # Events of the period can lie in any shard. The text range lets Parquet skip all the others.
-    in_period = events.where(
-        f"event_date BETWEEN '{period.first:%Y%m%d}' AND '{period.last:%Y%m%d}'"
-    )
-    restated = channel_ecommerce_basic(in_period, revised_rules).where(within("date", period))
-    report.replace_partitions(restated, period.days())
+    in_period = f"event_date BETWEEN '{period.first:%Y%m%d}' AND '{period.last:%Y%m%d}'"
+    dated = filter_events(events.where(in_period), having=["event_day"])
+    report.replace_partitions(channel_ecommerce_basic(dated, revised_rules), period.days())
     return report.read()

@@ -60,7 +60,7 @@ ENRICHED_ATTRIBUTES = {
 def _below_categories(segments: int) -> str:
     """Whether the path ends exactly this many segments below a ``categories`` folder.
 
-    For one segment that is ``^(.*/)?categories/[^/]+/?$``, at a fifth of the pattern's cost.
+    For one segment that is ``^(.*/)?categories/[^/]+/?$``, without the pattern's backtracking.
     """
     tail = f"substring_index(page_path, '/', -{segments + 1} - int(endswith(page_path, '/')))"
     prefix = f"left(page_path, length(page_path) - length({tail}))"

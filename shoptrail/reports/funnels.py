@@ -72,9 +72,8 @@ def funnel_kpis_wide(facts: DataFrame) -> DataFrame:
 def unpivot_segments(facts: DataFrame, labels: Mapping[str, str] = TALL_SEGMENTS) -> DataFrame:
     """Repeat each fact row under the ``segment`` label of every flag that it holds."""
     held = ", ".join(f"IF({flag}, {quote(label)}, NULL)" for label, flag in labels.items())
-    return facts.withColumns(columns(segment=f"explode(array({held}))")).where(
-        "segment IS NOT NULL"
-    )
+    labelled = facts.withColumns(columns(segment=f"explode(array({held}))"))
+    return labelled.where("segment IS NOT NULL")
 
 
 def funnel_kpis_tall(events: DataFrame) -> DataFrame:

@@ -110,18 +110,16 @@ def attach_session_starts(sessions: DataFrame) -> DataFrame:
 
     Two such sessions with one start each both show 2.
     """
-    starts = sessions.where("starts > 0").groupBy(*_USER_DAY).agg(
-        *named(user_day_starts="sum(starts)")
-    )
+    started = sessions.where("starts > 0")
+    starts = started.groupBy(*_USER_DAY).agg(*named(user_day_starts="sum(starts)"))
     return salted_join(sessions, starts, _USER_DAY).fillna(0, subset="user_day_starts")
 
 
 def attach_registration(sessions: DataFrame, stored: DataFrame) -> DataFrame:
     """Replace each row's own form flags by those of its whole session, on any day."""
     flags = list(FUNNEL_METRICS.values())
-    whole = stored.where(" OR ".join(flags)).groupBy(*SESSION).agg(
-        *named(**each("bool_or({})", flags))
-    )
+    flagged = stored.where(" OR ".join(flags))
+    whole = flagged.groupBy(*SESSION).agg(*named(**each("bool_or({})", flags)))
     return salted_join(sessions.drop(*flags), whole, SESSION, keys_from=stored)
 
 

@@ -55,7 +55,7 @@ def page_influence_increments(events: DataFrame) -> DataFrame:
     salts = f"explode(IF(is_add, sequence(0, {SESSION_SALTS - 1}), array(salt))) AS salt"
     marks = in_session.selectExpr("session_id", "is_add", salts).dropDuplicates()
 
-    def increments(source: DataFrame, sessions: str, views: str, carts: str) -> DataFrame:
+    def increments(source: DataFrame, sessions="0", views="0", carts="0") -> DataFrame:
         added = named(
             total_sessions_on_page=sessions,
             total_page_views=views,
@@ -63,10 +63,9 @@ def page_influence_increments(events: DataFrame) -> DataFrame:
         )
         return source.select(*PAGE_DAY, *added)
 
-    marked = increments(
-        first_views.join(marks, ["session_id", "salt"]), "int(NOT is_add)", "0", "int(is_add)"
-    )
-    return increments(rows.where("NOT is_add"), "0", "1", "0").union(marked)
+    marked = first_views.join(marks, ["session_id", "salt"])
+    new_sessions = increments(marked, sessions="int(NOT is_add)", carts="int(is_add)")
+    return increments(rows.where("NOT is_add"), views="1").union(new_sessions)
 
 
 def view_to_cart(events: DataFrame, within: int = 30 * MINUTE) -> DataFrame:
@@ -82,9 +81,8 @@ def view_to_cart(events: DataFrame, within: int = 30 * MINUTE) -> DataFrame:
         )
         return item_skus(rows).dropDuplicates().withColumns(columns(slot=time_slot(time, within)))
 
-    adds = moments("add_to_cart", "added_at").withColumns(
-        columns(slot="explode(array(slot - 1, slot))")
-    )
+    both_slots = columns(slot="explode(array(slot - 1, slot))")
+    adds = moments("add_to_cart", "added_at").withColumns(both_slots)
     return (
         moments("view_item", "viewed_at")
         .join(adds, [*SESSION, "item_sku", "slot"])

@@ -81,10 +81,8 @@ def test_few_distinct_sessions_use_as_many_clusters_as_they_can(spark, tmp_path,
 def test_recommendations_are_unseen_and_beat_the_bestsellers(spark, sample, odd_shop, held_out):
     data_dir = sample if held_out else odd_shop
     before, later = defaultdict(set), defaultdict(set)
-    flat = defined("shop_events", data_dir)
-    for row in flat.select(
-        ["user_pseudo_id", "event_timestamp", "event_name", "products"]
-    ).drop_null().to_pylist():
+    fields = ["user_pseudo_id", "event_timestamp", "event_name", "products"]
+    for row in defined("shop_events", data_dir).select(fields).drop_null().to_pylist():
         if row["event_name"] in ("view_item", "add_to_cart", "purchase"):
             for sku in {product["sku"] for product in row["products"]} - {None}:
                 (before if row["event_timestamp"] < CUTOFF else later)[
@@ -93,9 +91,8 @@ def test_recommendations_are_unseen_and_beat_the_bestsellers(spark, sample, odd_
     users = Counter(sku for skus in before.values() for sku in skus)
     bestsellers = sorted(users, key=lambda sku: (-users[sku], sku))
 
-    lists = jobs.recommend_items(spark, data_dir).toPandas().sort_values("item_rank").groupby(
-        "user_pseudo_id"
-    )
+    suggestions = jobs.recommend_items(spark, data_dir).toPandas()
+    lists = suggestions.sort_values("item_rank").groupby("user_pseudo_id")
     assert set(lists.groups) == set(before)
     hits = bestseller_hits = 0
     for user, rows in lists:

@@ -92,7 +92,9 @@ def test_a_dimension_too_large_to_broadcast_is_salted(spark, rows):
         assert largest_task_share(joined) < 0.2
 
 
-def test_along_timeline_equals_one_window_per_key_and_spreads_the_hot_key(spark, rows):
+@pytest.mark.parametrize("time", ["time", "abs(time) div 300"], ids=["days", "burst"])
+def test_along_timeline_equals_one_window_per_key_and_spreads_the_hot_key(spark, rows, time):
+    rows = rows.withColumn("time", F.expr(time))
     whole = "OVER (PARTITION BY key ORDER BY time, serial)"
     expected = rows.selectExpr(
         "*",
@@ -122,10 +124,9 @@ def test_count_ahead_equals_a_sliding_frame(rows):
 
 def test_a_long_span_holds_a_run_together(spark):
     spans = [(0, 9 * HOUR), (2 * HOUR, 2 * HOUR), (10 * HOUR, 10 * HOUR), (11 * HOUR + 1,) * 2]
-    table = literal_table(spark, spans, "started_at BIGINT, ended_at BIGINT").withColumn(
-        "key", F.lit(1)
-    )
-    assert tuples(number_runs(table, ["key"], HOUR), "run_no") == [(1,), (1,), (1,), (2,)]
+    table = literal_table(spark, spans, "started_at BIGINT, ended_at BIGINT")
+    runs = number_runs(table.withColumn("key", F.lit(1)), ["key"], HOUR)
+    assert tuples(runs, "run_no") == [(1,), (1,), (1,), (2,)]
 
 
 def test_number_rows_across_many_ranges(spark, rows):
