@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.audits import export, reports
-from shoptrail.reports.upstream import current_channel_report, current_facts, stored_wide_funnel
+from shoptrail.reports.upstream import (
+    current_channel_report,
+    current_fact_flags,
+    stored_wide_funnel,
+)
 from shoptrail.settings import EXAMPLE_SHOP, DateRange, Settings
 from shoptrail.sources.shop import Shop
 
@@ -75,7 +79,7 @@ def audit_facts_coverage(
 ) -> DataFrame:
     """Which events find no session facts and are reported as (not set), and why?"""
     shop = Shop(spark, data_dir, settings)
-    return reports.facts_coverage(shop.report_events(), current_facts(shop))
+    return reports.facts_coverage(shop.report_events(), current_fact_flags(shop))
 
 
 def audit_revenue_reconciliation(

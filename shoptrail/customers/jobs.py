@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.customers import attribution, identity, orders, products, retention
 from shoptrail.reports.registration import registration_flags
-from shoptrail.reports.upstream import current_facts
+from shoptrail.reports.upstream import current_fact_flags
 from shoptrail.settings import EXAMPLE_SHOP, Settings
 from shoptrail.sources.shop import Shop
 
@@ -92,14 +92,14 @@ def retention_cohorts(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
 ) -> DataFrame:
     """Weekly cohorts of new users, and the share that returns or buys in each later week."""
-    return retention.retention_cohorts(current_facts(Shop(spark, data_dir, settings)))
+    return retention.retention_cohorts(current_fact_flags(Shop(spark, data_dir, settings)))
 
 
 def rolling_active_users(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
 ) -> DataFrame:
     """Exact daily, 7-day and 28-day active users and buyers."""
-    return retention.rolling_active_users(current_facts(Shop(spark, data_dir, settings)))
+    return retention.rolling_active_users(current_fact_flags(Shop(spark, data_dir, settings)))
 
 
 def stitch_identities(
@@ -113,7 +113,7 @@ def customer_funnel(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
 ) -> DataFrame:
     """The monthly funnel counted in stitched customers, beside the same counts in browsers."""
-    facts = current_facts(Shop(spark, data_dir, settings))
+    facts = current_fact_flags(Shop(spark, data_dir, settings))
     return identity.customer_funnel(facts, stitch_identities(spark, data_dir, settings))
 
 

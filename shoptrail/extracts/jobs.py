@@ -8,7 +8,7 @@ from shoptrail.extracts import dictionaries
 from shoptrail.functions.bags import register_sql_functions
 from shoptrail.operators import events
 from shoptrail.reports import facts, funnels, pages, registration
-from shoptrail.reports.upstream import current_facts
+from shoptrail.reports.upstream import current_fact_flags, current_facts
 from shoptrail.settings import EXAMPLE_SHOP, Settings
 from shoptrail.sources.shop import Shop
 
@@ -103,7 +103,7 @@ def unpivot_segments(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
 ) -> DataFrame:
     """Which session belongs to which site segment on each day, as a list to filter and join."""
-    members = funnels.unpivot_segments(current_facts(Shop(spark, data_dir, settings)))
+    members = funnels.unpivot_segments(current_fact_flags(Shop(spark, data_dir, settings)))
     return members.select(*facts.FACT_KEY, "segment", *facts.STAGES)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.dates import midnight
 from shoptrail.models import clusters, forecast, propensity, recommendations, uplift
-from shoptrail.reports.upstream import current_facts
+from shoptrail.reports.upstream import current_fact_flags
 from shoptrail.settings import EXAMPLE_SHOP, ONE_DAY, Settings
 from shoptrail.sources.shop import Shop
 
@@ -44,7 +44,8 @@ def forecast_daily_sessions(
 ) -> DataFrame:
     """The last two weeks' sessions per market, beside what the weeks before led one to expect."""
     horizon = settings.shards_from(settings.run_date - FORECAST_DAYS * ONE_DAY)
-    return forecast.forecast_daily_sessions(current_facts(Shop(spark, data_dir, settings)), horizon)
+    facts = current_fact_flags(Shop(spark, data_dir, settings))
+    return forecast.forecast_daily_sessions(facts, horizon)
 
 
 def page_cart_uplift(

@@ -93,17 +93,25 @@ FLAGS = {**SEGMENTS, **STAGES, "is_logged_in_session": "logged_in_status = 'true
 def session_facts(events: DataFrame, measures: Mapping[str, str] = FLAGS) -> DataFrame:
     """Build the facts from nested events. A session that crosses midnight has a row per day.
 
-    ``measures`` are the columns after the dimensions, as in ``event_contributions``.
+    ``measures`` are the columns after the dimensions, as expressions over ``_fact_fields``.
     """
     return facts_from_page_days(page_days(events, measures))
 
 
+def facts_without_items(events: DataFrame) -> DataFrame:
+    """The same rows less the item attributes, which takes one aggregation and reads no items."""
+    own = ["market_id", "priority_region", *named(**FLAGS)]
+    return merge_contributions(_fact_fields(events).select(*FACT_KEY, *own))
+
+
 def event_contributions(events: DataFrame, measures: Mapping[str, str] = FLAGS) -> DataFrame:
-    """What each view or shopping event contributes to its fact row, in one flat row per item.
+    """What each view or shopping event contributes to its fact row, in one flat row per item."""
+    items = flatten_items(_fact_fields(events))
+    return items.select(*FACT_KEY, "join_key", *DIMENSIONS, *named(**measures))
 
-    ``measures`` are expressions over the fields selected below.
-    """
-    flat = select_fields(
+
+def _fact_fields(events: DataFrame) -> DataFrame:
+    return select_fields(
         filter_events(events, names=FACT_EVENTS),
         *PAGE_KEY,
         *("event_name", "transaction_id", "items"),
@@ -111,7 +119,6 @@ def event_contributions(events: DataFrame, measures: Mapping[str, str] = FLAGS)
         *("page_location", "page_path", "page_title"),
         date="shard_day",
     )
-    return flatten_items(flat).select(*FACT_KEY, "join_key", *DIMENSIONS, *named(**measures))
 
 
 def merge_contributions(rows: DataFrame, key: Sequence[str] = FACT_KEY) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shoptrail.reports.channels import channel_ecommerce
-from shoptrail.reports.facts import session_facts
+from shoptrail.reports.facts import facts_without_items, session_facts
 from shoptrail.reports.funnels import funnel_kpis_wide
 from shoptrail.reports.pages import page_cart_influence
 from shoptrail.sources.shop import Shop
@@ -19,6 +19,11 @@ def current_facts(shop: Shop) -> DataFrame:
     return shop.published_or("session_facts", lambda: session_facts(shop.report_events()))
 
 
+def current_fact_flags(shop: Shop) -> DataFrame:
+    """The facts, for a job that needs none of their item attributes."""
+    return shop.published_or("session_facts", lambda: facts_without_items(shop.report_events()))
+
+
 def current_wide_funnel(shop: Shop) -> DataFrame:
     return shop.published_or("funnel_kpis_wide", lambda: funnel_kpis_wide(current_facts(shop)))
 

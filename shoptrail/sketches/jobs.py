@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.reports.upstream import current_facts
+from shoptrail.reports.upstream import current_fact_flags
 from shoptrail.settings import EXAMPLE_SHOP, Settings
 from shoptrail.sketches import estimates
 from shoptrail.sources.shop import Shop
@@ -15,8 +15,8 @@ def approx_funnel_users(
 ) -> DataFrame:
     """Publish daily user sketches, and estimate funnel users for longer periods from them."""
     shop = Shop(spark, data_dir, settings)
-    daily = shop.publish("daily_user_sketches", estimates.daily_user_sketches(current_facts(shop)))
-    return estimates.users_by_period(daily)
+    daily = estimates.daily_user_sketches(current_fact_flags(shop))
+    return estimates.users_by_period(shop.publish("daily_user_sketches", daily))
 
 
 def approx_session_quantiles(

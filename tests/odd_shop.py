@@ -10,6 +10,7 @@ from pathlib import Path
 from random import Random
 
 from shoptrail.functions.dates import DAY, HOUR, MINUTE, SECOND, day_of, midnight
+from shoptrail.reports.facts import SHOPPING_EVENTS
 from tests.builders import HOST, RULE_TABLES, SITE, START, bag, event, export_line, write_shop
 
 DAYS = "2025-05-31 2025-11-30 2026-01-29 2026-02-21 2026-02-28 2026-03-07 2026-03-15 2026-03-31"
@@ -66,6 +67,27 @@ def odd_lines(events: list[dict], seed: int = 7) -> list[tuple]:
     return lines + [(n, *random.choice(lines)[1:3], payload) for n, payload in broken]
 
 
+def long_sessions(seed: int = 1) -> list[dict]:
+    """Overlapping sessions of up to 600 events, in bursts and over weeks, some around 1970."""
+    random, events = Random(seed), []
+    names = [*SHOPPING_EVENTS, "page_view", "screen_view"]
+    for session in range(14):
+        weights = [random.random() ** 4 for _ in names]
+        pauses = [0, 0, 1, SECOND - 1, SECOND, 20 * SECOND, MINUTE] + [HOUR, DAY] * (session % 2)
+        at = random.choice([0, -START - HOUR])
+        for name in random.choices(names, weights, k=random.choice([8, 30, 80, 600])):
+            at += random.choice(pauses)
+            details = {
+                "path": f"/{random.randrange(4)}",
+                "order": f"T{random.randrange(300)}",
+                "traffic": ("finder", random.choice(MEDIA)),
+                "value": float(random.randrange(50)),
+                "search_term": random.choice("abc"),
+            }
+            events.append(event(name, f"u{session % 4}", session, at, **details))
+    return events
+
+
 def write_odd_shop(folder: Path, seed: int = 7, **tables) -> str:
     events = odd_events(seed)
     odd_tables = {

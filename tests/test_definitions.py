@@ -2,47 +2,62 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from shoptrail.catalog import all_jobs
+from shoptrail import EXAMPLE_SHOP
+from shoptrail.catalog import all_jobs, jobs_in
 from shoptrail.definitions import has_sql_definition
-from tests.builders import publishing_to, write_shop
+from tests.builders import deliver, publishing_to, write_shop
 from tests.compare import assert_same_rows, defined
+from tests.odd_shop import long_sessions, odd_events, write_odd_shop
 
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if has_sql_definition(name)]
+ORDERED = [*jobs_in("journeys"), "multi_touch_attribution", "stream_cart_abandonment"]
+CASES = [
+    *((name, shop) for shop in ("odd", "sample") for name in DEFINED),
+    *((name, "long") for name in ORDERED if name in DEFINED),
+    *((name, "empty") for name in JOBS),
+]
 
 
 @pytest.fixture(scope="module")
-def sample_settings(tmp_path_factory):
-    """One output folder for all jobs, so that later ones read what earlier ones published."""
-    return publishing_to(tmp_path_factory.mktemp("sample"))
-
-
-@pytest.fixture(scope="module")
-def empty_shop(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    return write_shop(folder, channel_mapping=[], brand_rules=[]), publishing_to(folder)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_odd_rows(spark, odd_shop, name):
-    expected = defined(name, odd_shop)
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, odd_shop), expected)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_shop(spark, data_root, sample_settings, name):
-    sample = str(data_root / "sf0.001")
-    assert_same_rows(JOBS[name](spark, sample, sample_settings), defined(name, sample))
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_no_events_and_no_rules(spark, empty_shop, name):
-    data_dir, settings = empty_shop
-    result = JOBS[name](spark, data_dir, settings)
-    if name in DEFINED:
-        assert_same_rows(result, defined(name, data_dir))
-    else:
-        assert result.collect() == []
+def results(request, spark, odd_shop, data_root, tmp_path_factory):
+    """The selected cases, started side by side, since one small job leaves most cores idle."""
+    shops = {
+        "odd": odd_shop,
+        "sample": str(data_root / "sf0.001"),
+        "long": write_shop(tmp_path_factory.mktemp("long"), long_sessions()),
+        "empty": write_shop(tmp_path_factory.mktemp("empty"), channel_mapping=[], brand_rules=[]),
+    }
+
+    def run(name: str, shop: str):
+        actual = JOBS[name](spark, shops[shop], EXAMPLE_SHOP).toArrow()
+        return actual, defined(name, shops[shop]) if name in DEFINED else actual.slice(0, 0)
+
+    tests = [test for test in request.session.items if test.function is test_job]
+    with ThreadPoolExecutor(4) as pool:
+        yield {test.name: pool.submit(run, **test.callspec.params) for test in tests}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "shop"), CASES)
+def test_job(request, results, name, shop):
+    actual, expected = results[request.node.name].result()
+    assert expected.num_rows > 0 or shop == "empty", f"{name} is not exercised"
+    assert_same_rows(actual, expected)
+
+
+def test_jobs_read_published_tables_instead_of_the_events(spark, tmp_path):
+    data_dir, settings = write_odd_shop(tmp_path), publishing_to(tmp_path)
+    readers = ["funnel_cube", "weekly_conversion_trend", "top_cart_pages", "retention_cohorts"]
+    readers += ["buyer_value_scores", "export_ordered_report"]
+    expected = {name: defined(name, data_dir) for name in readers}
+    for name in ("refresh_reports", "unique_transactions", "page_cart_influence_basic"):
+        JOBS[name](spark, data_dir, settings)
+
+    deliver(tmp_path, "web_events", odd_events(seed=8))
+    for name in readers:
+        assert_same_rows(JOBS[name](spark, data_dir, settings), expected[name])
