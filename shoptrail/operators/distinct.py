@@ -1,9 +1,10 @@
-"""Many exact conditional distinct counts in one aggregation."""
+"""Distinct counts and distinct rows that combine before they shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoptrail.functions.sql import columns, each, named
@@ -70,6 +71,21 @@ def distinct_counts(
     return members.groupBy(*by).agg(*named(**counted, **each("sum({})", sums)))
 
 
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream of flat rows, once, in the batch that first holds it.
+
+    On a stream, ``dropDuplicates`` shuffles every row, so all copies of a hot row would reach one
+    task. Dropping copies within each Arrow batch first also saves lookups in the state store.
+    """
+
+    def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates()
+
+
 def _copy_to_subtotals(
     members: DataFrame, by: Sequence[str], subtotals: Sequence[Sequence[str]]
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from shoptrail.functions.dates import HOUR, month_start, time_slot, utc_day
 from shoptrail.functions.sql import columns, named, one_of
+from shoptrail.operators.distinct import first_occurrences
 from shoptrail.operators.events import NOT_SET, filter_events, select_fields
 from shoptrail.reports.channels import attribute_channels
 from shoptrail.sources.rules import ChannelRules
@@ -59,7 +60,7 @@ def hourly_funnel(events: DataFrame) -> DataFrame:
     first_marks = (
         rows.where("user_pseudo_id IS NOT NULL")
         .selectExpr(*group, "user_pseudo_id", f"explode({marks}) AS mark")
-        .dropDuplicates()
+        .transform(first_occurrences)
         .drop("user_pseudo_id")
     )
     counted = {"event_count": "event", "users": "user", **HOURLY_STAGES}
@@ -82,7 +83,7 @@ def channel_revenue(events: DataFrame, rules: ChannelRules) -> DataFrame:
         filter_events(events, names=["purchase"]), *identity, date="event_day"
     )
     # Adding zero turns -0.0 into 0.0, which the state store would tell apart.
-    distinct = purchases.withColumns(columns(value="value + 0D")).dropDuplicates()
+    distinct = purchases.withColumns(columns(value="value + 0D")).transform(first_occurrences)
     return (
         attribute_channels(distinct, rules, once_per_label=True)
         .groupBy("date", "channel_group")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from shoptrail.functions.dates import MINUTE, SECOND, time_slot
 from shoptrail.functions.sql import columns, each, named
+from shoptrail.operators.distinct import first_occurrences
 from shoptrail.operators.events import (
     ITEM_ATTRIBUTES,
     SESSION,
@@ -51,9 +52,9 @@ def page_influence_increments(events: DataFrame) -> DataFrame:
         wanted, "session_id", "page_path", date="event_day", is_add="event_name = 'add_to_cart'"
     ).withColumns(columns(salt=f"pmod(hash(date, page_path), {SESSION_SALTS})"))
     in_session = rows.where("session_id IS NOT NULL")
-    first_views = in_session.where("NOT is_add").drop("is_add").dropDuplicates()
+    first_views = in_session.where("NOT is_add").drop("is_add").transform(first_occurrences)
     salts = f"explode(IF(is_add, sequence(0, {SESSION_SALTS - 1}), array(salt))) AS salt"
-    marks = in_session.selectExpr("session_id", "is_add", salts).dropDuplicates()
+    marks = in_session.selectExpr("session_id", "is_add", salts).transform(first_occurrences)
 
     def increments(source: DataFrame, sessions="0", views="0", carts="0") -> DataFrame:
         added = named(
@@ -79,7 +80,8 @@ def view_to_cart(events: DataFrame, within: int = 30 * MINUTE) -> DataFrame:
         rows = select_fields(
             timed_session_events(events, [name]), *SESSION, "items", **{time: "event_timestamp"}
         )
-        return item_skus(rows).dropDuplicates().withColumns(columns(slot=time_slot(time, within)))
+        slot = columns(slot=time_slot(time, within))
+        return first_occurrences(item_skus(rows)).withColumns(slot)
 
     both_slots = columns(slot="explode(array(slot - 1, slot))")
     adds = moments("add_to_cart", "added_at").withColumns(both_slots)
