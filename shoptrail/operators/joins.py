@@ -6,7 +6,8 @@ or anti joins. Salts are hashes of the row, so a task that is run again routes i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 from shoptrail.functions.sql import columns
 
 MAX_HOT_KEYS = 1_000
-# Salts are hashed to partitions, so it takes many per partition to fill them evenly.
-SALTS_PER_PARTITION = 32
-MAX_SALTS = 4_096
+# A key with fewer rows is never worth spreading.
+MIN_HOT_ROWS = 100
+# How many rows of a barely hot key the search for hot keys looks at.
+SAMPLED_PER_SHARE = 100
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_SHARE = 8
 
 MAX_BROADCAST_ROWS = 200_000
 DIMENSION_SALTS = 64
@@ -25,24 +29,37 @@ DIMENSION_SALTS = 64
 STORED_POSITION = "_metadata.row_index"
 
 
-def is_hot_key(stored: DataFrame, keys: Sequence[str]) -> str:
-    """A test that holds for every key with more than one shuffle partition's share of the rows.
+def hot_keys(stored: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """For the hash of each key that would fill a shuffle partition, how many it would fill.
 
-    It takes one pass over the key columns, which shuffles no rows and returns at most
-    ``MAX_HOT_KEYS`` hashes. The test may also hold for a few other keys.
+    The rows are counted, and the keys in a sample whose size depends only on the number of
+    partitions. The answer has about ``MAX_HOT_KEYS`` entries at most, and only steers the plan.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hashes = stored.selectExpr(f"{key_hash} AS key")
-    hot = hashes.freqItems(["key"], 1 / _partitions(stored)).first()[0]
-    return f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
+    rows = stored.count()
+    if rows <= MIN_HOT_ROWS:
+        return {}
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_rows = max(rows / min(partitions, MAX_HOT_KEYS), MIN_HOT_ROWS)
+    fraction = min(1.0, SAMPLED_PER_SHARE / hot_rows)
+    counts = stored.sample(fraction, seed=0).groupBy(F.expr(_key_hash(keys))).count()
+    hot = counts.where(F.col("count") > fraction * hot_rows).collect()
+    return {key: count / fraction / rows * partitions for key, count in sorted(hot)}
+
+
+def is_hot_key(stored: DataFrame, keys: Sequence[str]) -> str:
+    """A test that holds for the keys with more than one shuffle partition's share of the rows."""
+    return _is_among(keys, hot_keys(stored, keys))
 
 
 class Salting:
-    """The two halves of a join that spreads hot keys. All other keys have a single salt."""
+    """The two halves of a join that spreads each hot key by its size. Other keys have one salt."""
 
     def __init__(self, stored: DataFrame, keys: Sequence[str]):
-        salts = min(SALTS_PER_PARTITION * _partitions(stored), MAX_SALTS)
-        self._salts = f"IF({is_hot_key(stored, keys)}, {salts}, 1)"
+        self._salts = "1"
+        if hot := hot_keys(stored, keys):
+            sizes = (f"{key}L, {math.ceil(SALTS_PER_SHARE * hot[key])}" for key in hot)
+            own_size = f"map({', '.join(sizes)})[{_key_hash(keys)}]"
+            self._salts = f"IF({_is_among(keys, hot)}, {own_size}, 1)"
         self.join_keys = [*keys, "_salt"]
 
     def spread(self, rows: DataFrame, spread_by: str = "*") -> DataFrame:
@@ -53,6 +70,9 @@ class Salting:
         """Repeat each row for every salt of its key."""
         return lookup.withColumns(columns(_salt=f"explode(sequence(0, {self._salts} - 1))"))
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        return self.spread(rows).join(self.copy(lookup), self.join_keys, how).drop("_salt")
+
 
 def join_equal_nulls(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left"
@@ -104,5 +124,10 @@ def dimension_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _partitions(rows: DataFrame) -> int:
-    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_HOT_KEYS)
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> str:
+    listed = ", ".join(f"{key}L" for key in hashes)
+    return f"{_key_hash(keys)} IN ({listed})" if listed else "false"
