@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from shoptrail.functions.dates import month_start
 from shoptrail.functions.sql import each, named
+from shoptrail.operators.components import connected_components
 from shoptrail.operators.distinct import distinct_counts
-from shoptrail.operators.graph import BLOCK_ROWS, connected_components
 from shoptrail.operators.joins import salted_join
 from shoptrail.sources.scratch import materialize
 
 
-def stitch_identities(events: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def stitch_identities(events: DataFrame) -> DataFrame:
     """Each user with the identity formed by all users whom a chain of shared accounts links to it.
 
     Every account is represented by its least user, which leaves a graph of users alone and drops
@@ -32,7 +32,7 @@ def stitch_identities(events: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
         .union(owners.selectExpr("owner", "1"))
         .groupBy("node")
         .agg(*named(owned="sum(owned)"))
-        .join(connected_components(shared, block_rows), "node", "left")
+        .join(connected_components(shared), "node", "left")
         .selectExpr("node AS user_pseudo_id", "owned", "coalesce(component, node) AS component")
     )
     sizes = {

@@ -20,7 +20,7 @@ from shoptrail.operators.events import (
     select_fields,
     timed_session_events,
 )
-from shoptrail.operators.itemsets import BLOCK_ROWS, frequent_pairs_and_triples
+from shoptrail.operators.itemsets import frequent_pairs_and_triples
 from shoptrail.operators.joins import dimension_join
 from shoptrail.sources.scratch import materialize
 
@@ -80,9 +80,7 @@ def item_cart_outcomes(events: DataFrame) -> DataFrame:
     )
 
 
-def frequent_item_sets(
-    events: DataFrame, one_in: int = 1_000, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def frequent_item_sets(events: DataFrame, one_in: int = 1_000) -> DataFrame:
     """Pairs and triples of SKUs bought together in two orders or more and one in ``one_in``.
 
     ``lift`` compares their share of the baskets with what independent purchases would give.
@@ -95,7 +93,7 @@ def frequent_item_sets(
     singles = materialize(rows.groupBy("item").count().where(f"count >= {support}"))
 
     worth_mining = materialize(dimension_join(rows, singles, ["item"], "left_semi"))
-    sets = frequent_pairs_and_triples(worth_mining, support, block_rows)
+    sets = frequent_pairs_and_triples(worth_mining, support)
     return (
         dimension_join(sets.selectExpr("*", "explode(items) AS item"), singles, ["item"])
         .groupBy("items", "baskets")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shoptrail.functions.sql import named, quote
-from shoptrail.operators.graph import BLOCK_ROWS, BlockedGraph
+from shoptrail.operators.graph import breadth_first, solve_linear
 from shoptrail.operators.joins import salted_join
 from shoptrail.sources.scratch import materialize
 
@@ -13,67 +13,36 @@ HOME_PAGE = "/"
 
 
 def page_importance(
-    transitions: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    block_rows: int = BLOCK_ROWS,
+    transitions: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """Weighted PageRank, with a summed error of at most ``tolerance``.
 
     Rank that follows no link, by a random jump or at a dead end, is shared among all pages alike.
-    That share is each page's seed in the next pass, and the ranks are normalised at the end.
+    So every page gets the same seed, and the solution is scaled to a sum of one.
     """
     edges = _edges(transitions, weight=f"{damping}D * move_share")
     pages = _pages(edges)
-    progress = named(
-        jump=f"avg(rank * IF(out_links > 0, 1 - {damping}D, 1))",
-        error=f"sum(abs(rank - before)) / sum(rank) / (1 - {damping}D)",
-    )
-    with BlockedGraph(pages, edges, block_rows) as graph:
-        jump = error = 1.0
-        ranks = graph.sum_pass(pages.selectExpr("node", f"{jump}D AS rank"))
-        while graph.needs_passes and error > tolerance:
-            before = ranks.withColumnRenamed("rank", "before")
-            ranks = graph.sum_pass(pages.selectExpr("node", f"{jump}D AS rank"), ranks)
-            jump, error = pages.join(ranks, "node").join(before, "node").agg(*progress).first()
-
+    error = f"2 * sum(abs(rank_residual)) / (1 - {damping}D) / abs(sum(rank))"
+    ranks = solve_linear(edges, pages.selectExpr("node", "1D AS rank"), error, tolerance)
     total = ranks.selectExpr("coalesce(sum(rank), 1)").first()[0]
     scores = named(page_path="node", importance=f"rank / {total}D")
     return pages.join(ranks, "node").select(*scores, "in_links", "out_links")
 
 
-def click_depth(transitions: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def click_depth(transitions: DataFrame) -> DataFrame:
     """The fewest observed clicks from the home page, and the least page one click before."""
-    edges = _edges(transitions, weight="1D")
-    start = f"IF(node = {quote(HOME_PAGE)}, 0D, double('inf')) AS distance"
-    seeds = _pages(edges).selectExpr("node", start)
-    with BlockedGraph(seeds, edges, block_rows) as graph:
-        distances, before, reached = graph.distance_pass(seeds), None, ()
-        while graph.needs_passes and reached != before:
-            distances, before = graph.distance_pass(seeds, distances), reached
-            finite = distances.where("distance < double('inf')")
-            reached = finite.selectExpr("count(*)", "sum(distance)").first()
-
-    # The nearest page that links here is exactly one click less deep.
-    parents = (
-        salted_join(edges, distances.toDF("src", "distance"), ["src"], "inner")
-        .groupBy(*named(node="dst"))
-        .agg(*named(parent="min(struct(distance, src)).src"))
-    )
-    return (
-        distances.join(parents, "node", "left")
-        .selectExpr("node AS page_path", "try_cast(distance AS INT) AS click_depth", "parent")
-        .selectExpr("page_path", "click_depth", "IF(click_depth > 0, parent, NULL) AS parent_path")
-    )
+    edges = _edges(transitions)
+    pages = _pages(edges)
+    reached = breadth_first(edges, pages.where(f"node = {quote(HOME_PAGE)}"))
+    depths = named(page_path="node", click_depth="depth", parent_path="parent")
+    return pages.join(reached, "node", "left").select(*depths)
 
 
-def page_cart_probability(
-    walks: DataFrame, tolerance: float = 0.001, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def page_cart_probability(walks: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """The chance that a visitor on each page ever adds to the cart, in a Markov chain of the walks.
 
-    The chances of ending in the cart and of leaving are both approached from below. They add up to
-    one in the limit, so what is still missing from their sum proves how large the error can be.
+    A chance is off by at most the largest residual times the steps that a visitor has yet to take.
+    So the expected steps are solved for too, which proves every chance to lie within ``tolerance``.
     """
     moves = materialize(
         walks.groupBy(*named(node="page_path"), "next_path").agg(
@@ -89,19 +58,19 @@ def page_cart_probability(
     onward = salted_join(moves.where("next_path IS NOT NULL"), pages, ["node"], "inner")
     # A page takes its value from the pages that follow it, so values flow against the moves.
     edges = materialize(onward.select(*named(src="next_path", dst="node", weight="moves / visits")))
-    seeds = pages.select("node", *named(carts="direct_adds / visits", leaves="exits / visits"))
-    with BlockedGraph(pages, edges, block_rows) as graph:
-        chances, unsure = graph.sum_pass(seeds), f"carts + leaves < 1 - {tolerance}"
-        while graph.needs_passes and not chances.where(unsure).isEmpty():
-            chances = graph.sum_pass(seeds, chances)
+    seeds = pages.select("node", *named(carts="direct_adds / visits", steps="1D"))
+    most_steps = "max(steps) / (1 - max(abs(steps_residual)))"
+    bound = f"max(abs(carts_residual)) * {most_steps}"
+    error = f"IF(max(abs(steps_residual)) < 1, {bound}, double('inf'))"
+    chances = solve_linear(edges, seeds, error, tolerance)
 
-    estimate = "least(1D, greatest(0D, carts / (carts + leaves))) AS cart_probability"
+    estimate = "least(1D, greatest(0D, carts)) AS cart_probability"
     valued = pages.join(chances.selectExpr("node", estimate), "node")
     return valued.withColumnRenamed("node", "page_path")
 
 
-def _edges(transitions: DataFrame, weight: str) -> DataFrame:
-    return materialize(transitions.select(*named(src="from_path", dst="to_path", weight=weight)))
+def _edges(transitions: DataFrame, **weight: str) -> DataFrame:
+    return materialize(transitions.select(*named(src="from_path", dst="to_path", **weight)))
 
 
 def _pages(edges: DataFrame) -> DataFrame:

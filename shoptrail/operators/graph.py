@@ -1,118 +1,146 @@
-"""Iterative graph algorithms on DataFrames of edges from ``src`` to ``dst``."""
+"""Iterative algorithms on stored edges from ``src`` to ``dst``, the same at every size.
+
+A pass is one join of the nodes' values with the edges and one aggregation. Each pass is stored in
+the shared scratch folder, and loops end only when their answer is complete.
+"""
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
-import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+import numpy as np
+from pyspark.sql import DataFrame
 
 from shoptrail.functions.sql import columns, each, named
-from shoptrail.operators import kernels
-from shoptrail.operators.joins import Salting, salted_join
-from shoptrail.sources.scratch import LoopState, materialize
-
-# About how many nodes and edges one task holds in memory.
-BLOCK_ROWS = 1_000_000
-
-
-class BlockedGraph:
-    """Stored nodes and weighted edges, hashed into as many blocks as keep each block small.
-
-    In a pass, a join carries the nodes' last values across the edges between blocks, and each task
-    then settles the edges inside its block. The edges between blocks are salted and partitioned
-    once, so a pass shuffles only values. Every pass is stored in the shared scratch folder, and the
-    last two stay readable. Use it in a ``with`` statement.
-    """
-
-    def __init__(self, nodes: DataFrame, edges: DataFrame, block_rows: int = BLOCK_ROWS):
-        self._blocks = max(1, math.ceil((nodes.count() + edges.count()) / block_rows))
-        self._passes = LoopState(edges.sparkSession)
-        is_inner = f"{self._block_of('src')} = {self._block_of('dst')}"
-        self._inner = edges.where(is_inner)
-        if self.needs_passes:
-            self._salting = Salting(edges, ["src"])
-            keys = self._salting.join_keys
-            crossing = self._salting.spread(edges.where(f"NOT {is_inner}"))
-            self._crossing = crossing.repartition(*keys).sortWithinPartitions(*keys).persist()
-
-    def __enter__(self) -> BlockedGraph:
-        return self
-
-    def __exit__(self, *_) -> None:
-        if self.needs_passes:
-            self._crossing.unpersist()
-
-    @property
-    def needs_passes(self) -> bool:
-        """Whether any edge can lie between blocks. If not, the first pass is exact."""
-        return self._blocks > 1
-
-    def sum_pass(self, seeds: DataFrame, last: DataFrame | None = None) -> DataFrame:
-        """A step towards ``x[dst] = seed[dst] + sum(weight * x[src])``, for each seed column.
-
-        ``seeds`` has a row per ``node``. With the same non-negative seeds, passes rise to x.
-        """
-        incoming = self._gather(seeds, last, "weight * {}", "sum({})")
-        return self._settle(incoming, kernels.solve_linear)
-
-    def distance_pass(self, seeds: DataFrame, last: DataFrame | None = None) -> DataFrame:
-        """A step towards each node's least ``distance``. In ``seeds`` only starts are finite."""
-        incoming = self._gather(seeds, last, "weight + {}", "min({})")
-        return self._settle(incoming, kernels.shortest_paths)
-
-    def _gather(
-        self, seeds: DataFrame, last: DataFrame | None, message: str, merge: str
-    ) -> DataFrame:
-        if last is None:
-            return seeds
-        values = seeds.drop("node").columns
-        senders = self._salting.copy(last.withColumnRenamed("node", "src"))
-        sent = self._crossing.join(senders, self._salting.join_keys)
-        messages = sent.select(*named(node="dst", **each(message, values)))
-        return seeds.unionByName(messages).groupBy("node").agg(*named(**each(merge, values)))
-
-    def _settle(self, incoming: DataFrame, kernel: Callable[..., pd.DataFrame]) -> DataFrame:
-        def settle(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-            return kernel(nodes.drop(columns="block"), edges)
-
-        blocks = self._by_block(incoming, "node").cogroup(self._by_block(self._inner, "dst"))
-        return self._passes.advance(blocks.applyInPandas(settle, incoming.schema))
-
-    def _by_block(self, rows: DataFrame, node: str) -> GroupedData:
-        return rows.withColumns(columns(block=self._block_of(node))).groupBy("block")
-
-    def _block_of(self, node: str) -> str:
-        return f"pmod(xxhash64({node}), {self._blocks})"
-
-
-def connected_components(
-    edges: DataFrame, block_rows: int = BLOCK_ROWS, level: int = 0
-) -> DataFrame:
-    """Each ``node`` that is linked to another, with a ``component`` named after one of its nodes.
-
-    The graph is contracted until it fits one block: every node joins the neighbour with the least
-    hash. Fresh hashes at each level shrink even long chains by a steady factor, so the number of
-    levels is logarithmic (randomised contraction, Bögeholz, Brand and Todor, 2020).
+from shoptrail.operators.joins import Salting
+from shoptrail.sources.scratch import LoopState
+
+log = logging.getLogger(__name__)
+
+# How many directions the solver keeps per node before it restarts, as long as that makes progress.
+FIRST_CYCLE = 24
+# Rounding limits how far one cycle can shrink the residual.
+_BEST_SHRINK = 1e-6
+
+
+def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each ``node`` that ``starts`` lead to, its ``depth``, and the least ``parent`` just above."""
+    states = LoopState(edges.sparkSession)
+    reached = starts.selectExpr("node", "0 AS depth", "IF(false, node, NULL) AS parent")
+    with _following(edges) as follow:
+        for depth in count():
+            frontier = reached.where(f"depth = {depth}").select("node")
+            if frontier.isEmpty():
+                return reached
+            reached = states.advance(
+                reached.union(follow(frontier).selectExpr("dst", str(depth + 1), "src"))
+                .groupBy("node")
+                .agg(*named(first="min(struct(depth, parent))"))
+                .select("node", "first.*")
+            )
+
+
+def solve_linear(edges: DataFrame, seeds: DataFrame, error: str, tolerance: float) -> DataFrame:
+    """For each seed column, the x with ``x[dst] = seed[dst] + sum(weight * x[src])``.
+
+    ``seeds`` has a row for every ``node``. ``error`` is an aggregate over the columns ``x`` and
+    ``x_residual`` that bounds the error; the solver returns once it is within ``tolerance``.
+
+    Repeating the equation would take thousands of passes where a robot circles among a few pages.
+    Restarted GMRES (Saad and Schultz, 1986) instead combines all passes so far into the values with
+    the least residual, which it finds from a few sums per pass.
     """
-    undirected = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    edges = materialize(undirected.where("src != dst").distinct())
-    if edges.count() <= block_rows:
-        one_block = edges.withColumns(columns(block="0")).groupBy("block")
-        schema = "node STRING, component STRING"
-        return materialize(one_block.applyInPandas(kernels.label_components, schema))
-
-    leaders = materialize(
-        edges.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, near)")
-        .groupBy("node")
-        .agg(*named(leader=f"min(struct(xxhash64(near, {level}), near)).near"))
-    )
-    contracted = edges
-    for end in ("src", "dst"):
-        lookup = leaders.toDF(end, f"{end}_leader")
-        contracted = salted_join(contracted, lookup, [end], "inner", keys_from=edges)
-    contracted = contracted.selectExpr("src_leader AS src", "dst_leader AS dst")
-    above = connected_components(contracted, block_rows, level + 1).toDF("leader", "component")
-    labelled = salted_join(leaders, above, ["leader"])
-    return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
+    with _following(edges) as follow:
+        solver = _Solver(follow, seeds)
+        length, last_norm = FIRST_CYCLE, math.inf
+        while True:
+            norm, bound = solver.measure(error)
+            log.info("pass %d: the error is at most %s", solver.passes, bound)
+            if not math.isfinite(norm):
+                raise ArithmeticError("the equations have no finite solution")
+            if not norm or bound <= tolerance:
+                return solver.state.select(*seeds.columns)
+            if norm > last_norm / 2:
+                length *= 2
+            solver.improve(norm, max(tolerance / bound / 4, _BEST_SHRINK), length)
+            last_norm = norm
+
+
+class _Solver:
+    """A table with, per node and unknown x: ``x``, ``x_seed`` and the directions ``x_0, x_1``..."""
+
+    def __init__(self, follow: Callable[[DataFrame], DataFrame], seeds: DataFrame):
+        self._follow, self._states = follow, LoopState(seeds.sparkSession)
+        self._names = seeds.drop("node").columns
+        self.state = seeds.withColumns(self._define("{}_seed", "{}"))
+        self._lasting, self.passes = self.state.columns, 0
+
+    def measure(self, error: str) -> tuple[float, float]:
+        """Work out the true residuals. Returns their length and the bound on the error."""
+        self._pass_on("{}")
+        self.state = self.state.withColumns(self._define("{}_residual", "{}_seed + {}_inflow - {}"))
+        squares = self._dot("{}_residual", "{}_residual")
+        return self.state.selectExpr(f"coalesce(sqrt({squares}), 0)", error).first()
+
+    def improve(self, norm: float, shrink: float, length: int) -> None:
+        """Add up to ``length`` orthonormal directions, until the residual can ``shrink`` enough."""
+        direction, products = f"{{}}_residual / {norm}D", np.zeros((length + 1, length))
+        for size in range(1, length + 1):
+            basis = [f"{{}}_{n}" for n in range(size)]
+            self.state = self.state.withColumns(self._define(basis[-1], direction))
+            self._pass_on(basis[-1])
+            sums = (self._dot("{}_inflow", other) for other in (*basis, "{}_inflow"))
+            *along, squares = self.state.selectExpr(*sums).first()
+            across = math.sqrt(max(0, squares - math.sumprod(along, along)))
+            products[: size + 1, size - 1] = *along, across
+
+            matrix = np.eye(size + 1, size) - products[: size + 1, :size]
+            wanted = np.eye(size + 1)[0]
+            mix = np.linalg.lstsq(matrix, wanted)[0]
+            is_exhausted = across <= _BEST_SHRINK * math.sqrt(squares)
+            if is_exhausted or np.linalg.norm(matrix @ mix - wanted) <= shrink:
+                break
+            direction = f"({{}}_inflow - {_combination(along, basis)}) / {across}D"
+        moved = self._define("{}", f"{{}} + {_combination(norm * mix, basis)}")
+        self.state = self.state.withColumns(moved).select(*self._lasting)
+
+    def _pass_on(self, values: str) -> None:
+        """Store as ``x_inflow`` the weighted sum of ``values`` over each node's incoming edges."""
+        inflows = [f"{name}_inflow" for name in self._names]
+        sent = self._follow(self.state).withColumns(self._define("{}_inflow", f"weight * {values}"))
+        rows = self.state.withColumns(self._define("{}_inflow", "0D")).unionByName(
+            sent.selectExpr("dst AS node", *inflows), allowMissingColumns=True
+        )
+        totals = named(**each("sum({})", rows.drop("node").columns))
+        self.state = self._states.advance(rows.groupBy("node").agg(*totals))
+        self.passes += 1
+
+    def _define(self, column: str, sql: str) -> dict:
+        return columns(**{column.format(name): sql.replace("{}", name) for name in self._names})
+
+    def _dot(self, one: str, other: str) -> str:
+        return f"sum({' + '.join(each(f'{one} * {other}', self._names).values())})"
+
+
+def _combination(factors: Sequence[float], terms: Sequence[str]) -> str:
+    return f"({' + '.join(f'{factor}D * {term}' for factor, term in zip(factors, terms))})"
+
+
+@contextmanager
+def _following(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A join of nodes with their outgoing edges, which are salted and partitioned only once."""
+    salting = Salting(edges, ["src"])
+    keys = salting.join_keys
+    arranged = salting.spread(edges).repartition(*keys).sortWithinPartitions(*keys).persist()
+
+    def follow(nodes: DataFrame) -> DataFrame:
+        return arranged.join(salting.copy(nodes.withColumnRenamed("node", "src")), keys)
+
+    try:
+        yield follow
+    finally:
+        arranged.unpersist()

@@ -1,47 +1,44 @@
-"""Exact frequent pairs and triples of items, in two passes over blocks of baskets.
+"""Exact frequent pairs and triples of items, counted level by level (Agrawal and Srikant, 1994).
 
-A set that is frequent overall is frequent, in proportion, in at least one block. The first pass
-mines each block for such candidates and the second counts them in all blocks (Savasere, Omiecinski
-and Navathe, 1995). Baskets are never expanded into their pairs, so a huge basket costs little, and
-unlike FP-growth the search stops at triples when large baskets overlap.
+Triples are formed only from frequent pairs. Unlike FP-growth, the search stops there, however much
+large baskets overlap.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 
-from shoptrail.functions.sql import columns, named
-from shoptrail.operators.kernels import count_in_block, frequent_in_block
+from shoptrail.functions.sql import named
+from shoptrail.operators.joins import dimension_join, salted_join
+from shoptrail.sources.scratch import materialize
 
-# About how many basket items one task holds in memory.
-BLOCK_ROWS = 1_000_000
+# A larger basket is cut into slices of about this many items, which are paired in separate tasks.
+SLICE_ITEMS = 64
 
 
-def frequent_pairs_and_triples(
-    rows: DataFrame, support: int, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def frequent_pairs_and_triples(rows: DataFrame, support: int) -> DataFrame:
     """Sorted ``items`` that lie together in at least ``support`` ``baskets``.
 
-    ``rows`` are distinct pairs of a ``basket`` and a numeric ``item``, and should be stored.
+    ``rows`` are distinct pairs of a ``basket`` and an ``item``. They should be stored, and hold
+    only items that are frequent by themselves.
     """
-    # Blocks stay large enough that a single basket never makes a set a candidate.
-    blocks = max(1, min(math.ceil(rows.count() / block_rows), support // 2))
-    block_support = math.ceil(support / blocks)
-
-    def mine(block: pd.DataFrame) -> pd.DataFrame:
-        return frequent_in_block(block, block_support)
-
-    own_block = columns(block=f"int(pmod(xxhash64(basket), {blocks}))")
-    every_block = columns(block=f"explode(sequence(0, {blocks - 1}))")
-    by_block = rows.withColumns(own_block).groupBy("block")
-    candidates = by_block.applyInPandas(mine, "items ARRAY<BIGINT>").distinct()
-    return (
-        by_block.cogroup(candidates.withColumns(every_block).groupBy("block"))
-        .applyInPandas(count_in_block, "items ARRAY<BIGINT>, baskets BIGINT")
-        .groupBy("items")
-        .agg(*named(baskets="sum(baskets)"))
-        .where(f"baskets >= {support}")
+
+    def frequent(occurrences: DataFrame, *items: str) -> DataFrame:
+        counted = occurrences.groupBy(*items).agg(*named(baskets="count(*)"))
+        return counted.where(f"baskets >= {support}")
+
+    sizes = rows.groupBy("basket").count().where("count > 1")
+    slices = sizes.selectExpr("basket", f"int(ceil(count / {SLICE_ITEMS})) AS slices")
+    sliced = materialize(salted_join(rows, slices, ["basket"], "inner"))
+    firsts = sliced.selectExpr("basket", "pmod(hash(item), slices) AS slice", "item AS a")
+    seconds = sliced.selectExpr("basket", "explode(sequence(0, slices - 1)) AS slice", "item AS b")
+    paired = firsts.join(seconds.hint("merge"), ["basket", "slice"]).where("a < b")
+    pairs = materialize(frequent(paired, "a", "b"))
+
+    held = materialize(dimension_join(paired, pairs, ["a", "b"], "left_semi").drop("slice"))
+    extended = held.join(held.withColumnRenamed("b", "c").hint("merge"), ["basket", "a"])
+    closing = pairs.selectExpr("a AS b", "b AS c")
+    triples = frequent(dimension_join(extended, closing, ["b", "c"], "left_semi"), "a", "b", "c")
+    return pairs.selectExpr("array(a, b) AS items", "baskets").union(
+        triples.selectExpr("array(a, b, c)", "baskets")
     )

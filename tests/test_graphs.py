@@ -1,7 +1,8 @@
-"""The iterative jobs against dense algebra and textbook searches, in one block and in many."""
+"""The iterative jobs against dense algebra and textbook searches."""
 
 from __future__ import annotations
 
+import logging
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -12,9 +13,9 @@ import pytest
 from shoptrail import EXAMPLE_SHOP
 from shoptrail.customers.identity import stitch_identities
 from shoptrail.customers.jobs import customer_funnel, markov_attribution
-from shoptrail.journeys import navigation, site_graph
-from shoptrail.operators import kernels
-from shoptrail.operators.graph import BLOCK_ROWS
+from shoptrail.journeys import jobs, navigation, site_graph
+from shoptrail.operators import graph
+from shoptrail.sources.literals import literal_table
 from shoptrail.sources.shop import Shop
 from tests.builders import event, frame, write_shop
 from tests.compare import defined, tuples
@@ -23,24 +24,20 @@ from tests.compare import defined, tuples
 WALKS = ["/ab+", "/aab", "/cb", "/c+d", "xy", "xa", "/de", "a/", "+", "z", "/bfg+"]
 
 
-@pytest.fixture(params=["sample", "odd", "many blocks"])
-def site(request, spark, data_root, odd_shop, tmp_path):
-    """A shop and the block size to work on it with."""
-    if request.param == "many blocks":
-        events = [
-            event(
-                "add_to_cart" if page == "+" else "page_view",
-                "u",
-                n,
-                at,
-                path=f"/{page.strip('/')}",
-            )
-            for n, walk in enumerate(WALKS)
-            for at, page in enumerate(walk)
-        ]
-        return Shop(spark, write_shop(tmp_path, events), EXAMPLE_SHOP), 9
-    folder = odd_shop if request.param == "odd" else data_root / "sf0.01"
-    return Shop(spark, folder, EXAMPLE_SHOP), BLOCK_ROWS
+def walking(folder, walks: list[str]) -> str:
+    """A shop with a session for each of ``walks``."""
+    events = [
+        event("add_to_cart" if page == "+" else "page_view", "u", n, at, path=f"/{page.strip('/')}")
+        for n, walk in enumerate(walks)
+        for at, page in enumerate(walk)
+    ]
+    return write_shop(folder, events)
+
+
+@pytest.fixture(params=["sample", "odd", "walks"])
+def shop(request, spark, data_root, odd_shop, tmp_path) -> Shop:
+    folders = {"sample": data_root / "sf0.01", "odd": odd_shop, "walks": walking(tmp_path, WALKS)}
+    return Shop(spark, folders[request.param], EXAMPLE_SHOP)
 
 
 def absorption_chances(walks: list[list], goal, removed=None) -> dict:
@@ -56,8 +53,7 @@ def absorption_chances(walks: list[list], goal, removed=None) -> dict:
     return dict(zip(states, np.linalg.solve(identity - moves, identity[place[goal]])))
 
 
-def test_page_importance(site):
-    shop, block_rows = site
+def test_page_importance(shop):
     links = tuples(defined("page_transitions", shop.data_dir), "from_path", "to_path", "move_share")
     pages = pd.Index(sorted({page for link in links for page in link[:2]}))
     shares = np.zeros((len(pages), len(pages)))
@@ -69,13 +65,12 @@ def test_page_importance(site):
     exact = np.linalg.solve(np.eye(len(pages)) - 0.85 * shares.T, jumps)
 
     transitions = navigation.page_transitions(shop.shop_events())
-    result = site_graph.page_importance(transitions, block_rows=block_rows).toArrow()
+    result = site_graph.page_importance(transitions).toArrow()
     assert tuples(result, "page_path", "in_links", "out_links") == degrees
     assert [row[1] for row in tuples(result)] == pytest.approx(exact, abs=1e-10)
 
 
-def test_click_depth(site):
-    shop, block_rows = site
+def test_click_depth(shop):
     links = tuples(defined("page_transitions", shop.data_dir), "from_path", "to_path")
     reached, frontier = {"/": (0, None)}, {"/"}
     while frontier:
@@ -86,34 +81,41 @@ def test_click_depth(site):
         frontier = set(reached) - known
     pages = sorted({page for link in links for page in link})
 
-    result = site_graph.click_depth(navigation.page_transitions(shop.shop_events()), block_rows)
+    result = site_graph.click_depth(navigation.page_transitions(shop.shop_events()))
     assert tuples(result) == [(page, *reached.get(page, (None, None))) for page in pages]
 
 
-def test_page_cart_probability(site):
-    shop, block_rows = site
+def test_page_cart_probability(shop):
     walks = [[*walk, carted] for walk, carted in tuples(defined("cart_walks", shop.data_dir))]
     exact = absorption_chances(walks, goal=True)
     moves = Counter(move for walk in walks for move in pairwise(walk))
     visits = Counter(page for walk in walks for page in walk[:-1])
 
     steps = navigation.walks_to_cart(shop.shop_events())
-    assert tuples(site_graph.page_cart_probability(steps, block_rows=block_rows)) == [
+    assert tuples(site_graph.page_cart_probability(steps)) == [
         (page, count, moves[page, True], moves[page, False], pytest.approx(exact[page], abs=0.001))
         for page, count in sorted(visits.items())
     ]
 
 
-def test_a_robot_circling_a_million_times_does_not_stall_the_solver():
-    nodes = pd.DataFrame({"node": ["a", "b", "c"], "carts": [0, 0, 1e-6]})
-    edges = pd.DataFrame(
-        {"src": ["b", "c", "a"], "dst": ["a", "b", "c"], "weight": [1, 1, 1 - 1e-6]}
-    )
-    assert kernels.solve_linear(nodes, edges)["carts"].tolist() == pytest.approx([1] * 3, abs=1e-5)
+def test_a_session_that_circles_six_pages_takes_tens_of_passes(spark, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, graph.log.name):
+        result = jobs.page_cart_probability(spark, walking(tmp_path, ["abcdef" * 100 + "+"]))
+    assert tuples(result, "cart_probability") == [(pytest.approx(1, abs=0.001),)] * 6
+    passes, error = caplog.records[-1].args
+    assert passes <= 20 and error <= 0.001
+
+
+def test_a_robot_circling_a_million_times_does_not_stall_the_solver(spark, monkeypatch):
+    monkeypatch.setattr(graph, "FIRST_CYCLE", 1)
+    circle = [("b", "a", 1.0), ("c", "b", 1.0), ("a", "c", 1 - 1e-6)]
+    edges = literal_table(spark, circle, "src STRING, dst STRING, weight DOUBLE")
+    seeds = literal_table(spark, zip("abc", [0.0, 0.0, 1e-6]), "node STRING, carts DOUBLE")
+    solved = graph.solve_linear(edges, seeds, "3e6 * max(abs(carts_residual))", 1e-5)
+    assert tuples(solved, "carts") == [(pytest.approx(1, abs=1e-5),)] * 3
 
 
-@pytest.mark.parametrize("block_rows", [5, BLOCK_ROWS])
-def test_identities_follow_chains_and_hubs(spark, block_rows):
+def test_identities_follow_chains_and_hubs(spark):
     chain = [(f"u{n}", f"link{n + step}") for n in range(60) for step in (0, 1)]
     hub = [(f"v{n}", "shared") for n in range(30)]
     odd = [
@@ -139,7 +141,7 @@ def test_identities_follow_chains_and_hubs(spark, block_rows):
     events = frame(
         spark, [{"user_pseudo_id": user, "user_id": account} for user, account in logins]
     )
-    assert tuples(stitch_identities(events, block_rows)) == sorted(expected)
+    assert tuples(stitch_identities(events)) == sorted(expected)
 
 
 def test_a_customer_with_two_browsers_counts_once(spark, tmp_path):

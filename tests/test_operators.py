@@ -13,7 +13,13 @@ from shoptrail.functions.dates import HOUR, MINUTE
 from shoptrail.functions.sql import named
 from shoptrail.operators.distinct import distinct_counts
 from shoptrail.operators.itemsets import frequent_pairs_and_triples
-from shoptrail.operators.joins import STORED_POSITION, dimension_join, join_equal_nulls, salted_join
+from shoptrail.operators.joins import (
+    STORED_POSITION,
+    Salting,
+    dimension_join,
+    join_equal_nulls,
+    salted_join,
+)
 from shoptrail.operators.ordering import number_rows, order_report, top_k
 from shoptrail.operators.timeline import along_timeline, count_ahead, number_runs
 from shoptrail.session import preferred_config
@@ -84,6 +90,15 @@ def test_salted_join_spreads_even_exact_copies(spark, rows):
         assert largest_task_share(salted) < 0.2
 
 
+def test_only_hot_keys_enlarge_a_lookup(spark, rows):
+    many = spark.newSession()
+    many.conf.set("spark.sql.shuffle.partitions", "16000")
+    unique = many.range(200_000)
+    assert Salting(unique, ["id"]).copy(unique).count() == 200_000
+    copies = Salting(rows, ["key"]).copy(rows.select("key").distinct()).groupBy("key").count()
+    assert [count > 1 for _, count in copies.collect()].count(True) == 1
+
+
 def test_a_dimension_too_large_to_broadcast_is_salted(spark, rows):
     dimension = materialize(rows.where("key != 'k1'").groupBy("key").count())
     with preferred_config(spark, SHUFFLE_EVERYTHING):
@@ -144,13 +159,12 @@ def test_ordering_puts_nulls_last(spark):
     assert top_k(report, "users", 2, ["date"]).collect() == [(DAY_1, 5, 1), (None, 5, 2)]
 
 
-@pytest.mark.parametrize("block_rows", [150, 100_000])
-def test_frequent_sets_equal_a_full_listing(spark, block_rows):
+def test_frequent_sets_equal_a_full_listing(spark):
     random = Random(2)
     baskets = [{int(random.paretovariate(0.7)) % 40 for _ in range(6)} for _ in range(200)]
-    baskets += [set(range(60)), {1}]
+    baskets += [set(range(60)), {1}, *(set(range(9 * n, 9 * n + 110)) for n in range(9))]
     listed = Counter(s for b in baskets for size in (2, 3) for s in combinations(sorted(b), size))
     pairs = [(str(n), item) for n, basket in enumerate(baskets) for item in basket]
     table = literal_table(spark, pairs, "basket STRING, item BIGINT")
-    found = frequent_pairs_and_triples(table, support=7, block_rows=block_rows).collect()
+    found = frequent_pairs_and_triples(table, support=7).collect()
     assert {tuple(s): n for s, n in found} == {s: n for s, n in listed.items() if n >= 7}
