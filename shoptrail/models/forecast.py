@@ -1,8 +1,8 @@
 """The expected daily sessions of each market.
 
 Single markets are too noisy to show a trend, so the shop's total is modelled, as a weekday pattern
-times a straight line, and shared out by each market's recent sessions. All windows below run over
-one row per day or per market.
+times a straight line, and shared out by each market's sessions. Every past day counts, by a weight
+that falls with its age. All windows below run over one row per day or per market.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from shoptrail.operators.events import NOT_SET
 from shoptrail.settings import DateRange
 from shoptrail.sources.scratch import materialize
 
-HISTORY_DAYS = 56
+# A day counts half as much as one that is so many days younger.
+HALF_LIFE_DAYS = 21
 # A day further than this factor from its weekday's median is a sale or an outage, not the trend.
 OUTLIER_FACTOR = 1.6
 # The share of the past slope that is carried forward.
@@ -34,9 +35,8 @@ def forecast_daily_sessions(facts: DataFrame, horizon: DateRange) -> DataFrame:
     past = daily.where(f"date < DATE'{horizon.first}'")
     latest = past.selectExpr("max(date)").first()[0] or horizon.first
     age = f"datediff(date, DATE'{latest}')"
-    is_recent = f"{age} > -{HISTORY_DAYS}"
-    shop_days = past.where(is_recent).groupBy("date").agg(*named(sessions="sum(sessions)"))
-    model = _fit(shop_days.withColumns(columns(age=age)))
+    past = past.withColumns(columns(age=age, weight=f"pow(2, {age} / {HALF_LIFE_DAYS})"))
+    model = _fit(past.groupBy("date", "age", "weight").agg(*named(sessions="sum(sessions)")))
 
     usual = ", ".join(f"{sessions}D" for sessions in model.by_weekday)
     level = f"greatest(0, {model.level}D + {TREND_DAMPING * model.slope}D * {age})"
@@ -47,7 +47,7 @@ def forecast_daily_sessions(facts: DataFrame, horizon: DateRange) -> DataFrame:
     )
     return (
         past.groupBy("market_id")
-        .agg(*named(share=f"sum(IF({is_recent}, sessions, 0)) / {model.total}"))
+        .agg(*named(share=f"sum(weight * sessions) / {model.total or 1}D"))
         .withColumns(columns(date=days))
         .join(daily, ["market_id", "date"], "left")
         .select("market_id", "date", *figures)
@@ -55,18 +55,25 @@ def forecast_daily_sessions(facts: DataFrame, horizon: DateRange) -> DataFrame:
 
 
 def _fit(shop_days: DataFrame) -> Row:
-    """The median sessions of each weekday, and the line that the days follow relative to them."""
-    usual = "percentile(sessions, 0.5) OVER (PARTITION BY weekday(date))"
+    """The weighted median of each weekday, and the line that the days follow relative to them."""
+    usual = "percentile(sessions, 0.5, ceil(1e9 * weight)) OVER (PARTITION BY weekday(date))"
     by_weekday = ", ".join(
         f"coalesce(max(usual) FILTER (WHERE weekday(date) = {day}), avg(usual), 0)"
         for day in range(7)
     )
     ordinary = f"FILTER (WHERE ratio BETWEEN 1 / {OUTLIER_FACTOR} AND {OUTLIER_FACTOR})"
+
+    def mean(value: str) -> str:
+        return f"try_divide(sum(weight * {value}) {ordinary}, sum(weight) {ordinary})"
+
+    spread = f"{mean('age * age')} - pow({mean('age')}, 2)"
+    covariance = f"{mean('age * ratio')} - {mean('age')} * {mean('ratio')}"
+    slope = f"IF({spread} > 1e-6, ({covariance}) / ({spread}), 0)"
     parameters = named(
         by_weekday=f"array({by_weekday})",
-        level=f"coalesce(regr_intercept(ratio, age) {ordinary}, 1)",
-        slope=f"coalesce(regr_slope(ratio, age) {ordinary}, 0)",
-        total="greatest(sum(sessions), 1)",
+        level=f"coalesce({mean('ratio')} - {slope} * {mean('age')}, 1)",
+        slope=slope,
+        total="sum(weight * sessions)",
     )
     return (
         shop_days.withColumns(columns(usual=usual))

@@ -134,6 +134,13 @@ def test_forecast_looks_past_a_sale_a_gap_and_the_future(spark, tmp_path):
     ]
 
 
+def test_forecast_remembers_a_market_last_seen_long_ago(spark, tmp_path):
+    events = [event(session=day, at=day * DAY) for day in range(17)]
+    events.append(event(user="b", at=-90 * DAY, market_id="old"))
+    rows = tuples(jobs.forecast_daily_sessions(spark, write_shop(tmp_path, events)))
+    assert [0 < row[3] < 0.01 for row in rows if row[0] == "old"] == [True] * 14
+
+
 def test_uplift_finds_the_true_effect_behind_a_confounder(spark, tmp_path):
     # Email sessions add far more often and prefer Acme, which itself adds ten points.
     groups = [
