@@ -13,6 +13,7 @@ from shoptrail.plans.refresh import RunFailed
 from shoptrail.session import build_session
 from shoptrail.settings import DateRange, Settings
 from shoptrail.sources.shop import Shop
+from shoptrail.sources.tables import published_tables
 
 log = logging.getLogger("shoptrail")
 
@@ -23,6 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, data_dir, save_as, show = (
         options.pop(name) for name in ("job", "input", "save_as", "show")
     )
+    list_unused = options.pop("list_unused", False)
     if "period" in options:
         options["period"] = DateRange(*options["period"])
     if "params" in options:
@@ -40,6 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if save_as:
         result = Shop(spark, data_dir, settings).publish(save_as, result)
     result.show(show, truncate=60)
+    if list_unused:
+        for table in published_tables(spark, settings.output_dir).values():
+            for folder in table.unused_folders(settings.keep_replaced):
+                print(folder)
     return 0
 
 
@@ -56,6 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--input", required=True, metavar="DIR", help="the folder of the input tables")
     add("--output", required=True, dest="output_dir", metavar="DIR", help="where to publish tables")
     add("--host", required=True, help="the shop's host name")
+    add("--events-table", metavar="TABLE", help="the events; events_* for one table per shard")
+    add("--facts-table", metavar="TABLE", help="maintained facts for the reports to read")
     add("--run-date", **day, help="reports end the day before (default: today in UTC)")
     add("--first-shard", **day, help="first day of the session facts and their reports")
     add("--tall-first-shard", **day, help="first day of the tall funnel report")
@@ -66,10 +74,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--resume", action="store_true", help="keep tables that an earlier attempt finished")
     add("--top-hosts", type=int, metavar="N", help="pairs of day and host to list")
     add("--revised-rules", metavar="TABLE", help="the channel rules of a backfill")
+    add("--max-rules", type=int, metavar="N", help="the most channel or brand rules to accept")
+    add("--erasure-requests", metavar="TABLE", help="the accounts to erase")
+    add("--keep-replaced", type=int, metavar="N", help="replaced versions to keep for readers")
+    add("--list-unused", action="store_true", help="afterwards print the folders no table needs")
     add("--params", type=_key_and_slot, nargs="+", metavar="KEY=SLOT", help="parameters to extract")
     add("--strict-params", action="store_true", help="fail if an extracted key is repeated")
     add("--batch-bytes", type=int, metavar="N", help="input per micro-batch of a stream")
     add("--poll-seconds", type=int, metavar="N", help="keep a stream running at this interval")
+    add("--stream-buckets", type=int, metavar="N", help="buckets of users per day in live tables")
     add("--save-as", default=None, metavar="TABLE", help="also publish the result under this name")
     add("--show", type=int, default=20, metavar="N", help="result rows to print (default: 20)")
     return parser

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta, timezone
 
 ONE_DAY = timedelta(days=1)
+REBUILT_FACTS = "session_facts"
 
 # Event parameters that the typed event table promotes to columns, with the slot each is read from.
 PROMOTED_PARAMS = {
@@ -41,6 +42,13 @@ class Settings:
         run_date: The day of the run. Reports end with the shard of the day before.
         output_dir: Where tables are published. Without it they go to a new scratch folder that
             lasts as long as the Spark application.
+        events_table: The events: a table in the input folder or at a full path. A name that ends
+            in ``*``, such as ``events_*``, stands for one table per shard.
+        facts_table: The session facts that reports read. Name ``session_facts_incremental`` or
+            ``stream_session_facts`` to use those as they stand instead of rebuilding any.
+        keep_replaced: How many replaced versions of a table a run keeps for its readers.
+        max_rules: The most rules that a channel or brand table may hold. They are compiled into
+            one expression, so planning time grows with them.
         resume: Whether a refresh keeps the tables that an earlier attempt at the same run finished.
         first_shard: First day of the session facts and of the reports that read them.
         tall_first_shard: First day of the tall funnel report.
@@ -50,6 +58,7 @@ class Settings:
             from what came before it. By default the last full month before ``run_date``.
         top_hosts: How many pairs of day and host the host audit lists.
         revised_rules: The input table whose channel rules a backfill applies.
+        erasure_requests: The input table with the ``user_id`` of each account to erase.
         load_ends: The last day of each load of the incremental facts. By default the history
             before the period, the period in two halves, and the days since.
         params: The event parameters to promote to columns, as key and slot.
@@ -57,11 +66,17 @@ class Settings:
         batch_bytes: How much input a streaming job takes per micro-batch.
         poll_seconds: How often a streaming job looks for new files. Without it the job works
             off what has arrived and returns.
+        stream_buckets: Into how many hash buckets a stream splits the users of a day, and the
+            pages of a session. It cannot change once the stream has run.
     """
 
     host: str
     run_date: date = field(default_factory=lambda: datetime.now(timezone.utc).date())
     output_dir: str | None = None
+    events_table: str = "web_events"
+    facts_table: str = REBUILT_FACTS
+    keep_replaced: int = 1
+    max_rules: int = 2_000
     resume: bool = False
     first_shard: date = date(2025, 6, 1)
     tall_first_shard: date = date(2025, 12, 1)
@@ -70,11 +85,13 @@ class Settings:
     period: DateRange | None = None
     top_hosts: int = 20
     revised_rules: str = "channel_mapping_draft"
+    erasure_requests: str = "erasure_requests"
     load_ends: tuple[date, ...] = ()
     params: Mapping[str, str] = field(default_factory=PROMOTED_PARAMS.copy)
     strict_params: bool = False
     batch_bytes: int = 64 * 2**30
     poll_seconds: int | None = None
+    stream_buckets: int = 32
 
     def shards_from(self, first: date) -> DateRange:
         """From ``first`` to yesterday; today's shard is still being filled."""
@@ -97,5 +114,5 @@ class Settings:
         return sorted({end for end in ends if shards.first <= end < shards.last} | {shards.last})
 
 
-# The shop of the documentation, and the default of every job.
-EXAMPLE_SHOP = Settings(host="shop.example.com", run_date=date(2026, 4, 2))
+# The small shop of the documentation, and the default of every job.
+EXAMPLE_SHOP = Settings(host="shop.example.com", run_date=date(2026, 4, 2), stream_buckets=2)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +13,15 @@ class Location:
     """A file or folder, handled through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark, self.path = spark, path
+
+    @cached_property
+    def _path(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -26,6 +35,14 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def digest(self) -> str:
+        """A digest of the names, sizes and times of all files here, which any edit changes."""
+        listing, files = self._files.listFiles(self._path, True), []
+        while listing.hasNext():
+            file = listing.next()
+            files.append((file.getPath().getName(), file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -42,15 +59,33 @@ class Location:
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.path)
+
+
+class OwnLocation(Location):
+    """A file or folder that this run has created. Nothing else can be removed."""
+
+    def move(self, name: str, path: str) -> None:
+        """Give an entry of this folder a new path."""
+        if not self._files.rename(self._path.suffix(f"/{name}"), Location(self._spark, path)._path):
+            raise OSError(f"could not move {self.path}/{name} to {path}")
+
+    def remove(self) -> None:
+        """Remove the file, or the folder's Parquet output and then the folder if that is all."""
+        if not self.is_file():
+            for name in self.names():
+                if name == "_SUCCESS" or (name.startswith("part-") and name.endswith(".parquet")):
+                    self._files.delete(self._path.suffix(f"/{name}"), False)
+            if self.names():
+                return
+        self._files.delete(self._path, True)
 
 
 class TemporaryFolder(Location):
     """A new folder with a random name. It is removed when the application ends, if not before."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/shoptrail-{uuid.uuid4().hex}"
-        super().__init__(spark, self.path)
+        super().__init__(spark, f"{parent}/shoptrail-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 

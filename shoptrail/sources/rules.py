@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from shoptrail.functions.sql import quote
 from shoptrail.functions.text import matches
 
-MAX_RULES = 2_000
 OTHER_CHANNEL = "Other"
 
 
@@ -43,9 +42,10 @@ class ChannelRules:
     rules: tuple[ChannelRule, ...]
 
     @classmethod
-    def load(cls, table: DataFrame) -> ChannelRules:
+    def load(cls, table: DataFrame, max_rules: int) -> ChannelRules:
         """Read the rules. An invalid pattern raises ``ValueError`` here, before any write."""
-        rules = tuple(ChannelRule(*row) for row in _rule_rows(table.select(*ChannelRule._fields)))
+        rows = _rule_rows(table.select(*ChannelRule._fields), max_rules)
+        rules = tuple(ChannelRule(*row) for row in rows)
         patterns = {rule.medium_pattern for rule in rules} | {rule.source_pattern for rule in rules}
         _check_patterns(table.sparkSession, patterns - {None})
         return cls(rules)
@@ -81,15 +81,15 @@ class Taxonomy:
     categories: DataFrame
 
     @classmethod
-    def load(cls, brand_rules: DataFrame, page_categories: DataFrame) -> Taxonomy:
-        ordered = sorted(_rule_rows(brand_rules), key=lambda rule: rule.rule_order)
+    def load(cls, brand_rules: DataFrame, page_categories: DataFrame, max_rules: int) -> Taxonomy:
+        ordered = sorted(_rule_rows(brand_rules, max_rules), key=lambda rule: rule.rule_order)
         return cls(tuple((rule.brand_token, rule.brand_label) for rule in ordered), page_categories)
 
 
-def _rule_rows(table: DataFrame) -> list[Row]:
-    rows = table.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"the rule table {table.columns} holds more than {MAX_RULES} rules")
+def _rule_rows(table: DataFrame, max_rules: int) -> list[Row]:
+    rows = table.take(max_rules + 1)
+    if len(rows) > max_rules:
+        raise ValueError(f"the rule table {table.columns} holds more than {max_rules=} rules")
     return rows
 
 

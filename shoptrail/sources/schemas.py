@@ -28,6 +28,7 @@ EVENT = f"""
 
 WEB_EVENTS = f"shard STRING, {EVENT}"
 EXPORT_LINES = "line_id BIGINT, shard STRING, delivered_at TIMESTAMP_NTZ, payload STRING"
+ERASURE_REQUESTS = "user_id STRING"
 CHANNEL_RULES = "medium_pattern STRING, source_pattern STRING, channel_group STRING"
 BRAND_RULES = "rule_order BIGINT, brand_token STRING, brand_label STRING"
 PAGE_CATEGORIES = "slug STRING, category_label STRING, master_category STRING"

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shoptrail.functions.sql import quote
 from shoptrail.operators.events import daily_shards, filter_events
 from shoptrail.settings import DateRange, Settings
 from shoptrail.sources import schemas
@@ -16,42 +19,82 @@ from shoptrail.sources.rules import ChannelRules, Taxonomy
 from shoptrail.sources.scratch import scratch_path
 from shoptrail.sources.tables import Note, Table, scan_table
 
-REPORT_INPUTS = {
-    "web_events": schemas.WEB_EVENTS,
-    "channel_mapping": schemas.CHANNEL_RULES,
-    "brand_rules": schemas.BRAND_RULES,
-    "page_categories": schemas.PAGE_CATEGORIES,
-}
+CHANNEL_TABLES = ("channel_mapping",)
+TAXONOMY_TABLES = ("brand_rules", "page_categories")
+
+_SHARD_NAME = "(?:intraday_)?[0-9]{8}"
 
 
 class Shop:
-    """The tables in ``data_dir``, read under ``settings``."""
+    """The tables in ``data_dir``, read under ``settings``.
+
+    A declared schema reads a renamed field as null, which would publish empty reports. So opening
+    an input whose stored schema has changed raises ``ValueError``.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.settings = settings
+        self._checked: set[str] = set()
 
     def input_path(self, name: str) -> str:
-        """An input is the file or folder ``<name>.parquet``, or else the folder ``<name>``."""
-        path = f"{self.data_dir}/{name}"
+        """An input is the file or folder ``<name>.parquet``, or else the folder ``<name>``.
+
+        A name with a slash is a full path instead of one within ``data_dir``.
+        """
+        path = name if "/" in name else f"{self.data_dir}/{name}"
         return f"{path}.parquet" if Location(self.spark, f"{path}.parquet").exists() else path
 
     def read(self, name: str, schema: str) -> DataFrame:
-        return scan_table(self.spark, self.input_path(name), schema)
-
-    def all_events(self) -> DataFrame:
-        return self.read("web_events", schemas.WEB_EVENTS)
+        path = self.input_path(name)
+        self.check_schema(path, schema)
+        return scan_table(self.spark, path, schema)
+
+    def check_schema(self, path: str, declared: str) -> None:
+        """Compare a table's stored fields with the ``declared`` ones, if it has any files yet."""
+        if path in self._checked:
+            return
+        try:
+            stored = scan_table(self.spark, path)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return
+        if "shard" in stored.columns:
+            # Folder names such as shard=20260301 carry no type, and Spark guesses a number.
+            stored = stored.withColumn("shard", stored["shard"].cast("string"))
+        name = path.rpartition("/")[2].removesuffix(".parquet")
+        if problems := list(schemas.mismatches(StructType.fromDDL(declared), stored.schema, name)):
+            raise ValueError(f"unexpected input schema: {'; '.join(problems)}")
+        self._checked.add(path)
+
+    def all_events(self, shards: DateRange | None = None) -> DataFrame:
+        """The events of every shard. Tables of single days outside ``shards`` may be left out."""
+        if not self.settings.events_table.endswith("*"):
+            return self.read(self.settings.events_table, schemas.WEB_EVENTS)
+        tables = self._tables_by_shard()
+        if shards:
+            wanted = {f"{day:%Y%m%d}" for day in shards.days()}
+            tables = {shard: path for shard, path in tables.items() if shard in wanted}
+        if tables:
+            self.check_schema(tables[max(tables, key=lambda shard: shard[-8:])], schemas.EVENT)
+        folder = self.settings.events_table.rpartition("/")[2].removesuffix("*")
+        pattern = quote(rf".*/\Q{folder}\E({_SHARD_NAME})")
+        events = self.spark.read.schema(schemas.EVENT).parquet(*tables.values())
+        return events.selectExpr(f"regexp_extract(_metadata.file_path, {pattern}) AS shard", "*")
 
     def has_shard_folders(self) -> bool:
         """Whether the events lie in a folder per shard, so that copying them needs no shuffle."""
-        path = self.input_path("web_events")
+        if self.settings.events_table.endswith("*"):
+            return True
+        path = self.input_path(self.settings.events_table)
         folders = Table(self.spark, path).folders() or Location(self.spark, path).names()
         return any(folder.rpartition("/")[2].startswith("shard=") for folder in folders)
 
     def daily_events(self, shards: DateRange | None = None) -> DataFrame:
         """Events of any host in final daily shards, all of them or those in ``shards``."""
-        return daily_shards(self.all_events(), shards)
+        return daily_shards(self.all_events(shards), shards)
 
     def shop_events(self, shards: DateRange | None = None) -> DataFrame:
         """The daily events of the shop's own host."""
@@ -65,63 +108,71 @@ class Shop:
         return self.read("export_lines", schemas.EXPORT_LINES)
 
     def channel_rules(self, name: str = "channel_mapping") -> ChannelRules:
-        return ChannelRules.load(self.read(name, schemas.CHANNEL_RULES))
+        return ChannelRules.load(self.read(name, schemas.CHANNEL_RULES), self.settings.max_rules)
 
     def page_categories(self) -> DataFrame:
         return self.read("page_categories", schemas.PAGE_CATEGORIES)
 
     def taxonomy(self) -> Taxonomy:
-        return Taxonomy.load(self.read("brand_rules", schemas.BRAND_RULES), self.page_categories())
+        brands = self.read("brand_rules", schemas.BRAND_RULES)
+        return Taxonomy.load(brands, self.page_categories(), self.settings.max_rules)
 
-    def check_report_inputs(self) -> None:
-        """Raise ``ValueError`` for a changed input schema or an invalid channel pattern.
+    def check_events(self) -> None:
+        self.all_events(self.settings.report_shards)
 
-        A declared schema reads a renamed field as null, which would publish empty reports.
-        """
-        problems = []
-        for name, declared in REPORT_INPUTS.items():
-            stored = scan_table(self.spark, self.input_path(name))
-            if "shard" in stored.columns:
-                # Folder names such as shard=20260301 carry no type, and Spark guesses a number.
-                stored = stored.withColumn("shard", stored["shard"].cast("string"))
-            problems += schemas.mismatches(StructType.fromDDL(declared), stored.schema, name)
-        if problems:
-            raise ValueError(f"unexpected input schema: {'; '.join(problems)}")
+    def check_report_inputs(self) -> None:
+        """Raise ``ValueError`` for a changed input schema or an invalid channel pattern."""
+        self.check_events()
         self.channel_rules()
+        self.taxonomy()
 
     @cached_property
     def output_dir(self) -> str:
         return self.settings.output_dir or scratch_path(self.spark, "tables")
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.output_dir}/{name}", partition_by)
+        return Table(self.spark, f"{self.output_dir.rstrip('/')}/{name}", partition_by)
 
     def publish(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, reads: Iterable[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        reads: Iterable[str] = (),
+        rules: Iterable[str] = (),
     ) -> DataFrame:
         """Replace the whole table ``name`` and return its rows as stored.
 
-        ``reads`` names the published tables that the rows derive from.
+        ``reads`` names the published tables that the rows derive from, ``rules`` the rule tables.
         """
         table = self.table(name, partition_by)
-        table.replace(rows, self._origin(reads))
+        table.replace(rows, self._origin(reads, rules))
         return table.read()
 
     def is_current(self, name: str) -> bool:
         """Whether a table was built for this input, host and run date, and after all it reads."""
         note = self.table(name).note()
-        return note == self._origin(note.get("reads", ()))
+        return note == self._origin(note.get("reads", ()), note.get("rules", ()))
 
     def published_or(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table ``name`` if it is current, else what ``build`` returns."""
         return self.table(name).read() if self.is_current(name) else build()
 
-    def _origin(self, reads: Iterable[str]) -> Note:
+    def _origin(self, reads: Iterable[str], rules: Iterable[str]) -> Note:
         return {
             "input": self.data_dir,
+            "events": self.settings.events_table,
+            "facts": self.settings.facts_table,
             "host": self.settings.host,
             "first_shard": str(self.settings.first_shard),
             "tall_first_shard": str(self.settings.tall_first_shard),
             "run_date": str(self.settings.run_date),
             "reads": {name: self.table(name).version() for name in reads},
+            "rules": {name: Location(self.spark, self.input_path(name)).digest() for name in rules},
         }
+
+    def _tables_by_shard(self) -> dict[str, str]:
+        folder, _, pattern = self.input_path(self.settings.events_table).rpartition("/")
+        name = re.compile(rf"{re.escape(pattern[:-1])}({_SHARD_NAME})(\.parquet)?")
+        found = filter(None, map(name.fullmatch, Location(self.spark, folder).names()))
+        return {table[1]: f"{folder}/{table[0]}" for table in found}

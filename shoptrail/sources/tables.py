@@ -7,15 +7,15 @@ that make up the table::
     session_facts/_data/write=<id>/date=2026-03-01/part-00000.parquet
     session_facts/_versions/000000000007.json
 
-Nothing is overwritten or deleted. What a failed write leaves behind is named by no version and is
-never read. A table has one writer at a time.
+Where rows are appended to a folder, the version also names the files of each append. What a failed
+write leaves behind is named by no version and is never read. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any
@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.operators.joins import join_equal_nulls
 from shoptrail.session import preferred_config
-from shoptrail.sources.files import Location
+from shoptrail.sources.files import Location, OwnLocation
 
 Partition = date | str | None
 Note = Mapping[str, Any]
@@ -37,6 +37,12 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # Small partitions are written side by side instead of one after the other by a single task.
 _WRITE_CONFIG = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
+# The session setting that holds the folder whose tables are registered as views.
+_VIEWED_FOLDER = "shoptrail.viewedFolder"
+
+# By table, the folders and version files that this run has created and may therefore remove.
+_made_in_this_run: dict[str, dict[str, OwnLocation]] = defaultdict(dict)
+
 
 class Table:
     """A published table, optionally partitioned by one date or non-null text column.
@@ -67,11 +73,11 @@ class Table:
 
     def partitions(self) -> list[str | None]:
         """The stored partition values, as text."""
-        values = sorted({_partition_of(folder) for folder in self._latest()["folders"]})
+        values = sorted({_partition_of(folder) for folder in self._latest()["folders"]} - {""})
         return [None if value == _NO_VALUE else value for value in values]
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that ``rows`` fall in: at most one value per day or shard."""
+        """The partitions that ``rows`` fall in. Their number is bounded by the calendar."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
@@ -83,28 +89,34 @@ class Table:
         if partitions is not None:
             wanted = _partition_names(partitions)
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
+        paths = [
+            f"{self.path}/_data/{folder}/{file}"
+            for folder in folders
+            for append in version.get("appends", {}).get(folder, [[""]])
+            for file in append
+        ]
         schema = StructType.fromJson(version["schema"])
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/_data")
         cores = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with preferred_config(self.spark, listing):
-            rows = reader.parquet(*(f"{self.path}/_data/{folder}" for folder in folders))
+            rows = reader.parquet(*paths)
         if any(folder.endswith(_NO_VALUE) for folder in folders):
             # Spark reads an empty text partition back as null. Date columns are left alone.
             rows = rows.fillna("", subset=version["partition_by"])
-        return rows.select(*(f"`{name}`" for name in schema.names))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def replace(self, rows: DataFrame, note: Note | None = None, gather: bool = True) -> None:
         """Make ``rows`` the whole table.
 
         Rows are shuffled by partition first, so that each gets few files. Turn ``gather`` off for
-        rows that are read from files laid out that way already.
+        rows that are arranged that way already.
         """
-        self._write(rows, self._latest(), [], note, gather)
+        self._commit(self._latest(), self._write(rows, gather), {}, rows.schema, note)
 
     def append(self, rows: DataFrame, note: Note | None = None) -> None:
-        latest = self._latest()
-        self._write(rows, latest, latest["folders"], note)
+        """Add ``rows``. All appends to a partition share one folder."""
+        self._append(rows, self._latest_alike(), note)
 
     def replace_partitions(
         self,
@@ -114,9 +126,10 @@ class Table:
         gather: bool = True,
     ) -> None:
         """Drop ``partitions``, also those left without rows, and add ``rows`` in the same step."""
-        latest, dropped = self._latest(), _partition_names(partitions)
+        latest, dropped = self._latest_alike(), _partition_names(partitions)
         kept = [folder for folder in latest["folders"] if _partition_of(folder) not in dropped]
-        self._write(rows, latest, kept, note, gather)
+        folders = kept + self._write(rows, gather)
+        self._commit(latest, folders, latest.get("appends", {}), rows.schema, note)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], note: Note | None = None) -> None:
         """Insert ``rows`` in place of those with the same key, rewriting only their partitions.
@@ -130,49 +143,102 @@ class Table:
         others = join_equal_nulls(self.read(touched), rows.select(*key), key, "left_anti")
         self.replace_partitions(others.unionByName(rows), touched, note)
 
-    def compact(self) -> None:
-        """Rewrite what appends have spread over several folders. Rows and note stay the same."""
-        latest = self._latest()
-        if not self.partition_by:
-            self.replace(self.read().hint("rebalance"), latest["note"])
-            return
-        folders = Counter(map(_partition_of, latest["folders"]))
-        scattered = [partition for partition, count in folders.items() if count > 1]
-        self.replace_partitions(self.read(scattered), scattered, latest["note"])
-
-    def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """Write folders that the latest versions do not name, for a retention job to remove."""
-        kept = [self._version(name) for name in self._version_files()[-keep_versions:]]
-        used = {folder.split("/")[0] for version in kept for folder in version["folders"]}
-        written = Location(self.spark, f"{self.path}/_data").names()
-        return [f"{self.path}/_data/{name}" for name in written if name not in used]
-
-    def _write(
-        self, rows: DataFrame, latest: dict, kept: list[str], note: Note | None, gather: bool = True
-    ) -> None:
-        if kept and latest["partition_by"] != self.partition_by:
-            raise ValueError(f"{self.path} is partitioned by {latest['partition_by']}")
+    def compact(self, max_pieces: int = 1) -> None:
+        """Rewrite what appends have cut into more than ``max_pieces``. Rows and note stay."""
+        latest, pieces = self._latest(), Counter()
+        for folder in latest["folders"]:
+            pieces[_partition_of(folder)] += len(latest.get("appends", {}).get(folder, [folder]))
+        scattered = {partition for partition, count in pieces.items() if count > max_pieces}
+        if scattered:
+            rows = self.read(scattered if self.partition_by else None)
+            kept = [name for name in latest["folders"] if _partition_of(name) not in scattered]
+            self._append(rows.hint("rebalance"), latest | {"folders": kept}, latest["note"])
+
+    def free_replaced(self, keep: int = 1) -> None:
+        """Remove what this run wrote and has since replaced, but for the last ``keep`` versions.
+
+        Nothing of an earlier run is ever removed; see ``unused_folders``.
+        """
+        made, needed = _made_in_this_run[self.path], self._needed(keep)
+        # In reverse order, version files go before their data and partitions before their parent.
+        for name in sorted(made.keys() - needed, reverse=True):
+            made[name].remove()
+            del made[name]
+
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """Folders that neither the current version nor the last ``keep`` replaced ones name."""
+        needed, unused = self._needed(keep), []
+        for write in Location(self.spark, f"{self.path}/_data").names():
+            folders = [f"_data/{write}"]
+            if folders[0] in needed:
+                inside = Location(self.spark, f"{self.path}/_data/{write}").names()
+                folders = [f"_data/{write}/{name}" for name in inside if "=" in name]
+            unused += [f"{self.path}/{folder}" for folder in folders if folder not in needed]
+        return unused
+
+    def rows_held(self) -> int:
+        """The rows in all data files of the table, current or not."""
+        files = self.spark.read.schema("unread INT").option("recursiveFileLookup", True)
+        return files.parquet(f"{self.path}/_data", pathGlobFilter="*.parquet").count()
+
+    def _needed(self, keep: int) -> set[str]:
+        names = self._version_files()[-1 - max(0, keep) :]
+        folders = {folder for name in names for folder in self._version(name)["folders"]}
+        folders |= {folder.split("/")[0] for folder in folders}
+        return {f"_versions/{name}" for name in names} | {f"_data/{name}" for name in folders}
+
+    def _append(self, rows: DataFrame, latest: dict, note: Note | None) -> None:
+        folders, appends = latest["folders"], latest.get("appends", {})
+        live = {_partition_of(folder): folder for folder in folders if folder in appends}
+        for written in self._write(rows, gather=True):
+            folder = live.get(_partition_of(written), written)
+            source = _made_in_this_run[self.path][f"_data/{written}"]
+            files = [name for name in source.names() if name.endswith(".parquet")]
+            if folder == written:
+                folders.append(folder)
+            else:
+                for file in files:
+                    source.move(file, f"{self.path}/_data/{folder}/{file}")
+            appends.setdefault(folder, []).append(files)
+        self._commit(latest, folders, appends, rows.schema, note)
+
+    def _write(self, rows: DataFrame, gather: bool) -> list[str]:
+        """Store ``rows`` in new folders, which no version names yet."""
         write = f"write=w{uuid.uuid4().hex}"
-        target = f"{self.path}/_data/{write}"
+        target, folders = f"{self.path}/_data/{write}", [write]
         if self.partition_by:
             # A rebalance gathers each partition's rows, and splits large ones among many tasks.
             arranged = rows.hint("rebalance", self.partition_by) if gather else rows
             with preferred_config(rows.sparkSession, _WRITE_CONFIG):
                 arranged.write.partitionBy(self.partition_by).parquet(target)
             written = Location(self.spark, target).names()
-            added = [f"{write}/{name}" for name in written if "=" in name]
+            folders = [f"{write}/{name}" for name in written if "=" in name]
         else:
             rows.write.parquet(target)
-            added = [write]
+        self._remember(f"_data/{folder}" for folder in {write, *folders})
+        return folders
+
+    def _commit(
+        self, latest: dict, folders: list[str], appends: dict, schema: StructType, note: Note | None
+    ) -> None:
         version = {
             "number": latest["number"] + 1,
             "note": dict(note or {}),
             "partition_by": self.partition_by,
-            "folders": kept + added,
-            "schema": rows.schema.jsonValue(),
+            "folders": folders,
+            "appends": {folder: appends[folder] for folder in folders if folder in appends},
+            "schema": schema.jsonValue(),
         }
-        version_file = Location(self.spark, f"{self.path}/_versions/{version['number']:012d}.json")
-        version_file.create_text(json.dumps(version))
+        name = f"_versions/{version['number']:012d}.json"
+        Location(self.spark, f"{self.path}/{name}").create_text(json.dumps(version))
+        self._remember([name])
+        parent, _, view = self.path.rpartition("/")
+        if self.spark.conf.get(_VIEWED_FOLDER, None) == parent:
+            self.read().createOrReplaceTempView(f"`{view}`")
+
+    def _remember(self, created: Iterable[str]) -> None:
+        for name in created:
+            _made_in_this_run[self.path][name] = OwnLocation(self.spark, f"{self.path}/{name}")
 
     def _version_files(self) -> list[str]:
         names = Location(self.spark, f"{self.path}/_versions").names()
@@ -185,6 +251,30 @@ class Table:
         files = self._version_files()
         return self._version(files[-1]) if files else {"number": 0, "note": {}, "folders": []}
 
+    def _latest_alike(self) -> dict:
+        """The latest version, for a write that keeps some of it."""
+        latest = self._latest()
+        if latest["folders"] and latest["partition_by"] != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {latest['partition_by']}")
+        return latest
+
+
+def published_tables(spark: SparkSession, folder: str) -> dict[str, Table]:
+    """The tables in an output folder, by name."""
+    tables = {name: Table(spark, f"{folder}/{name}") for name in Location(spark, folder).names()}
+    return {name: table for name, table in tables.items() if table.exists()}
+
+
+def register_views(spark: SparkSession, folder: str) -> None:
+    """Let the session's SQL name the tables in an output folder. No server or metastore is needed.
+
+    A view follows whatever this session publishes. Register again to see another's writes.
+    """
+    folder = folder.rstrip("/")
+    for name, table in published_tables(spark, folder).items():
+        table.read().createOrReplaceTempView(f"`{name}`")
+    spark.conf.set(_VIEWED_FOLDER, folder)
+
 
 def scan_table(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
     """Read a published table or plain Parquet; with ``schema``, only the columns it declares."""
@@ -195,7 +285,7 @@ def scan_table(spark: SparkSession, location: str, schema: str | None = None) ->
 
 
 def _partition_of(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+    return unquote(folder.partition("/")[2].partition("=")[2])
 
 
 def _partition_names(partitions: Iterable[Partition]) -> set[str]:

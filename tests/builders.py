@@ -46,6 +46,7 @@ SCHEMAS = {
         "delivered_at": pa.timestamp("us"),
         "payload": _TEXT,
     },
+    "erasure_requests": {"user_id": _TEXT},
     "channel_mapping": _RULES,
     "channel_mapping_draft": _RULES,
     "brand_rules": {"rule_order": _INT, "brand_token": _TEXT, "brand_label": _TEXT},
@@ -135,7 +136,7 @@ def deliver(folder: str | Path, name: str, rows: Iterable[dict | tuple]) -> None
 
 def write_shop(folder: Path, events: Sequence[dict] = (), **tables: Sequence) -> str:
     """Write all input tables; those not given are empty or hold the standard rules."""
-    contents = {"web_events": events, "export_lines": [], **RULE_TABLES, **tables}
+    contents = {**dict.fromkeys(SCHEMAS, ()), "web_events": events, **RULE_TABLES, **tables}
     for name, rows in contents.items():
         deliver(folder, name, rows)
     return str(folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from pyspark.errors import PySparkException
 from shoptrail.sources.files import Location
 from shoptrail.sources.literals import literal_table
 from shoptrail.sources.scratch import materialize, scratch_scope, shared_folder
-from shoptrail.sources.tables import Table, scan_table
+from shoptrail.sources.tables import Table, register_views, scan_table
 from tests.builders import DAY_1, DAY_2
 from tests.compare import tuples
 
@@ -78,6 +79,48 @@ def test_compacting_joins_appended_folders(spark, table):
     assert (tuples(table.read()), table.note(), len(table.folders())) == (before, {"run": 2}, 3)
 
 
+def test_appends_share_a_folder_and_an_unfinished_one_is_never_read(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), partition_by="date")
+    table.append(dated(spark, (DAY_1, "a", 1)))
+    reader = table.read()
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "create_text", lambda *_: None)
+        table.append(dated(spark, (DAY_1, "leftover", 2)))
+    table.append(dated(spark, (DAY_1, "a", 3), (DAY_2, "a", 4)))
+    assert tuples(table.read(), "n") == [(1,), (3,), (4,)]
+    assert (tuples(reader, "n"), len(table.folders())) == ([(1,)], 2)
+
+
+def test_freeing_spares_current_rows_kept_versions_and_files_of_others(spark, table):
+    foreign = Path(table.folders()[0], "notes.txt")
+    foreign.write_text("left here by someone else")
+    for n in (4, 5):
+        reader = table.read()
+        table.replace_partitions(dated(spark, (DAY_1, "b", n)), [DAY_1])
+    table.free_replaced(keep=1)
+    assert (table.rows_held(), tuples(reader, "n")) == (4, [(0,), (3,), (4,)])
+    for _ in range(2):
+        table.free_replaced(keep=0)
+        assert (table.rows_held(), tuples(table.read(), "n")) == (3, [(0,), (3,), (5,)])
+    assert foreign.exists()
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, table, tmp_path):
+    inherited = Table(spark, str(shutil.copytree(table.path, tmp_path / "inherited")), "date")
+    inherited.replace(dated(spark))
+    inherited.free_replaced(keep=0)
+    (unused,) = inherited.unused_folders(keep=0)
+    assert spark.read.parquet(unused).count() == inherited.rows_held() == len(FIRST_ROWS)
+
+
+def test_a_new_session_finds_tables_by_name_and_follows_its_own_writes(spark, table, tmp_path):
+    session = spark.newSession()
+    register_views(session, str(tmp_path))
+    assert tuples(session.sql("SELECT * FROM table")) == FIRST_ROWS
+    Table(session, table.path, "date").replace(dated(session))
+    assert session.sql("SELECT date, key, n FROM table").collect() == []
+
+
 def test_text_partitions_come_back_unchanged(spark, tmp_path):
     shards = ["", "007", "20260301", "a=b/c", "é *[x]{y}%"]
     table = Table(spark, str(tmp_path), partition_by="shard")
