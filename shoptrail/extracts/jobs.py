@@ -26,10 +26,10 @@ def extract_event_params(
     rows = events.with_traffic_source(
         events.with_session_key(Shop(spark, data_dir, settings).all_events())
     )
-    rows = events.extract_params(rows, settings.params, settings.strict_params)
-    context = [events.FIELDS["hostname"], *events.TRAFFIC]
-    promoted = [f"`{key}`" for key in settings.params]
-    return rows.select("shard", "date", *_EVENT_IDENTITY, *context, *promoted, "has_repeated_key")
+    rows = rows.selectExpr("*", events.FIELDS["hostname"])
+    extracted = events.extract_params(rows, settings.params, settings.strict_params)
+    added = [f"`{name}`" for name in extracted.columns[len(rows.columns) :]]
+    return extracted.select("shard", "date", *_EVENT_IDENTITY, "hostname", *events.TRAFFIC, *added)
 
 
 def flatten_items(

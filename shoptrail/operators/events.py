@@ -107,10 +107,17 @@ def timed_user_events(events: DataFrame, names: Iterable[str] | None = None) ->
 def extract_params(events: DataFrame, slots: Mapping[str, str], strict: bool = False) -> DataFrame:
     """Add a column per parameter key, and ``has_repeated_key``.
 
-    Of a repeated key the first entry counts; with ``strict`` it fails the job instead.
+    A key whose name is taken, such as ``source`` beside the traffic source, gets the prefix
+    ``param_``. Of a repeated key the first entry counts; with ``strict`` it fails the job instead.
     """
     lookup = strict_param if strict else param
-    promoted = {key: lookup("event_params", key, slot) for key, slot in slots.items()}
+    promoted, taken = {}, {"has_repeated_key", *map(str.lower, events.columns)}
+    for key, slot in slots.items():
+        name = key
+        while name.lower() in taken:
+            name = f"param_{name}"
+        taken.add(name.lower())
+        promoted[name] = lookup("event_params", key, slot)
     repeated = " OR ".join(is_repeated("event_params", key) for key in slots) or "false"
     return events.withColumns(columns(**promoted, has_repeated_key=repeated))
 
