@@ -7,10 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.ingest import merging, shards
-from shoptrail.ingest.parsing import loaded_events, parse_lines, quarantined_lines
+from shoptrail.ingest.loading import append_new_lines, receive_lines
+from shoptrail.ingest.parsing import loaded_events
 from shoptrail.operators.events import select_fields
 from shoptrail.settings import EXAMPLE_SHOP, Settings
-from shoptrail.sources.scratch import materialize
 from shoptrail.sources.shop import Shop
 
 
@@ -32,11 +32,13 @@ def scan_event_shards(
 def ingest_export_lines(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
 ) -> DataFrame:
-    """Load raw JSON lines as nested events, quarantine the bad ones, and report on each line."""
+    """Load raw JSON lines as nested events, quarantine the bad ones, and report on each line.
+
+    Earlier deliveries stay. Events keep their ``line_id``, so no line is added twice.
+    """
     shop = Shop(spark, data_dir, settings)
-    parsed = materialize(parse_lines(shop.export_lines()))
-    shop.table("delivered_events", partition_by="shard").replace(loaded_events(parsed))
-    shop.table("quarantined_lines").replace(quarantined_lines(parsed))
+    parsed = receive_lines(shop)
+    append_new_lines(shop.table("delivered_events", "shard"), loaded_events(parsed, "line_id"))
     line = ["line_id", "shard", "status"]
     event = [
         "event_timestamp",
@@ -55,12 +57,10 @@ def merge_late_events(
 ) -> DataFrame:
     """Upsert late and corrected events into the stored shards; the latest delivery wins."""
     shop = Shop(spark, data_dir, settings)
+    events, parsed = merging.as_merge_target(shop.all_events()), receive_lines(shop)
     target = shop.table("merged_events", partition_by="shard")
     if not target.exists():
-        events = merging.as_merge_target(shop.all_events())
         target.replace(events, gather=not shop.has_shard_folders())
-    parsed = materialize(parse_lines(shop.export_lines()))
-    shop.table("quarantined_lines").replace(quarantined_lines(parsed))
     merging.merge_changes(target, merging.latest_changes(parsed))
     return select_fields(
         target.read(), *merging.MERGE_KEY, "market_id", "value", "merge_action", "line_id"
@@ -86,6 +86,6 @@ def deduplicate_events(
     """Publish the events without repeated rows, and count what each shard lost."""
     shop = Shop(spark, data_dir, settings)
     events = shop.all_events()
-    kept, repeats = shards.deduplicate(events)
-    shop.table("deduplicated_events", partition_by="shard").replace(kept)
+    kept, repeats = shards.deduplicate(events, shop.has_shard_folders())
+    shop.table("deduplicated_events", partition_by="shard").replace(kept, gather=False)
     return shards.deduplication_summary(events, repeats)

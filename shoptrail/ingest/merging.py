@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoptrail.functions.sql import columns, named
 from shoptrail.ingest.parsing import loaded_events
-from shoptrail.operators.joins import (
-    MAX_BROADCAST_ROWS,
-    STORED_POSITION,
-    join_equal_nulls,
-    salted_join,
-)
+from shoptrail.operators.deletion import PLACE, with_places, without_places
+from shoptrail.operators.joins import dimension_join
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table
 
 MERGE_KEY = ("shard", "user_pseudo_id", "event_timestamp", "event_name")
 
+# Structs are equal even where they hold nulls.
+_KEY = f"struct({', '.join(MERGE_KEY)})"
 _DELIVERY = "struct(delivered_at, line_id)"
 
 
@@ -43,30 +40,21 @@ def merge_changes(target: Table, changes: DataFrame) -> None:
     """Let each change replace all stored events with its key, unless those were delivered later.
 
     Only shards that change are rewritten, all in one step. Merging lines again, or merging
-    deliveries out of order, therefore leads to the same events.
+    deliveries out of order, therefore leads to the same events. Only the keys of the stored
+    events take part in the joins, and only those that match a change are aggregated.
     """
-    changes = materialize(changes)
-    stored_keys = (
-        target.read(target.partitions_of(changes))
-        .groupBy(*MERGE_KEY)
-        .agg(*named(stored_at="max(delivered_at)", stored_line="max(line_id)", is_stored="true"))
-    )
+    names = changes.columns
+    changes = materialize(changes.withColumns(columns(key=_KEY)))
+    stored = with_places(target.read(target.partitions_of(changes)))
+    keys = stored.select(*PLACE, *named(key=_KEY, delivery=_DELIVERY))
+    matches = materialize(dimension_join(keys, changes.select("key"), ["key"], "left_semi"))
     due = materialize(
-        join_equal_nulls(changes, stored_keys, MERGE_KEY)
-        .where(f"stored_line IS NULL OR {_DELIVERY} > struct(stored_at, stored_line)")
-        .select(*changes.columns, *named(merge_action="IF(is_stored, 'replaced', 'inserted')"))
+        changes.join(matches.groupBy("key").agg(*named(stored="max(delivery)")), "key", "left")
+        .where(f"stored.line_id IS NULL OR {_DELIVERY} > stored")
+        .select("key", *names, *named(merge_action="IF(stored IS NULL, 'inserted', 'replaced')"))
     )
-    shards = dict(due.groupBy("shard").count().collect())
-    if not shards:
-        return
-    stored, keys = target.read(shards), due.select(*MERGE_KEY)
-    few = sum(shards.values()) <= MAX_BROADCAST_ROWS
-    if few:
-        # The stored events go from file to file without any shuffle.
-        kept = join_equal_nulls(stored, F.broadcast(keys), MERGE_KEY, "left_anti")
-        due = due.repartition("shard")
-    else:
-        kept = salted_join(
-            stored, keys, MERGE_KEY, "left_anti", nulls_equal=True, spread_by=STORED_POSITION
-        )
-    target.replace_partitions(kept.unionByName(due), shards, gather=not few)
+    if shards := target.partitions_of(due):
+        replaced = materialize(dimension_join(matches, due.select("key"), ["key"], "left_semi"))
+        kept = without_places(target.read(shards), replaced)
+        added = due.drop("key").hint("rebalance", "shard")
+        target.replace_partitions(kept.unionByName(added), shards, gather=False)

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shoptrail.functions.sql import columns, named, one_of
+from shoptrail.functions.sql import columns, named, one_of, quote
+from shoptrail.operators.deletion import PLACE, with_places, without_places
 from shoptrail.operators.events import FIELDS, select_fields
 from shoptrail.operators.joins import STORED_POSITION, salted_join
 from shoptrail.sources.scratch import materialize
 
 _SAME_EVENT = ("date", "user_pseudo_id", "event_timestamp", "event_name")
+_NEGATIVE_ZERO = r'\b":-0\.0(?=[,}])'
 
 
 def shard_profile(events: DataFrame) -> DataFrame:
@@ -44,20 +46,15 @@ class Resolution:
     unconfirmed: DataFrame
 
 
-def resolve_intraday(events: DataFrame) -> Resolution:
-    """Let each final daily shard supersede its provisional intraday shard.
+def current_events(events: DataFrame) -> DataFrame:
+    """The ``current`` rows of ``resolve_intraday``."""
+    return _split_shards(events)[0]
 
-    The choice is made on the shard names, two per day at most, and pushed into the scans.
-    """
-    named_day = f"coalesce({FIELDS['shard_day']}, {FIELDS['intraday_day']})"
-    listed = select_fields(events.select("shard").distinct(), "shard", date=named_day).dropna()
-    shards = {row.shard for row in listed.collect()}
-    finals = sorted(shard for shard in shards if f"intraday_{shard}" in shards)
-    is_superseded = one_of("shard", [f"intraday_{shard}" for shard in finals])
 
-    dated = events.withColumns(columns(date=named_day))
-    superseded = dated.where(is_superseded)
-    confirmed = dated.where(one_of("shard", finals)).select(*_SAME_EVENT).distinct()
+def resolve_intraday(events: DataFrame) -> Resolution:
+    """Let each final daily shard supersede its provisional intraday shard."""
+    current, superseded, superseding = _split_shards(events)
+    confirmed = superseding.select(*_SAME_EVENT).distinct()
     unconfirmed = salted_join(
         superseded,
         confirmed,
@@ -66,9 +63,22 @@ def resolve_intraday(events: DataFrame) -> Resolution:
         nulls_equal=True,
         spread_by=STORED_POSITION,
     )
-    return Resolution(
-        dated.where(f"date IS NOT NULL AND NOT {is_superseded}"), superseded, unconfirmed
-    )
+    return Resolution(current, superseded, unconfirmed)
+
+
+def _split_shards(events: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The current rows, the superseded ones, and those that supersede them.
+
+    The choice is made on the shard names, two per day at most, and pushed into the scans.
+    """
+    named_day = f"coalesce({FIELDS['shard_day']}, {FIELDS['intraday_day']})"
+    listed = select_fields(events.select("shard").distinct(), "shard", date=named_day).dropna()
+    shards = {row.shard for row in listed.collect()}
+    finals = sorted(shard for shard in shards if f"intraday_{shard}" in shards)
+    is_superseded = one_of("shard", [f"intraday_{shard}" for shard in finals])
+    dated = events.withColumns(columns(date=named_day))
+    current = dated.where(f"date IS NOT NULL AND NOT {is_superseded}")
+    return current, dated.where(is_superseded), dated.where(one_of("shard", finals))
 
 
 def resolution_summary(resolution: Resolution) -> DataFrame:
@@ -81,41 +91,36 @@ def resolution_summary(resolution: Resolution) -> DataFrame:
     return chosen.join(superseded, "date", "left").join(unconfirmed, "date", "left").fillna(0)
 
 
-def deduplicate(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+def deduplicate(events: DataFrame, by_shard: bool = False) -> tuple[DataFrame, DataFrame]:
     """Keep one row of each set that is equal but for ``shard``, in the least of its shards.
 
-    Returns the kept rows, and how many rows were ``dropped`` per ``shard`` and ``home``, the shard
-    of the copy that was kept. ``events`` must be read straight from files.
+    Returns the kept rows, arranged for writing by shard, and for each dropped row its ``shard`` and
+    ``home``, the shard of the copy that was kept. ``events`` must be read straight from files, and
+    ``by_shard`` tells whether each of those holds a single shard.
 
-    A hash of three flat columns finds the few rows that may have a copy. Only those are compared,
-    in full, and their copies are merged before each shuffle.
+    The events are read twice: for a SHA-256 digest per row, by which copies are found, and to pass
+    on those that stay.
     """
-    hashed = events.withColumns(
-        columns(hash="xxhash64(user_pseudo_id, event_timestamp, event_name)")
-    )
-    shared = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-
-    def rows(how: str) -> DataFrame:
-        return salted_join(hashed, shared, ["hash"], how, spread_by=STORED_POSITION)
-
-    content = [name for name in events.columns if name != "shard"]
-    sets = materialize(
-        rows("left_semi")
-        .groupBy("hash", *content, "shard")
-        .count()
-        .groupBy("hash", *content)
-        .agg(*named(home="min(shard)", shards="collect_list(struct(shard, count))"))
+    content = ", ".join(name for name in events.columns if name != "shard")
+    # JSON tells nulls from empty lists and structs. It also tells -0.0 from 0.0, which are equal.
+    text = f"regexp_replace(to_json(struct({content})), {quote(_NEGATIVE_ZERO)}, '\":0.0')"
+    digest = named(digest=f"unhex(sha2({text}, 256))")
+    rows = materialize(with_places(events).select(*PLACE, *digest))
+    place = f"struct({', '.join(PLACE)})"
+    sets = rows.groupBy("digest").agg(*named(kept=f"min({place})", copies="count(*)"))
+    repeats = materialize(
+        salted_join(rows, sets.where("copies > 1"), ["digest"], "inner")
+        .where(f"{place} != kept")
+        .select(*PLACE, *named(home="kept.shard"))
     )
-    kept = rows("left_anti").drop("hash").unionByName(sets.selectExpr("home AS shard", *content))
-    places = sets.selectExpr("home", "inline(shards)")
-    return kept, places.selectExpr("shard", "home", "count - int(shard = home) AS dropped")
+    return without_places(events, repeats, by_shard), repeats
 
 
 def deduplication_summary(events: DataFrame, repeats: DataFrame) -> DataFrame:
     """Per shard: rows kept, and rows dropped for a copy in the same shard or in another."""
     losses = {
-        "dropped_within": "sum(dropped) FILTER (WHERE shard = home)",
-        "dropped_across": "sum(dropped) FILTER (WHERE shard != home)",
+        "dropped_within": "count_if(shard = home)",
+        "dropped_across": "count_if(shard != home)",
     }
     return (
         events.groupBy("shard")

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
+
+import pytest
 
 from shoptrail import EXAMPLE_SHOP
 from shoptrail.ingest import jobs, merging, shards
 from shoptrail.ingest.parsing import parse_lines
+from shoptrail.operators import deletion
 from shoptrail.operators.events import filter_events
+from shoptrail.operators.joins import dimension_join
 from shoptrail.reports.jobs import session_facts
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.shop import Shop
-from tests.builders import deliver, event, export_line, frame, publishing_to, write_shop
+from tests.builders import bag, deliver, event, export_line, frame, publishing_to, write_shop
 from tests.compare import assert_same_rows, defined, tuples
 from tests.odd_shop import odd_events
 
@@ -70,10 +75,25 @@ def test_events_survive_the_trip_through_json_and_a_rerun(spark, tmp_path):
     complete = filter_events(
         frame(spark, events), having=["event_name", "event_timestamp", "event_day"]
     )
-    assert_same_rows(shop.table("delivered_events").read(), complete)
+    assert_same_rows(shop.table("delivered_events").read().drop("line_id"), complete)
     assert shop.table("quarantined_lines").read().count() == len(events) - complete.count() > 0
 
 
+@pytest.mark.parametrize("job", [jobs.ingest_export_lines, jobs.merge_late_events])
+def test_a_second_delivery_keeps_the_events_and_bad_lines_of_the_first(spark, tmp_path, job):
+    settings = publishing_to(tmp_path)
+    for line_id in (20, 10):
+        lines = [export_line(line_id, event(at=line_id)), export_line(line_id + 1, event(None))]
+        delivery = write_shop(tmp_path / str(line_id), export_lines=lines)
+        job(spark, delivery, settings)
+    job(spark, delivery, settings)
+
+    shop = Shop(spark, delivery, settings)
+    events = "delivered_events" if job is jobs.ingest_export_lines else "merged_events"
+    assert tuples(shop.table(events).read(), "line_id") == [(10,), (20,)]
+    assert tuples(shop.table("quarantined_lines").read(), "line_id") == [(11,), (21,)]
+
+
 def test_stored_shards_are_intact_and_serve_as_input(spark, odd_shop, tmp_path):
     settings = publishing_to(tmp_path)
     jobs.scan_event_shards(spark, odd_shop, settings)
@@ -88,7 +108,8 @@ def test_stored_shards_are_intact_and_serve_as_input(spark, odd_shop, tmp_path):
 
 
 def test_a_merge_too_large_to_broadcast_gives_the_same_table(spark, odd_shop, monkeypatch):
-    monkeypatch.setattr(merging, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(merging, "dimension_join", partial(dimension_join, max_broadcast_rows=0))
+    monkeypatch.setattr(deletion, "MAX_BROADCAST_ROWS", 0)
     assert_same_rows(
         jobs.merge_late_events(spark, odd_shop), defined("merge_late_events", odd_shop)
     )
@@ -119,9 +140,12 @@ def test_only_wholly_equal_rows_are_copies(spark):
         {"items": []},
         {"items": None},
         {"ecommerce": None},
+        {"event_params": bag(value=0.0, note='x":-0.0,')},
+        {"event_params": bag(value=0.0, note='x":0.0,')},
     ]
     distinct = [base | variant for variant in variants]
     copies = [row | {"shard": "intraday_20260302"} for row in distinct] + distinct
+    copies.append(base | {"shard": "20260303", "event_params": bag(value=-0.0, note='x":0.0,')})
     kept, _ = shards.deduplicate(materialize(frame(spark, distinct + copies)))
     assert_same_rows(kept, frame(spark, distinct))
     assert_same_rows(shards.deduplicate(materialize(kept))[0], kept)
