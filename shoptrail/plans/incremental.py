@@ -1,56 +1,71 @@
 """Keeping the stored session facts equal to a full rebuild while reading each shard only once.
 
-A new shard can change rows of earlier dates, because a session's item attributes are shared among
+A new shard can change rows of other dates, because a session's item attributes are shared among
 all its days on the same page. A narrow side table therefore remembers on which days each session
 was on each page, and with which items.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shoptrail.functions.sql import columns, named
+from shoptrail.functions.sql import columns, named, one_of
 from shoptrail.operators.events import ITEM_ATTRIBUTES
 from shoptrail.operators.joins import join_equal_nulls
 from shoptrail.reports.facts import FACT_KEY, PAGE_KEY, facts_from_page_days, page_days
-from shoptrail.settings import ONE_DAY, DateRange
 from shoptrail.sources.scratch import materialize
+from shoptrail.sources.shop import Shop
 from shoptrail.sources.tables import Note, Table
 
 
-def pending_shards(facts: Table, shards: DateRange) -> DateRange | None:
-    """The part of ``shards`` that no finished load has covered, if there is any."""
-    if not facts.exists():
-        return shards
-    first = date.fromisoformat(facts.note()["last_shard"]) + ONE_DAY
-    return DateRange(first, shards.last) if first <= shards.last else None
+def load_through(shop: Shop, facts: Table, session_pages: Table, ends: Sequence[date]) -> None:
+    """Make one load per end, of all daily shards up to it that have arrived and are not yet in.
+
+    So a shard that comes after its successors is taken in by the next run.
+    """
+    present = shop.daily_events(shop.settings.report_shards).select("shard").distinct().collect()
+    for end in ends:
+        note = facts.note()
+        due = {shard for (shard,) in present if shard <= f"{end:%Y%m%d}"}
+        new = sorted(due - set(note.get("shards", ())))
+        if new or str(end) > note.get("through", ""):
+            events = shop.report_events().where(one_of("shard", new))
+            apply_load(facts, session_pages, events, new, end)
 
 
-def apply_load(facts: Table, session_pages: Table, events: DataFrame, shards: DateRange) -> None:
-    """Bring ``facts`` up to date with the ``events`` of the next ``shards``.
+def apply_load(
+    facts: Table, session_pages: Table, events: DataFrame, shards: Sequence[str], end: date
+) -> None:
+    """Bring ``facts`` up to date with the ``events`` of further ``shards``, older or newer.
 
     The facts are written last, and their note is what marks the load as finished. Repeating a load
     that failed may remember a page twice, which changes no maximum.
     """
+    before = {"load": 0, "shards": [], "through": "", **facts.note()}
     pages = new = materialize(page_days(events))
-    if session_pages.exists():
-        earlier = session_pages.read().where(f"date < DATE'{shards.first}'")
-        touched = join_equal_nulls(earlier, new.select(*PAGE_KEY), PAGE_KEY, "left_semi")
+    if before["shards"]:
+        is_loaded = one_of("date_format(date, 'yyyyMMdd')", before["shards"])
+        known = session_pages.read().where(is_loaded)
+        touched = join_equal_nulls(known, new.select(*PAGE_KEY), PAGE_KEY, "left_semi")
         pages = new.unionByName(touched, allowMissingColumns=True)
     session_pages.append(new.select(*PAGE_KEY, "date", *ITEM_ATTRIBUTES))
 
-    load = facts.note().get("load", 0) + 1
-    note = {"load": load, "last_shard": str(shards.last)}
-    revise_facts(facts, facts_from_page_days(pages), note, last_changed_load=str(load))
+    note = {
+        "load": before["load"] + 1,
+        "shards": sorted([*before["shards"], *shards]),
+        "through": max(before["through"], str(end)),
+    }
+    revise_facts(facts, facts_from_page_days(pages), note, last_changed_load=str(note["load"]))
 
 
 def revise_facts(facts: Table, contributions: DataFrame, note: Note, **stamps: str) -> None:
     """Raise stored fact rows to their new contributions, and insert those that are not stored yet.
 
     ``contributions`` has one row per fact key, null where it has nothing to add. Only rows that
-    really change are given the ``stamps`` columns, and only their dates are rewritten.
+    really change are given the ``stamps`` columns, and only their partitions are rewritten.
     """
     if not facts.exists():
         facts.replace(contributions.withColumns(columns(**stamps)), note)
@@ -58,7 +73,9 @@ def revise_facts(facts: Table, contributions: DataFrame, note: Note, **stamps: s
     contributions = materialize(contributions)
     values = [name for name in contributions.columns if name not in FACT_KEY]
     row = f"struct({', '.join(values)})"
-    stored = facts.read(facts.partitions_of(contributions)).select(*FACT_KEY, *named(stored=row))
+    nearby = facts.read(facts.partitions_of(contributions)).select(*FACT_KEY, *named(stored=row))
+    # A small batch is broadcast here, so stored rows that it does not touch are never shuffled.
+    stored = join_equal_nulls(nearby, contributions.select(*FACT_KEY), FACT_KEY, "left_semi")
     revised = (
         join_equal_nulls(contributions, stored, FACT_KEY)
         .withColumns(columns(**{name: f"greatest({name}, stored.{name})" for name in values}))

@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.functions.sql import quote
-from shoptrail.operators.events import filter_events
-from shoptrail.plans.incremental import apply_load, pending_shards
+from shoptrail.functions.sql import columns, each, named, quote
+from shoptrail.ingest import erasure
+from shoptrail.ingest.cleaning import publish_clean_events
+from shoptrail.operators.events import FIELDS, filter_events
+from shoptrail.plans.incremental import load_through
 from shoptrail.plans.refresh import (
     DAILY_REFRESH,
     FACTS,
     FUNNEL_BUILD,
     WIDE_FUNNEL,
+    refresh,
     run_steps,
+    stored_rows,
     stored_summary,
 )
+from shoptrail.reports import scorecard
 from shoptrail.reports.channels import channel_ecommerce_basic
-from shoptrail.settings import EXAMPLE_SHOP, DateRange, Settings
-from shoptrail.sources.shop import Shop
+from shoptrail.settings import EXAMPLE_SHOP, ONE_DAY, Settings
+from shoptrail.sources import schemas
+from shoptrail.sources.literals import literal_table
+from shoptrail.sources.scratch import materialize, scratch_scope
+from shoptrail.sources.shop import CHANNEL_TABLES, Shop
+from shoptrail.sources.tables import register_views
+
+log = logging.getLogger(__name__)
 
 
 def refresh_reports(
@@ -28,11 +40,49 @@ def refresh_reports(
 ) -> DataFrame:
     """The daily run: rebuild the session facts once, then publish the five scheduled reports."""
     shop = Shop(spark, data_dir, settings)
-    shop.check_report_inputs()
-    run_steps(shop, DAILY_REFRESH, settings.resume)
+    refresh(shop)
     return stored_summary(shop, {step.table: step.lead_metric for step in DAILY_REFRESH})
 
 
+def clean_export_to_reports(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
+    """The whole way in one run: clean the export, take in late lines, and refresh all reports.
+
+    Returns per stored table and date its rows, the total of its lead metric, and any revenue.
+    """
+    shop = Shop(spark, data_dir, settings)
+    shop.check_report_inputs()
+    clean = publish_clean_events(shop)
+    cleaned = replace(settings, output_dir=shop.output_dir, events_table=clean.path, resume=False)
+    refresh(Shop(spark, data_dir, cleaned))
+
+    def by_date(name: str, rows: DataFrame, metric: str) -> DataFrame:
+        revenue = "sum(revenue)" if "revenue" in rows.columns else "double(NULL)"
+        totals = named(row_count="count(*)", metric_total=f"sum({metric})", revenue=revenue)
+        return rows.groupBy(*named(table_name=quote(name)), "date").agg(*totals)
+
+    events = clean.read().withColumns(columns(date=FIELDS["shard_day"]))
+    tables = [("clean_events", events, "int(event_name <=> 'purchase')")]
+    tables += [(s.table, stored_rows(shop, s.table), s.lead_metric) for s in DAILY_REFRESH]
+    return reduce(DataFrame.union, (by_date(*table) for table in tables))
+
+
+def market_scorecard(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
+    """Daily sessions, purchases, revenue, registrations and views per market, across the reports.
+
+    Reports that are not current are refreshed first. The question is then asked in SQL, in a
+    session of its own so that the caller's view names stay free.
+    """
+    shop = Shop(spark, data_dir, replace(settings, resume=True))
+    refresh(shop)
+    dashboard = spark.newSession()
+    register_views(dashboard, shop.output_dir)
+    return materialize(scorecard.market_scorecard(dashboard), into=spark)
+
+
 def rebuild_funnel(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
 ) -> DataFrame:
@@ -68,37 +118,108 @@ def rebuild_funnel_restart(
     return reduce(DataFrame.unionByName, findings)
 
 
+def expire_replaced_tables(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+) -> DataFrame:
+    """A retention drill: rebuild the funnel for three run dates, freeing replaced copies each time.
+
+    A last stage also frees the copies that were kept for readers. Each stage tells the rows that a
+    reader finds, and the rows in all files that the table still holds.
+    """
+    settings = replace(settings, output_dir=Shop(spark, data_dir, settings).output_dir)
+    findings = []
+
+    def free(stage: str, keep: int) -> None:
+        for step in FUNNEL_BUILD:
+            table = Shop(spark, data_dir, settings).table(step.table)
+            table.free_replaced(keep)
+            found = table.read().selectExpr("count(*)", "max(date)").first()
+            findings.append((stage, step.table, *found, table.rows_held()))
+
+    for run, days_before in enumerate((2, 1, 0), 1):
+        dated = replace(settings, run_date=settings.run_date - days_before * ONE_DAY)
+        run_steps(Shop(spark, data_dir, dated), FUNNEL_BUILD)
+        free(f"run_{run}", settings.keep_replaced)
+    free("purged", 0)
+    figures = "row_count BIGINT, latest_date DATE, stored_rows BIGINT"
+    return literal_table(spark, findings, f"stage STRING, table_name STRING, {figures}")
+
+
+def erase_accounts(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE_SHOP,
+    requests: DataFrame | None = None,
+) -> DataFrame:
+    """Erase the requested accounts from the stored events, then restate the facts and wide funnel.
+
+    The events are first stored by shard if they are not yet; the input stays as it is. ``requests``
+    default to the input table named in the settings. Copies that this run replaces are freed, and
+    any that earlier runs left are logged as a warning. Returns what each shard lost and has left.
+    """
+    shop = Shop(spark, data_dir, settings)
+    if requests is None:
+        requests = shop.read(settings.erasure_requests, schemas.ERASURE_REQUESTS)
+    events = shop.table("web_events", partition_by="shard")
+    stored = replace(
+        settings, output_dir=shop.output_dir, events_table=events.path, facts_table=FACTS.table
+    )
+    if not events.exists():
+        events.replace(shop.all_events(), gather=not shop.has_shard_folders())
+    with scratch_scope(spark):
+        losses = erasure.erase_accounts(events, requests)
+    run_steps(Shop(spark, data_dir, stored), FUNNEL_BUILD)
+    facts, funnel = (shop.table(step.table) for step in FUNNEL_BUILD)
+    for table in (events, facts, funnel):
+        table.free_replaced(keep=0)
+        for folder in table.unused_folders(keep=0):
+            log.warning("%s is left from an earlier run and may hold erased rows", folder)
+
+    counts = "shard STRING, account_rows BIGINT, anonymous_rows BIGINT"
+    derived = {"fact_rows": "count(*)", "overall_sessions": "sum(overall_sessions)"}
+    summary = literal_table(spark, ((shard, *lost) for shard, lost in losses.items()), counts)
+    left = events.read().groupBy("shard").agg(*named(rows_left="count(*)"))
+    summary = summary.join(left, "shard", "left").withColumns(columns(date=FIELDS["shard_day"]))
+    for table, total in zip((facts, funnel), named(**derived)):
+        summary = summary.join(table.read().groupBy("date").agg(total), "date", "left")
+    daily_only = columns(**each("IF(date IS NULL, NULL, {})", derived))
+    return summary.fillna(0).withColumns(daily_only).drop("date")
+
+
 def session_facts_incremental(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
 ) -> DataFrame:
     """Bring the stored session facts up to yesterday, load by load, without a full rebuild.
 
-    The table records the last shard that it holds, so a rerun continues from there.
+    The table records the shards that it holds, so a rerun loads all others, late ones too.
     """
     shop = Shop(spark, data_dir, settings)
     facts = shop.table("session_facts_incremental", partition_by="date")
-    for last_shard in settings.load_schedule:
-        if shards := pending_shards(facts, DateRange(settings.first_shard, last_shard)):
-            apply_load(facts, shop.table("session_pages"), shop.shop_events(shards), shards)
+    load_through(shop, facts, shop.table("session_pages"), settings.load_schedule)
     return facts.read()
 
 
 def backfill_channel_report(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
 ) -> DataFrame:
-    """Restate the period in the stored channel report under the revised rules.
+    """Restate the period in the published basic channel report under the revised rules.
 
     All other dates stay as they were published.
     """
     shop = Shop(spark, data_dir, settings)
     revised_rules, period = shop.channel_rules(settings.revised_rules), settings.focus_period
     events = shop.daily_events(settings.shards_from(settings.basic_channel_first_shard))
-    report = shop.table("channel_report_by_date", partition_by="date")
+    name = "channel_ecommerce_basic"
+    report = shop.table(name, partition_by="date")
     if not report.exists():
-        report.replace(channel_ecommerce_basic(events, shop.channel_rules()))
+        whole = channel_ecommerce_basic(events, shop.channel_rules())
+        shop.publish(name, whole, "date", rules=CHANNEL_TABLES)
+    elif not report.partitions():
+        report.replace(report.read(), report.note())
 
     # Events of the period can lie in any shard. The text range lets Parquet skip all the others.
     in_period = f"event_date BETWEEN '{period.first:%Y%m%d}' AND '{period.last:%Y%m%d}'"
     dated = filter_events(events.where(in_period), having=["event_day"])
-    report.replace_partitions(channel_ecommerce_basic(dated, revised_rules), period.days())
+    restated = channel_ecommerce_basic(dated, revised_rules)
+    report.replace_partitions(restated, period.days(), report.note())
     return report.read()

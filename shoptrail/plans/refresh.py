@@ -5,15 +5,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, replace
-from functools import reduce
+from datetime import date
+from functools import cache, reduce
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.sql import named, quote
 from shoptrail.reports import jobs
+from shoptrail.reports.facts import FACT_COLUMNS, facts_from_page_days, page_days
+from shoptrail.reports.funnels import TALL_MEASURES, tall_from_page_days
 from shoptrail.settings import Settings
+from shoptrail.sources.scratch import materialize, scratch_scope
 from shoptrail.sources.shop import Shop
 
 log = logging.getLogger(__name__)
@@ -33,11 +39,12 @@ class Step:
 
 FACTS = Step("session_facts", jobs.session_facts, "int(has_purchase)")
 WIDE_FUNNEL = Step("funnel_kpis_wide", jobs.funnel_kpis_wide, "overall_sessions", FACTS.table)
+TALL_FUNNEL = Step("funnel_kpis_tall", jobs.funnel_kpis_tall, "sessions")
 
 FUNNEL_BUILD = (FACTS, WIDE_FUNNEL)
 DAILY_REFRESH = (
     *FUNNEL_BUILD,
-    Step("funnel_kpis_tall", jobs.funnel_kpis_tall, "sessions"),
+    TALL_FUNNEL,
     Step("channel_ecommerce", jobs.channel_ecommerce, "users", FACTS.table),
     Step("registration_funnel", jobs.registration_funnel, "sessions", FACTS.table),
     Step("page_cart_influence", jobs.page_cart_influence, "total_page_views", FACTS.table),
@@ -57,17 +64,21 @@ def run_steps(shop: Shop, steps: Sequence[Step], resume: bool = False) -> dict[s
 
     Steps that do not depend on each other share the cluster. A failure leaves that table as it
     was, skips its dependents and raises ``RunFailed`` once the others are done. With ``resume``,
-    tables that an earlier attempt at the same run finished are kept.
+    tables that an earlier attempt at the same run finished are kept, as are always facts that
+    another job maintains. Each step's scratch tables are freed when it ends.
     """
+    shop.check_events()
     settings = replace(shop.settings, output_dir=shop.output_dir)
 
     def run(step: Step, needed: Future[str] | None) -> str:
         if needed and needed.result() not in (PUBLISHED, KEPT):
             return SKIPPED
-        if resume and shop.is_current(step.table):
+        is_maintained = step.table == FACTS.table != settings.facts_table
+        if is_maintained or (resume and shop.is_current(step.table)):
             return KEPT
         try:
-            step.job(shop.spark, shop.data_dir, settings)
+            with scratch_scope(shop.spark):
+                step.job(shop.spark, shop.data_dir, settings)
         except Exception:
             log.exception("building %s failed", step.table)
             return FAILED
@@ -87,12 +98,51 @@ def run_steps(shop: Shop, steps: Sequence[Step], resume: bool = False) -> dict[s
     return outcomes
 
 
+def refresh(shop: Shop) -> dict[str, str]:
+    """Check the inputs, run ``DAILY_REFRESH``, and free the versions that this run has replaced."""
+    shop.check_report_inputs()
+    with scratch_scope(shop.spark):
+        shared = _jobs_sharing_a_scan(shop) if shop.settings.facts_table == FACTS.table else {}
+        steps = [replace(step, job=shared.get(step, step.job)) for step in DAILY_REFRESH]
+        outcomes = run_steps(shop, steps, shop.settings.resume)
+    for step in DAILY_REFRESH:
+        shop.table(step.table).free_replaced(shop.settings.keep_replaced)
+    return outcomes
+
+
+def _jobs_sharing_a_scan(shop: Shop) -> dict[Step, Callable]:
+    """The facts and the tall report, each from its own dates of one stored ``page_days``."""
+    settings, lock, outer_scope = shop.settings, Lock(), copy_context()
+    shards = settings.shards_from(min(settings.first_shard, settings.tall_first_shard))
+
+    @cache
+    def stored() -> DataFrame:
+        return outer_scope.run(materialize, page_days(shop.shop_events(shards), TALL_MEASURES))
+
+    def pages_from(first: date) -> DataFrame:
+        with lock:
+            return stored().where(f"date >= DATE'{first}'")
+
+    def facts(*_) -> DataFrame:
+        pages = pages_from(settings.first_shard).select("join_key", *FACT_COLUMNS)
+        return shop.publish(FACTS.table, facts_from_page_days(pages), "date")
+
+    def tall(*_) -> DataFrame:
+        report = tall_from_page_days(pages_from(settings.tall_first_shard))
+        return shop.publish(TALL_FUNNEL.table, report)
+
+    return {FACTS: facts, TALL_FUNNEL: tall}
+
+
+def stored_rows(shop: Shop, table: str) -> DataFrame:
+    """A table of the refresh as it is stored now. The facts are those that the reports read."""
+    return shop.table(shop.settings.facts_table if table == FACTS.table else table).read()
+
+
 def stored_summary(shop: Shop, metrics: dict[str, str]) -> DataFrame:
     """For each table in ``metrics`` as it is stored now: its rows, dates and metric total."""
     summaries = [
-        shop.table(table)
-        .read()
-        .agg(
+        stored_rows(shop, table).agg(
             *named(
                 table_name=quote(table),
                 row_count="count(*)",

@@ -89,6 +89,8 @@ STAGES = {
 # The login flag stays null for a session that never reports its status.
 FLAGS = {**SEGMENTS, **STAGES, "is_logged_in_session": "logged_in_status = 'true'"}
 
+FACT_COLUMNS = (*FACT_KEY, *DIMENSIONS, *FLAGS)
+
 
 def session_facts(events: DataFrame, measures: Mapping[str, str] = FLAGS) -> DataFrame:
     """Build the facts from nested events. A session that crosses midnight has a row per day.
@@ -180,6 +182,10 @@ def attach_session_dims(
     that they derive from in ``keys_from``, and hot sessions are salted.
     """
     wanted = facts.select(*FACT_KEY, *dimensions, "is_logged_in_session")
-    if keys_from is None:
-        return fill_dimensions(rows.join(wanted, list(FACT_KEY), "left"), dimensions)
-    return fill_dimensions(salted_join(rows, wanted, FACT_KEY, keys_from=keys_from), dimensions)
+    if keys_from is not None:
+        return fill_dimensions(salted_join(rows, wanted, FACT_KEY, keys_from=keys_from), dimensions)
+    # Rows without a session match nothing. This keeps those of one day from meeting in one task.
+    strays = rows.withColumns(columns(_stray="IF(session_id IS NULL, hash(*), 0)"))
+    wanted = wanted.withColumns(columns(_stray="int(session_id IS NULL)"))
+    joined = strays.join(wanted, [*FACT_KEY, "_stray"], "left")
+    return fill_dimensions(joined.drop("_stray"), dimensions)

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from shoptrail.functions.dates import month_start, week_start
 from shoptrail.functions.sql import columns, each, named, quote
 from shoptrail.operators.distinct import distinct_counts
-from shoptrail.reports.facts import DIMENSIONS, FLAGS, fill_dimensions, session_facts
+from shoptrail.reports.facts import (
+    DIMENSIONS,
+    FLAGS,
+    facts_from_page_days,
+    fill_dimensions,
+    page_days,
+)
 
 # The fact flag behind each column prefix of the wide report.
 WIDE_SEGMENTS = {
@@ -78,8 +84,13 @@ def unpivot_segments(facts: DataFrame, labels: Mapping[str, str] = TALL_SEGMENTS
 
 def funnel_kpis_tall(events: DataFrame) -> DataFrame:
     """Users, sessions and stage users with a row per segment, the shape that dashboards filter."""
+    return tall_from_page_days(page_days(events, TALL_MEASURES))
+
+
+def tall_from_page_days(pages: DataFrame) -> DataFrame:
+    """The tall report from the ``page_days`` of its shards, which must have ``TALL_MEASURES``."""
     page = ("page_title", "page_location")
-    facts = fill_dimensions(session_facts(events, TALL_MEASURES), [*DIMENSIONS, *page])
+    facts = fill_dimensions(facts_from_page_days(pages), [*DIMENSIONS, *page])
     by = ["date", *DIMENSIONS, "segment", "logged_in_status", *page]
     stages = _stage_users("view_item", "view_item_list", "atc", "checkout", "purchase")
     counts = {

@@ -12,10 +12,11 @@ from shoptrail.reports.upstream import (
     current_facts,
     current_page_report,
     current_wide_funnel,
+    publish_report,
     published_facts,
 )
 from shoptrail.settings import EXAMPLE_SHOP, Settings
-from shoptrail.sources.shop import Shop
+from shoptrail.sources.shop import CHANNEL_TABLES, TAXONOMY_TABLES, Shop
 
 
 def session_facts(
@@ -32,7 +33,7 @@ def funnel_kpis_wide(
     """Publish the daily funnel with a column for each site segment and stage."""
     shop = Shop(spark, data_dir, settings)
     report = funnels.funnel_kpis_wide(published_facts(shop))
-    return shop.publish("funnel_kpis_wide", report, reads=["session_facts"])
+    return publish_report(shop, "funnel_kpis_wide", report)
 
 
 def funnel_kpis_tall(
@@ -51,7 +52,7 @@ def channel_ecommerce_basic(
     shop = Shop(spark, data_dir, settings)
     events = shop.daily_events(settings.shards_from(settings.basic_channel_first_shard))
     report = channels.channel_ecommerce_basic(events, shop.channel_rules())
-    return shop.publish("channel_ecommerce_basic", report)
+    return shop.publish("channel_ecommerce_basic", report, rules=CHANNEL_TABLES)
 
 
 def channel_ecommerce(
@@ -61,7 +62,7 @@ def channel_ecommerce(
     shop = Shop(spark, data_dir, settings)
     rules = shop.channel_rules()
     report = channels.channel_ecommerce(shop.report_events(), published_facts(shop), rules)
-    return shop.publish("channel_ecommerce", report, reads=["session_facts"])
+    return publish_report(shop, "channel_ecommerce", report, CHANNEL_TABLES)
 
 
 def registration_funnel(
@@ -71,7 +72,7 @@ def registration_funnel(
     shop = Shop(spark, data_dir, settings)
     rules = shop.channel_rules()
     report = registration.registration_funnel(shop.report_events(), published_facts(shop), rules)
-    return shop.publish("registration_funnel", report, reads=["session_facts"])
+    return publish_report(shop, "registration_funnel", report, CHANNEL_TABLES)
 
 
 def page_cart_influence_basic(
@@ -81,7 +82,7 @@ def page_cart_influence_basic(
     shop = Shop(spark, data_dir, settings)
     events = shop.daily_events(settings.report_shards)
     report = pages.page_cart_influence_basic(events, shop.taxonomy())
-    return shop.publish("page_cart_influence_basic", report)
+    return shop.publish("page_cart_influence_basic", report, rules=TAXONOMY_TABLES)
 
 
 def page_cart_influence(
@@ -89,8 +90,9 @@ def page_cart_influence(
 ) -> DataFrame:
     """Publish daily views, sessions and cart sessions per classified URL and session dimensions."""
     shop = Shop(spark, data_dir, settings)
-    report = pages.page_cart_influence(shop.report_events(), published_facts(shop), shop.taxonomy())
-    return shop.publish("page_cart_influence", report, reads=["session_facts"])
+    taxonomy = shop.taxonomy()
+    report = pages.page_cart_influence(shop.report_events(), published_facts(shop), taxonomy)
+    return publish_report(shop, "page_cart_influence", report, TAXONOMY_TABLES)
 
 
 def export_ordered_report(

@@ -4,7 +4,8 @@ WITH ranged AS (
     FROM fact_events
     JOIN (VALUES (DATE '2025-06-01', DATE '2026-02-28'), (DATE '2025-06-01', DATE '2026-03-15'),
                  (DATE '2025-06-01', DATE '2026-03-31'), (DATE '2025-06-01', DATE '2026-04-01'),
-                 (DATE '2025-12-01', DATE '2026-04-01')) ranges(first_day, last_day)
+                 (DATE '2025-06-01', DATE '2026-03-30'), (DATE '2025-12-01', DATE '2026-04-01'))
+        ranges(first_day, last_day)
     ON shard_day BETWEEN first_day AND last_day
 ), page_products AS (
     SELECT page, max(p.lob) AS lob, max(p.catalog) AS catalog, max(p.category) AS category,

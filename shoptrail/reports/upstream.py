@@ -6,22 +6,26 @@ another run date, derives them from the events instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 
+from shoptrail.functions.dates import within
 from shoptrail.reports.channels import channel_ecommerce
-from shoptrail.reports.facts import facts_without_items, session_facts
+from shoptrail.reports.facts import FACT_COLUMNS, facts_without_items, session_facts
 from shoptrail.reports.funnels import funnel_kpis_wide
 from shoptrail.reports.pages import page_cart_influence
+from shoptrail.settings import REBUILT_FACTS
 from shoptrail.sources.shop import Shop
 
 
 def current_facts(shop: Shop) -> DataFrame:
-    return shop.published_or("session_facts", lambda: session_facts(shop.report_events()))
+    return _facts_or(shop, lambda: session_facts(shop.report_events()))
 
 
 def current_fact_flags(shop: Shop) -> DataFrame:
     """The facts, for a job that needs none of their item attributes."""
-    return shop.published_or("session_facts", lambda: facts_without_items(shop.report_events()))
+    return _facts_or(shop, lambda: facts_without_items(shop.report_events()))
 
 
 def current_wide_funnel(shop: Shop) -> DataFrame:
@@ -44,8 +48,14 @@ def current_page_report(shop: Shop) -> DataFrame:
 
 def published_facts(shop: Shop) -> DataFrame:
     """The facts as stored, published first if need be, so that all reports share the same rows."""
-    name = "session_facts"
-    return shop.published_or(name, lambda: shop.publish(name, current_facts(shop), "date"))
+    return _facts_or(shop, lambda: shop.publish(REBUILT_FACTS, current_facts(shop), "date"))
+
+
+def publish_report(
+    shop: Shop, name: str, report: DataFrame, rules: Iterable[str] = ()
+) -> DataFrame:
+    """Publish a report that derives from the facts and from the rule tables in ``rules``."""
+    return shop.publish(name, report, reads=[shop.settings.facts_table], rules=rules)
 
 
 def stored_wide_funnel(shop: Shop) -> DataFrame:
@@ -53,4 +63,11 @@ def stored_wide_funnel(shop: Shop) -> DataFrame:
     name = "funnel_kpis_wide"
     if shop.table(name).exists():
         return shop.table(name).read()
-    return shop.publish(name, funnel_kpis_wide(current_facts(shop)), reads=["session_facts"])
+    return publish_report(shop, name, funnel_kpis_wide(current_facts(shop)))
+
+
+def _facts_or(shop: Shop, build: Callable[[], DataFrame]) -> DataFrame:
+    if shop.settings.facts_table == REBUILT_FACTS:
+        return shop.published_or(REBUILT_FACTS, build)
+    maintained = shop.table(shop.settings.facts_table).read()
+    return maintained.where(within("date", shop.settings.report_shards)).select(*FACT_COLUMNS)

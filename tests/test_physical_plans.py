@@ -10,11 +10,15 @@ import pytest
 
 from shoptrail import EXAMPLE_SHOP, DateRange
 from shoptrail.audits.export import top_hostnames
+from shoptrail.ingest import jobs as ingest
+from shoptrail.operators import deletion
+from shoptrail.plans.refresh import refresh
 from shoptrail.reports import channels, facts, funnels, pages, registration
 from shoptrail.session import preferred_config
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.shop import Shop
-from tests.builders import DAY_1, event, frame, write_shop
+from shoptrail.sources.tables import Table
+from tests.builders import DAY_1, event, export_line, frame, publishing_to, write_shop
 
 
 def plan_of(rows) -> str:
@@ -84,7 +88,44 @@ def test_top_lists_are_cut_before_they_are_shuffled(shop):
     assert operators_of(pages.top_cart_pages(report)).count("WindowGroupLimit") == 2
 
 
-def test_an_oversized_rule_table_is_refused(spark, tmp_path):
+@pytest.mark.parametrize("job", [ingest.deduplicate_events, ingest.merge_late_events])
+@pytest.mark.parametrize("max_broadcast_rows, shuffles", [(0, 1), (10**6, 0)])
+def test_stored_nested_rows_are_shuffled_at_most_once(
+    shop, tmp_path, monkeypatch, job, max_broadcast_rows, shuffles
+):
+    write_shop(tmp_path, export_lines=[export_line(1, event(value=1.0))])
+    events = frame(shop.spark, [event(), event(), event(user="b")])
+    events.write.partitionBy("shard").parquet(str(tmp_path / "by_shard"))
+    written, write = [], Table._write
+
+    def recording(table, rows, gather):
+        written.append((plan_of(rows), gather))
+        return write(table, rows, gather)
+
+    monkeypatch.setattr(Table, "_write", recording)
+    monkeypatch.setattr(deletion, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    job(shop.spark, tmp_path, publishing_to(tmp_path, events_table="by_shard"))
+    plan, gather = written[-1]
+    exchanges = re.findall(r"\) Exchange\nInput .*event_params.*stored_row", plan)
+    assert (len(exchanges), gather) == (shuffles, False)
+    assert len(re.findall(r"\) Exchange\n", plan)) == shuffles + (job is ingest.merge_late_events)
+
+
+def test_the_refresh_scans_the_events_once_for_the_facts_and_the_tall_report(shop, monkeypatch):
+    plans, publish = {}, Shop.publish
+
+    def recording(self, name, rows, *args, **options):
+        plans[name] = plan_of(rows)
+        return publish(self, name, rows, *args, **options)
+
+    monkeypatch.setattr(Shop, "publish", recording)
+    refresh(shop)
+    assert "event_params" not in plans["session_facts"] + plans["funnel_kpis_tall"]
+
+
+def test_an_oversized_rule_table_is_refused_until_the_limit_is_raised(spark, tmp_path):
     data_dir = write_shop(tmp_path, channel_mapping=[("a", "b", "Label")] * 5_000)
     with pytest.raises(ValueError, match="more than"):
         Shop(spark, data_dir, EXAMPLE_SHOP).channel_rules()
+    roomy = Shop(spark, data_dir, publishing_to(tmp_path, max_rules=5_000))
+    assert len(roomy.channel_rules().rules) == 5_000

@@ -9,7 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoptrail import DateRange, cli
+from shoptrail.catalog import all_jobs
+from shoptrail.extracts.jobs import extract_event_params
 from shoptrail.functions.dates import DAY
+from shoptrail.ingest.jobs import scan_event_shards
 from shoptrail.plans import incremental, jobs
 from shoptrail.plans.refresh import (
     DAILY_REFRESH,
@@ -19,7 +22,7 @@ from shoptrail.plans.refresh import (
     RunFailed,
     run_steps,
 )
-from shoptrail.reports.jobs import export_ordered_report
+from shoptrail.reports import jobs as reports
 from shoptrail.session import preferred_config
 from shoptrail.settings import ONE_DAY
 from shoptrail.sources.shop import Shop
@@ -30,16 +33,18 @@ from tests.builders import (
     arrow_table,
     deliver,
     event,
+    export_line,
     publishing_to,
     write_shop,
 )
-from tests.compare import tuples
+from tests.compare import assert_same_rows, defined, tuples
 
 TWO_DAYS = [
     event(path="/saw", traffic=("finder", "cpc")),
     event(user="b", path="/saw"),
     event("add_to_cart", at=DAY, path="/saw?x", skus=[7], traffic=("finder", "cpc")),
 ]
+EVENT_JOBS = sorted(all_jobs().keys() - {"ingest_export_lines", "stream_ingest_export"})
 BAD_RULES = [("(unclosed", None, "Broken")]
 
 
@@ -72,15 +77,32 @@ def test_an_invalid_pattern_stops_the_refresh_before_any_write(spark, tmp_path,
     assert "(unclosed" in caplog.text and not (tmp_path / "published").exists()
 
 
-def test_a_changed_schema_stops_the_refresh_before_any_write(spark, tmp_path):
+@pytest.mark.parametrize("name", EVENT_JOBS)
+def test_a_changed_schema_stops_every_job_on_the_events_before_any_write(spark, tmp_path, name):
     data_dir = write_shop(tmp_path)
     (file,) = tmp_path.glob("web_events.parquet/*")
     pq.write_table(arrow_table("web_events", TWO_DAYS).drop_columns("device"), file)
     with pytest.raises(ValueError, match="web_events.device is missing"):
-        jobs.refresh_reports(spark, data_dir, publishing_to(tmp_path))
+        all_jobs()[name](spark, data_dir, publishing_to(tmp_path))
     assert not (tmp_path / "published").exists()
 
 
+def test_a_parameter_named_like_a_column_leaves_that_column_intact(spark, tmp_path):
+    data_dir = write_shop(tmp_path, [event(traffic=("finder", "cpc"), source="banner", Date="x")])
+    settings = publishing_to(tmp_path, params={"source": "string", "Date": "string"})
+    rows = extract_event_params(spark, data_dir, settings)
+    expected = {"source": "finder", "param_source": "banner", "date": DAY_1, "param_Date": "x"}
+    assert tuples(rows, *expected) == [tuple(expected.values())]
+
+
+def test_a_report_is_out_of_date_once_its_rules_change(spark, tmp_path):
+    shop = Shop(spark, write_shop(tmp_path, TWO_DAYS), publishing_to(tmp_path))
+    reports.channel_ecommerce(spark, shop.data_dir, shop.settings)
+    assert shop.is_current("channel_ecommerce")
+    deliver(tmp_path, "channel_mapping", [("cpc", "finder", "Added")])
+    assert shop.is_current("session_facts") and not shop.is_current("channel_ecommerce")
+
+
 def test_a_failed_table_skips_its_dependents_only(spark, tmp_path):
     shop = Shop(spark, write_shop(tmp_path, TWO_DAYS), publishing_to(tmp_path))
     with pytest.raises(RunFailed) as failure:
@@ -119,13 +141,81 @@ def test_an_interrupted_load_resumes_and_revises_earlier_dates(spark, tmp_path,
     assert load_until(DAY_2) == revised
 
 
+def test_a_shard_that_arrives_after_later_ones_is_loaded_and_reported(spark, tmp_path):
+    data_dir = write_shop(tmp_path, [*TWO_DAYS[:2], event(at=2 * DAY, path="/saw")])
+    settings = publishing_to(tmp_path, first_shard=DAY_1, run_date=DAY_2 + 2 * ONE_DAY)
+    jobs.session_facts_incremental(spark, data_dir, settings)
+    deliver(tmp_path, "web_events", TWO_DAYS[2:])
+    facts = jobs.session_facts_incremental(spark, data_dir, settings)
+    assert_same_rows(facts.drop("last_changed_load"), defined("session_facts", data_dir))
+    assert tuples(facts, "item_sku", "last_changed_load") == [(None, 1), *[("7", 2)] * 3]
+
+    expected = defined("funnel_kpis_wide", data_dir)
+    deliver(tmp_path, "web_events", [event(user="not loaded")])
+    shop = Shop(spark, data_dir, replace(settings, facts_table="session_facts_incremental"))
+    assert list(run_steps(shop, FUNNEL_BUILD).values()) == ["kept", "published"]
+    assert_same_rows(shop.table(WIDE_FUNNEL.table).read(), expected)
+
+
+def test_tables_per_day_are_cleaned_and_reported(spark, tmp_path):
+    order = event("purchase", order="T1", value=10.0)
+    days = {
+        "20260302": [order, order, event(user="b"), event(user="b")],
+        "intraday_20260302": [event(user="superseded")],
+        "intraday_20260303": [event("purchase", at=DAY, order="T2", value=5.0), event(user="b")],
+    }
+    for shard, events in days.items():
+        table = arrow_table("web_events", events).drop_columns("shard")
+        pq.write_table(table, tmp_path / f"events_{shard}.parquet")
+    lines = [export_line(1, event("purchase", order="T1", value=12.0)), export_line(2, event(None))]
+    data_dir = write_shop(tmp_path, export_lines=lines)
+    settings = publishing_to(tmp_path, events_table="events_*")
+
+    rows = tuples(jobs.clean_export_to_reports(spark, data_dir, settings))
+    assert [row for row in rows if row[0][0] in "cs"] == [
+        ("channel_ecommerce", DAY_1, 1, 2, 12.0),
+        ("channel_ecommerce", DAY_2, 1, 1, 5.0),
+        ("clean_events", DAY_1, 2, 1, None),
+        ("clean_events", DAY_2, 1, 1, None),
+        ("session_facts", DAY_1, 2, 1, None),
+        ("session_facts", DAY_2, 1, 1, None),
+    ]
+    shop = Shop(spark, data_dir, settings)
+    assert tuples(shop.table("quarantined_lines").read(), "line_id") == [(2,)]
+    assert len(shop.daily_events(DateRange(DAY_1, DAY_2)).inputFiles()) == 1
+
+
+def test_an_erasure_spares_other_accounts_and_can_be_finished(spark, tmp_path, monkeypatch):
+    logins = [("shared", account) for account in ("gone", None, "", "stays")] + [(None, None)]
+    events = [event(user=user) | {"user_id": account} for user, account in logins]
+    events += [event(user="other", at=DAY), event(user="shared") | {"shard": "intraday_20260304"}]
+    data_dir = write_shop(tmp_path, events, erasure_requests=[("gone",), ("gone",), ("",), (None,)])
+    shop = Shop(spark, data_dir, publishing_to(tmp_path))
+    scan_event_shards(spark, data_dir, shop.settings)
+    jobs.rebuild_funnel(spark, data_dir, shop.settings)
+    stored = shop.table("web_events").folders()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(jobs, "run_steps", crash)
+        jobs.erase_accounts(spark, data_dir, shop.settings)
+
+    assert tuples(jobs.erase_accounts(spark, data_dir, shop.settings)) == [
+        ("20260302", 1, 2, 2, 2, 1),
+        ("20260303", 0, 0, 1, 1, 1),
+        ("intraday_20260304", 0, 1, 0, None, None),
+    ]
+    held = [shop.table(name).rows_held() for name in ("web_events", FACTS.table, WIDE_FUNNEL.table)]
+    assert held == [3, 3, 2] and stored[1] in shop.table("web_events").folders()
+
+
 def test_a_backfill_rewrites_only_its_dates_and_can_be_repeated(spark, tmp_path):
     data_dir = write_shop(tmp_path, TWO_DAYS)
     settings = publishing_to(tmp_path, period=DateRange(DAY_2, DAY_2))
+    reports.channel_ecommerce_basic(spark, data_dir, settings)
     first, second = (jobs.backfill_channel_report(spark, data_dir, settings) for _ in range(2))
     expected = [(DAY_1, "Other"), (DAY_1, "Paid Other"), (DAY_1, "Paid Search"), (DAY_2, "Paid")]
     assert tuples(first, "date", "channel_group") == expected
-    assert tuples(second) == tuples(first)
+    published = Shop(spark, data_dir, settings).table("channel_ecommerce_basic").read()
+    assert tuples(second) == tuples(first) == tuples(published)
     (kept,) = set(first.inputFiles()) & set(second.inputFiles())
     assert f"date={DAY_1}" in kept
 
@@ -139,7 +229,7 @@ def test_invalid_revised_rules_stop_a_backfill_before_any_write(spark, tmp_path)
 
 def test_exported_files_follow_the_row_positions(spark, odd_shop, tmp_path):
     with preferred_config(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        export_ordered_report(spark, odd_shop, publishing_to(tmp_path))
+        reports.export_ordered_report(spark, odd_shop, publishing_to(tmp_path))
     files = sorted(Path(tmp_path).rglob("part-*.parquet"))
     positions = [
         n for file in files for n in pq.ParquetFile(file).read()["row_position"].to_pylist()
