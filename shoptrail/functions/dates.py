@@ -25,7 +25,12 @@ def parse_day(text: str) -> str:
 
 def time_slot(micros: str, width: int) -> str:
     """The number of the slot of ``width`` microseconds that holds a time."""
-    return f"(({micros} - pmod({micros}, {width})) div {width})"
+    return f"({micros} div {width} - int({micros} % {width} < 0))"
+
+
+def earlier_by(micros: str, span: int) -> str:
+    """A time moved back, though not beyond the least that can be written."""
+    return f"(greatest({micros}, {span - 2**63}L) - {span}L)"
 
 
 def utc_day(micros: str) -> str:

@@ -62,7 +62,8 @@ def along_timeline(
 
     stored, time = materialize(rows), order[0]
     width = f"IF({is_hot_key(stored, [*keys, time_slot(time, HOUR)])}, {SECOND}, {HOUR})"
-    slotted = stored.withColumns(columns(slot=f"{time} - pmod({time}, {width})"))
+    slot_start = f"try_subtract({time}, pmod({time}, {width}))"
+    slotted = stored.withColumns(columns(slot=f"coalesce({slot_start}, {-(2**63)}L)"))
     carried = (
         slotted.groupBy(*keys, "slot")
         .agg(*named(**summary))
@@ -86,7 +87,7 @@ def number_runs(spans: DataFrame, keys: Sequence[str], gap: int, **merged: str)
     ``started_at`` and ``ended_at``, and the aggregates in ``merged``.
     """
     timeline = f"PARTITION BY {', '.join(keys)} ORDER BY slot"
-    pause = f"started_at - max(ended_at) OVER ({timeline} {_BEFORE})"
+    pause = f"try_subtract(started_at, max(ended_at) OVER ({timeline} {_BEFORE}))"
     return (
         spans.groupBy(*keys, *named(slot=time_slot("started_at", gap)))
         .agg(*named(started_at="min(started_at)", ended_at="max(ended_at)", **merged))

@@ -15,7 +15,9 @@ def store_new_events(table: Table, parsed: DataFrame, note: Note) -> None:
     events = loaded_events(parsed, "unhex(sha2(payload, 256)) AS payload_digest")
     new = events.dropDuplicates(key)
     if table.exists():
-        new = new.join(table.read(table.partitions_of(events)), key, "left_anti")
+        # Only the digests of the batch's shards are read, and a small batch is broadcast to them.
+        stored = table.read(table.partitions_of(events)).select(*key)
+        new = new.join(stored.join(events.select(*key), key, "left_semi"), key, "left_anti")
     table.append(new.select(*events.columns), note)
 
 

@@ -10,12 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.ingest.parsing import parse_lines
-from shoptrail.plans.incremental import revise_facts
 from shoptrail.reports.facts import merge_contributions
 from shoptrail.settings import EXAMPLE_SHOP, Settings
 from shoptrail.sources import schemas
 from shoptrail.sources.shop import Shop
 from shoptrail.streaming import deliveries, monitors, sessions, timelines
+from shoptrail.streaming.parts import PART
 from shoptrail.streaming.runner import (
     adding_up,
     appending,
@@ -51,8 +51,8 @@ def stream_session_facts(
     """Maintain the session facts continuously, revising sessions as their events arrive."""
     shop = Shop(spark, data_dir, settings)
     rows = sessions.fact_contributions(stream_shop_events(shop, settings.report_shards))
-    table = shop.table("stream_session_facts", partition_by="date")
-    return run_stream(shop, rows, [(table, revise_facts)], "update", merge_contributions)
+    sink = shop.table("stream_session_facts", PART), sessions.revise_live_facts
+    return run_stream(shop, rows, [sink], "update", merge_contributions).drop(PART)
 
 
 def stream_hourly_funnel(
@@ -90,7 +90,7 @@ def stream_page_cart_influence(
 ) -> DataFrame:
     """Live cart influence per page, in which an add also credits pages viewed on earlier days."""
     shop = Shop(spark, data_dir, settings)
-    rows = sessions.page_influence_increments(stream_shop_events(shop))
+    rows = sessions.page_influence_increments(stream_shop_events(shop), settings.stream_buckets)
     sink = shop.table("stream_page_cart_influence", "date"), adding_up(*sessions.PAGE_DAY)
     return run_stream(shop, rows, [sink], prepare=partial(totals, key=sessions.PAGE_DAY))
 
@@ -110,8 +110,8 @@ def stream_registration_attempts(
     """Registration steps grouped into attempts by inactivity, with how far each attempt got."""
     shop = Shop(spark, data_dir, settings)
     rows = timelines.single_step_attempts(stream_shop_events(shop))
-    sink = shop.table("stream_registration_attempts", "date"), timelines.merge_attempts
-    return run_stream(shop, rows, [sink]).drop("date")
+    sink = shop.table("stream_registration_attempts", PART), timelines.merge_attempts
+    return run_stream(shop, rows, [sink]).drop(PART)
 
 
 def stream_cart_abandonment(
@@ -120,12 +120,10 @@ def stream_cart_abandonment(
     """Carts left for an hour without a purchase, and when their user bought after all."""
     shop = Shop(spark, data_dir, settings)
     rows = timelines.cart_actions(stream_shop_events(shop))
-    actions = shop.table("streamed_cart_actions", "date")
+    actions = shop.table("streamed_cart_actions", PART)
+    abandoned = shop.table("stream_cart_abandonment", PART)
     sinks = [
-        (actions, appending),
-        (
-            shop.table("stream_cart_abandonment", "date"),
-            partial(timelines.revise_abandonments, actions),
-        ),
+        (actions, timelines.store_actions),
+        (abandoned, partial(timelines.revise_abandonments, actions)),
     ]
-    return run_stream(shop, rows, sinks, prepare=lambda batch: batch.distinct()).drop("date")
+    return run_stream(shop, rows, sinks, prepare=lambda batch: batch.distinct()).drop(PART)

@@ -19,6 +19,9 @@ from shoptrail.sources.tables import Note, Table
 # A sink makes exactly one write to its table, passing the note along.
 Sink = Callable[[Table, DataFrame, Note], None]
 
+# A partition is rewritten once more batches than this have appended to it.
+MAX_APPENDS = 64
+
 # Without a watermark state is never dropped, so it belongs on disk rather than on the heap.
 STATE_CONFIG = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,8 +35,9 @@ STATE_CONFIG = {
 def read_stream(shop: Shop, name: str, schema: str) -> DataFrame:
     """The Parquet files of an input as they arrive, a bounded number of bytes per micro-batch."""
     path = shop.input_path(name)
-    if Table(shop.spark, path).exists():
-        raise ValueError(f"{path} is a published table; a stream needs a folder of arriving files")
+    if path.endswith("*") or Table(shop.spark, path).exists():
+        raise ValueError(f"a stream needs one folder of arriving files, which {path} is not")
+    shop.check_schema(path, schema)
     if Location(shop.spark, path).is_file():
         # The file source takes a folder or a glob, so a single file is given as a glob.
         folder, _, file = path.rpartition("/")
@@ -43,7 +47,7 @@ def read_stream(shop: Shop, name: str, schema: str) -> DataFrame:
 
 
 def stream_daily_events(shop: Shop, shards: DateRange | None = None) -> DataFrame:
-    return daily_shards(read_stream(shop, "web_events", schemas.WEB_EVENTS), shards)
+    return daily_shards(read_stream(shop, shop.settings.events_table, schemas.WEB_EVENTS), shards)
 
 
 def stream_shop_events(shop: Shop, shards: DateRange | None = None) -> DataFrame:
@@ -62,15 +66,20 @@ def run_stream(
     Each micro-batch is computed once, through ``prepare``, and stored. Every table notes the batch
     that it last took, in the same step as the rows, so a batch that is replayed after a failure
     reaches only the tables that lack it. The stream's checkpoint lies within the last table.
+    As it runs, it merges its small files and frees the versions that it has replaced.
     """
-    result = sinks[-1][0]
+    result, buckets = sinks[-1][0], shop.settings.stream_buckets
+    if sinks[0][0].note().get("buckets", buckets) != buckets:
+        raise ValueError(f"{result.path} was started with another number of stream buckets")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(shop.spark):
             stored = materialize(prepare(batch), into=shop.spark)
             for table, sink in sinks:
                 if not table.exists() or table.note()["batch"] < batch_id:
-                    sink(table, stored, {"batch": batch_id})
+                    sink(table, stored, {"batch": batch_id, "buckets": buckets})
+                table.compact(MAX_APPENDS)
+                table.free_replaced(shop.settings.keep_replaced)
 
     poll = shop.settings.poll_seconds
     writer = (

@@ -16,13 +16,13 @@ from shoptrail.operators.events import (
     select_fields,
     timed_session_events,
 )
+from shoptrail.plans.incremental import revise_facts
 from shoptrail.reports.facts import PAGE_KEY, event_contributions
+from shoptrail.sources.tables import Note, Table
+from shoptrail.streaming.parts import with_part
 
 PAGE_DAY = ("date", "page_path")
 
-# Over how many state keys the pages of one session are spread.
-SESSION_SALTS = 8
-
 
 def fact_contributions(events: DataFrame) -> DataFrame:
     """In update mode, all that a batch contributes to the session facts.
@@ -41,19 +41,24 @@ def fact_contributions(events: DataFrame) -> DataFrame:
     return both.select(*own.drop("join_key").columns)
 
 
-def page_influence_increments(events: DataFrame) -> DataFrame:
+def revise_live_facts(table: Table, contributions: DataFrame, note: Note) -> None:
+    revise_facts(table, with_part(contributions, "date", note), note)
+
+
+def page_influence_increments(events: DataFrame, buckets: int) -> DataFrame:
     """In append mode, what a batch adds to the views, sessions and cart sessions of each page day.
 
     A session's first view of a page day is joined with the session's marks: one for being seen, and
     one once it has added to the cart. The join emits each match once, whichever side comes later.
+    The pages of a session are spread over ``buckets`` state keys.
     """
     wanted = filter_events(events, names=[*VIEW_EVENTS, "add_to_cart"])
     rows = select_fields(
         wanted, "session_id", "page_path", date="event_day", is_add="event_name = 'add_to_cart'"
-    ).withColumns(columns(salt=f"pmod(hash(date, page_path), {SESSION_SALTS})"))
+    ).withColumns(columns(salt=f"pmod(hash(date, page_path), {buckets})"))
     in_session = rows.where("session_id IS NOT NULL")
     first_views = in_session.where("NOT is_add").drop("is_add").transform(first_occurrences)
-    salts = f"explode(IF(is_add, sequence(0, {SESSION_SALTS - 1}), array(salt))) AS salt"
+    salts = f"explode(IF(is_add, sequence(0, {buckets - 1}), array(salt))) AS salt"
     marks = in_session.selectExpr("session_id", "is_add", salts).transform(first_occurrences)
 
     def increments(source: DataFrame, sessions="0", views="0", carts="0") -> DataFrame:

@@ -1,20 +1,23 @@
 """Results that a late event can take back: registration attempts and abandoned carts.
 
 Spark's session windows and timeouts need a watermark and cannot withdraw a row. These sinks keep
-their state in date-partitioned tables instead, and redo only the days from a batch's earliest event
-onwards.
+their state in tables instead, and redo only the users of a batch, each from their earliest event in
+it onwards.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shoptrail.functions.dates import HOUR, MINUTE, day_of, utc_day
+from shoptrail.functions.dates import HOUR, MINUTE, earlier_by, utc_day
 from shoptrail.functions.sql import columns, named
 from shoptrail.operators.events import select_fields, timed_user_events
+from shoptrail.operators.joins import dimension_join
 from shoptrail.operators.timeline import along_timeline, number_runs
 from shoptrail.reports.registration import registration_steps
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Note, Table
+from shoptrail.streaming.parts import PART, parts_between, parts_since, swap_rows, with_part
 
 ATTEMPT_GAP = 30 * MINUTE
 CART_TIMEOUT = HOUR
@@ -36,18 +39,20 @@ def single_step_attempts(events: DataFrame) -> DataFrame:
 
 def merge_attempts(table: Table, batch: DataFrame, note: Note) -> None:
     """Merge new attempts with the stored ones that they reach. Attempts are dated by their end."""
-    attempts, days = batch, []
-    if table.exists():
-        earliest = batch.selectExpr(f"min(started_at) - {ATTEMPT_GAP}").first()[0]
-        days = _days_since(table, earliest)
-        attempts = batch.unionByName(table.read(days).drop("date"))
-    merged = (
-        number_runs(attempts, _USER, ATTEMPT_GAP, **_ATTEMPT_TOTALS)
-        .groupBy(*_USER, "run_no")
-        .agg(*named(started_at="min(started_at)", ended_at="max(ended_at)", **_ATTEMPT_TOTALS))
-        .select(*batch.columns, *named(date=utc_day("ended_at")))
-    )
-    table.replace_partitions(merged, days, note)
+
+    def merged(attempts: DataFrame) -> DataFrame:
+        ends = named(started_at="min(started_at)", ended_at="max(ended_at)", **_ATTEMPT_TOTALS)
+        runs = number_runs(attempts, _USER, ATTEMPT_GAP, **_ATTEMPT_TOTALS)
+        whole = runs.groupBy(*_USER, "run_no").agg(*ends).select(*batch.columns)
+        return with_part(whole, utc_day("ended_at"), note)
+
+    if not table.exists():
+        table.replace(merged(batch), note)
+        return
+    since = named(since=earlier_by("min(started_at)", ATTEMPT_GAP))
+    reached = _rows_since(table, materialize(batch.groupBy(*_USER).agg(*since)), "ended_at", note)
+    revised = merged(batch.unionByName(reached.drop(PART)))
+    swap_rows(table, reached, revised, [*_USER, "started_at"], note)
 
 
 def cart_actions(events: DataFrame) -> DataFrame:
@@ -57,43 +62,57 @@ def cart_actions(events: DataFrame) -> DataFrame:
         *_USER,
         time="event_timestamp",
         is_purchase="event_name = 'purchase'",
-        date=utc_day("event_timestamp"),
     )
 
 
+def store_actions(table: Table, batch: DataFrame, note: Note) -> None:
+    table.append(with_part(batch, utc_day("time"), note), note)
+
+
 def abandoned_adds(actions: DataFrame, horizon: int) -> DataFrame:
     """Adds followed by no purchase or further add for an hour that has passed by ``horizon``."""
     ahead = {"next_action": "time", "recovered_at": "IF(is_purchase, time, NULL)"}
     return (
         along_timeline(actions.distinct(), _USER, ["time", "is_purchase"], following=ahead)
-        .where(f"NOT is_purchase AND time <= {horizon - CART_TIMEOUT}L")
-        .where(f"next_action IS NULL OR next_action - time > {CART_TIMEOUT}")
-        .selectExpr(*_USER, "time AS added_at", "recovered_at", "date")
+        .where(f"NOT is_purchase AND time <= {horizon - CART_TIMEOUT}")
+        .where(f"next_action IS NULL OR time < {earlier_by('next_action', CART_TIMEOUT)}")
+        .selectExpr(*_USER, "time AS added_at", "recovered_at")
     )
 
 
 def revise_abandonments(actions: Table, table: Table, batch: DataFrame, note: Note) -> None:
     """Bring the list of abandoned adds in line with ``actions``, which already hold the batch.
 
-    A batch can cancel adds from an hour before its earliest action, and moving the horizon can
-    release those from an hour before the old one. Older rows can only gain a recovery.
+    An action can cancel its user's adds of the hour before, and moving the horizon can release the
+    adds of the hour before the old one. A user's older rows can only gain a recovery.
     """
-    earliest, latest = batch.selectExpr("min(time)", "max(time)").first()
-    known = [time for time in (earliest, latest, table.note().get("horizon")) if time is not None]
-    horizon = max(known, default=None)
-    days = _days_since(actions, min(known) - CART_TIMEOUT if known else None)
-    revised = abandoned_adds(actions.read(days), horizon or 0)
-
-    older_days = sorted(set(table.partitions()) - set(days))
-    if older_days:
-        bought = batch.where("is_purchase").groupBy(*_USER).agg(*named(bought_at="min(time)"))
-        sooner = "recovered_at IS NULL OR bought_at < recovered_at"
-        recovering = table.partitions_of(table.read(older_days).join(bought, _USER).where(sooner))
-        recovery = columns(recovered_at="least(recovered_at, bought_at)")
-        older = table.read(recovering).join(bought, _USER, "left").withColumns(recovery)
-        revised, days = revised.unionByName(older.drop("bought_at")), days + recovering
-    table.replace_partitions(revised, days, {**note, "horizon": horizon})
-
-
-def _days_since(table: Table, time: int | None) -> list[str]:
-    return [] if time is None else [day for day in table.partitions() if day >= str(day_of(time))]
+    before, latest = table.note().get("horizon"), batch.selectExpr("max(time)").first()[0]
+    note = {**note, "horizon": max({before, latest} - {None}, default=None)}
+
+    def abandoned(own: DataFrame) -> DataFrame:
+        return with_part(abandoned_adds(own, note["horizon"] or 0), utc_day("added_at"), note)
+
+    if before is None:
+        table.replace(abandoned(batch), note)
+        return
+    is_released = f"time > {before - CART_TIMEOUT} AND time <= {note['horizon'] - CART_TIMEOUT}"
+    waiting = actions.read(parts_between(actions, before - CART_TIMEOUT, before)).drop(PART)
+    released = waiting.where(f"NOT is_purchase AND {is_released}")
+    reach = named(
+        since=earlier_by("min(time)", CART_TIMEOUT), bought_at="min(IF(is_purchase, time, NULL))"
+    )
+    users = materialize(batch.unionByName(released).groupBy(*_USER).agg(*reach))
+    redone = abandoned(_rows_since(actions, users.drop("bought_at"), "time", note).drop(PART))
+
+    buyers_ever = columns(redone_from="since", since=f"IF(bought_at IS NULL, since, {-(2**63)}L)")
+    listed = _rows_since(table, users.withColumns(buyers_ever), "added_at", note)
+    recovery = columns(recovered_at="least(recovered_at, bought_at)")
+    older = listed.where("added_at < redone_from").withColumns(recovery).select(*redone.columns)
+    key = [*_USER, "added_at"]
+    swap_rows(table, listed.select(*redone.columns), redone.union(older), key, note)
+
+
+def _rows_since(table: Table, users: DataFrame, time: str, note: Note) -> DataFrame:
+    """The stored rows of ``users`` whose ``time`` is not before their user's ``since``."""
+    nearby = table.read(parts_since(table, users, note))
+    return materialize(dimension_join(nearby, users, _USER).where(f"{time} >= since").drop("since"))

@@ -8,8 +8,9 @@ from pyspark.errors import StreamingQueryException
 from shoptrail.catalog import jobs_in
 from shoptrail.functions.dates import DAY, HOUR, MINUTE
 from shoptrail.sources.files import Location
-from shoptrail.streaming import jobs
-from tests.builders import START, deliver, event, publishing_to, write_shop
+from shoptrail.sources.tables import Table
+from shoptrail.streaming import jobs, runner
+from tests.builders import START, deliver, event, export_line, publishing_to, write_shop
 from tests.compare import assert_same_rows, defined, tuples
 from tests.odd_shop import odd_events, odd_lines, write_odd_shop
 
@@ -70,6 +71,54 @@ def test_a_late_step_joins_two_attempts_across_midnight(after):
     assert after(job, step(29 * MINUTE, "captcha")) == [joined]
 
 
+STRAY_TIMES = (-(2**63), -(10**17), START * 1_000, 2**63 - 1)
+
+
+def test_stray_timestamps_are_attempts_of_their_own_in_any_batch(after):
+    job, step = jobs.stream_registration_attempts, event("registration_step")
+    after(job, step, step | {"event_timestamp": STRAY_TIMES[0]})
+    attempts = after(job, *(step | {"event_timestamp": time} for time in STRAY_TIMES[1:]))
+    assert attempts == [("a", time, time, 1, 0) for time in sorted([START, *STRAY_TIMES])]
+
+
+def test_stray_timestamps_are_abandoned_like_any_other(after):
+    job, add = jobs.stream_cart_abandonment, event("add_to_cart")
+    assert after(job, add | {"event_timestamp": STRAY_TIMES[0]}) == []
+    abandoned = after(job, *(add | {"event_timestamp": time} for time in STRAY_TIMES[1:]))
+    assert abandoned == [("a", time, None) for time in STRAY_TIMES[:-1]]
+
+
+@pytest.mark.parametrize(
+    "name, kind",
+    [
+        ("stream_registration_attempts", "registration_step"),
+        ("stream_cart_abandonment", "add_to_cart"),
+        ("stream_session_facts", "page_view"),
+    ],
+)
+def test_a_late_event_rewrites_only_its_own_users_bucket_of_one_day(spark, tmp_path, name, kind):
+    history = [event(kind, f"u{n}", at=day * DAY) for n in range(12) for day in range(4)]
+    data_dir, settings = write_shop(tmp_path, history), publishing_to(tmp_path, stream_buckets=4)
+    before = set(STREAMS[name](spark, data_dir, settings).inputFiles())
+    deliver(tmp_path, "web_events", [event(kind, "u0", at=MINUTE, market_id="late")])
+    after = set(STREAMS[name](spark, data_dir, settings).inputFiles())
+    assert len(before) > 8 and len(before - after) == len(after - before) == 1
+    with pytest.raises(ValueError, match="another number of stream buckets"):
+        STREAMS[name](spark, data_dir, publishing_to(tmp_path, stream_buckets=5))
+
+
+def test_many_batches_leave_one_folder_per_shard_and_few_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_APPENDS", 3)
+    for n in range(6):
+        deliver(tmp_path, "export_lines", [export_line(n, event(at=n))])
+    summary = jobs.stream_ingest_export(spark, tmp_path, publishing_to(tmp_path, batch_bytes=1))
+    table = tmp_path / "published" / "streamed_events"
+    assert tuples(summary, "stored_events") == [(6,)]
+    assert len(Table(spark, str(table)).folders()) == 1
+    assert len(list(table.glob("_versions/*.json"))) == 2
+    assert len(list(table.rglob("part-*.parquet"))) == 3
+
+
 def test_a_stream_without_files_publishes_an_empty_table(spark, tmp_path):
     (tmp_path / "web_events.parquet").mkdir()
     assert jobs.stream_host_monitor(spark, tmp_path, publishing_to(tmp_path)).count() == 0
