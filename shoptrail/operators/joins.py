@@ -21,6 +21,8 @@ MIN_HOT_ROWS = 100
 SAMPLED_PER_SHARE = 100
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 SALTS_PER_SHARE = 8
+# How many times larger than in Parquet rows may become in a shuffle.
+UNPACKED_SIZE = 32
 
 MAX_BROADCAST_ROWS = 200_000
 DIMENSION_SALTS = 64
@@ -35,8 +37,7 @@ def hot_keys(stored: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     The rows are counted, and the keys in a sample whose size depends only on the number of
     partitions. The answer has about ``MAX_HOT_KEYS`` entries at most, and only steers the plan.
     """
-    rows = stored.count()
-    if rows <= MIN_HOT_ROWS:
+    if _fits_one_task(stored) or (rows := stored.count()) <= MIN_HOT_ROWS:
         return {}
     partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_rows = max(rows / min(partitions, MAX_HOT_KEYS), MIN_HOT_ROWS)
@@ -124,6 +125,15 @@ def dimension_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _fits_one_task(stored: DataFrame) -> bool:
+    """Whether Spark would not call a partition skewed even if it held all of these rows."""
+    spark = stored.sparkSession
+    limit = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size * UNPACKED_SIZE < in_bytes(limit)
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 

@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.shuffle.partitions": "8",
+            # Even the smallest tables are searched for hot keys, so that salting is tested too.
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1b",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         }
