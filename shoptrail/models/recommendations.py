@@ -20,9 +20,12 @@ from shoptrail.sources.scratch import materialize
 CONTACT_EVENTS = ("view_item", "add_to_cart", "purchase")
 
 # The whole shop draws a user as much as a category in which they have met this many products.
-SHOP_WEIGHT = 5
+# It was chosen on earlier splits of the training weeks alone.
+SHOP_WEIGHT = 8
 
 _CONTACT = ["user_pseudo_id", "item_sku"]
+# A user who has met much of the catalogue has their candidates dealt out in pages of this size.
+_PAGE_SIZE = 1_024
 # No slug contains a slash.
 _WHOLE_SHOP = "'/'"
 
@@ -65,11 +68,18 @@ def _candidates(contacts: DataFrame, k: int) -> DataFrame:
         .agg(*named(met="count(*)"))
     )
     shop_draw = f"{SHOP_WEIGHT} / {max(1, contacts.count())}"
-    places = dimension_join(visited, shelves, ["shelf"]).selectExpr(
-        "user_pseudo_id",
-        f"{shop_draw} + IF(shelf = {_WHOLE_SHOP}, 0, met / shelf_users) AS draw",
-        f"explode(sequence(first, least(last, first + met + {k - 1}))) AS row_position",
+    pages = (
+        dimension_join(visited, shelves, ["shelf"])
+        .withColumns(columns(last=f"least(last, first + met + {k - 1})"))
+        .selectExpr(
+            "user_pseudo_id",
+            "last",
+            f"{shop_draw} + IF(shelf = {_WHOLE_SHOP}, 0, met / shelf_users) AS draw",
+            f"explode(sequence(first, last, {_PAGE_SIZE})) AS page",
+        )
     )
+    on_page = columns(row_position=f"explode(sequence(page, least(last, page + {_PAGE_SIZE - 1})))")
+    places = pages.repartition("user_pseudo_id", "page").withColumns(on_page)
     candidates = dimension_join(places, shelved, ["row_position"])
     return candidates.selectExpr(*_CONTACT, "draw * users AS score")
 
