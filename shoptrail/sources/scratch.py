@@ -33,6 +33,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{label}-{uuid.uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """A new path that lasts as long as the application, even if asked for within a scope."""
+    return f"{_application_folder(spark).path}/{label}-{uuid.uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made within the block at its end, as endless jobs must."""

@@ -16,7 +16,7 @@ from shoptrail.settings import DateRange, Settings
 from shoptrail.sources import schemas
 from shoptrail.sources.files import Location
 from shoptrail.sources.rules import ChannelRules, Taxonomy
-from shoptrail.sources.scratch import scratch_path
+from shoptrail.sources.scratch import lasting_path
 from shoptrail.sources.tables import Note, Table, scan_table
 
 CHANNEL_TABLES = ("channel_mapping",)
@@ -128,7 +128,7 @@ class Shop:
 
     @cached_property
     def output_dir(self) -> str:
-        return self.settings.output_dir or scratch_path(self.spark, "tables")
+        return self.settings.output_dir or lasting_path(self.spark, "tables")
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.output_dir.rstrip('/')}/{name}", partition_by)

@@ -11,7 +11,7 @@ import pytest
 
 from shoptrail.functions.dates import DAY, SECOND, midnight
 from shoptrail.models import jobs
-from tests.builders import START, event, write_shop
+from tests.builders import START, event, publishing_to, write_shop
 from tests.compare import defined, tuples
 from tests.odd_shop import odd_events
 
@@ -166,3 +166,12 @@ def test_uplift_finds_the_true_effect_behind_a_confounder(spark, tmp_path):
     )
     assert rows["Acme"].standard_error == pytest.approx(variance**0.5, rel=0.02)
     assert (rows["Tools"].matched_sessions, rows["Tools"].uplift) == (0, None)
+
+
+def test_uplift_finds_the_effects_planted_in_the_study(spark, sample, tmp_path):
+    planted = {"Drills": 0.15, "Paint": 0.08, "Ladders": -0.06, "Belvurn": 0.12, "Skeldra": 0.05}
+    study = publishing_to(tmp_path, events_table="study_events")
+    found = {row.page_label: row for row in jobs.page_cart_uplift(spark, sample, study).collect()}
+    for label, effect in planted.items():
+        blur = 0.02 + 2 / found[label].matched_sessions ** 0.5
+        assert found[label].uplift == pytest.approx(effect, abs=blur)
