@@ -120,8 +120,9 @@ def threshold_by_quantile(
     """
     if (drop_share is None) == (labels is None):
         raise ValueError("give either the share to drop or labels to choose it by")
-    steps = ranked.selectExpr("doc_id", f"floor(strength * {STEPS_PER_UNIT}) AS step")
-    steps = steps.dropna(subset="step")
+    in_range = f"least(greatest(strength, -{MAX_STRENGTH}), {MAX_STRENGTH})"
+    own_step = named(step=f"floor({in_range} * {STEPS_PER_UNIT})")
+    steps = ranked.where("strength IS NOT NULL").select("doc_id", *own_step)
     tallies = steps.selectExpr("step", "1 AS rows", "0 AS gain")
     if labels is not None:
         labelled = steps.distinct().join(known_labels(ranked, labels), "doc_id")
