@@ -105,16 +105,17 @@ def _sample(docs: DataFrame, known: DataFrame, training: Training) -> pa.Table:
     turns = columns(turn="row_number() OVER (PARTITION BY label ORDER BY lot)")
     chosen = F.broadcast(clean.union(toxic).withColumns(turns))
     terms = map_texts("text", partial(_term_lists, training.hash_bits), "ARRAY<INT>")
-    return (
+    drawn = materialize(
         docs.select("doc_id", "text")
         .join(chosen, "doc_id")
         .select("turn", "label", terms.alias("terms"))
         .groupBy("turn", "label")
         .agg(*named(terms="max(terms)"))
-        .withColumns(columns(so_far="sum(size(terms)) OVER (ORDER BY turn, label)"))
-        .where(f"so_far <= {training.max_terms}")
-        .toArrow()
     )
+    sizes = drawn.selectExpr("turn", "size(terms) AS size").toArrow()
+    so_far = np.cumsum(np.bincount(sizes["turn"].to_numpy(), sizes["size"].to_numpy()))
+    fitting = drawn.where(f"turn < {np.searchsorted(so_far, training.max_terms, 'right')}")
+    return fitting.toArrow().sort_by([("turn", "ascending"), ("label", "ascending")])
 
 
 def _terms(hash_bits: int, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
