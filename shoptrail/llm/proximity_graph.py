@@ -138,7 +138,7 @@ def _diverse(proposed: np.ndarray, offsets: np.ndarray, shape: GraphShape) -> np
     to_kept = np.where(proposed == NO_NODE, -np.inf, np.inf).astype(np.float32)
     for slack in (1, shape.alpha**2):
         for place in range(proposed.shape[1]):
-            is_clear = slack * to_kept[:, place] > to_node[:, place]
+            is_clear = slack * to_kept[:, place] >= to_node[:, place]
             keeps = np.flatnonzero(is_clear & (room > 0) & ~is_kept[:, place])
             is_kept[keeps, place] = True
             room[keeps] -= 1

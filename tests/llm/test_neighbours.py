@@ -26,10 +26,14 @@ def cloud(kind: str, count: int) -> np.ndarray:
         vectors = vectors[random.integers(25, size=count)] + random.normal(0, 0.1, vectors.shape)
     if kind == "a crowd of near copies":
         vectors[::3] = vectors[0] + random.normal(0, 0.01, vectors[::3].shape)
+    if kind == "a single direction":
+        vectors = np.abs(vectors[:, :1]) * vectors[0]
     return vectors
 
 
-@pytest.mark.parametrize("kind", ["even", "uneven lengths", "clusters", "a crowd of near copies"])
+@pytest.mark.parametrize(
+    "kind", ["even", "uneven lengths", "clusters", "a crowd of near copies", "a single direction"]
+)
 def test_a_graph_finds_nine_in_ten_of_the_nearest(kind):
     vectors, queries = np.split(cloud(kind, 2_150), [2_000])
     edges = build_graph(vectors, GraphShape())
