@@ -1,28 +1,30 @@
 """Joining the words or windows of documents with corpus-wide tables, without a row for each.
 
-A shuffled row per word costs several times the corpus in disk. Instead, documents are stored in
+A shuffled row per word costs several times the corpus in disk. Instead, documents are cut into
 blocks of bounded size. A block sends its distinct keys to hash buckets, as one row of compressed
 columns per bucket: a parcel. Spark groups the parcels by bucket, where they are answered, and
 groups the answers by block again. A key that fills a third of the corpus still leaves each block
 only once, so no bucket is hot.
 
 There is a bucket per shuffle partition, and a task holds one block or one bucket's distinct keys.
-Blocks are numbered when they are stored, so any later task can be run again with the same result.
 """
 
 from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, groupby, pairwise
+from functools import cached_property, partial
+from itertools import batched, chain, groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoptrail.llm.texts import Spans, Texts, bounds_of, opens_run, row_sizes, scramble, slices
 from shoptrail.sources.scratch import scratch_path
@@ -54,7 +56,12 @@ class Parcel(NamedTuple):
 
 
 class Blocks:
-    """Documents cut into blocks, each stored as the parcels that ``split(block, rows)`` gives."""
+    """Documents cut into blocks, each of which becomes the parcels of ``split(block, rows)``.
+
+    Every use reads the documents again, so they should be stored. Each partition is sorted first,
+    so it gives the same blocks every time. A block's number derives from its place and its texts,
+    so it can never take the answers meant for other rows.
+    """
 
     def __init__(
         self,
@@ -62,18 +69,11 @@ class Blocks:
         split: Callable[[int, pa.Table], Iterable[Parcel]],
         block_bytes: int = BLOCK_BYTES,
     ):
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first = TaskContext.get().partitionId() << 32
-            for block, rows in enumerate(_regroup(batches, block_bytes), first):
-                yield from _sealed(split(block, rows))
-
-        self._spark = docs.sparkSession
-        self._path = scratch_path(self._spark, "blocks")
-        parcels = docs.mapInArrow(cut, _SCHEMA)
-        parcels.write.parquet(self._path, partitionBy="topic", compression="none")
+        self._docs, self._cut = docs, partial(_cut, split, block_bytes)
 
     def parcels(self, topic: int) -> DataFrame:
-        return self._spark.read.schema(_SCHEMA).parquet(self._path).where(f"topic = {topic}")
+        in_order = self._docs.sortWithinPartitions(F.xxhash64("text"))
+        return in_order.mapInArrow(partial(self._cut, topic), _SCHEMA)
 
     def join(self, answers: DataFrame, handle: Callable, schema=None) -> DataFrame:
         """Call ``handle(block, {topic: columns})`` with each block's body and answers.
@@ -83,6 +83,8 @@ class Blocks:
         """
 
         def apply(body: pa.Table, answered: pa.Table) -> pa.Table:
+            if not len(body):
+                raise RuntimeError("the documents changed between two readings; store them first")
             parcels = _opened([*body.to_batches(), *answered.to_batches()])
             parcels = sorted(parcels, key=attrgetter("topic", "bucket"))
             topics = groupby(parcels, attrgetter("topic"))
@@ -96,6 +98,21 @@ class Blocks:
         return grouped.applyInArrow(apply, schema or _SCHEMA)
 
 
+class StoredBlocks(Blocks):
+    """Blocks that are cut once and kept in the shared folder, for jobs that use them often."""
+
+    @cached_property
+    def _path(self) -> str:
+        path = scratch_path(self._docs.sparkSession, "blocks")
+        parcels = self._docs.mapInArrow(partial(self._cut, None), _SCHEMA)
+        parcels.write.parquet(path, partitionBy="topic", compression="none")
+        return path
+
+    def parcels(self, topic: int) -> DataFrame:
+        stored = self._docs.sparkSession.read.schema(_SCHEMA).parquet(self._path)
+        return stored.where(f"topic = {topic}")
+
+
 def per_parcel(parcels: DataFrame, handle: Callable, schema=None) -> DataFrame:
     """Call ``handle(parcel)``, which yields record batches of ``schema`` or else parcels."""
 
@@ -165,6 +182,17 @@ def body_rows(column: np.ndarray) -> pa.Table:
     return pa.ipc.open_stream(pa.py_buffer(column)).read_all()
 
 
+def _cut(
+    split: Callable, block_bytes: int, topic: int | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    so_far = xxhash.xxh64(seed=TaskContext.get().partitionId())
+    for rows in _regroup(batches, block_bytes):
+        for part in chain.from_iterable(map(Texts.of, rows["text"].chunks)):
+            so_far.update(part)
+        parcels = split(so_far.intdigest() >> 1, rows)
+        yield from _sealed(parcel for parcel in parcels if topic in (None, parcel.topic))
+
+
 def _regroup(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
     held, size = [], 0
     for batch in batches:

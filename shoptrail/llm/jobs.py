@@ -115,9 +115,10 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     digests = {
         "n_tokens": F.size("ids").cast("long"),
         "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("ARRAY<STRING>"), " "), 256),
-        "decoded_sha256": F.sha2(pieces.decode("ids", model), 256),
+        "decoded_sha256": F.sha2("text", 256),
     }
-    return pieces.encode(docs, model, add_end=True).withColumns(digests)
+    encoded = pieces.encode(docs, model, add_end=True, round_trip=True)
+    return encoded.withColumns(digests).drop("text")
 
 
 def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.functions.sql import each, named
 from shoptrail.llm import blocks, context_tree
-from shoptrail.llm.blocks import BLOCK_BYTES, BODY, Blocks, Parcel, Values
+from shoptrail.llm.blocks import BLOCK_BYTES, BODY, Parcel, StoredBlocks, Values
 from shoptrail.llm.context_tree import MAX_DEPTH, SUBTREE_DEPTH, Level
 from shoptrail.llm.rows import unwrap, wrap_beside_text
 from shoptrail.llm.texts import EDGE, Texts, slices, sum_groups
@@ -55,7 +55,8 @@ def score_texts(
     if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"the depth must lie between {SUBTREE_DEPTH} and {MAX_DEPTH} bytes")
     rows = wrap_beside_text(docs, is_training=F.coalesce(training, F.lit(False)))
-    stored = Blocks(rows, partial(_count_block, depth, blocks.bucket_count(docs)), block_bytes)
+    count = partial(_count_block, depth, blocks.bucket_count(docs))
+    stored = StoredBlocks(rows, count, block_bytes)
 
     grams, words = stored.parcels(_GRAMS), stored.parcels(_WORDS)
     gram_totals = materialize(blocks.per_bucket(grams, _total_bucket))

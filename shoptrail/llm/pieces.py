@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece import SentencePieceProcessor
 
 from shoptrail.llm import blocks
@@ -62,12 +61,17 @@ def encode(
     *,
     add_begin: bool = False,
     add_end: bool = False,
+    round_trip: bool = False,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Replace ``text`` by ``ids``: exactly those that the model gives for the whole text.
 
     A null text counts as empty, and has only the begin and end ids asked for. Every row is encoded
     on its own, whether or not its id is null or repeated. An empty table gives an empty one.
+    ``docs`` are read twice, so they should be stored.
+
+    With ``round_trip``, ``text`` holds what the ids decode to. That takes less memory than calling
+    ``decode`` on the result, which would send all ids to a second Python worker.
     """
     processor = model.processor()
     begin, end = [processor.bos_id()] * add_begin, [processor.eos_id()] * add_end
@@ -77,24 +81,27 @@ def encode(
     rows = wrap_beside_text(docs)
     coded = Blocks(rows, partial(_code_words, model, blocks.bucket_count(docs)), block_bytes)
     word_ids = blocks.per_bucket(coded.parcels(_WORDS), partial(_segment_words, model))
-    schema = rows.select("row").schema.add("ids", ArrayType(IntegerType()))
-    encoded = coded.join(word_ids, partial(_join_by_position, _id_type(processor)), schema)
-    before, after = (F.lit(ids).cast("ARRAY<INT>") for ids in (begin, end))
-    return unwrap(encoded.withColumn("ids", F.concat(before, "ids", after)), "ids").drop("text")
+    schema = rows.withColumn("ids", F.lit(None).cast("ARRAY<INT>")).schema
+    join = partial(_join_by_position, model, begin, end, round_trip)
+    encoded = coded.join(word_ids, join, schema)
+    return unwrap(encoded, "text", "ids") if round_trip else unwrap(encoded, "ids").drop("text")
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
     """The text that a list of ids stands for. A null list gives the empty text."""
 
     def texts(lists: pa.Array) -> pa.Array:
-        processor, flat = model.processor(), lists.flatten().to_numpy()
-        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy()).tolist()
-        decoded = (processor.decode(flat[start:stop].tolist()) for start, stop in pairwise(bounds))
-        return pa.array(decoded, pa.string(), size=len(lists))
+        return _decoded(model.processor(), lists)
 
     return F.arrow_udf(texts, "string")(ids)
 
 
+def _decoded(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
+    flat, sizes = lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+    ids = (flat[start:stop].tolist() for start, stop in pairwise(bounds_of(sizes).tolist()))
+    return pa.array(map(processor.decode, ids), pa.string(), size=len(lists))
+
+
 def _code_words(model: PieceModel, buckets: int, block: int, rows: pa.Table) -> Iterator[Parcel]:
     """Split a block into its distinct marked words and the number of the word at each position."""
     normalize = model.processor().normalize
@@ -134,7 +141,11 @@ def _segment_words(model: PieceModel, parcels: Iterator[Parcel]) -> Iterator[Par
         yield parcel._replace(columns=(answers,), topic=_IDS)
 
 
-def _join_by_position(id_type: np.dtype, block: int, parcels: dict) -> Iterator[pa.Table]:
+def _join_by_position(
+    model: PieceModel, begin: list[int], end: list[int], round_trip: bool, block: int, parcels: dict
+) -> Iterator[pa.Table]:
+    processor = model.processor()
+    id_type = _id_type(processor)
     rest, numbers, bucket = parcels[BODY]
     rows = blocks.body_rows(rest)
     (word_ids,) = parcels.get(_IDS, [pa.array([], pa.large_binary())])
@@ -145,9 +156,13 @@ def _join_by_position(id_type: np.dtype, block: int, parcels: dict) -> Iterator[
     for some in _slices_of(bounds):
         own = bounds[some.start : some.stop + 1]
         data, ends = Texts.of(word_ids.take(answer_of[numbers[own[0] : own[-1]]]))
-        offsets = (ends[own - own[0]] // id_type.itemsize).astype(np.int32)
-        ids = pa.ListArray.from_arrays(offsets, data.view(id_type).astype(np.int32))
-        yield pa.table({"row": rows["row"][some], "ids": ids})
+        ids, offsets = data.view(id_type).astype(np.int32), ends[own - own[0]] // id_type.itemsize
+        for edge, side in ((begin, slice(None, -1)), (end, slice(1, None))):
+            if edge:
+                ids, offsets = np.insert(ids, offsets[side], edge), offsets + np.arange(len(own))
+        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        texts = _decoded(processor, lists) if round_trip else pa.nulls(len(lists), pa.string())
+        yield pa.table({"row": rows["row"][some], "text": texts, "ids": lists})
 
 
 def _id_type(processor: SentencePieceProcessor) -> np.dtype:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.llm import blocks
-from shoptrail.llm.blocks import BODY, Blocks, Parcel
+from shoptrail.llm.blocks import BODY, Parcel, StoredBlocks
 from shoptrail.llm.rows import unwrap, wrap_beside_text
 from shoptrail.llm.texts import (
     Texts,
@@ -77,7 +77,7 @@ def _cut(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
         raise ValueError("a window holds at least one word")
     rows = wrap_beside_text(docs, doc_id=F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)))
     buckets = blocks.bucket_count(docs)
-    stored = Blocks(rows, lambda block, rows: [blocks.body(block, rows)], block_bytes)
+    stored = StoredBlocks(rows, lambda block, rows: [blocks.body(block, rows)], block_bytes)
     lookups = blocks.per_parcel(stored.parcels(BODY), partial(_anchors_and_probes, window, buckets))
     hits = blocks.per_bucket(lookups, _probe_index)
     extensions = stored.join(hits, partial(_extend_hits, window, buckets))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -32,14 +33,23 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(spark, model, model_fi
     rows = [*enumerate(spacing), *((n, corpus.prose(n, 300)) for n in range(20, 60))]
     rows += corpus.odd_rows()
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows), "ids")
-    encoded = pieces.encode(docs, model, add_end=True, block_bytes=20_000)
-    got = encoded.withColumn("text", pieces.decode("ids", model)).collect()
+    encoded = pieces.encode(docs, model, add_end=True, round_trip=True, block_bytes=20_000)
+    got = encoded.withColumn("decoded", pieces.decode("ids", model)).collect()
 
     library = SentencePieceProcessor(model_file=str(model_file))
     ids = [library.encode(text or "", add_eos=True) for _, text in rows]
     expected = [(row[0], tuple(own), library.decode(own)) for row, own in zip(rows, ids)]
     assert Counter((row.doc_id, tuple(row.ids), row.text) for row in got) == Counter(expected)
-    assert corpus.keeps_clashing_columns(got)
+    assert all(row.decoded == row.text for row in got) and corpus.keeps_clashing_columns(got)
+
+
+def test_rows_may_come_in_another_order_at_each_reading(spark, model):
+    def shuffled(batches):
+        return (batch.take(random.sample(range(len(batch)), len(batch))) for batch in batches)
+
+    docs = corpus.documents(spark, [(n, corpus.prose(n % 30, 50)) for n in range(60)])
+    encoded = pieces.encode(docs.mapInArrow(shuffled, docs.schema), model, block_bytes=2_000)
+    assert sorted(encoded.collect()) == sorted(pieces.encode(docs, model).collect())
 
 
 def test_texts_without_words_get_only_the_ids_asked_for(spark, model):
