@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from shoptrail.functions.dates import DAY, HOUR, MINUTE, SECOND, time_slot
 from shoptrail.functions.sql import columns, named
-from shoptrail.operators.joins import is_hot_key
+from shoptrail.operators.joins import hot_keys, is_hot_key, salted_join
 from shoptrail.sources.scratch import materialize
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -104,9 +104,13 @@ def count_ahead(
 
     Rows at the start of a slot are lent to the slot before, which makes each slot self-contained.
     The sum is a difference of two running sums, since Spark adds up a sliding frame anew per row.
+    If a key bursts within one slot, the running sums come from ``along_timeline`` instead.
     """
     width = 10 * span
     own, lent_to = time_slot(time, width), time_slot(f"({time} - {span})", width)
+    rows = materialize(rows)
+    if hot_keys(rows, [*keys, own]):
+        return _count_ahead_in_bursts(rows, keys, time, weight, span)
     in_slot = f"PARTITION BY {', '.join(keys)}, slot ORDER BY {time}"
     up_to = f"{in_slot} RANGE BETWEEN UNBOUNDED PRECEDING"
     until_end = f"sum({weight}) OVER ({up_to} AND {span - 1} FOLLOWING)"
@@ -126,13 +130,29 @@ def condense_timeline(
 
     ``shorten`` is an expression that cuts an array ``moments`` down to a bounded length. It must
     keep whatever could matter, no matter what comes before or after. It is applied to each minute,
-    then to each day, then to the whole timeline, so no step gathers a long session in full.
+    then to each day, then to the whole timeline, so no step gathers a long session in full. If a
+    key bursts within one minute, milliseconds and seconds come first.
     """
     gathered = f"sort_array(collect_set(struct({', '.join(order)})))"
-    time = order[0]
-    for width in (MINUTE, DAY, None):
+    rows, time = materialize(rows.select(*keys, *order)), order[0]
+    finer = (SECOND // 1_000, SECOND) if hot_keys(rows, [*keys, time_slot(time, MINUTE)]) else ()
+    for width in (*finer, MINUTE, DAY, None):
         slot = named(slot=time_slot(time, width)) if width else []
         rows = rows.groupBy(*keys, *slot).agg(*named(moments=gathered, began=f"min({time})"))
         rows = rows.withColumns(columns(moments=shorten))
         gathered, time = "sort_array(flatten(collect_list(moments)))", "began"
     return rows.drop("began")
+
+
+def _count_ahead_in_bursts(
+    stored: DataFrame, keys: Sequence[str], time: str, weight: str, span: int
+) -> DataFrame:
+    ends = f"stack(2, {time}, true, own, {time} + {span}, false, 0L) AS (at, is_start, own)"
+    moments = stored.groupBy(*keys, time).agg(*named(own=f"sum({weight})"))
+    marks = moments.selectExpr(*keys, time, ends)
+    spans = (
+        along_timeline(marks, keys, ["at", "is_start"], totals={"so_far": "own"})
+        .groupBy(*keys, time)
+        .agg(*named(ahead="sum(IF(is_start, own - so_far, so_far))"))
+    )
+    return salted_join(stored, spans, [*keys, time]).select(*stored.columns, "ahead")

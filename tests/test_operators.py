@@ -21,7 +21,7 @@ from shoptrail.operators.joins import (
     salted_join,
 )
 from shoptrail.operators.ordering import number_rows, order_report, top_k
-from shoptrail.operators.timeline import along_timeline, count_ahead, number_runs
+from shoptrail.operators.timeline import along_timeline, condense_timeline, count_ahead, number_runs
 from shoptrail.session import preferred_config
 from shoptrail.sources.literals import literal_table
 from shoptrail.sources.scratch import materialize
@@ -130,13 +130,23 @@ def test_along_timeline_equals_one_window_per_key_and_spreads_the_hot_key(spark,
         assert largest_task_share(result) < 0.2
 
 
-def test_count_ahead_equals_a_sliding_frame(rows):
-    span = 20 * MINUTE
+@pytest.mark.parametrize(
+    "time, span", [("time", 20 * MINUTE), ("abs(time) div 300", MINUTE)], ids=["days", "burst"]
+)
+def test_count_ahead_equals_a_sliding_frame(rows, time, span):
+    rows = rows.withColumn("time", F.expr(time))
     frame = f"PARTITION BY key ORDER BY time RANGE BETWEEN CURRENT ROW AND {span - 1} FOLLOWING"
     expected = rows.selectExpr("*", f"sum(serial) OVER ({frame}) AS ahead")
     assert_same_rows(count_ahead(rows, ["key"], "time", "serial", span), expected)
 
 
+def test_a_burst_is_condensed_to_the_same_moments(rows):
+    burst = rows.withColumn("time", F.expr("abs(time) div 30000"))
+    first_three = named(moments="slice(sort_array(collect_set(struct(time, serial))), 1, 3)")
+    condensed = condense_timeline(burst, ["key"], ["time", "serial"], "slice(moments, 1, 3)")
+    assert_same_rows(condensed, burst.groupBy("key").agg(*first_three))
+
+
 def test_a_long_span_holds_a_run_together(spark):
     spans = [(0, 9 * HOUR), (2 * HOUR, 2 * HOUR), (10 * HOUR, 10 * HOUR), (11 * HOUR + 1,) * 2]
     table = literal_table(spark, spans, "started_at BIGINT, ended_at BIGINT")
