@@ -33,9 +33,7 @@ class GraphShape(NamedTuple):
 
 def build_graph(vectors: np.ndarray, shape: GraphShape) -> np.ndarray:
     """Each node's neighbours, filled up with ``NO_NODE``, for searches by inner product."""
-    directions = _single_precision(vectors, axis=1)
-    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-    points = _single_precision(vectors)
+    points, directions = _points(vectors), _directions(vectors)
     prune = partial(_prune, points, directions, shape)
     # Rows have room for as many back edges again, so that they are pruned only now and then.
     edges = np.full((len(points), 2 * shape.degree), NO_NODE, np.int32)
@@ -53,13 +51,20 @@ def search_graph(
     vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int
 ) -> np.ndarray:
     """Per query, the ``beam`` nodes of greatest inner product that were found, or ``NO_NODE``."""
-    points, queries = _single_precision(vectors), _single_precision(queries, axis=1)
+    points, queries = _points(vectors), _directions(queries)
     batches = np.split(queries, range(_BATCH, len(queries), _BATCH))
     return np.vstack([_beam_search(points, edges, batch, beam) for batch in batches])
 
 
-def _single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
-    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
+def _points(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, scaled so that no giant among them overflows."""
+    usual = np.median(np.abs(vectors).max(axis=1))
+    return (vectors / usual).clip(-1e30, 1e30).astype(np.float32)
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
 def _beam_search(

@@ -22,6 +22,7 @@ def cloud(kind: str, count: int) -> np.ndarray:
     vectors = random.normal(size=(count, 32))
     if kind == "uneven lengths":
         vectors *= random.lognormal(0, 0.7, (count, 1))
+        vectors[500] *= 1e60
     if kind == "clusters":
         vectors = vectors[random.integers(25, size=count)] + random.normal(0, 0.1, vectors.shape)
     if kind == "a crowd of near copies":
