@@ -41,13 +41,14 @@ def score_texts(
 ) -> DataFrame:
     """Learn from the rows for which ``training`` is true, and replace each ``text`` by its scores.
 
-    ``score`` is the log10 probability of the text's bytes and of its end, each given up to
-    ``depth`` bytes before it. ``bits_per_byte`` is the same as a code length, the end counting as a
-    byte. The model does not adapt while it scores, so equal texts score alike.
+    Both models read A to Z in lower case. ``score`` is the log10 probability of the text's bytes
+    and of its end, each given up to ``depth`` bytes before it. ``bits_per_byte`` is the same as a
+    code length, the end counting as a byte. The model does not adapt while it scores, so equal
+    texts score alike.
 
-    The baseline's tokens are the words with A to Z in lower case, and one end. Of the ``n_tokens``,
-    ``n_known`` occur among the ``train_tokens``. ``base_score`` sums ``log10((count + 1) /
-    (train_tokens + distinct training tokens + 1))``.
+    The baseline's tokens are the words and one end. Of the ``n_tokens``, ``n_known`` occur among
+    the ``train_tokens``. ``base_score`` sums ``log10((count + 1) / (train_tokens + distinct
+    training tokens + 1))``.
 
     A null text counts as empty and a null ``training`` as false. Repeated rows are each counted and
     scored. Without training rows every byte costs 8 bits. An empty table gives an empty one.
@@ -73,7 +74,7 @@ def score_texts(
 
 
 def _grams(depth: int, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    texts = texts.terminated(EDGE)
+    texts = texts.lower().terminated(EDGE)
     return texts.windows(depth + 1), texts.bounds
 
 

@@ -27,7 +27,7 @@ class SequentialTree:
                     self.counts[node, bit] += 1
 
     def decisions(self, text: str | None):
-        data = b"\xff" * self.depth + (text or "").encode() + b"\xff"
+        data = b"\xff" * self.depth + (text or "").encode().lower() + b"\xff"
         for at in range(self.depth, len(data)):
             bits = f"{data[at]:08b}"
             for n, bit in enumerate(bits):
