@@ -20,7 +20,7 @@ from shoptrail.llm.texts import bounds_of, owners, places
 from shoptrail.operators.joins import dimension_join
 from shoptrail.sources.scratch import materialize
 
-SHARD_ROWS = 4_096
+SHARD_ROWS = 8_192
 QUERIES_PER_BLOCK = 4_096
 
 _INDEX = (
