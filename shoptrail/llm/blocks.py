@@ -132,8 +132,8 @@ def per_bucket(
         for _, own in groupby(_opened(batches), attrgetter("bucket")):
             yield from _sealed(handle(own))
 
-    in_order = parcels.repartition("bucket").sortWithinPartitions("bucket", "topic", "block")
-    return in_order.mapInArrow(apply, _SCHEMA)
+    dealt = parcels.repartitionById(bucket_count(parcels), "bucket")
+    return dealt.sortWithinPartitions("bucket", "topic", "block").mapInArrow(apply, _SCHEMA)
 
 
 def bucket_count(docs: DataFrame) -> int:
