@@ -9,7 +9,7 @@ a whole anchor, so wherever a window occurs again, one of its anchors occurs too
    documents share is thus never compared pair by pair.
 4. Overlapping repeats merge into maximal spans, which are cut out.
 
-Text without a hit never reaches the second step. Extensions are compared by two 64-bit hashes.
+Text without a hit never reaches the second step. Extensions are compared by 96 bits of hash.
 """
 
 from __future__ import annotations
@@ -177,7 +177,8 @@ def _extensions(rows: pa.Table, hits: pd.Index, window: int) -> Iterator[tuple[n
         starts = np.flatnonzero(reaches_hit & (stretches.words_left >= window))
         left, right = stretches.hashes[starts], stretches.hashes[starts + window - length]
         word, position = stretches.word[starts].astype(np.int32), (starts + passed).astype(np.int32)
-        yield scramble(left) + right, left, stretches.doc_id[starts], word, position
+        key, check = scramble(left) + right, left.astype(np.uint32)
+        yield key, check, stretches.doc_id[starts], word, position
         passed += len(is_hit)
 
 
