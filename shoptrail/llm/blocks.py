@@ -92,7 +92,9 @@ class Blocks:
             results = handle(block, parcels)
             if schema is None:
                 return pa.Table.from_batches(_sealed(results), pa.schema(_TYPES))
-            return pa.concat_tables(results)
+            table = pa.concat_tables(results)
+            _return_spare_memory()
+            return table
 
         grouped = self.parcels(BODY).groupBy("block").cogroup(answers.groupBy("block"))
         return grouped.applyInArrow(apply, schema or _SCHEMA)
@@ -210,6 +212,12 @@ def _sealed(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
     packed = (parcel._replace(columns=list(map(_pack, parcel.columns))) for parcel in parcels)
     for some in batched(packed, _PARCELS_PER_BATCH):
         yield pa.record_batch(list(map(list, zip(*some))), pa.schema(_TYPES))
+    _return_spare_memory()
+
+
+def _return_spare_memory() -> None:
+    """Arrow keeps freed memory, which would add a block's worth to every waiting worker."""
+    pa.default_memory_pool().release_unused()
 
 
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
