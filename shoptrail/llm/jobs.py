@@ -33,6 +33,10 @@ QUERY_EVERY = 20
 # The folds that are scored without being learnt from, so that the scores can be judged on them.
 HELD_OUT_LABELS = {"fold": 1, "folds": 3}
 HELD_OUT_TEXTS = {"fold": 2, "folds": 7}
+# Executors hold each batch of texts outside their heap, and their Python workers hold it again.
+ARROW_BATCH_BYTES = 4 << 20
+
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +103,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table. Also bounds the session's Arrow batches, unless it sets their size itself."""
+    if spark.conf.get(_BATCH_SIZE, None) is None:
+        spark.conf.set(_BATCH_SIZE, ARROW_BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

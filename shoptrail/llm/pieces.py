@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from shoptrail.llm import blocks
-from shoptrail.llm.blocks import BLOCK_BYTES, BODY, Blocks, Parcel
+from shoptrail.llm.blocks import BODY, Blocks, Parcel
 from shoptrail.llm.rows import unwrap, wrap_beside_text
 from shoptrail.llm.texts import Texts, bounds_of, opens_run, slices
 
 MARKER = "▁"
+# A block's words and ids take several times the memory of its text.
+BLOCK_BYTES = 8 << 20
 
 _WORDS, _IDS = 1, 2
 _WORDS_PER_SLICE = 1 << 18
