@@ -11,6 +11,8 @@ length. The others are scaled down by the number of terms, so that sheer length
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -39,6 +41,8 @@ TELLING = 15
 # So many of the commonest terms may also prove telling in pairs.
 PAIRED_TERMS = 512
 
+_SAMPLE = pa.schema({"turn": pa.int32(), "label": pa.int32(), "terms": pa.list_(pa.int32())})
+
 
 class Training(NamedTuple):
     """How the model is fitted. The sample holds at most ``max_rows`` texts and ``max_terms``."""
@@ -76,19 +80,14 @@ def fit_toxicity(
     The sample takes equally many of both classes where it can, and the bias is then set back to
     their true shares. Rows with a null id or label are left out, and a repeated id counts once,
     with its greatest label. Without labels, every text scores 0.5.
+
+    One task fits the sample, which ``training`` bounds, and only the model is collected.
     """
     known = materialize(known_labels(docs, labels))
-    sample = _sample(docs, known, training)
-    terms = sample["terms"].combine_chunks()
-    model = _fit(
-        terms.flatten().to_numpy(),
-        bounds_of(terms.value_lengths().to_numpy()),
-        sample["label"].to_numpy(),
-        training,
-    )
     toxic, rows = known.agg(*named(toxic="count_if(label = 1)", rows="count(*)")).first()
-    sampled_odds = _log_odds(sample["label"].to_numpy().sum(), len(sample))
-    return model._replace(bias=model.bias + _log_odds(toxic, rows) - sampled_odds)
+    fit = partial(_fit_sample, training, _log_odds(toxic, rows))
+    (fitted,) = _sample(docs, known, training).coalesce(1).mapInArrow(fit, "model BINARY").collect()
+    return FactorizationMachine(*pickle.loads(fitted.model))
 
 
 def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float) -> DataFrame:
@@ -96,7 +95,7 @@ def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float) -
     return docs.where(model.score("text") < threshold)
 
 
-def _sample(docs: DataFrame, known: DataFrame, training: Training) -> pa.Table:
+def _sample(docs: DataFrame, known: DataFrame, training: Training) -> DataFrame:
     lots = known.withColumns(columns(lot=f"xxhash64({training.seed}, doc_id)"))
     clean, toxic = (
         lots.where(f"label = {label}").orderBy("lot").limit(training.max_rows // 2)
@@ -114,8 +113,26 @@ def _sample(docs: DataFrame, known: DataFrame, training: Training) -> pa.Table:
     )
     sizes = drawn.selectExpr("turn", "size(terms) AS size").toArrow()
     so_far = np.cumsum(np.bincount(sizes["turn"].to_numpy(), sizes["size"].to_numpy()))
-    fitting = drawn.where(f"turn < {np.searchsorted(so_far, training.max_terms, 'right')}")
-    return fitting.toArrow().sort_by([("turn", "ascending"), ("label", "ascending")])
+    return drawn.where(f"turn < {np.searchsorted(so_far, training.max_terms, 'right')}")
+
+
+def _fit_sample(
+    training: Training, true_odds: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    terms, bounds, labels = _in_drawn_order(batches)
+    # The worker lives on to score texts, and Arrow would keep the memory of the sample for it.
+    pa.default_memory_pool().release_unused()
+    model = _fit(terms, bounds, labels, training)
+    model = model._replace(bias=model.bias + true_odds - _log_odds(labels.sum(), len(labels)))
+    yield pa.record_batch({"model": [pickle.dumps(tuple(model))]})
+
+
+def _in_drawn_order(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+    """The terms of a sample, the bounds between its texts, and their labels."""
+    sample = pa.Table.from_batches((batch.cast(_SAMPLE) for batch in batches), _SAMPLE)
+    sample = sample.sort_by([("turn", "ascending"), ("label", "ascending")])
+    terms, sizes = pc.list_flatten(sample["terms"]), pc.list_value_length(sample["terms"])
+    return terms.to_numpy().copy(), bounds_of(sizes.to_numpy()), sample["label"].to_numpy()
 
 
 def _terms(hash_bits: int, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
