@@ -15,27 +15,52 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` link a ``src`` and a ``dst``. The graph is contracted until no edge is left: every
     node joins whichever of itself and its neighbours has the least hash. Fresh hashes at each level
     shrink even long chains by a steady factor, so the number of levels is logarithmic (randomised
-    contraction, Bögeholz, Brand and Todor, 2020).
+    contraction, Bögeholz, Brand and Todor, 2020). A node with a single link goes wherever its
+    neighbour goes, so a star of any size takes one level.
     """
     levels = []
     links = _both_ways(edges.select("src", "dst"))
     while not links.isEmpty():
-        ranked = [f"(xxhash64({end}, {len(levels)}) AS rank, {end} AS id)" for end in links.columns]
-        least = named(leader=f"min(least({', '.join(ranked)})).id")
-        leaders = materialize(links.groupBy("node").agg(*least))
+        levels.append(_Level(links, seed=len(levels)))
+        links = levels[-1].contracted()
+
+    labelled = links.toDF("node", "component").limit(0)
+    for level in reversed(levels):
+        labelled = level.labelled(labelled)
+    return labelled
+
+
+class _Level:
+    """One contraction. Every node picks a ``leader``; a leaf also notes its ``only_neighbour``."""
+
+    def __init__(self, links: DataFrame, seed: int):
+        ranked = [f"(xxhash64({end}, {seed}) AS rank, {end} AS id)" for end in links.columns]
+        choice = named(
+            leader=f"min(least({', '.join(ranked)})).id",
+            only_neighbour="IF(count(*) = 1, min(near), NULL)",
+        )
+        self._links = links
+        self._nodes = materialize(links.groupBy("node").agg(*choice))
         # A node with many followers has as many links, so these salts serve all joins of a level.
-        salting = Salting(links, ["node"])
-        levels.append((salting, leaders))
-        one_end = salting.join(links.where("node < near"), leaders)
-        both_ends = salting.join(one_end.selectExpr("near AS node", "leader AS near"), leaders)
-        links = _both_ways(both_ends.select("near", "leader"))
-
-    labelled = levels.pop()[1] if levels else links
-    for salting, leaders in reversed(levels):
-        above = labelled.toDF("node", "component")
-        labelled = salting.join(leaders.toDF("follower", "node"), above, "left")
-        labelled = labelled.selectExpr("follower", "coalesce(component, node)")
-    return materialize(labelled.toDF("node", "component"))
+        self._join = Salting(links, ["node"]).join
+
+    def contracted(self) -> DataFrame:
+        """The links between the leaders of all nodes but the leaves."""
+        inner = self._nodes.where("only_neighbour IS NULL").select("node", "leader")
+        one_end = self._join(self._links.where("node < near"), inner)
+        both_ends = self._join(one_end.selectExpr("near AS node", "leader AS near"), inner)
+        return _both_ways(both_ends.select("near", "leader"))
+
+    def labelled(self, above: DataFrame) -> DataFrame:
+        """Each node's ``component``, given those of the contracted graph."""
+        followers = self._nodes.selectExpr("node AS follower", "leader AS node", "only_neighbour")
+        led = self._join(followers, above, "left").select(
+            *named(component="coalesce(component, node)", node="follower"), "only_neighbour"
+        )
+        leaves = self._nodes.selectExpr("node AS leaf", "only_neighbour AS node")
+        leaves = self._join(leaves, led).select("leaf", "component")
+        inner = led.where("only_neighbour IS NULL").select("node", "component")
+        return materialize(inner.union(leaves))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
