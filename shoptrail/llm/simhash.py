@@ -84,7 +84,7 @@ def drop_near_duplicates(
     keepers = distinct.groupBy("group").agg(*least).select("identity")
     # Merging repeated rows first keeps the join's keys unique, and the join reuses that shuffle.
     rows = wrap(docs, identity=identity).dropDuplicates(["identity"])
-    return unwrap(rows.join(keepers, "identity", "left_semi"))
+    return unwrap(rows.join(keepers.hint("merge"), "identity", "left_semi"))
 
 
 def near_links(prints: DataFrame, max_distance: int = 4, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -108,11 +108,24 @@ def near_links(prints: DataFrame, max_distance: int = 4, tile_size: int = TILE_S
 
 
 def _with_group(distinct: DataFrame, prints: DataFrame, max_distance: int) -> DataFrame:
-    linked = connected_components(near_links(prints, max_distance)).toDF("fingerprint", "group")
-    grouped = distinct.join(linked, "fingerprint", "left")
+    linked = connected_components(near_links(prints, max_distance), _label_remainder)
+    groups = linked.toDF("fingerprint", "group").hint("merge")
+    grouped = distinct.join(groups, "fingerprint", "left")
     return grouped.withColumns(columns(group="coalesce(group, fingerprint)"))
 
 
+def _label_remainder(edges: DataFrame) -> DataFrame:
+    """The components of the bounded graph that contraction has left."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [np.stack([end.to_numpy() for end in batch.columns]) for batch in batches]
+        stars = _spanning_stars(np.hstack(pairs))
+        centres = np.tile(np.unique(stars[1]), (2, 1))
+        yield pa.record_batch(list(np.hstack([stars, centres])), names=["node", "component"])
+
+    return edges.coalesce(1).mapInArrow(label, "node BIGINT, component BIGINT")
+
+
 def _tiles(prints: DataFrame, segments: int, tile_size: int) -> DataFrame:
     """The distinct fingerprints as ``members`` of tiles, once for each segment's ``value``."""
     masks = [2 ** (64 * (n + 1) // segments) - 2 ** (64 * n // segments) for n in range(segments)]

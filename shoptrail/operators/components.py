@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from shoptrail.functions.sql import named
 from shoptrail.operators.joins import Salting
 from shoptrail.sources.scratch import materialize
 
+# A contracted graph of so many links, counted both ways, takes a task some tens of megabytes.
+MAX_REMAINING_LINKS = 1_000_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Each ``node`` that is linked to another, with a ``component`` named after one of its nodes.
 
     ``edges`` link a ``src`` and a ``dst``. The graph is contracted until no edge is left: every
@@ -17,14 +24,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrink even long chains by a steady factor, so the number of levels is logarithmic (randomised
     contraction, Bögeholz, Brand and Todor, 2020). A node with a single link goes wherever its
     neighbour goes, so a star of any size takes one level.
+
+    Each level costs the same plans and jobs, however few links are left. With ``finish``, the
+    levels end as soon as one leaves at most ``MAX_REMAINING_LINKS``. It gets those edges, and
+    returns each of their nodes with its component.
     """
     levels = []
     links = _both_ways(edges.select("src", "dst"))
-    while not links.isEmpty():
+    while (remaining := links.count()) > (MAX_REMAINING_LINKS if finish and levels else 0):
         levels.append(_Level(links, seed=len(levels)))
         links = levels[-1].contracted()
 
-    labelled = links.toDF("node", "component").limit(0)
+    top = finish(links.where("node < near").toDF("src", "dst")) if remaining else links.limit(0)
+    labelled = top.toDF("node", "component")
     for level in reversed(levels):
         labelled = level.labelled(labelled)
     return labelled
@@ -42,7 +54,7 @@ class _Level:
         self._links = links
         self._nodes = materialize(links.groupBy("node").agg(*choice))
         # A node with many followers has as many links, so these salts serve all joins of a level.
-        self._join = Salting(links, ["node"]).join
+        self._salting = Salting(links, ["node"])
 
     def contracted(self) -> DataFrame:
         """The links between the leaders of all nodes but the leaves."""
@@ -62,6 +74,10 @@ class _Level:
         inner = led.where("only_neighbour IS NULL").select("node", "component")
         return materialize(inner.union(leaves))
 
+    def _join(self, rows: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:
+        # Broadcasts are freed only after a garbage collection, so they would pile up by the level.
+        return self._salting.join(rows, nodes.hint("merge"), how)
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     links = edges.toDF("a", "b").where("a != b").selectExpr("stack(2, a, b, b, a) AS (node, near)")

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, combinations
+from operator import xor
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 import xxhash
 
 from shoptrail.llm import simhash
+from shoptrail.operators import components
+from shoptrail.session import preferred_config
 from shoptrail.sources.literals import literal_table
 from tests.llm import corpus
 
@@ -96,6 +100,26 @@ def test_a_crowd_of_near_copies_is_not_expanded_into_its_pairs(spark):
     assert len(crowd) - 1 <= links < len(crowd) ** 2 / 50
 
 
+@pytest.mark.parametrize("remaining_links, levels", [(10**6, [1]), (200, [2, 3])])
+def test_long_chains_of_near_copies_are_contracted_only_while_they_are_large(
+    spark, monkeypatch, remaining_links, levels
+):
+    pick, prints = random.Random(0), set()
+    for _ in range(3):
+        steps = (sum(1 << bit for bit in pick.sample(range(63), 4)) for _ in range(120))
+        prints.update(accumulate(steps, xor, initial=pick.getrandbits(63)))
+    table = literal_table(spark, zip(prints), "fingerprint BIGINT")
+    monkeypatch.setattr(components, "MAX_REMAINING_LINKS", remaining_links)
+    with (
+        preferred_config(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+        patch.object(components, "_Level", wraps=components._Level) as level,
+    ):
+        grouped = simhash._with_group(table, table, 4).collect()
+    assert len(grouped) == len(prints) and len({row.group for row in grouped}) == 3
+    assert groups(prints, grouped) == near_groups(prints)
+    assert level.call_count in levels
+
+
 def test_an_empty_table_stays_empty(spark):
     empty = corpus.documents(spark, [])
     assert simhash.near_duplicate_groups(empty).collect() == []

@@ -50,5 +50,14 @@ def test_stars_and_pairs_take_one_level(spark):
     assert level.call_count == 1
 
 
+def test_no_part_of_a_graph_is_broadcast(spark, capsys):
+    with patch.object(components, "materialize", wraps=components.materialize) as stored:
+        assert found_groups(spark, list(pairwise(range(6)))) == {frozenset(range(6))}
+    for call in stored.call_args_list:
+        call.args[0].explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_a_graph_without_links_has_no_components(spark):
     assert found_groups(spark, []) == found_groups(spark, [(1, 1)]) == set()
