@@ -9,13 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.sql import columns
+from shoptrail.functions.sql import columns, named
 from shoptrail.operators.joins import MAX_BROADCAST_ROWS, STORED_POSITION
+from shoptrail.sources.scratch import materialize
 
 CHUNK_ROWS = 250_000
+# The places among so many stored rows travel as one row of at most half a kilobyte.
+BLOCK_ROWS = 2_048
 
 PLACE = ("shard", "stored_chunk", "stored_row")
 
+_BLOCK = f"struct(shard, stored_chunk, stored_row div {BLOCK_ROWS} AS number)"
+_WORD = f"int(stored_row % {BLOCK_ROWS} div 64)"
+_BIT = "shiftleft(1L, int(stored_row % 64))"
+
 
 def with_places(events: DataFrame) -> DataFrame:
     """Add the rest of each row's ``PLACE``. ``events`` must be read straight from Parquet files."""
@@ -26,11 +33,13 @@ def with_places(events: DataFrame) -> DataFrame:
 def without_places(events: DataFrame, places: DataFrame, by_shard: bool = True) -> DataFrame:
     """``events`` less those at the stored ``places``, arranged for writing by shard.
 
-    If the events are stored ``by_shard`` and the places are few, rows go from file to file.
+    If the events are stored ``by_shard``, rows go from file to file past a broadcast mask with a
+    bit per row. They are shuffled only if the places lie in too many blocks for that.
     """
     rows, places = with_places(events), places.select(*PLACE)
-    if by_shard and places.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(places), list(PLACE), "left_anti").select(*events.columns)
+    if by_shard and (masks := _block_masks(places)).count() <= MAX_BROADCAST_ROWS:
+        masked = rows.withColumns(columns(block=_BLOCK)).join(F.broadcast(masks), "block", "left")
+        return masked.where(f"coalesce(mask[{_WORD}], 0) & {_BIT} = 0").select(*events.columns)
     # Within a chunk, each place sorts directly before the row that it names.
     marked = rows.withColumn("is_place", F.lit(False)).unionByName(
         places.withColumn("is_place", F.lit(True)), allowMissingColumns=True
@@ -39,3 +48,10 @@ def without_places(events: DataFrame, places: DataFrame, by_shard: bool = True)
     before = f"lag(stored_row) OVER ({in_chunk})"
     is_kept = columns(is_kept=f"NOT is_place AND NOT stored_row <=> {before}")
     return marked.withColumns(is_kept).where("is_kept").select(*events.columns)
+
+
+def _block_masks(places: DataFrame) -> DataFrame:
+    """For each ``block`` that holds places, a ``mask``: its 64-bit words that have any bit set."""
+    words = places.groupBy(*named(block=_BLOCK, word=_WORD)).agg(*named(bits=f"bit_or({_BIT})"))
+    mask = named(mask="map_from_entries(collect_list(struct(word, bits)))")
+    return materialize(words.groupBy("block").agg(*mask))

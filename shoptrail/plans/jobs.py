@@ -165,7 +165,7 @@ def erase_accounts(
         settings, output_dir=shop.output_dir, events_table=events.path, facts_table=FACTS.table
     )
     if not events.exists():
-        events.replace(shop.all_events(), gather=not shop.has_shard_folders())
+        events.replace(shop.all_events(), gather=shop.has_scattered_shards())
     with scratch_scope(spark):
         losses = erasure.erase_accounts(events, requests)
     run_steps(Shop(spark, data_dir, stored), FUNNEL_BUILD)

@@ -17,7 +17,7 @@ from shoptrail.sources import schemas
 from shoptrail.sources.files import Location
 from shoptrail.sources.rules import ChannelRules, Taxonomy
 from shoptrail.sources.scratch import lasting_path
-from shoptrail.sources.tables import Note, Table, scan_table
+from shoptrail.sources.tables import Note, Table, is_scattered, scan_table
 
 CHANNEL_TABLES = ("channel_mapping",)
 TAXONOMY_TABLES = ("brand_rules", "page_categories")
@@ -92,6 +92,10 @@ class Shop:
         folders = Table(self.spark, path).folders() or Location(self.spark, path).names()
         return any(folder.rpartition("/")[2].startswith("shard=") for folder in folders)
 
+    def has_scattered_shards(self) -> bool:
+        """Whether the files mix their shards so much that storing by shard is worth a shuffle."""
+        return not self.has_shard_folders() and is_scattered(self.all_events(), "shard")
+
     def daily_events(self, shards: DateRange | None = None) -> DataFrame:
         """Events of any host in final daily shards, all of them or those in ``shards``."""
         return daily_shards(self.all_events(shards), shards)

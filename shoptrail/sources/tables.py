@@ -36,6 +36,10 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # Small partitions are written side by side instead of one after the other by a single task.
 _WRITE_CONFIG = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+# Tasks keep a file open per partition, up to this many, rather than sort and spill their rows.
+_UNSORTED_WRITE_CONFIG = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# Rows are written as they lie if that gives at most so many times the files that sorted rows would.
+_TOLERATED_SCATTER = 10
 
 # The session setting that holds the folder whose tables are registered as views.
 _VIEWED_FOLDER = "shoptrail.viewedFolder"
@@ -207,10 +211,7 @@ class Table:
         write = f"write=w{uuid.uuid4().hex}"
         target, folders = f"{self.path}/_data/{write}", [write]
         if self.partition_by:
-            # A rebalance gathers each partition's rows, and splits large ones among many tasks.
-            arranged = rows.hint("rebalance", self.partition_by) if gather else rows
-            with preferred_config(rows.sparkSession, _WRITE_CONFIG):
-                arranged.write.partitionBy(self.partition_by).parquet(target)
+            write_partitioned(rows, target, self.partition_by, gather)
             written = Location(self.spark, target).names()
             folders = [f"{write}/{name}" for name in written if "=" in name]
         else:
@@ -259,6 +260,26 @@ class Table:
         return latest
 
 
+def write_partitioned(rows: DataFrame, path: str, column: str, gather: bool) -> None:
+    """Write a folder per value of ``column``. See ``Table.replace`` for ``gather``."""
+    # A rebalance gathers each partition's rows, and splits large ones among many tasks.
+    arranged = rows.hint("rebalance", column) if gather else rows
+    config = _WRITE_CONFIG if gather else _WRITE_CONFIG | _UNSORTED_WRITE_CONFIG
+    with preferred_config(rows.sparkSession, config):
+        arranged.write.partitionBy(column).parquet(path, compression="zstd")
+
+
+def is_scattered(stored: DataFrame, column: str) -> bool:
+    """Whether writing by ``column`` without a shuffle would leave many small files.
+
+    Each task writes a file for each value that it reads. Only that column is scanned to count them.
+    """
+    pieces = stored.selectExpr("spark_partition_id() AS task", f"struct({column}) AS value")
+    counts = pieces.distinct().selectExpr("count(*)", "max(task) + 1", "count(DISTINCT value)")
+    files, tasks, values = counts.first()
+    return files > 0 and files > _TOLERATED_SCATTER * (tasks + values)
+
+
 def published_tables(spark: SparkSession, folder: str) -> dict[str, Table]:
     """The tables in an output folder, by name."""
     tables = {name: Table(spark, f"{folder}/{name}") for name in Location(spark, folder).names()}
