@@ -60,7 +60,7 @@ def merge_late_events(
     events, parsed = merging.as_merge_target(shop.all_events()), receive_lines(shop)
     target = shop.table("merged_events", partition_by="shard")
     if not target.exists():
-        target.replace(events, gather=not shop.has_shard_folders())
+        target.replace(events, gather=shop.has_scattered_shards())
     merging.merge_changes(target, merging.latest_changes(parsed))
     return select_fields(
         target.read(), *merging.MERGE_KEY, "market_id", "value", "merge_action", "line_id"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shoptrail.functions.sql import columns, named
 from shoptrail.ingest.parsing import loaded_events
 from shoptrail.operators.deletion import PLACE, with_places, without_places
-from shoptrail.operators.joins import dimension_join
+from shoptrail.operators.joins import dimension_join, likely_matches
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import Table
 
@@ -41,13 +41,14 @@ def merge_changes(target: Table, changes: DataFrame) -> None:
 
     Only shards that change are rewritten, all in one step. Merging lines again, or merging
     deliveries out of order, therefore leads to the same events. Only the keys of the stored
-    events take part in the joins, and only those that match a change are aggregated.
+    events take part in the joins, and only those that are likely to match a change are shuffled.
     """
     names = changes.columns
     changes = materialize(changes.withColumns(columns(key=_KEY)))
     stored = with_places(target.read(target.partitions_of(changes)))
     keys = stored.select(*PLACE, *named(key=_KEY, delivery=_DELIVERY))
-    matches = materialize(dimension_join(keys, changes.select("key"), ["key"], "left_semi"))
+    likely = materialize(likely_matches(keys, changes, ["key"]))
+    matches = materialize(dimension_join(likely, changes.select("key"), ["key"], "left_semi"))
     due = materialize(
         changes.join(matches.groupBy("key").agg(*named(stored="max(delivery)")), "key", "left")
         .where(f"stored.line_id IS NULL OR {_DELIVERY} > stored")

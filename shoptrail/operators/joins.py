@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.sql import columns
+from shoptrail.functions.sql import columns, named
 
 MAX_HOT_KEYS = 1_000
 # A key with fewer rows is never worth spreading.
@@ -25,7 +25,8 @@ SALTS_PER_SHARE = 8
 UNPACKED_SIZE = 32
 
 MAX_BROADCAST_ROWS = 200_000
-DIMENSION_SALTS = 64
+# The size of a Bloom filter in 64-bit words. It stays selective up to about ten million keys.
+FILTER_WORDS = 1 << 19
 
 # Tells even exact copies apart, for rows that are read straight from Parquet files.
 STORED_POSITION = "_metadata.row_index"
@@ -59,8 +60,10 @@ class Salting:
         self._salts = "1"
         if hot := hot_keys(stored, keys):
             sizes = (f"{key}L, {math.ceil(SALTS_PER_SHARE * hot[key])}" for key in hot)
-            own_size = f"map({', '.join(sizes)})[{_key_hash(keys)}]"
-            self._salts = f"IF({_is_among(keys, hot)}, {own_size}, 1)"
+            # Equal numbers of different widths hash differently, so both halves use these types.
+            typed = [f"try_cast({key} AS {kind})" for key, kind in stored.select(*keys).dtypes]
+            own_size = f"map({', '.join(sizes)})[{_key_hash(typed)}]"
+            self._salts = f"IF({_is_among(typed, hot)}, {own_size}, 1)"
         self.join_keys = [*keys, "_salt"]
 
     def spread(self, rows: DataFrame, spread_by: str = "*") -> DataFrame:
@@ -115,14 +118,26 @@ def dimension_join(
 ) -> DataFrame:
     """Join a stored table that is far smaller than ``rows``, such as a catalogue or a taxonomy.
 
-    It is counted, and broadcast only if it is small. A larger one is copied to a fixed number of
-    salts instead, which spreads popular keys without reading ``rows`` twice.
+    It is counted, and broadcast only if it is small. A larger one takes a ``salted_join``, which
+    reads the keys of ``rows`` beforehand so that only the entries of hot keys are copied.
     """
     if dimension.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(dimension), list(keys), how)
-    spread = rows.withColumns(columns(_salt=f"pmod(hash(*), {DIMENSION_SALTS})"))
-    copied = dimension.withColumns(columns(_salt=f"explode(sequence(0, {DIMENSION_SALTS - 1}))"))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salted_join(rows, dimension, keys, how)
+
+
+def likely_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys are in ``lookup``, and some others, without shuffling ``rows``.
+
+    A Bloom filter of bounded size is broadcast, so an exact join afterwards has little to shuffle.
+    The keys must have the same types on both sides.
+    """
+    hashed = _key_hash(keys)
+    word = f"pmod({hashed}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (40, 48, 56))
+    words = lookup.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+    passes = F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0")
+    return rows.join(F.broadcast(words), passes, "left_semi")
 
 
 def _fits_one_task(stored: DataFrame) -> bool:

@@ -18,6 +18,7 @@ from shoptrail.operators.joins import (
     Salting,
     dimension_join,
     join_equal_nulls,
+    likely_matches,
     salted_join,
 )
 from shoptrail.operators.ordering import number_rows, order_report, top_k
@@ -107,6 +108,32 @@ def test_a_dimension_too_large_to_broadcast_is_salted(spark, rows):
         assert largest_task_share(joined) < 0.2
 
 
+def test_a_large_dimension_is_copied_only_for_its_hot_keys(rows, monkeypatch):
+    dimension = materialize(rows.select("key").distinct())
+    joined_rows, join = [], type(rows).join
+
+    def recording(left, right, *how):
+        joined_rows.append(right.count())
+        return join(left, right, *how)
+
+    monkeypatch.setattr(type(rows), "join", recording)
+    assert dimension_join(rows, dimension, ["key"], max_broadcast_rows=10).count() == 3_000
+    assert dimension.count() < sum(joined_rows) < 1.2 * dimension.count()
+
+
+def test_a_hot_key_matches_an_equal_number_of_another_width(spark):
+    narrow = spark.range(1_000).selectExpr("id AS serial", "int(id % 2) AS id")
+    assert dimension_join(narrow, spark.range(5), ["id"], max_broadcast_rows=0).count() == 1_000
+
+
+def test_likely_matches_hold_every_match_and_few_others(rows):
+    keyed = rows.selectExpr("serial", "struct(key, label) AS key")
+    lookup = keyed.where("serial % 100 = 1").select("key")
+    matching = keyed.join(lookup, "key", "left_semi").select("serial")
+    likely = likely_matches(keyed, lookup, ["key"]).select("serial")
+    assert matching.exceptAll(likely).isEmpty() and likely.count() < matching.count() + 10 < 1_500
+
+
 @pytest.mark.parametrize("time", ["time", "abs(time) div 300"], ids=["days", "burst"])
 def test_along_timeline_equals_one_window_per_key_and_spreads_the_hot_key(spark, rows, time):
     rows = rows.withColumn("time", F.expr(time))
