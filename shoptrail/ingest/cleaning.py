@@ -22,7 +22,7 @@ def publish_clean_events(shop: Shop) -> Table:
         current = shards.current_events(events).withColumns(columns(shard="right(shard, 8)"))
         merged = Table(shop.spark, scratch_path(shop.spark, "merged"), partition_by="shard")
         target = merging.as_merge_target(current.select(*events.columns))
-        merged.replace(target, gather=not shop.has_shard_folders())
+        merged.replace(target, gather=shop.has_scattered_shards())
         merging.merge_changes(merged, changes)
         daily = daily_shards(merged.read()).select(*events.columns)
         kept, _ = shards.deduplicate(daily, by_shard=True)

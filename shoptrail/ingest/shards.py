@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shoptrail.functions.sql import columns, named, one_of, quote
 from shoptrail.operators.deletion import PLACE, with_places, without_places
 from shoptrail.operators.events import FIELDS, select_fields
-from shoptrail.operators.joins import STORED_POSITION, salted_join
+from shoptrail.operators.joins import STORED_POSITION, likely_matches, salted_join
 from shoptrail.sources.scratch import materialize
 
 _SAME_EVENT = ("date", "user_pseudo_id", "event_timestamp", "event_name")
@@ -98,14 +98,16 @@ def deduplicate(events: DataFrame, by_shard: bool = False) -> tuple[DataFrame, D
     ``home``, the shard of the copy that was kept. ``events`` must be read straight from files, and
     ``by_shard`` tells whether each of those holds a single shard.
 
-    The events are read twice: for a SHA-256 digest per row, by which copies are found, and to pass
-    on those that stay.
+    The events are read three times: to find the 64-bit hashes that repeat, for a SHA-256 digest of
+    the rows with such a hash, by which copies are found, and to pass on those that stay.
     """
     content = ", ".join(name for name in events.columns if name != "shard")
     # JSON tells nulls from empty lists and structs. It also tells -0.0 from 0.0, which are equal.
     text = f"regexp_replace(to_json(struct({content})), {quote(_NEGATIVE_ZERO)}, '\":0.0')"
     digest = named(digest=f"unhex(sha2({text}, 256))")
-    rows = materialize(with_places(events).select(*PLACE, *digest))
+    hashed = with_places(events).withColumns(columns(content_hash=f"xxhash64({content})"))
+    repeated = hashed.groupBy("content_hash").count().where("count > 1")
+    rows = materialize(likely_matches(hashed, repeated, ["content_hash"]).select(*PLACE, *digest))
     place = f"struct({', '.join(PLACE)})"
     sets = rows.groupBy("digest").agg(*named(kept=f"min({place})", copies="count(*)"))
     repeats = materialize(

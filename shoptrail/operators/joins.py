@@ -53,6 +53,18 @@ def is_hot_key(stored: DataFrame, keys: Sequence[str]) -> str:
     return _is_among(keys, hot_keys(stored, keys))
 
 
+def colocated(
+    rows: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Shuffle ``rows`` by ``keys``, so that all groupings that include them share this shuffle.
+
+    If a key is hot, the rows stay as they are and each grouping shuffles by its own finer key.
+    ``keys_from`` is as in ``salted_join``.
+    """
+    is_skewed = hot_keys(rows if keys_from is None else keys_from, keys)
+    return rows if is_skewed else rows.repartition(*keys)
+
+
 class Salting:
     """The two halves of a join that spreads each hot key by its size. Other keys have one salt."""
 

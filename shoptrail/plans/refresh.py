@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.sql import named, quote
 from shoptrail.reports import jobs
-from shoptrail.reports.facts import FACT_COLUMNS, facts_from_page_days, page_days
+from shoptrail.reports.facts import FACT_COLUMNS, facts_from_stored_page_days, page_days
 from shoptrail.reports.funnels import TALL_MEASURES, tall_from_page_days
 from shoptrail.settings import Settings
 from shoptrail.sources.scratch import materialize, scratch_scope
@@ -125,7 +125,7 @@ def _jobs_sharing_a_scan(shop: Shop) -> dict[Step, Callable]:
 
     def facts(*_) -> DataFrame:
         pages = pages_from(settings.first_shard).select("join_key", *FACT_COLUMNS)
-        return shop.publish(FACTS.table, facts_from_page_days(pages), "date")
+        return shop.publish(FACTS.table, facts_from_stored_page_days(pages), "date")
 
     def tall(*_) -> DataFrame:
         report = tall_from_page_days(pages_from(settings.tall_first_shard))

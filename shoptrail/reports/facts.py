@@ -20,7 +20,7 @@ from shoptrail.operators.events import (
     flatten_items,
     select_fields,
 )
-from shoptrail.operators.joins import STORED_POSITION, salted_join
+from shoptrail.operators.joins import STORED_POSITION, colocated, salted_join
 from shoptrail.sources.scratch import materialize
 
 SHOPPING_EVENTS = (
@@ -143,6 +143,11 @@ def facts_from_page_days(pages: DataFrame) -> DataFrame:
     return merge_contributions(pages.withColumns(columns(**shared)).drop("join_key"))
 
 
+def facts_from_stored_page_days(pages: DataFrame) -> DataFrame:
+    """As ``facts_from_page_days``, in one shuffle rather than two unless a session is hot."""
+    return facts_from_page_days(colocated(pages, ["user_pseudo_id", "session_id"]))
+
+
 def tag_segments(events: DataFrame, segments: Mapping[str, str] = SEGMENTS) -> DataFrame:
     """Every view and shopping event with its path and a flag for each site area."""
     kept = filter_events(events, names=FACT_EVENTS)

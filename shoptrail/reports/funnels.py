@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from shoptrail.functions.dates import month_start, week_start
 from shoptrail.functions.sql import columns, each, named, quote
 from shoptrail.operators.distinct import distinct_counts
+from shoptrail.operators.joins import colocated
 from shoptrail.reports.facts import (
     DIMENSIONS,
     FLAGS,
     facts_from_page_days,
+    facts_from_stored_page_days,
     fill_dimensions,
     page_days,
 )
@@ -48,6 +50,8 @@ TALL_MEASURES = {
     "page_location": "page_location",
 }
 
+_TALL_PAGE = ("page_title", "page_location")
+
 CUBE_DIMENSIONS = ("report_month", "market_id", "line_of_business", "logged_in_status")
 
 
@@ -84,14 +88,18 @@ def unpivot_segments(facts: DataFrame, labels: Mapping[str, str] = TALL_SEGMENTS
 
 def funnel_kpis_tall(events: DataFrame) -> DataFrame:
     """Users, sessions and stage users with a row per segment, the shape that dashboards filter."""
-    return tall_from_page_days(page_days(events, TALL_MEASURES))
+    facts = facts_from_page_days(page_days(events, TALL_MEASURES))
+    return _tall_counts(fill_dimensions(facts, [*DIMENSIONS, *_TALL_PAGE]))
 
 
 def tall_from_page_days(pages: DataFrame) -> DataFrame:
-    """The tall report from the ``page_days`` of its shards, which must have ``TALL_MEASURES``."""
-    page = ("page_title", "page_location")
-    facts = fill_dimensions(facts_from_page_days(pages), [*DIMENSIONS, *page])
-    by = ["date", *DIMENSIONS, "segment", "logged_in_status", *page]
+    """The tall report from the stored ``page_days`` of its shards, with ``TALL_MEASURES``."""
+    facts = fill_dimensions(facts_from_stored_page_days(pages), [*DIMENSIONS, *_TALL_PAGE])
+    return _tall_counts(colocated(facts, ["date", "page_location"], keys_from=pages))
+
+
+def _tall_counts(facts: DataFrame) -> DataFrame:
+    by = ["date", *DIMENSIONS, "segment", "logged_in_status", *_TALL_PAGE]
     stages = _stage_users("view_item", "view_item_list", "atc", "checkout", "purchase")
     counts = {
         "user_pseudo_id": {"total_users": "true", **stages},

@@ -15,7 +15,7 @@ from shoptrail.functions.text import extract, matches, pattern_literal
 from shoptrail.functions.urls import category_slug
 from shoptrail.operators.distinct import distinct_counts
 from shoptrail.operators.events import IS_VIEW, NOT_SET, VIEW_EVENTS, filter_events, select_fields
-from shoptrail.operators.joins import dimension_join, salted_join
+from shoptrail.operators.joins import colocated, dimension_join, salted_join
 from shoptrail.reports.facts import DIMENSIONS, attach_session_dims
 from shoptrail.sources.rules import Taxonomy
 from shoptrail.sources.scratch import materialize
@@ -123,8 +123,9 @@ def page_cart_influence(events: DataFrame, facts: DataFrame, taxonomy: Taxonomy)
     page = ["page_location", "page_title"]
     session = ["date", *DIMENSIONS, "logged_in_status"]
     activity = page_activity(events, "user_pseudo_id", *page, date="event_day")
+    seen = attach_session_dims(mark_cart_sessions(activity), facts, DIMENSIONS, keys_from=activity)
     views = (
-        attach_session_dims(mark_cart_sessions(activity), facts, DIMENSIONS, keys_from=activity)
+        colocated(seen, ["date", "page_location"], keys_from=activity)
         .fillna(NOT_SET, subset="page_title")
         .groupBy(*session, *page, "session_id", "is_cart_session")
         .agg(*named(views="sum(views)"))
