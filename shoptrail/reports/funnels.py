Count the tall funnel before unpivoting in clean_export_to_reports

Symptom: The tasks that count the tall funnel held more memory than any others in clean_export_to_reports, far more than their input suggests.
Evidence: On 0.07 GB they peaked at 143 MB for about 2.4 MB of shuffle input each, since every fact was repeated per segment before it was grouped.
Fix: Count all segments side by side and unpivot the counted rows, so that a task holds each user and session once per group.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3934 -> 3867 s, shuffle 7.50 -> 7.71 GB, spill 1.85 -> 1.65 GB, read 8.02 -> 8.00 GB, longest task 38 -> 43 s, peak JVM execution memory of a task 906 -> 292 MB; at 6 GB of input CPU 18916 -> 16260 s, shuffle 79.13 -> 80.15 GB, spill 4.40 -> 0.00 GB, read 47.30 -> 45.98 GB, longest task 68 -> 24 s, peak JVM execution memory of a task 2416 -> 331 MB; with hot keys, at 1 GB of input CPU 4813 -> 4499 s, shuffle 8.59 -> 8.83 GB, spill 2.81 -> 2.71 GB, read 8.13 -> 8.07 GB, longest task 54 -> 41 s, peak JVM execution memory of a task 906 -> 359 MB.

@@ -99,14 +99,30 @@ def tall_from_page_days(pages: DataFrame) -> DataFrame:
 
 
 def _tall_counts(facts: DataFrame) -> DataFrame:
-    by = ["date", *DIMENSIONS, "segment", "logged_in_status", *_TALL_PAGE]
+    """Count all segments side by side, and only then give each segment a row of its own.
+
+    Unpivoting first would make a task hold every user and session once per segment.
+    """
+    flags = TALL_SEGMENTS.values()
+
+    def per_segment(**tests: str) -> dict[str, str]:
+        return {f"{flag}_{name}": f"{flag} AND {tests[name]}" for flag in flags for name in tests}
+
+    def of_own_segment(name: str) -> str:
+        cases = [f"WHEN {quote(label)} THEN {flag}_{name}" for label, flag in TALL_SEGMENTS.items()]
+        return f"CASE segment {' '.join(cases)} END AS {name}"
+
+    details = ["logged_in_status", *_TALL_PAGE]
     stages = _stage_users("view_item", "view_item_list", "atc", "checkout", "purchase")
     counts = {
-        "user_pseudo_id": {"total_users": "true", **stages},
-        "session_id": {"sessions": "true"},
+        "user_pseudo_id": per_segment(total_users="true", **stages),
+        "session_id": per_segment(sessions="true"),
     }
-    report = distinct_counts(unpivot_segments(facts), by, counts)
-    return report.select(*by, "total_users", "sessions", *stages)
+    # The flags are summed too, since a segment keeps its row even if none of its facts has an id.
+    wide = distinct_counts(facts, ["date", *DIMENSIONS, *details], counts, each("int({})", flags))
+    tall = unpivot_segments(wide.withColumns(columns(**each("{} > 0", flags))))
+    metrics = map(of_own_segment, ["total_users", "sessions", *stages])
+    return tall.selectExpr("date", *DIMENSIONS, "segment", *details, *metrics)
 
 
 def funnel_cube(facts: DataFrame) -> DataFrame:

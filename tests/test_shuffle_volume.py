@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from unittest.mock import patch
 
 from shoptrail.ingest import shards
 from shoptrail.operators.joins import colocated
 from shoptrail.reports import facts, funnels
 from shoptrail.sources.scratch import materialize
-from tests.builders import event, frame
-from tests.compare import assert_same_rows
+from tests.builders import event, frame, write_shop
+from tests.compare import assert_same_rows, defined, tuples
 
 
 def test_only_likely_copies_have_their_digests_stored_and_shuffled(spark):
@@ -29,6 +30,27 @@ def test_the_tall_report_takes_two_shuffles_from_stored_page_days(spark, capsys)
     assert_same_rows(tall, funnels.funnel_kpis_tall(events))
 
 
+def test_the_tall_report_counts_before_it_repeats_rows_per_segment(spark, capsys):
+    funnels.funnel_kpis_tall(frame(spark, [event(path="/search/")])).explain("formatted")
+    groupings = re.findall(r"^Keys .*", capsys.readouterr().out, re.MULTILINE)
+    assert groupings and not any("segment#" in keys for keys in groupings)
+
+
+def test_tall_segments_cope_with_missing_repeated_and_colliding_ids(spark, tmp_path):
+    events = [
+        event(user=None, path="/solutions/"),
+        event(session=None, path="/my-account/"),
+        event(user="b"),
+        *[event(user="a", session=11, path="/search/")] * 2,
+        event(user="a1", session=1, path="/search/"),
+    ]
+    tall = funnels.funnel_kpis_tall(frame(spark, events)).toArrow()
+    assert_same_rows(tall, defined("funnel_kpis_tall", write_shop(tmp_path, events)))
+    areas = [("2. Search", 2, 1), ("5. My Account", 1, 0), ("6. Solutions", 0, 0)]
+    assert tuples(tall, "segment", "total_users", "sessions")[4:] == areas
+    assert funnels.funnel_kpis_tall(frame(spark, [])).isEmpty()
+
+
 def test_rows_are_not_colocated_by_a_hot_key(spark):
     rows = materialize(spark.range(3_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS skewed"))
     assert colocated(rows, ["skewed"]) is rows and colocated(rows, ["id"]) is not rows
