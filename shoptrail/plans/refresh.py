@@ -18,6 +18,7 @@ from shoptrail.functions.sql import named, quote
 from shoptrail.reports import jobs
 from shoptrail.reports.facts import FACT_COLUMNS, facts_from_stored_page_days, page_days
 from shoptrail.reports.funnels import TALL_MEASURES, tall_from_page_days
+from shoptrail.reports.registration import session_totals
 from shoptrail.settings import Settings
 from shoptrail.sources.scratch import materialize, scratch_scope
 from shoptrail.sources.shop import Shop
@@ -40,13 +41,15 @@ class Step:
 FACTS = Step("session_facts", jobs.session_facts, "int(has_purchase)")
 WIDE_FUNNEL = Step("funnel_kpis_wide", jobs.funnel_kpis_wide, "overall_sessions", FACTS.table)
 TALL_FUNNEL = Step("funnel_kpis_tall", jobs.funnel_kpis_tall, "sessions")
+CHANNELS = Step("channel_ecommerce", jobs.channel_ecommerce, "users", FACTS.table)
+REGISTRATION = Step("registration_funnel", jobs.registration_funnel, "sessions", FACTS.table)
 
 FUNNEL_BUILD = (FACTS, WIDE_FUNNEL)
 DAILY_REFRESH = (
     *FUNNEL_BUILD,
     TALL_FUNNEL,
-    Step("channel_ecommerce", jobs.channel_ecommerce, "users", FACTS.table),
-    Step("registration_funnel", jobs.registration_funnel, "sessions", FACTS.table),
+    CHANNELS,
+    REGISTRATION,
     Step("page_cart_influence", jobs.page_cart_influence, "total_page_views", FACTS.table),
 )
 
@@ -103,6 +106,7 @@ def refresh(shop: Shop) -> dict[str, str]:
     shop.check_report_inputs()
     with scratch_scope(shop.spark):
         shared = _jobs_sharing_a_scan(shop) if shop.settings.facts_table == FACTS.table else {}
+        shared |= _jobs_sharing_session_totals(shop)
         steps = [replace(step, job=shared.get(step, step.job)) for step in DAILY_REFRESH]
         outcomes = run_steps(shop, steps, shop.settings.resume)
     for step in DAILY_REFRESH:
@@ -112,16 +116,12 @@ def refresh(shop: Shop) -> dict[str, str]:
 
 def _jobs_sharing_a_scan(shop: Shop) -> dict[Step, Callable]:
     """The facts and the tall report, each from its own dates of one stored ``page_days``."""
-    settings, lock, outer_scope = shop.settings, Lock(), copy_context()
+    settings = shop.settings
     shards = settings.shards_from(min(settings.first_shard, settings.tall_first_shard))
-
-    @cache
-    def stored() -> DataFrame:
-        return outer_scope.run(materialize, page_days(shop.shop_events(shards), TALL_MEASURES))
+    stored = _stored_once(lambda: page_days(shop.shop_events(shards), TALL_MEASURES))
 
     def pages_from(first: date) -> DataFrame:
-        with lock:
-            return stored().where(f"date >= DATE'{first}'")
+        return stored().where(f"date >= DATE'{first}'")
 
     def facts(*_) -> DataFrame:
         pages = pages_from(settings.first_shard).select("join_key", *FACT_COLUMNS)
@@ -134,6 +134,30 @@ def _jobs_sharing_a_scan(shop: Shop) -> dict[Step, Callable]:
     return {FACTS: facts, TALL_FUNNEL: tall}
 
 
+def _jobs_sharing_session_totals(shop: Shop) -> dict[Step, Callable]:
+    """The channel report and the registration funnel, both from one stored ``session_totals``."""
+    totals = _stored_once(lambda: session_totals(shop.report_events()))
+    return {
+        CHANNELS: lambda *arguments: jobs.channel_ecommerce(*arguments, totals()),
+        REGISTRATION: lambda *arguments: jobs.registration_funnel(*arguments, totals()),
+    }
+
+
+def _stored_once(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """Rows that are stored when a step first asks for them, and that outlast that step."""
+    lock, outer_scope = Lock(), copy_context()
+
+    @cache
+    def store() -> DataFrame:
+        return outer_scope.run(materialize, build())
+
+    def stored() -> DataFrame:
+        with lock:
+            return store()
+
+    return stored
+
+
 def stored_rows(shop: Shop, table: str) -> DataFrame:
     """A table of the refresh as it is stored now. The facts are those that the reports read."""
     return shop.table(shop.settings.facts_table if table == FACTS.table else table).read()

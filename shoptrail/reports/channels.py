@@ -6,7 +6,7 @@ with the same label double the revenue but not the users.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +19,8 @@ from shoptrail.sources.rules import OTHER_CHANNEL, ChannelRules
 # SKU and catalog are left out: the facts keep only one per session, which would misplace revenue.
 CHANNEL_DIMENSIONS = ("market_id", "priority_region", "line_of_business")
 STAGE_EVENTS = ("view_item_list", "view_item", "add_to_cart", "purchase")
+# The session id of rows that are already grouped by user and session number.
+SESSION_ID = "concat(user_pseudo_id, string(ga_session_id))"
 
 
 def attribute_channels(
@@ -42,24 +44,39 @@ def channel_ecommerce_basic(events: DataFrame, rules: ChannelRules) -> DataFrame
     return _channel_metrics(_user_activity(events, "market_id"), rules, ["market_id"])
 
 
-def channel_ecommerce(events: DataFrame, facts: DataFrame, rules: ChannelRules) -> DataFrame:
-    """The channel report by the market, region, line of business and login of each session."""
-    activity = attach_session_dims(_user_activity(events, "session_id"), facts, CHANNEL_DIMENSIONS)
+def channel_ecommerce(
+    events: DataFrame, facts: DataFrame, rules: ChannelRules, totals: DataFrame | None = None
+) -> DataFrame:
+    """The channel report by the market, region, line of business and login of each session.
+
+    Given their stored ``session_activity`` as ``totals``, the events are not scanned.
+    """
+    sessions = _user_activity(events, "session_id") if totals is None else totals
+    activity = attach_session_dims(sessions, facts, CHANNEL_DIMENSIONS)
     return _channel_metrics(activity, rules, [*CHANNEL_DIMENSIONS, "logged_in_status"])
 
 
-def _user_activity(events: DataFrame, detail: str) -> DataFrame:
-    """Stages and revenue per day, traffic source, user and ``detail``.
+def session_activity(events: DataFrame, measures: Mapping[str, str], **fields: str) -> DataFrame:
+    """Stages and revenue per day, traffic source and session, and ``measures`` over ``fields``."""
+    sessions = _user_activity(events, "ga_session_id", measures, **fields)
+    return sessions.withColumns(columns(session_id=SESSION_ID))
+
+
+def _user_activity(
+    events: DataFrame, detail: str, measures: Mapping[str, str] | None = None, **fields: str
+) -> DataFrame:
+    """Stages, revenue and any further ``measures`` per day, traffic source, user and ``detail``.
 
     Joins and pattern matching then handle these rows instead of events.
     """
     keys = [*TRAFFIC, "user_pseudo_id", detail]
     numbered = filter_events(events, having=["ga_session_id"])
     reached = {f"has_{name}": f"bool_or(event_name = '{name}')" for name in STAGE_EVENTS}
+    revenue = "sum(IF(event_name = 'purchase', coalesce(value, 0), 0))"
     return (
-        select_fields(numbered, *keys, "event_name", "value", date="event_day")
+        select_fields(numbered, *keys, "event_name", "value", date="event_day", **fields)
         .groupBy("date", *keys)
-        .agg(*named(**reached, revenue="sum(IF(event_name = 'purchase', coalesce(value, 0), 0))"))
+        .agg(*named(**reached, revenue=revenue, **(measures or {})))
     )
 
 

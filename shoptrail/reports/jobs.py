@@ -56,22 +56,36 @@ def channel_ecommerce_basic(
 
 
 def channel_ecommerce(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE_SHOP,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    """Publish daily users, stages and revenue per channel and session dimensions."""
+    """Publish daily users, stages and revenue per channel and session dimensions.
+
+    A run that has stored the events' ``session_totals`` passes them, to save a scan.
+    """
     shop = Shop(spark, data_dir, settings)
     rules = shop.channel_rules()
-    report = channels.channel_ecommerce(shop.report_events(), published_facts(shop), rules)
+    report = channels.channel_ecommerce(shop.report_events(), published_facts(shop), rules, totals)
     return publish_report(shop, "channel_ecommerce", report, CHANNEL_TABLES)
 
 
 def registration_funnel(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE_SHOP,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    """Publish daily sessions, form starts and completions per channel and session dimensions."""
+    """Publish daily sessions, form starts and completions per channel and session dimensions.
+
+    A run that has stored the events' ``session_totals`` passes them, to save a scan.
+    """
     shop = Shop(spark, data_dir, settings)
     rules = shop.channel_rules()
-    report = registration.registration_funnel(shop.report_events(), published_facts(shop), rules)
+    report = registration.registration_funnel(
+        shop.report_events(), published_facts(shop), rules, totals
+    )
     return publish_report(shop, "registration_funnel", report, CHANNEL_TABLES)
 
 

@@ -18,7 +18,12 @@ from shoptrail.operators.events import (
     select_fields,
 )
 from shoptrail.operators.joins import salted_join
-from shoptrail.reports.channels import CHANNEL_DIMENSIONS, attribute_channels
+from shoptrail.reports.channels import (
+    CHANNEL_DIMENSIONS,
+    SESSION_ID,
+    attribute_channels,
+    session_activity,
+)
 from shoptrail.reports.facts import attach_session_dims
 from shoptrail.sources.rules import ChannelRules
 from shoptrail.sources.scratch import materialize
@@ -57,6 +62,10 @@ FUNNEL_METRICS = {
 }
 
 _USER_DAY = ("date", *TRAFFIC, "user_pseudo_id")
+# A start with a missing date, user or traffic field is credited to no session.
+_IS_START = " AND ".join(
+    ["event_name = 'session_start'", *(f"{key} IS NOT NULL" for key in _USER_DAY)]
+)
 _STEP_MAP = ", ".join(f"'{name}', {number}" for name, number in STEP_NUMBERS.items())
 _STEP = f"coalesce(try_element_at(map({_STEP_MAP}), {fold(FIELDS['registration_step'])}), 0)"
 _FORM_FIELDS = {
@@ -88,12 +97,21 @@ def session_engagement(events: DataFrame) -> DataFrame:
     )
 
 
-def registration_funnel(events: DataFrame, facts: DataFrame, rules: ChannelRules) -> DataFrame:
+def session_totals(events: DataFrame) -> DataFrame:
+    """All that this funnel and the channel report need of the events, so that they share a scan."""
+    measures = _event_measures(FUNNEL_METRICS.values(), _IS_START)
+    return session_activity(events, measures, session_engaged="session_engaged", **_FORM_FIELDS)
+
+
+def registration_funnel(
+    events: DataFrame, facts: DataFrame, rules: ChannelRules, totals: DataFrame | None = None
+) -> DataFrame:
     """Sessions, engagement and form progress per day, session dimensions and channel.
 
     Unlike the e-commerce reports, missing traffic fields become unknown before rules are matched.
+    Given their stored ``session_totals``, the events are not scanned.
     """
-    stored = _traffic_sessions(events, FUNNEL_METRICS.values())
+    stored = _traffic_sessions(events, FUNNEL_METRICS.values(), totals)
     sessions = attach_registration(attach_session_starts(stored), stored)
     sessions = attribute_channels(attach_session_dims(sessions, facts, CHANNEL_DIMENSIONS), rules)
     sums = {
@@ -127,24 +145,30 @@ def _any_event_sets(flags: Iterable[str]) -> dict[str, str]:
     return {flag: f"bool_or(({FORM_FLAGS[flag]}) IS TRUE)" for flag in flags}
 
 
-def _traffic_sessions(events: DataFrame, flags: Iterable[str] = ()) -> DataFrame:
-    """All that the funnel needs of the events, in one scan: a row per day, source and session."""
-    numbered = filter_events(events, having=["ga_session_id"])
-    fields = [*TRAFFIC, *SESSION, "event_name", "session_engaged"]
-    # A start with a missing date, user or traffic field is credited to no session.
-    complete = " AND ".join(f"{key} IS NOT NULL" for key in _USER_DAY)
-    sessions = (
-        select_fields(numbered, *fields, date="event_day", **_FORM_FIELDS)
-        .withColumns(columns(is_start=f"event_name = 'session_start' AND {complete}"))
-        .fillna(UNKNOWN, subset=list(TRAFFIC))
-        .groupBy(*_USER_DAY, "ga_session_id")
-        .agg(
-            *named(
-                is_engaged="bool_or(session_engaged <=> '1')",
-                starts="count_if(is_start)",
-                **_any_event_sets(flags),
-            )
-        )
-    )
-    session_id = columns(session_id="concat(user_pseudo_id, string(ga_session_id))")
-    return materialize(sessions).withColumns(session_id)
+def _event_measures(flags: Iterable[str], is_start: str) -> dict[str, str]:
+    return {
+        "is_engaged": "bool_or(session_engaged <=> '1')",
+        "starts": f"count_if({is_start})",
+        **_any_event_sets(flags),
+    }
+
+
+def _traffic_sessions(
+    events: DataFrame, flags: Iterable[str] = (), totals: DataFrame | None = None
+) -> DataFrame:
+    """All that the funnel needs of the events or their totals: a row per day, source and session.
+
+    Totals keep missing traffic fields apart from those named unknown, so they are merged once more.
+    """
+    if totals is None:
+        numbered = filter_events(events, having=["ga_session_id"])
+        fields = [*TRAFFIC, *SESSION, "event_name", "session_engaged"]
+        flat = select_fields(numbered, *fields, date="event_day", **_FORM_FIELDS)
+        rows = flat.withColumns(columns(is_start=_IS_START))
+        measures = _event_measures(flags, "is_start")
+    else:
+        rows = totals
+        measures = {"starts": "sum(starts)", **each("bool_or({})", ["is_engaged", *flags])}
+    filled = rows.fillna(UNKNOWN, subset=list(TRAFFIC))
+    sessions = filled.groupBy(*_USER_DAY, "ga_session_id").agg(*named(**measures))
+    return materialize(sessions).withColumns(columns(session_id=SESSION_ID))

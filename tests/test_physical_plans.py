@@ -7,11 +7,13 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shoptrail import EXAMPLE_SHOP, DateRange
 from shoptrail.audits.export import top_hostnames
 from shoptrail.ingest import jobs as ingest
 from shoptrail.operators import deletion
+from shoptrail.plans.jobs import market_scorecard
 from shoptrail.plans.refresh import refresh
 from shoptrail.reports import channels, facts, funnels, pages, registration
 from shoptrail.session import preferred_config
@@ -123,6 +125,21 @@ def test_the_refresh_scans_the_events_once_for_the_facts_and_the_tall_report(sho
     assert "event_params" not in plans["session_facts"] + plans["funnel_kpis_tall"]
 
 
+def test_the_scorecard_scans_events_three_times_and_only_to_refresh(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    data_dir = write_shop(tmp_path, [event(path="/")])
+    for scans in (3, 0):
+        plans.clear()
+        market_scorecard(spark, data_dir, publishing_to(tmp_path))
+        assert len(re.findall("ReadSchema: .*event_params", "".join(plans))) == scans
+
+
 def test_an_oversized_rule_table_is_refused_until_the_limit_is_raised(spark, tmp_path):
     data_dir = write_shop(tmp_path, channel_mapping=[("a", "b", "Label")] * 5_000)
     with pytest.raises(ValueError, match="more than"):

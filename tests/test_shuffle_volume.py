@@ -5,13 +5,30 @@ from __future__ import annotations
 import re
 from unittest.mock import patch
 
+import pytest
+
+from shoptrail import EXAMPLE_SHOP
+from shoptrail.functions.dates import DAY
 from shoptrail.ingest import shards
 from shoptrail.operators.joins import colocated
-from shoptrail.reports import facts, funnels
+from shoptrail.reports import channels, facts, funnels, registration
 from shoptrail.sources.scratch import materialize
+from shoptrail.sources.shop import Shop
 from tests.builders import event, frame, write_shop
 from tests.compare import assert_same_rows, defined, tuples
 
+UNKNOWN_TRAFFIC = ("unknown", "unknown", "unknown")
+ODD_SESSIONS = [
+    event("session_start", session_engaged="1"),
+    event("session_start", traffic=UNKNOWN_TRAFFIC, session_engaged="1"),
+    event("registration_step", at=DAY, registration_step="Registration Complete"),
+    *[event("purchase", order="T1", value=2.5, traffic=UNKNOWN_TRAFFIC)] * 2,
+    *[event("purchase", user=None, session=number, value=1.0) for number in (1, 2, None)],
+    event("view_item", user="a", session=11),
+    event("view_item", user="a1", session=1),
+    event(None, user="b") | {"event_date": None},
+]
+
 
 def test_only_likely_copies_have_their_digests_stored_and_shuffled(spark):
     distinct = [event(at=n) for n in range(200)]
@@ -51,6 +68,16 @@ def test_tall_segments_cope_with_missing_repeated_and_colliding_ids(spark, tmp_p
     assert funnels.funnel_kpis_tall(frame(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("rows", [ODD_SESSIONS, []], ids=["odd", "empty"])
+def test_shared_session_totals_give_both_traffic_reports(spark, tmp_path, rows):
+    shop = Shop(spark, write_shop(tmp_path, rows), EXAMPLE_SHOP)
+    events, rules = shop.report_events(), shop.channel_rules()
+    stored = materialize(facts.session_facts(events))
+    totals = materialize(registration.session_totals(events))
+    for report in (channels.channel_ecommerce, registration.registration_funnel):
+        assert_same_rows(report(events, stored, rules, totals), defined(report.__name__, tmp_path))
+
+
 def test_rows_are_not_colocated_by_a_hot_key(spark):
     rows = materialize(spark.range(3_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS skewed"))
     assert colocated(rows, ["skewed"]) is rows and colocated(rows, ["id"]) is not rows
