@@ -7,7 +7,8 @@ or anti joins. Salts are hashes of the row, so a task that is run again routes i
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,20 +33,36 @@ FILTER_WORDS = 1 << 19
 STORED_POSITION = "_metadata.row_index"
 
 
-def hot_keys(stored: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+@dataclass(frozen=True)
+class KeyProfile:
+    """Stored ``rows`` and their ``hot_keys`` for each of several sets of keys."""
+
+    rows: DataFrame
+    hot: Mapping[tuple[str, ...], dict[int, float]]
+
+
+# Where hot keys are taken from: stored rows, which are read each time, or a profile of them.
+KeySource = DataFrame | KeyProfile
+
+
+def profile_keys(stored: DataFrame, *key_sets: Sequence[str]) -> KeyProfile:
+    """Find the hot keys for several joins or groupings with one count and one sample."""
+    hashes = [f"struct({n} AS n, {_key_hash(keys)} AS key)" for n, keys in enumerate(key_sets)]
+    hot = {tuple(keys): {} for keys in key_sets}
+    for (n, key), size in _hot_values(stored, f"explode(array({', '.join(hashes)}))").items():
+        hot[tuple(key_sets[n])][key] = size
+    return KeyProfile(stored, hot)
+
+
+def hot_keys(stored: KeySource, keys: Sequence[str]) -> dict[int, float]:
     """For the hash of each key that would fill a shuffle partition, how many it would fill.
 
     The rows are counted, and the keys in a sample whose size depends only on the number of
     partitions. The answer has about ``MAX_HOT_KEYS`` entries at most, and only steers the plan.
     """
-    if _fits_one_task(stored) or (rows := stored.count()) <= MIN_HOT_ROWS:
-        return {}
-    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_rows = max(rows / min(partitions, MAX_HOT_KEYS), MIN_HOT_ROWS)
-    fraction = min(1.0, SAMPLED_PER_SHARE / hot_rows)
-    counts = stored.sample(fraction, seed=0).groupBy(F.expr(_key_hash(keys))).count()
-    hot = counts.where(F.col("count") > fraction * hot_rows).collect()
-    return {key: count / fraction / rows * partitions for key, count in sorted(hot)}
+    if isinstance(stored, KeyProfile):
+        return stored.hot[tuple(keys)]
+    return _hot_values(stored, _key_hash(keys))
 
 
 def is_hot_key(stored: DataFrame, keys: Sequence[str]) -> str:
@@ -54,7 +71,7 @@ def is_hot_key(stored: DataFrame, keys: Sequence[str]) -> str:
 
 
 def colocated(
-    rows: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], keys_from: KeySource | None = None
 ) -> DataFrame:
     """Shuffle ``rows`` by ``keys``, so that all groupings that include them share this shuffle.
 
@@ -68,12 +85,13 @@ def colocated(
 class Salting:
     """The two halves of a join that spreads each hot key by its size. Other keys have one salt."""
 
-    def __init__(self, stored: DataFrame, keys: Sequence[str]):
+    def __init__(self, stored: KeySource, keys: Sequence[str]):
         self._salts = "1"
         if hot := hot_keys(stored, keys):
             sizes = (f"{key}L, {math.ceil(SALTS_PER_SHARE * hot[key])}" for key in hot)
+            rows = stored.rows if isinstance(stored, KeyProfile) else stored
             # Equal numbers of different widths hash differently, so both halves use these types.
-            typed = [f"try_cast({key} AS {kind})" for key, kind in stored.select(*keys).dtypes]
+            typed = [f"try_cast({key} AS {kind})" for key, kind in rows.select(*keys).dtypes]
             own_size = f"map({', '.join(sizes)})[{_key_hash(typed)}]"
             self._salts = f"IF({_is_among(typed, hot)}, {own_size}, 1)"
         self.join_keys = [*keys, "_salt"]
@@ -107,7 +125,7 @@ def salted_join(
     *,
     nulls_equal: bool = False,
     spread_by: str = "*",
-    keys_from: DataFrame | None = None,
+    keys_from: KeySource | None = None,
 ) -> DataFrame:
     """Join a ``lookup`` that grows with the data, spreading the rows of hot keys over many tasks.
 
@@ -152,6 +170,18 @@ def likely_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
+def _hot_values(stored: DataFrame, value: str) -> dict:
+    if _fits_one_task(stored) or (rows := stored.count()) <= MIN_HOT_ROWS:
+        return {}
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_rows = max(rows / min(partitions, MAX_HOT_KEYS), MIN_HOT_ROWS)
+    fraction = min(1.0, SAMPLED_PER_SHARE / hot_rows)
+    sampled = stored.sample(fraction=fraction, seed=0)
+    counts = sampled.select(*named(key=value)).groupBy("key").count()
+    hot = counts.where(F.col("count") > fraction * hot_rows).collect()
+    return {key: count / fraction / rows * partitions for key, count in sorted(hot)}
+
+
 def _fits_one_task(stored: DataFrame) -> bool:
     """Whether Spark would not call a partition skewed even if it held all of these rows."""
     spark = stored.sparkSession

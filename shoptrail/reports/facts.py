@@ -20,7 +20,7 @@ from shoptrail.operators.events import (
     flatten_items,
     select_fields,
 )
-from shoptrail.operators.joins import STORED_POSITION, colocated, salted_join
+from shoptrail.operators.joins import STORED_POSITION, KeySource, colocated, salted_join
 from shoptrail.sources.scratch import materialize
 
 SHOPPING_EVENTS = (
@@ -34,6 +34,7 @@ SHOPPING_EVENTS = (
 )
 FACT_EVENTS = (*VIEW_EVENTS, *SHOPPING_EVENTS)
 
+SESSION_KEY = ("user_pseudo_id", "session_id")
 FACT_KEY = ("date", "user_pseudo_id", "session_id")
 # Item attributes are shared among a session's events on one page, whatever their date.
 PAGE_KEY = ("user_pseudo_id", "session_id", "join_key")
@@ -143,9 +144,9 @@ def facts_from_page_days(pages: DataFrame) -> DataFrame:
     return merge_contributions(pages.withColumns(columns(**shared)).drop("join_key"))
 
 
-def facts_from_stored_page_days(pages: DataFrame) -> DataFrame:
+def facts_from_stored_page_days(pages: DataFrame, keys_from: KeySource | None = None) -> DataFrame:
     """As ``facts_from_page_days``, in one shuffle rather than two unless a session is hot."""
-    return facts_from_page_days(colocated(pages, ["user_pseudo_id", "session_id"]))
+    return facts_from_page_days(colocated(pages, SESSION_KEY, keys_from))
 
 
 def tag_segments(events: DataFrame, segments: Mapping[str, str] = SEGMENTS) -> DataFrame:
@@ -179,7 +180,7 @@ def fill_dimensions(facts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 
 def attach_session_dims(
-    rows: DataFrame, facts: DataFrame, dimensions: Sequence[str], keys_from: DataFrame | None = None
+    rows: DataFrame, facts: DataFrame, dimensions: Sequence[str], keys_from: KeySource | None = None
 ) -> DataFrame:
     """Give rows the filled dimensions and login status of their fact row, if they have one.
 

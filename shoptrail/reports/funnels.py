@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from shoptrail.functions.dates import month_start, week_start
 from shoptrail.functions.sql import columns, each, named, quote
 from shoptrail.operators.distinct import distinct_counts
-from shoptrail.operators.joins import colocated
+from shoptrail.operators.joins import colocated, profile_keys
 from shoptrail.reports.facts import (
     DIMENSIONS,
     FLAGS,
+    SESSION_KEY,
     facts_from_page_days,
     facts_from_stored_page_days,
     fill_dimensions,
@@ -94,8 +95,10 @@ def funnel_kpis_tall(events: DataFrame) -> DataFrame:
 
 def tall_from_page_days(pages: DataFrame) -> DataFrame:
     """The tall report from the stored ``page_days`` of its shards, with ``TALL_MEASURES``."""
-    facts = fill_dimensions(facts_from_stored_page_days(pages), [*DIMENSIONS, *_TALL_PAGE])
-    return _tall_counts(colocated(facts, ["date", "page_location"], keys_from=pages))
+    page_day = ["date", "page_location"]
+    profile = profile_keys(pages, SESSION_KEY, page_day)
+    facts = fill_dimensions(facts_from_stored_page_days(pages, profile), [*DIMENSIONS, *_TALL_PAGE])
+    return _tall_counts(colocated(facts, page_day, keys_from=profile))
 
 
 def _tall_counts(facts: DataFrame) -> DataFrame:

@@ -15,8 +15,14 @@ from shoptrail.functions.text import extract, matches, pattern_literal
 from shoptrail.functions.urls import category_slug
 from shoptrail.operators.distinct import distinct_counts
 from shoptrail.operators.events import IS_VIEW, NOT_SET, VIEW_EVENTS, filter_events, select_fields
-from shoptrail.operators.joins import colocated, dimension_join, salted_join
-from shoptrail.reports.facts import DIMENSIONS, attach_session_dims
+from shoptrail.operators.joins import (
+    KeySource,
+    colocated,
+    dimension_join,
+    profile_keys,
+    salted_join,
+)
+from shoptrail.reports.facts import DIMENSIONS, FACT_KEY, attach_session_dims
 from shoptrail.sources.rules import Taxonomy
 from shoptrail.sources.scratch import materialize
 
@@ -97,11 +103,12 @@ def cart_sessions(activity: DataFrame) -> DataFrame:
     return activity.where("has_add AND session_id IS NOT NULL").select("session_id").distinct()
 
 
-def mark_cart_sessions(activity: DataFrame) -> DataFrame:
+def mark_cart_sessions(activity: DataFrame, keys_from: KeySource | None = None) -> DataFrame:
     """The rows of ``page_activity`` that have views, each with ``is_cart_session``."""
     carts = cart_sessions(activity).withColumns(columns(is_cart_session="true"))
     views = activity.where("views > 0").drop("has_add")
-    return salted_join(views, carts, ["session_id"]).fillna(False, subset="is_cart_session")
+    marked = salted_join(views, carts, ["session_id"], keys_from=keys_from)
+    return marked.fillna(False, subset="is_cart_session")
 
 
 def page_metrics(views: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -123,9 +130,11 @@ def page_cart_influence(events: DataFrame, facts: DataFrame, taxonomy: Taxonomy)
     page = ["page_location", "page_title"]
     session = ["date", *DIMENSIONS, "logged_in_status"]
     activity = page_activity(events, "user_pseudo_id", *page, date="event_day")
-    seen = attach_session_dims(mark_cart_sessions(activity), facts, DIMENSIONS, keys_from=activity)
+    page_day = ["date", "page_location"]
+    profile = profile_keys(activity, ["session_id"], FACT_KEY, page_day)
+    seen = attach_session_dims(mark_cart_sessions(activity, profile), facts, DIMENSIONS, profile)
     views = (
-        colocated(seen, ["date", "page_location"], keys_from=activity)
+        colocated(seen, page_day, keys_from=profile)
         .fillna(NOT_SET, subset="page_title")
         .groupBy(*session, *page, "session_id", "is_cart_session")
         .agg(*named(views="sum(views)"))

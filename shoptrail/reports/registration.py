@@ -17,7 +17,7 @@ from shoptrail.operators.events import (
     filter_events,
     select_fields,
 )
-from shoptrail.operators.joins import salted_join
+from shoptrail.operators.joins import KeySource, profile_keys, salted_join
 from shoptrail.reports.channels import (
     CHANNEL_DIMENSIONS,
     SESSION_ID,
@@ -112,7 +112,8 @@ def registration_funnel(
     Given their stored ``session_totals``, the events are not scanned.
     """
     stored = _traffic_sessions(events, FUNNEL_METRICS.values(), totals)
-    sessions = attach_registration(attach_session_starts(stored), stored)
+    profile = profile_keys(stored, _USER_DAY, SESSION)
+    sessions = attach_registration(attach_session_starts(stored, profile), stored, profile)
     sessions = attribute_channels(attach_session_dims(sessions, facts, CHANNEL_DIMENSIONS), rules)
     sums = {
         "sessions_engaged": "int(is_engaged)",
@@ -123,22 +124,25 @@ def registration_funnel(
     return distinct_counts(sessions, by, {"session_id": {"sessions": "true"}}, sums)
 
 
-def attach_session_starts(sessions: DataFrame) -> DataFrame:
+def attach_session_starts(sessions: DataFrame, keys_from: KeySource | None = None) -> DataFrame:
     """Add ``user_day_starts``: all session starts of the row's user, day and traffic source.
 
     Two such sessions with one start each both show 2.
     """
     started = sessions.where("starts > 0")
     starts = started.groupBy(*_USER_DAY).agg(*named(user_day_starts="sum(starts)"))
-    return salted_join(sessions, starts, _USER_DAY).fillna(0, subset="user_day_starts")
+    joined = salted_join(sessions, starts, _USER_DAY, keys_from=keys_from)
+    return joined.fillna(0, subset="user_day_starts")
 
 
-def attach_registration(sessions: DataFrame, stored: DataFrame) -> DataFrame:
+def attach_registration(
+    sessions: DataFrame, stored: DataFrame, keys_from: KeySource | None = None
+) -> DataFrame:
     """Replace each row's own form flags by those of its whole session, on any day."""
     flags = list(FUNNEL_METRICS.values())
     flagged = stored.where(" OR ".join(flags))
     whole = flagged.groupBy(*SESSION).agg(*named(**each("bool_or({})", flags)))
-    return salted_join(sessions.drop(*flags), whole, SESSION, keys_from=stored)
+    return salted_join(sessions.drop(*flags), whole, SESSION, keys_from=keys_from or stored)
 
 
 def _any_event_sets(flags: Iterable[str]) -> dict[str, str]:

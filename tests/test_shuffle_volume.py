@@ -10,7 +10,8 @@ import pytest
 from shoptrail import EXAMPLE_SHOP
 from shoptrail.functions.dates import DAY
 from shoptrail.ingest import shards
-from shoptrail.operators.joins import colocated
+from shoptrail.operators.joins import colocated, hot_keys, profile_keys, salted_join
+from shoptrail.plans.refresh import DAILY_REFRESH, refresh
 from shoptrail.reports import channels, facts, funnels, registration
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.shop import Shop
@@ -81,3 +82,27 @@ def test_shared_session_totals_give_both_traffic_reports(spark, tmp_path, rows):
 def test_rows_are_not_colocated_by_a_hot_key(spark):
     rows = materialize(spark.range(3_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS skewed"))
     assert colocated(rows, ["skewed"]) is rows and colocated(rows, ["id"]) is not rows
+
+
+@pytest.mark.parametrize("size", [3_000, 0])
+def test_a_profile_finds_the_hot_keys_of_each_key_set(spark, size):
+    skewed = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS skewed"
+    rows = materialize(spark.range(size).selectExpr("id", skewed))
+    key_sets = [["id"], ["skewed"], ["id", "skewed"]]
+    profile = profile_keys(rows, *key_sets)
+    found = [hot_keys(profile, keys) for keys in key_sets]
+    assert found == [hot_keys(rows, keys) for keys in key_sets]
+    assert list(map(len, found)) == [0, 2 if size else 0, 0]
+
+    lookup = spark.range(5).selectExpr("int(id) AS skewed", "true AS is_listed")
+    joined = salted_join(rows, lookup, ["skewed"], keys_from=profile)
+    assert_same_rows(joined, rows.join(lookup, "skewed", "left"))
+
+
+def test_the_refresh_samples_keys_at_most_once_per_table(spark, odd_shop):
+    shop, frames = Shop(spark, odd_shop, EXAMPLE_SHOP), type(spark.range(0))
+    with patch.object(frames, "sample", autospec=True, side_effect=frames.sample) as sample:
+        refresh(shop)
+    assert sample.call_count == 4
+    for step in DAILY_REFRESH:
+        assert_same_rows(shop.table(step.table).read(), defined(step.table, odd_shop))
