Give each task fewer events in clean_export_to_reports

Symptom: clean_export_to_reports spilled to disk on larger exports.
Evidence: Under Spark's default sizes, the sort after the event scan spills: a task takes up to 128 MB of Parquet, which grows many times over once unpacked.
Fix: Run the job with 16 MB splits, row groups and adaptive partitions, so that more data makes more tasks instead of fuller ones. Sizes that the session sets itself are kept.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3934 -> 3867 s, shuffle 7.50 -> 7.71 GB, spill 1.85 -> 1.65 GB, read 8.02 -> 8.00 GB, longest task 38 -> 43 s, peak JVM execution memory of a task 906 -> 292 MB; at 6 GB of input CPU 18916 -> 16260 s, shuffle 79.13 -> 80.15 GB, spill 4.40 -> 0.00 GB, read 47.30 -> 45.98 GB, longest task 68 -> 24 s, peak JVM execution memory of a task 2416 -> 331 MB; with hot keys, at 1 GB of input CPU 4813 -> 4499 s, shuffle 8.59 -> 8.83 GB, spill 2.81 -> 2.71 GB, read 8.13 -> 8.07 GB, longest task 54 -> 41 s, peak JVM execution memory of a task 906 -> 359 MB.

@@ -25,6 +25,7 @@ from shoptrail.plans.refresh import (
 )
 from shoptrail.reports import scorecard
 from shoptrail.reports.channels import channel_ecommerce_basic
+from shoptrail.session import preferred_config
 from shoptrail.settings import EXAMPLE_SHOP, ONE_DAY, Settings
 from shoptrail.sources import schemas
 from shoptrail.sources.literals import literal_table
@@ -34,6 +35,15 @@ from shoptrail.sources.tables import register_views
 
 log = logging.getLogger(__name__)
 
+# Spark sizes tasks by compressed bytes, but events grow about tenfold when a task sorts or groups
+# them. Row groups are kept as small as the splits, since a scan cannot divide one among tasks.
+_TASK_BYTES = str(16 * 2**20)
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": _TASK_BYTES,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": _TASK_BYTES,
+    "parquet.block.size": _TASK_BYTES,
+}
+
 
 def refresh_reports(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SHOP
@@ -53,9 +63,12 @@ def clean_export_to_reports(
     """
     shop = Shop(spark, data_dir, settings)
     shop.check_report_inputs()
-    clean = publish_clean_events(shop)
-    cleaned = replace(settings, output_dir=shop.output_dir, events_table=clean.path, resume=False)
-    refresh(Shop(spark, data_dir, cleaned))
+    with preferred_config(spark, _SMALL_TASKS):
+        clean = publish_clean_events(shop)
+        cleaned = replace(
+            settings, output_dir=shop.output_dir, events_table=clean.path, resume=False
+        )
+        refresh(Shop(spark, data_dir, cleaned))
 
     def by_date(name: str, rows: DataFrame, metric: str) -> DataFrame:
         revenue = "sum(revenue)" if "revenue" in rows.columns else "double(NULL)"

@@ -185,6 +185,28 @@ def test_tables_per_day_are_cleaned_and_reported(spark, tmp_path):
     assert len(shop.daily_events(DateRange(DAY_1, DAY_2)).inputFiles()) == 1
 
 
+@pytest.mark.parametrize("own_size, tasks", [(None, 3), ("128m", 1)])
+def test_the_cleaning_run_splits_a_large_file_unless_the_session_sets_a_size(
+    spark, tmp_path, monkeypatch, own_size, tasks
+):
+    session, large, filled = spark.newSession(), str(tmp_path / "large"), []
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    if own_size:
+        session.conf.set("spark.sql.files.maxPartitionBytes", own_size)
+
+    def store_and_scan(_):
+        session.range(5_000_000, numPartitions=1).selectExpr("xxhash64(id) n").write.parquet(large)
+        scanned = session.read.parquet(large).selectExpr("spark_partition_id()")
+        filled.append(scanned.distinct().count())
+        crash()
+
+    monkeypatch.setattr(jobs, "publish_clean_events", store_and_scan)
+    with pytest.raises(OSError):
+        jobs.clean_export_to_reports(session, write_shop(tmp_path), publishing_to(tmp_path))
+    assert filled == [tasks]
+    assert session.conf.get("spark.sql.files.maxPartitionBytes", None) == own_size
+
+
 def test_an_erasure_spares_other_accounts_and_can_be_finished(spark, tmp_path, monkeypatch):
     logins = [("shared", account) for account in ("gone", None, "", "stays")] + [(None, None)]
     events = [event(user=user) | {"user_id": account} for user, account in logins]
